@@ -28,6 +28,11 @@ def _locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme and host of its file system."""
+    return _locate(spark, path)[1].toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     return _locate(spark, path)[1].toUri().getPath()
@@ -65,14 +70,13 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small metadata file, which appears complete or not at all."""
-    with staged(spark, path) as draft:
-        file_system, location = _locate(spark, draft)
-        stream = file_system.create(location, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+    """Create a small metadata file, which must not exist."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -87,12 +91,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a hidden path to write to, and rename it to ``target`` if the block succeeds.
+    """Yield a hidden path to write to, and rename it to the new ``target`` if the block succeeds.
 
     Where renaming is atomic, as on HDFS, readers see all of the output or none of it. The only
     thing ever deleted is the hidden folder that this call itself names and creates.
     """
     file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
     staging = f"{location.getParent().toString().rstrip('/')}/_staging-{uuid.uuid4().hex}"
     draft = f"{staging}/draft"
     try:

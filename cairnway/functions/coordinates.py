@@ -20,6 +20,17 @@ def degrees(at: Position) -> tuple[Column, Column]:
     return F.col(at[0]).cast("double"), F.col(at[1]).cast("double")
 
 
+def canonical(at: Position) -> tuple[Column, Column]:
+    """One spelling for each place: longitude 0 at the poles, and 180 on the antimeridian."""
+    lat, lon = degrees(at)
+    return lat, F.when(F.abs(lat) == 90.0, 0.0).otherwise(eastern_antimeridian(lon))
+
+
+def eastern_antimeridian(lon: Column) -> Column:
+    """Write longitude -180 as 180."""
+    return F.when(lon <= -180.0, 180.0).otherwise(lon)
+
+
 def is_valid(at: Position) -> Column:
     """True within the coordinate ranges, false outside them or for NaN, null for a null."""
     return F.col(at[0]).between(-90.0, 90.0) & F.col(at[1]).between(-180.0, 180.0)
@@ -40,6 +51,17 @@ def is_unusable(at: Position) -> Column:
     return ~is_usable(at).eqNullSafe(True)
 
 
+def in_map_window(
+    at: Position, south_west: tuple[float, float], north_east: tuple[float, float]
+) -> Column:
+    """Whether ``at`` lies between two corners, which may have the antimeridian between them."""
+    (south, west), (north, east) = south_west, north_east
+    lat, lon = F.col(at[0]), F.col(at[1])
+    if west <= east:
+        return lat.between(south, north) & lon.between(west, east)
+    return lat.between(south, north) & (lon.between(west, 180.0) | lon.between(-180.0, east))
+
+
 def verdict(at: Position) -> Column:
     """``usable``, or the first reason why the position is not."""
     lat, lon = degrees(at)

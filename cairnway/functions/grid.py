@@ -1,4 +1,4 @@
-"""A grid of cubes over the unit sphere.
+"""A grid of cubes over the unit sphere, and boxes around groups of positions.
 
 Unlike cells of latitude and longitude, cubes have the same size everywhere and no seam.
 """
@@ -10,22 +10,43 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cairnway.functions.sphere import AXES, Vector, chord
+from cairnway.functions.sphere import Vector, chord, direction, pack, squared_length, unpack
 
+Box = tuple[Vector, Vector]
+"""The low and the high corner of a box."""
 
-def cube_of(vector: Vector, side: float) -> Column:
+
+def cube_of(vector: Vector, side: float | Column) -> Column:
     """The cube that holds ``vector``, as a struct of three whole numbers."""
-    return F.struct(*(F.floor(part / side).alias(axis) for axis, part in zip(AXES, vector)))
+    return pack([F.floor(part / side) for part in vector])
+
+
+def cube_centre(cube: Column) -> tuple[Column, Column]:
+    """The latitude and longitude of the middle of a cube."""
+    return direction([index + 0.5 for index in unpack(cube)])
 
 
 def side_within(distance_m: float) -> float:
-    """The side of cubes in which no two positions are more than ``distance_m`` apart."""
+    """The side of cubes in which no two positions are more than ``distance_m`` apart.
+
+    No position is then more than half that distance from the centre of its cube.
+    """
     return 0.999 * chord(distance_m) / math.sqrt(3)
 
 
 def bounding_box(vector: Vector) -> tuple[Column, Column]:
     """Aggregates for the corners ``low`` and ``high`` of the box around a group's vectors."""
     return (
-        F.struct(*(F.min(part).alias(axis) for axis, part in zip(AXES, vector))).alias("low"),
-        F.struct(*(F.max(part).alias(axis) for axis, part in zip(AXES, vector))).alias("high"),
+        pack([F.min(part) for part in vector]).alias("low"),
+        pack([F.max(part) for part in vector]).alias("high"),
+    )
+
+
+def squared_gap(a: Box, b: Box) -> Column:
+    """The square of the shortest straight line from one box to the other."""
+    return squared_length(
+        [
+            F.greatest(a_low - b_high, b_low - a_high, F.lit(0.0))
+            for a_low, a_high, b_low, b_high in zip(*a, *b)
+        ]
     )

@@ -14,11 +14,13 @@ from types import ModuleType
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cairnway.functions.coordinates import Position, degrees, is_valid
+from cairnway.functions.coordinates import Position, degrees, eastern_antimeridian, is_valid
 
 EARTH_RADIUS_M = 6_371_008.8
 AXES = ("x", "y", "z")
 
+_ROUNDING_MARGIN_M = 1e-6
+
 Vector = Sequence[Column]
 
 
@@ -66,23 +68,43 @@ def named_vector(prefix: str) -> Vector:
     return [F.col(prefix + axis) for axis in AXES]
 
 
+def pack(vector: Vector) -> Column:
+    """A vector as one struct."""
+    return F.struct(*(part.alias(axis) for axis, part in zip(AXES, vector)))
+
+
+def unpack(struct: Column) -> Vector:
+    """The vector in a struct made by :func:`pack`."""
+    return [struct[axis] for axis in AXES]
+
+
 def squared_length(vector: Vector) -> Column:
     """The square of a vector's length."""
     x, y, z = vector
     return x * x + y * y + z * z
 
 
+def squared_distance(a: Vector, b: Vector) -> Column:
+    """The square of the straight line between two vectors."""
+    return squared_length([p - q for p, q in zip(a, b)])
+
+
 def direction(vector: Vector) -> tuple[Column, Column]:
     """The latitude, and the longitude in (-180, 180], that a vector of any length points at."""
     x, y, z = vector
     return F.degrees(F.atan2(z, F.hypot(x, y))), eastern_antimeridian(F.degrees(F.atan2(y, x)))
 
 
-def eastern_antimeridian(lon: Column) -> Column:
-    """Write longitude -180 as 180."""
-    return F.when(lon <= -180.0, 180.0).otherwise(lon)
-
-
 def chord(distance_m: float) -> float:
     """The straight line between the unit vectors of positions ``distance_m`` apart."""
     return 2 * math.sin(min(distance_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def inner_chord(distance_m: float) -> float:
+    """Positions with a shorter chord are within ``distance_m``, whatever the rounding errors."""
+    return max(chord(distance_m) - chord(_ROUNDING_MARGIN_M), 0.0)
+
+
+def outer_chord(distance_m: float) -> float:
+    """Positions with a longer chord are beyond ``distance_m``, whatever the rounding errors."""
+    return chord(distance_m) + chord(_ROUNDING_MARGIN_M)

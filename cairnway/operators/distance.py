@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.functions.coordinates import Position, is_usable, is_valid
+from cairnway.functions.coordinates import Position, degrees, is_usable, is_valid
 from cairnway.functions.ellipsoid import geodesic_m
 from cairnway.functions.metrics import metric_named
 from cairnway.functions.sphere import great_circle_m
@@ -21,6 +21,16 @@ def valid_coordinates(
     return df.where(is_usable((lat, lon)) if drop_origin else is_valid((lat, lon)))
 
 
+def weighted_positions(df: DataFrame, at: Position, by: Sequence[str] = ()) -> DataFrame:
+    """Each valid ``lat`` and ``lon`` once (within ``by``), with its number of rows as ``weight``.
+
+    Rows stack up on default and shared coordinates; later steps then handle a stack only once.
+    """
+    lat, lon = degrees(at)
+    positions = df.where(is_valid(at)).groupBy(*by, lat.alias("lat"), lon.alias("lon"))
+    return positions.agg(F.count("*").alias("weight"))
+
+
 def great_circle_distance(
     df: DataFrame, a: Position, b: Position, out: str = "distance_m"
 ) -> DataFrame:

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairnway.functions.coordinates import Position, degrees, is_valid
+from cairnway.functions.coordinates import LAT_LON, Position, canonical, degrees, is_valid
 from cairnway.functions.grid import cube_of, side_within
 from cairnway.functions.metrics import metric_named
 from cairnway.functions.sphere import unit_vector
+from cairnway.functions.values import column_named
 from cairnway.operators.joins import LANE, fits_broadcast, right_names, spread_over_lanes
+from cairnway.operators.ranking import top_per_group
 from cairnway.operators.site_index import Search, SiteIndex, ValidAt
 from cairnway.operators.tiles import TILE, cut_into_tiles
 from cairnway.session import checkpointed, ship_package
@@ -29,27 +29,57 @@ _STRATEGIES = ("auto", "broadcast", "grid")
 def nearest_join(
     left: DataFrame,
     right: DataFrame,
-    left_id: str | Sequence[str],
     right_id: str,
-    a: Position,
-    b: Position,
+    a: Position = LAT_LON,
+    b: Position = LAT_LON,
+    *,
+    how: str = "inner",
+    **search: object,
+) -> DataFrame:
+    """Pair each left row with its nearest right rows; ``search`` is as for :func:`with_nearest`.
+
+    The result has the columns of both sides, ``distance_m`` and ``nearest_rank`` (from 1). A
+    right column whose name clashes gets the suffix ``_right``. With ``how="left"``, a row without
+    any match is kept once, with nulls.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be inner or left, not {how!r}")
+    if taken := {"distance_m", "nearest_rank"} & {*left.columns, *right.columns}:
+        raise ValueError(f"rename {sorted(taken)} first: the join adds columns of that name")
+    unnest, match = F.posexplode_outer if how == "left" else F.posexplode, F.col("_match")
+    return (
+        with_nearest(left, right, right_id, a, b, out="_matches", **search)
+        .select("*", unnest("_matches").alias("_place", "_match"))
+        .select(
+            *map(column_named, left.columns),
+            *(match[name].alias(alias) for name, alias in right_names(left, right).items()),
+            match["distance_m"].alias("distance_m"),
+            (F.col("_place") + 1).alias("nearest_rank"),
+        )
+    )
+
+
+def with_nearest(
+    left: DataFrame,
+    right: DataFrame,
+    right_id: str,
+    a: Position = LAT_LON,
+    b: Position = LAT_LON,
+    *,
     k: int = 1,
     metric: str = "great_circle",
     strategy: str = "auto",
-    *,
-    how: str = "inner",
     max_distance_m: float = math.inf,
     resolution_m: float = 0.0,
     valid_at: ValidAt | None = None,
+    out: str = "nearest",
 ) -> DataFrame:
-    """Pair each left row with its ``k`` nearest right rows, the *sites*.
+    """Add to each left row the array of its ``k`` nearest right rows, the *sites*, nearest first.
 
-    The result has the columns of both sides, ``distance_m`` and ``nearest_rank`` (from 1). A
-    right column whose name clashes gets the suffix ``_right``. Ties go to the smaller
-    ``right_id``, and rows with invalid positions match nothing.
+    Each element has the site's columns and ``distance_m``. Ties go to the smaller ``right_id``,
+    and rows with invalid positions match nothing.
 
     Args:
-        left_id: The column or columns that tell left rows apart.
         right_id: The column that tells sites apart.
         a: The position in ``left``.
         b: The position in ``right``.
@@ -57,7 +87,6 @@ def nearest_join(
         strategy: ``broadcast`` sends all sites to every executor and shuffles nothing; it
             refuses too many sites. ``grid`` cuts the sites into tiles and shuffles each left row
             to the few that can hold its neighbours. ``auto`` measures the sites and chooses.
-        how: ``left`` keeps a row without any match once, with nulls; ``inner`` drops it.
         max_distance_m: Sites farther away than this do not match.
         resolution_m: If set, distances are rounded to this step, halves up, before ranking.
         valid_at: Lets each row match only the sites that were valid at its time.
@@ -66,30 +95,23 @@ def nearest_join(
         raise ValueError("k must be at least 1, and distances cannot be negative")
     if strategy not in _STRATEGIES:
         raise ValueError(f"strategy must be one of {_STRATEGIES}, not {strategy!r}")
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be inner or left, not {how!r}")
-    if taken := {"distance_m", "nearest_rank"} & {*left.columns, *right.columns}:
-        raise ValueError(f"rename {sorted(taken)} first: the join adds columns of that name")
-
-    names = right_names(left, right)
-    b = (names[b[0]], names[b[1]])
-    sites = right.toDF(*names.values()).where(is_valid(b))
+    search = Search(right_id, b, k, metric_named(metric), max_distance_m, resolution_m, valid_at)
+    sites = right.where(is_valid(b))
     probe = [F.when(is_valid(a), part) for part in degrees(a)]
     if valid_at:
-        valid_at = replace(valid_at, start=names[valid_at.start], end=names[valid_at.end])
         probe.append(F.col(valid_at.time))
-    search = Search(
-        names[right_id], b, k, metric_named(metric), max_distance_m, resolution_m, valid_at
-    )
 
     ship_package(left.sparkSession)
     if strategy != "grid" and fits_broadcast(sites, MAX_BROADCAST_SITES):
-        return _one_row_per_match(left, _search_broadcast(sites, search, probe), how)
+        return left.withColumn(out, _search_broadcast(sites, search, probe))
     if strategy == "broadcast":
         raise ValueError("the right side is too large to broadcast; use strategy auto or grid")
-    visits = _search_tiles(left, sites, search, probe)
-    candidates = _one_row_per_match(visits, F.col("_matches"), how).drop("_matches")
-    return _best_of_all_tiles(candidates, left_id, search)
+    return (
+        _search_tiles(left, sites, search, probe)
+        .groupBy("_row")
+        .agg(F.first("_left").alias("_left"), F.collect_list("_matches").alias("_per_tile"))
+        .select("_left.*", _best_of_all_tiles(F.col("_per_tile"), search).alias(out))
+    )
 
 
 def thin_sites(sites: DataFrame, site_id: str, at: Position, tolerance_m: float) -> DataFrame:
@@ -99,13 +121,29 @@ def thin_sites(sites: DataFrame, site_id: str, at: Position, tolerance_m: float)
     all, and their number is bounded by the area that they cover instead of by the table.
     """
     cube = cube_of(unit_vector(at), side_within(tolerance_m))
-    return _first_by_id(sites.where(is_valid(at)), [cube], site_id, 1)
+    return top_per_group(sites.where(is_valid(at)), [cube], [site_id])
 
 
-def _first_by_id(sites: DataFrame, alike: list[Column | str], site_id: str, n: int) -> DataFrame:
-    """The ``n`` smallest ids of each group. Spark applies the limit before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*alike).orderBy(site_id))
-    return sites.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+def isolated_points(points: DataFrame, point_id: str, at: Position, radius_m: float) -> DataFrame:
+    """Each ``point_id`` with no other within ``radius_m``, its ``neighbour_id`` and ``distance_m``.
+
+    Only a point that has a small grid cube to itself can be isolated, so only those are searched
+    for. The neighbour is null if there is no other point at all.
+    """
+    points = points.where(is_valid(at)).select(point_id, *at)
+    loners = (
+        points.groupBy(cube_of(unit_vector(at), side_within(radius_m)))
+        .agg(F.count("*").alias("_n"), *(F.min(name).alias(name) for name in points.columns))
+        .where("_n = 1")
+        .select(points.columns)
+    )
+    neighbour = F.get("nearest", 1)
+    return (
+        with_nearest(loners, points, point_id, at, at, k=2)
+        .select(point_id, neighbour[point_id], neighbour["distance_m"])
+        .toDF(point_id, "neighbour_id", "distance_m")
+        .where(F.isnull("distance_m") | (F.col("distance_m") > radius_m))
+    )
 
 
 def _matches_type(sites: DataFrame) -> T.ArrayType:
@@ -121,54 +159,45 @@ def _search_broadcast(sites: DataFrame, search: Search, probe: list[Column]) ->
     def nearest_sites(*columns: pa.Array) -> pa.Array:
         return index.value.nearest_sites(*columns)
 
-    return nearest_sites(*probe)
+    # This stops Catalyst from copying the call into filters, which would search twice.
+    return nearest_sites.asNondeterministic()(*probe)
 
 
 def _search_tiles(
     left: DataFrame, sites: DataFrame, search: Search, probe: list[Column]
 ) -> DataFrame:
-    """One row for each visit of a left row to a tile, with its ``_matches`` in that tile."""
-    # Of the sites stacked on one position, only the first k can ever be chosen.
-    period = [search.valid_at.start, search.valid_at.end] if search.valid_at else []
-    sites = _first_by_id(sites, [*search.site_at, *period], search.site_id, search.k)
+    """For each visit of a ``_left`` row, numbered ``_row``, to a tile: its ``_matches`` there."""
+    # No cut can part sites that are stacked on one position, but only k of them can be chosen.
+    stack = [*canonical(search.site_at), *search.period]
+    sites = top_per_group(sites, stack, [search.site_id], search.k)
     tiled_sites, tiles_to_visit = cut_into_tiles(sites, search, probe)
 
     probe_names = [f"_probe{number}" for number in range(len(probe))]
-    visits = checkpointed(left.withColumn(TILE, F.explode_outer(tiles_to_visit)))
+    visits = checkpointed(
+        left.select(
+            F.monotonically_increasing_id().alias("_row"),
+            F.struct("*").alias("_left"),
+            *(part.alias(name) for part, name in zip(probe, probe_names)),
+            tiles_to_visit.alias(TILE),
+        ).withColumn(TILE, F.explode_outer(TILE))
+    )
+    schema = visits.select("_row", "_left").schema.add("_matches", _matches_type(sites))
     visits, tiled_sites = spread_over_lanes(visits, tiled_sites, [TILE], VISITS_PER_LANE)
-    left_columns, site_columns = left.columns, sites.columns
+    site_columns = sites.columns
 
     def search_tile(rows: pa.Table, tile: pa.Table) -> pa.Table:
         index = SiteIndex(tile.select(site_columns)[: None if len(rows) else 0], search)
         matches = index.nearest_sites(*rows.select(probe_names).columns)
-        return rows.select(left_columns).append_column("_matches", matches)
-
-    schema = T.StructType([*left.schema, T.StructField("_matches", _matches_type(sites))])
-    return (
-        visits.withColumns(dict(zip(probe_names, probe)))
-        .groupBy(TILE, LANE)
-        .cogroup(tiled_sites.groupBy(TILE, LANE))
-        .applyInArrow(search_tile, schema)
-    )
+        return rows.select(["_row", "_left"]).append_column("_matches", matches)
 
+    by_tile = visits.groupBy(TILE, LANE).cogroup(tiled_sites.groupBy(TILE, LANE))
+    return by_tile.applyInArrow(search_tile, schema)
 
-def _one_row_per_match(rows: DataFrame, matches: Column, how: str) -> DataFrame:
-    unnest = F.posexplode_outer if how == "left" else F.posexplode
-    return (
-        rows.select("*", unnest(matches).alias("_place", "_match"))
-        .select("*", "_match.*", (F.col("_place") + 1).alias("nearest_rank"))
-        .drop("_place", "_match")
-    )
 
+def _best_of_all_tiles(per_tile: Column, search: Search) -> Column:
+    def compare(first: Column, second: Column) -> Column:
+        a, b = (F.struct(m["distance_m"], m[search.site_id]) for m in (first, second))
+        return F.when(a < b, -1).when(a > b, 1).otherwise(0)
 
-def _best_of_all_tiles(
-    candidates: DataFrame, left_id: str | Sequence[str], search: Search
-) -> DataFrame:
-    nearest_first = Window.partitionBy([left_id] if isinstance(left_id, str) else list(left_id))
-    nearest_first = nearest_first.orderBy(F.asc_nulls_last("distance_m"), search.site_id)
-    rank, matched = F.col("nearest_rank"), F.col("distance_m").isNotNull()
-    return (
-        candidates.withColumn("nearest_rank", F.row_number().over(nearest_first))
-        .where((rank <= search.k) & (matched | (rank == 1)))
-        .withColumn("nearest_rank", F.when(matched, rank))
-    )
+    merged = F.slice(F.array_sort(F.flatten(per_tile), compare), 1, search.k)
+    return F.when(F.size(per_tile) == 1, per_tile[0]).otherwise(merged)

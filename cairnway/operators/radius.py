@@ -13,9 +13,10 @@ from cairnway.functions.clock import time_slot
 from cairnway.functions.coordinates import Position, is_valid
 from cairnway.functions.metrics import metric_named
 from cairnway.functions.sphere import (
-    chord,
+    inner_chord,
     named_vector,
-    squared_length,
+    outer_chord,
+    squared_distance,
     unit_vector,
     vector_columns,
 )
@@ -24,7 +25,6 @@ from cairnway.operators.joins import balanced_join, right_names
 
 # Wider cubes mean fewer copies of each right row (3.4 on average here) but more pairs to test.
 _CUBE_SIDE_IN_RADII = 4
-_ROUNDING_MARGIN_M = 0.001
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,10 @@ def radius_join(
     """
     if not radius_m >= 0:
         raise ValueError(f"radius_m must be zero or more, not {radius_m}")
+    if "distance_m" in left.columns + right.columns:
+        raise ValueError("rename distance_m first: the join adds a column of that name")
     measure = metric_named(metric)
-    reach = chord(radius_m / measure.least_ratio) + chord(_ROUNDING_MARGIN_M)
+    reach = outer_chord(radius_m / measure.least_ratio)
     side = _CUBE_SIDE_IN_RADII * reach
     names = right_names(left, right)
     right, b = right.toDF(*names.values()), (names[b[0]], names[b[1]])
@@ -78,7 +80,8 @@ def radius_join(
     from_vector, to_vector = named_vector("_a"), named_vector("_b")
     home = [F.floor(part / side) for part in from_vector]
     spans = [(F.floor((part - reach) / side), F.floor((part + reach) / side)) for part in to_vector]
-    close = squared_length([p - q for p, q in zip(from_vector, to_vector)]) <= reach**2
+    apart = squared_distance(from_vector, to_vector)
+    close = apart <= reach**2
 
     if during:
         start, end = F.col(during.left_time), F.col(names[during.right_time])
@@ -89,12 +92,15 @@ def radius_join(
         )
         close &= (end - start).between(F.lit(during.earliest), F.lit(during.latest))
 
+    # Only pairs at the very rim need the exact distance to decide, so counting pairs is cheap.
+    well_inside = apart < inner_chord(radius_m / measure.greatest_ratio) ** 2
     return (
         balanced_join(left.withColumn("_cell", F.xxhash64(*home)), _in_cells(right, spans), "_cell")
         .where(close)
-        .select(*kept)
+        .select(*kept, well_inside.alias("_well_inside"))
         .withColumn("distance_m", measure.column_for_filter(a, b))
-        .where(F.col("distance_m") <= radius_m)
+        .where(F.col("_well_inside") | (F.col("distance_m") <= radius_m))
+        .drop("_well_inside")
     )
 
 

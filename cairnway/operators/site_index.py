@@ -11,11 +11,9 @@ import pyarrow.compute as pc
 
 from cairnway.functions.coordinates import Position
 from cairnway.functions.metrics import Metric
-from cairnway.functions.sphere import cartesian, chord
+from cairnway.functions.sphere import cartesian, outer_chord
 from cairnway.operators.kdtree import KdTree, place_in_run
 
-_ROUNDING_MARGIN_M = 1e-6
-
 Values = pa.Array | pa.ChunkedArray
 
 
@@ -43,9 +41,14 @@ class Search:
     resolution_m: float
     valid_at: ValidAt | None
 
+    @property
+    def period(self) -> list[str]:
+        """The columns that say when a site is valid, if that matters."""
+        return [self.valid_at.start, self.valid_at.end] if self.valid_at else []
+
     def reach(self, distance_m: float) -> float:
         """The chord that holds every site up to ``distance_m`` away."""
-        return chord(distance_m / self.metric.least_ratio) + chord(_ROUNDING_MARGIN_M)
+        return outer_chord(distance_m / self.metric.least_ratio)
 
     def widen(self, chords: np.ndarray) -> np.ndarray:
         """The chord that holds every site that could outrank one at each of ``chords``."""
@@ -86,9 +89,14 @@ class SiteIndex:
 
     def __init__(self, sites: pa.Table, search: Search):
         self.search = search
-        self._sites = sites.sort_by(search.site_id).combine_chunks()
-        self.lat_lon = as_degrees(*(self._sites[name] for name in search.site_at))
-        self.lat_lon[1, self.lat_lon[1] == -180] = 180
+        sites = sites.sort_by(search.site_id)
+        lat, lon = as_degrees(*(sites[name] for name in search.site_at))
+        lon = np.select([abs(lat) == 90, lon == -180], [0, 180], lon)
+        # Of the sites stacked on one position, only the first k can ever be chosen.
+        stacks = sites.select(search.period).to_pandas().assign(_lat=lat, _lon=lon)
+        eligible = stacks.groupby(list(stacks), dropna=False).cumcount().to_numpy() < search.k
+        self._sites = sites.filter(eligible).combine_chunks()
+        self.lat_lon = np.array([lat[eligible], lon[eligible]])
         self.tree = KdTree(as_vectors(self.lat_lon)) if len(sites) else None
 
     def nearest_sites(self, lat: Values, lon: Values, time: Values | None = None) -> pa.ListArray:

@@ -57,10 +57,9 @@ def cut_into_tiles(
 
 
 def _sample_index(sites: DataFrame, n_sites: int, n_samples: int, search: Search) -> SiteIndex:
-    period = [search.valid_at.start, search.valid_at.end] if search.valid_at else []
     sample = (
         sites.sample(min(n_samples / max(n_sites, 1), 1.0), seed=0)
-        .select(F.lit(0).alias(search.site_id), *search.site_at, *period)
+        .select(F.lit(0).alias(search.site_id), *search.site_at, *search.period)
         .limit(2 * n_samples)
     )
     return SiteIndex(sample.toArrow(), search)

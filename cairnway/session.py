@@ -6,11 +6,14 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cairnway import filesystem
 
@@ -19,6 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -69,6 +73,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def as_schema(schema: T.StructType | str) -> T.StructType:
+    """A schema, given as such or as text like ``id bigint, name string``."""
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
+) -> DataFrame:
+    """A few rows, such as a job's report, as a table that needs no Python worker to read."""
+    schema = as_schema(schema)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
