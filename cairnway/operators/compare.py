@@ -9,7 +9,7 @@ from cairnway.functions.values import column_named
 
 
 def row_differences(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The rows that the tables hold unequally often; ``surplus`` is negative if ``second`` has more.
+    """The rows that the tables hold unequally often, with their ``surplus`` in ``first``.
 
     Both directions take one shuffle together, where two ``exceptAll`` would take two.
     """

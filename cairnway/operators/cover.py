@@ -56,4 +56,5 @@ def greedy_cover(
 
     amount = areas.schema["weight"].dataType
     schema = T.StructType().add("pick_no", "integer").add(sites.schema[site_id])
-    return small_table(sites.sparkSession, picks, schema.add("added", amount).add("covered", amount))
+    schema = schema.add("added", amount).add("covered", amount)
+    return small_table(sites.sparkSession, picks, schema)

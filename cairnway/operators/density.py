@@ -20,7 +20,7 @@ from cairnway.operators.ranking import top_per_group
 from cairnway.session import checkpointed
 
 _TOLERANCES_IN_RADII = (1 / 3, 1 / 12, 1 / 48, 1 / 192)
-_PAIRS_PER_EVENT = 200
+PAIRS_PER_EVENT = 200
 
 
 def approximate_counts(
@@ -59,7 +59,7 @@ def busiest_places(
     that cannot be among them, and only the rest are paired with their events.
     """
     weighted = checkpointed(weighted_positions(events, b))
-    affordable_pairs = _PAIRS_PER_EVENT * (weighted.agg(F.sum("weight")).first()[0] or 0)
+    affordable_pairs = PAIRS_PER_EVENT * (weighted.agg(F.sum("weight")).first()[0] or 0)
     contenders = top_per_group(places.where(is_valid(a)).select(place_id, *a), a, [place_id], n)
     for share in _TOLERANCES_IN_RADII:
         bounded = _possible_leaders(contenders, weighted, radius_m, share * radius_m, n)

@@ -115,16 +115,16 @@ def spread_over_lanes(
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-        own_lanes, other_lanes = (F.coalesce(f"{side}_lanes", F.lit(1)) for side in (own, other))
+        own_lanes, other_lanes = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
         return (
             df.join(F.broadcast(hot_keys), same_key, "left")
             .withColumn(own, F.when(own_lanes > 1, F.pmod(_row_hash(df), own_lanes)).otherwise(0))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_lanes - 1)))
-            .withColumn(LANE, F.col("_left") * MAX_LANES + F.col("_right"))
+            .withColumn(LANE, F.col("_left_lane") * MAX_LANES + F.col("_right_lane"))
             .drop(own, other, *hot_keys.columns)
         )
 
-    return salted(left, "_left", "_right"), salted(right, "_right", "_left")
+    return salted(left, "_left_lane", "_right_lane"), salted(right, "_right_lane", "_left_lane")
 
 
 def _row_hash(df: DataFrame) -> Column:

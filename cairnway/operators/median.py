@@ -35,7 +35,7 @@ from cairnway.operators.distance import weighted_positions
 from cairnway.operators.joins import balanced_join
 from cairnway.session import checkpointed, ship_package
 
-_CELLS_PER_RADIUS = (32, 64, 128, 256)
+CELLS_PER_RADIUS = (32, 64, 128, 256)
 _MAX_STEPS = 20_000
 _SOLUTION = "x double, y double, z double, least_m double"
 
@@ -63,7 +63,7 @@ def geometric_medians(
         return _median_of_cells(cells, relative_error / 4, absolute_error_m / 4)
 
     proven = []
-    for fineness in _CELLS_PER_RADIUS:
+    for fineness in CELLS_PER_RADIUS:
         cells = _cells_around(balanced_join(points, guesses, group), group, fineness)
         solved = cells.groupBy(group).applyInArrow(solve, solution)
         centres = solved.withColumns(dict(zip(CENTRE, direction(named_vector(""))))).drop(*AXES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from cairnway.functions.metrics import Metric
 from cairnway.functions.sphere import cartesian, outer_chord
 from cairnway.operators.kdtree import KdTree, place_in_run
 
+_MAX_MATCHES = 1_000_000
+
 Values = pa.Array | pa.ChunkedArray
 
 
@@ -116,18 +119,22 @@ class SiteIndex:
         rows, k = np.flatnonzero(~np.isnan(lat_lon).any(axis=0)), self.search.k
         if self.search.valid_at is None:
             return self._best(lat_lon, rows, k)
+        found = Matches.concat(list(self._best_valid(lat_lon, time, rows, k)))
+        return found.take(np.argsort(found.row, kind="stable"))
 
-        # Look at ever more neighbours of the rows that have not yet seen k valid ones.
-        settled, wanted = [], k
-        while len(rows):
-            found = self._best(lat_lon, rows, wanted)
+    def _best_valid(
+        self, lat_lon: np.ndarray, time: Values, rows: np.ndarray, n_wanted: int
+    ) -> Iterator[Matches]:
+        """Look at ever more neighbours of the rows that have not yet seen k valid ones."""
+        k, step = self.search.k, max(_MAX_MATCHES // n_wanted, 1)
+        for start in range(0, len(rows), step):
+            some = rows[start : start + step]
+            found = self._best(lat_lon, some, n_wanted)
             valid = found.take(self._is_valid(found, time))
             n_found, n_valid = (np.bincount(m.row, minlength=len(time)) for m in (found, valid))
-            done = (n_valid >= k) | (n_found < wanted)
-            settled.append(valid.take(done[valid.row] & (place_in_run(valid.row) < k)))
-            rows, wanted = rows[~done[rows]], 4 * wanted
-        found = Matches.concat(settled)
-        return found.take(np.argsort(found.row, kind="stable"))
+            done = (n_valid >= k) | (n_found < n_wanted)
+            yield valid.take(done[valid.row] & (place_in_run(valid.row) < k))
+            yield from self._best_valid(lat_lon, time, some[~done[some]], 4 * n_wanted)
 
     def _best(self, lat_lon: np.ndarray, rows: np.ndarray, k: int) -> Matches:
         search, parts = self.search, []

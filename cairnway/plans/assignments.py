@@ -30,7 +30,7 @@ def distance_to_assigned_station(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def assigned_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per assigned ``station_id``, known or not, its incidents and the spread of their distances."""
+    """Per assigned ``station_id``, known or not, its incidents and their distances to it."""
     position = (F.when(is_usable(LAT_LON), F.col(name)).alias(name) for name in LAT_LON)
     incidents = load(spark, data_dir, "incidents").select("incident_id", "station_id", *position)
     stations = usable_stations(spark, data_dir)

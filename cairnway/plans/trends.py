@@ -17,9 +17,13 @@ DAY_PARTS = {"morning": 6, "afternoon": 12, "evening": 18, "night": 22}
 
 def busiest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three months of each year with the most incidents, the earlier one first on a tie."""
-    month = [F.year("occurred_at").alias("occurred_year"), F.month("occurred_at").alias("month")]
-    months = _dated_incidents(spark, data_dir).groupBy(*month).agg(F.count("*").alias("n_incidents"))
-    busiest_first = [F.desc("n_incidents"), F.asc("month")]
+    year, month = F.year("occurred_at"), F.month("occurred_at")
+    months = (
+        _dated_incidents(spark, data_dir)
+        .groupBy(year.alias("occurred_year"), month.alias("occurred_month"))
+        .agg(F.count("*").alias("n_incidents"))
+    )
+    busiest_first = [F.desc("n_incidents"), F.asc("occurred_month")]
     return top_per_group(months, ["occurred_year"], busiest_first, N_BUSIEST_MONTHS, "busy_rank")
 
 

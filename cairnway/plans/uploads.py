@@ -17,7 +17,7 @@ def upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uploaded_points(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Gather all uploads into ``<target>/points``, and their bad records in ``<target>/rejects``."""
+    """Gather all uploads into ``<target>/points``, and bad records into ``<target>/rejects``."""
     target = target or scratch_path(spark, "uploads")
     files = load(spark, data_dir, "upload_files")
     return gather_by_header(files, POINT_SCHEMA, f"{target}/points", f"{target}/rejects")

@@ -39,16 +39,15 @@ class MergedDeliveries:
         records = read_records(self.spark, delivery, self.root)
         parsed = reject_null(parse_records(records, schema, self.delimiter), self.key)
         latest_first = [
-            column_named(name).desc_nulls_last() for name in (self.version, "file_path", "place")
+            column_named(name).desc_nulls_last() for name in (self.version, "file_path", PLACE)
         ]
         with sorted_out(parsed) as (good, bad):
             self._rejects().replace_matching(bad.select("file_path").distinct(), bad)
-            rows = good.withColumnsRenamed({FILE: "file_path", PLACE: "place"})
-            self._table().upsert(rows, self.key, latest_first)
+            self._table().upsert(good.withColumnRenamed(FILE, "file_path"), self.key, latest_first)
 
     def current(self) -> DataFrame:
         """One row per key: its latest record, and the ``file_path`` that it came from."""
-        return self._table().read().drop("place")
+        return self._table().read().drop(PLACE)
 
     def rejects(self) -> DataFrame:
         """The records of all delivered files that were set aside."""
@@ -57,7 +56,7 @@ class MergedDeliveries:
     def _table(self) -> VersionedTable:
         schema = as_schema(self.schema)
         is_number = isinstance(schema[self.key].dataType, T.IntegralType)
-        stored = T.StructType(list(schema)).add("file_path", "string").add("place", "long")
+        stored = T.StructType(list(schema)).add("file_path", "string").add(PLACE, "long")
         partitioning = by_id_runs(self.key) if is_number else by_hash(self.key)
         return VersionedTable(self.spark, f"{self.target}/table", stored, partitioning)
 

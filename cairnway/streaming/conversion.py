@@ -26,7 +26,8 @@ class StreamingConversion(StreamJob):
     def landed_files(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The stream to start this job on."""
         spark, landing = self.output.spark, self.output.source
-        return read_feed(spark, landing, _FILE_COLUMNS, files_per_batch, "binaryFile").select("path")
+        files = read_feed(spark, landing, _FILE_COLUMNS, files_per_batch, "binaryFile")
+        return files.select("path")
 
     def add(self, batch: DataFrame, batch_no: int) -> None:
         """Convert the batch's files, unless an earlier attempt has committed them."""

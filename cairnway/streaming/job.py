@@ -18,6 +18,9 @@ from cairnway.streaming.history import DAY
 
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a file that lands with a modification time more than a week old.
+_ANY_AGE = "36500d"
+
 
 def read_feed(
     spark: SparkSession,
@@ -27,8 +30,12 @@ def read_feed(
     file_format: str = "parquet",
 ) -> DataFrame:
     """The files that land anywhere below ``folder``, as a stream."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder)
+    return (
+        spark.readStream.format(file_format)
+        .schema(schema)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+        .load(folder)
+    )
 
 
 class StreamJob(ABC):
