@@ -59,6 +59,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, by name, that matches ``pattern``. The others never leave the JVM."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small metadata file."""
     file_system, location = _locate(spark, path)

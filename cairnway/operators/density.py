@@ -1,27 +1,19 @@
-"""Count the events around each place without listing the pairs.
-
-Places and events are both moved to the centres of grid cubes, and the events of a cube are summed.
-A cube has a fixed number of others within reach, so the work depends on the area that the rows
-cover and not on how densely they crowd it.
-"""
+"""Count the events around each place without listing the pairs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairnway.functions.coordinates import LAT_LON, Position, is_valid
+from cairnway.functions.coordinates import LAT_LON, Position, degrees, is_valid
 from cairnway.functions.grid import cube_centre, cube_of, side_within
 from cairnway.functions.sphere import unit_vector
 from cairnway.operators.distance import weighted_positions
 from cairnway.operators.joins import balanced_join
 from cairnway.operators.radius import radius_join
-from cairnway.operators.ranking import top_per_group
+from cairnway.operators.range_sum import weight_within
 from cairnway.session import checkpointed
 
-_TOLERANCES_IN_RADII = (1 / 3, 1 / 12, 1 / 48, 1 / 192)
-PAIRS_PER_EVENT = 200
-
 
 def approximate_counts(
     places: DataFrame,
@@ -34,13 +26,28 @@ def approximate_counts(
     """Add ``n_nearby``, about the number of events within ``radius_m``, to each valid place.
 
     It includes every event within ``radius_m - tolerance_m``, and none beyond
-    ``radius_m + tolerance_m``.
+    ``radius_m + tolerance_m``. Places and events are both moved to the centres of grid cubes,
+    and the events of a cube are summed. A cube has a fixed number of others within reach, so the
+    work depends on the area that the rows cover and not on how densely they crowd it.
     """
     if not tolerance_m > 0:
         raise ValueError(f"tolerance_m must be positive, not {tolerance_m}")
-    weighted = events.where(is_valid(b)).select(*b, F.lit(1)).toDF(*LAT_LON, "weight")
-    counts = {"n_nearby": F.sum("weight")}
-    return _with_cube_totals(places.where(is_valid(a)), a, weighted, radius_m, tolerance_m, counts)
+    side, centre = side_within(tolerance_m), dict(zip(LAT_LON, cube_centre(F.col("_cube"))))
+    places = places.where(is_valid(a)).withColumn("_cube", cube_of(unit_vector(a), side))
+    place_cubes = places.select("_cube").distinct().withColumns(centre)
+    event_cubes = checkpointed(
+        events.where(is_valid(b))
+        .groupBy(cube_of(unit_vector(b), side).alias("_cube"))
+        .agg(F.count("*").alias("weight"))
+        .withColumns(centre)
+        .drop("_cube")
+    )
+    per_cube = checkpointed(
+        radius_join(event_cubes, place_cubes, LAT_LON, LAT_LON, radius_m)
+        .groupBy("_cube")
+        .agg(F.sum("weight").alias("n_nearby"))
+    )
+    return balanced_join(places, per_cube, "_cube", "left").drop("_cube").fillna({"n_nearby": 0})
 
 
 def busiest_places(
@@ -55,68 +62,19 @@ def busiest_places(
     """Exactly the ``n`` places with the most events within ``radius_m``, if that many have any.
 
     Returns ``busy_rank`` (from 1; ties go to the smaller id), ``place_id``, ``n_events`` and
-    their mean distance ``mean_m``. Ever tighter bounds on the counts first rule out the places
-    that cannot be among them, and only the rest are paired with their events.
+    their mean distance ``mean_m``. Only those ``n`` places are ever paired with their events.
     """
+    places = places.where(is_valid(a)).select(place_id, *degrees(a)).toDF(place_id, *LAT_LON)
     weighted = checkpointed(weighted_positions(events, b))
-    affordable_pairs = PAIRS_PER_EVENT * (weighted.agg(F.sum("weight")).first()[0] or 0)
-    contenders = top_per_group(places.where(is_valid(a)).select(place_id, *a), a, [place_id], n)
-    for share in _TOLERANCES_IN_RADII:
-        bounded = _possible_leaders(contenders, weighted, radius_m, share * radius_m, n)
-        contenders = bounded.select(place_id, *a)
-        if (bounded.agg(F.sum("at_most")).first()[0] or 0) <= affordable_pairs:
-            break
+    counts = checkpointed(weight_within(places.select(*LAT_LON).distinct(), weighted, radius_m))
+    ranked = balanced_join(places, counts, LAT_LON).orderBy(F.desc("weight"), place_id)
+    busiest = checkpointed(ranked.limit(n).drop("weight"))
 
-    busiest_first = [F.desc("n_events"), F.asc(place_id)]
     mean_m = F.sum(F.col("weight") * F.col("distance_m")) / F.sum("weight")
+    busy_rank = F.row_number().over(Window.orderBy(F.desc("n_events"), place_id))
     return (
-        radius_join(weighted, contenders, LAT_LON, a, radius_m)
+        radius_join(weighted, busiest, LAT_LON, LAT_LON, radius_m)
         .groupBy(place_id)
         .agg(F.sum("weight").alias("n_events"), mean_m.alias("mean_m"))
-        .orderBy(*busiest_first)
-        .limit(n)
-        .select(F.row_number().over(Window.orderBy(*busiest_first)).alias("busy_rank"), "*")
-    )
-
-
-def _possible_leaders(
-    places: DataFrame, weighted: DataFrame, radius_m: float, tolerance_m: float, n: int
-) -> DataFrame:
-    """The places, as id and position, that ``n`` others are not certain to outrank."""
-    place_id, *at = places.columns
-    certain = F.col("distance_m") <= radius_m - tolerance_m
-    totals = {"at_least": F.sum(F.when(certain, F.col("weight"))), "at_most": F.sum("weight")}
-    bounded = _with_cube_totals(places, at, weighted, radius_m + tolerance_m, tolerance_m, totals)
-    bounded = checkpointed(bounded.where("at_most > 0"))
-    last = bounded.orderBy(F.desc("at_least"), place_id).offset(n - 1).first()
-    if last is None:
-        return bounded
-    wins_tie = (F.col("at_most") == last.at_least) & (F.col(place_id) <= last[place_id])
-    return bounded.where((F.col("at_most") > last.at_least) | wins_tie)
-
-
-def _with_cube_totals(
-    places: DataFrame,
-    at: Position,
-    weighted: DataFrame,
-    reach_m: float,
-    tolerance_m: float,
-    totals: dict[str, Column],
-) -> DataFrame:
-    """Add ``totals`` over the event cubes within reach; ``distance_m`` errs by the tolerance."""
-    side = side_within(tolerance_m)
-    centre = dict(zip(LAT_LON, cube_centre(F.col("_cube"))))
-    places = places.withColumn("_cube", cube_of(unit_vector(at), side))
-    place_cubes = places.select("_cube").distinct().withColumns(centre)
-    event_cubes = checkpointed(
-        weighted.groupBy(cube_of(unit_vector(LAT_LON), side).alias("_cube"))
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns(centre)
-        .drop("_cube")
-    )
-    per_cube = checkpointed(
-        radius_join(place_cubes, event_cubes, LAT_LON, LAT_LON, reach_m)
-        .groupBy("_cube")
-        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(busy_rank.alias("busy_rank"), "*")
     )
-    return balanced_join(places, per_cube, "_cube", "left").drop("_cube").fillna(0, list(totals))

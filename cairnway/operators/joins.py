@@ -18,6 +18,7 @@ ROWS_PER_LANE = 10_000
 MAX_LANES = 2**16
 MAX_HOT_KEYS = 2**17
 
+_SAMPLES_PER_LANE = 100
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
 
@@ -76,7 +77,8 @@ def balanced_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
-    left, right = spread_over_lanes(left, right, keys, ROWS_PER_LANE, split_right=how == "inner")
+    right_per_lane = ROWS_PER_LANE if how == "inner" else None
+    left, right = spread_over_lanes(left, right, keys, ROWS_PER_LANE, right_per_lane)
     # Catalyst's size estimates ignore the rows that explode adds, so it must not broadcast here.
     return left.join(right.hint("merge"), [*keys, LANE], how).drop(LANE)
 
@@ -85,33 +87,21 @@ def spread_over_lanes(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    rows_per_lane: int,
-    split_right: bool = False,
+    left_per_lane: int,
+    right_per_lane: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Salt both sides with ``LANE``, so that rows with equal keys share exactly one lane.
 
-    The left rows of a key that has more than ``rows_per_lane`` are dealt out over lanes, and its
-    right rows are copied to each. With ``split_right`` the same is also done the other way.
-    All other keys keep one lane and are not copied. Only the ``MAX_HOT_KEYS`` most frequent keys
-    are split, which bounds the broadcast list of them and has no effect on the result.
+    The left rows of a key that has more than ``left_per_lane`` are dealt out over lanes, and its
+    right rows are copied to each. With ``right_per_lane`` the same is also done the other way.
+    All other keys keep one lane and are not copied.
     """
-
-    def lanes(rows: Column) -> Column:
-        return F.least(F.greatest(F.ceil(rows / rows_per_lane), F.lit(1)), F.lit(MAX_LANES))
-
-    sides = left.select(*keys, F.lit(True).alias("_is_left"))
-    if split_right:
-        sides = sides.unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
-    hot_keys = (
-        sides.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys))
-        .agg(
-            lanes(F.count_if("_is_left")).alias("_left_lanes"),
-            lanes(F.count_if(~F.col("_is_left"))).alias("_right_lanes"),
-        )
-        .where("_left_lanes * _right_lanes > 1")
-        .orderBy(F.expr("_left_lanes * _right_lanes").desc(), *(f"_hot_{key}" for key in keys))
-        .limit(MAX_HOT_KEYS)
+    load = _sampled_load(left, keys, left_per_lane, "_left_lanes").unionByName(
+        _sampled_load(right, keys, right_per_lane, "_right_lanes"), allowMissingColumns=True
     )
+    hot_keys = _hot_keys(load, keys)
+    if hot_keys is None:
+        return left.withColumn(LANE, F.lit(0)), right.withColumn(LANE, F.lit(0))
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
@@ -127,6 +117,30 @@ def spread_over_lanes(
     return salted(left, "_left_lane", "_right_lane"), salted(right, "_right_lane", "_left_lane")
 
 
+def _sampled_load(df: DataFrame, keys: Sequence[str], per_lane: int | None, name: str) -> DataFrame:
+    """The keys of a sample of rows, each with the share of a lane that it stands for."""
+    if per_lane is None:
+        return df.select(*keys, F.lit(0.0).alias(name)).limit(0)
+    n_samples = min(_SAMPLES_PER_LANE, per_lane)
+    return df.select(*keys, F.lit(1 / n_samples).alias(name)).sample(n_samples / per_lane, seed=0)
+
+
+def _hot_keys(load: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """How many lanes each side of a frequent key needs; none if there is no such key.
+
+    The counts come from a sample and the list is cut off at ``MAX_HOT_KEYS``. Both decide only
+    where rows meet and never whether they do.
+    """
+    lanes = (
+        F.least(F.greatest(F.ceil(F.sum(name)), F.lit(1)), F.lit(MAX_LANES)).alias(name)
+        for name in ("_left_lanes", "_right_lanes")
+    )
+    n_lanes = F.col("_left_lanes") * F.col("_right_lanes")
+    counted = load.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys)).agg(*lanes)
+    hottest = counted.where(n_lanes > 1).orderBy(n_lanes.desc()).limit(MAX_HOT_KEYS).toArrow()
+    return load.sparkSession.createDataFrame(hottest, counted.schema) if len(hottest) else None
+
+
 def _row_hash(df: DataFrame) -> Column:
     """A hash that also separates exact copies, yet is the same when a task is run again.
 

@@ -21,7 +21,7 @@ from cairnway.operators.tiles import TILE, cut_into_tiles
 from cairnway.session import checkpointed, ship_package
 
 MAX_BROADCAST_SITES = 200_000
-VISITS_PER_LANE = 200_000
+VISITS_PER_LANE = 100_000
 
 _STRATEGIES = ("auto", "broadcast", "grid")
 

@@ -1,4 +1,4 @@
-"""Pair up rows that lie within a distance of each other, by an equi-join on grid cubes."""
+"""Pair up rows that lie within a distance of each other, by an equi-join on grid cells."""
 
 from __future__ import annotations
 
@@ -10,21 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.clock import time_slot
-from cairnway.functions.coordinates import Position, is_valid
+from cairnway.functions.coordinates import Position
 from cairnway.functions.metrics import metric_named
-from cairnway.functions.sphere import (
-    inner_chord,
-    named_vector,
-    outer_chord,
-    squared_distance,
-    unit_vector,
-    vector_columns,
-)
+from cairnway.functions.sphere import inner_chord, named_vector, outer_chord, squared_distance
 from cairnway.functions.values import column_named
+from cairnway.operators.cells import CELL, OWN, REACHING, in_own_cell, in_reached_cells
 from cairnway.operators.joins import balanced_join, right_names
 
-# Wider cubes mean fewer copies of each right row (3.4 on average here) but more pairs to test.
-_CUBE_SIDE_IN_RADII = 4
+# Wider cells mean fewer copies of each right row (under three here), but more pairs to test.
+_CELL_SIDE_IN_RADII = 4
+_SLOT_IN_WINDOWS = 4
 
 
 @dataclass(frozen=True)
@@ -41,8 +36,9 @@ class TimeWindow:
             raise ValueError("a time window cannot end before it starts")
 
     def slot(self, time: Column) -> Column:
-        """Number slots of time that are as long as the window."""
-        return time_slot(time, max(math.ceil((self.latest - self.earliest).total_seconds()), 1))
+        """Number slots of time that are a few windows long."""
+        seconds = math.ceil((self.latest - self.earliest).total_seconds())
+        return time_slot(time, max(_SLOT_IN_WINDOWS * seconds, 1))
 
 
 def radius_join(
@@ -56,10 +52,9 @@ def radius_join(
 ) -> DataFrame:
     """Every pair of a left and a right row at most ``radius_m`` apart, with ``distance_m``.
 
-    Each left row goes to the one cube that holds it and each right row to all cubes within its
-    reach, so a pair meets exactly once; pass the smaller table as ``right``. Crowded cubes are
-    split over tasks. ``during`` adds time to the grid, so that rows which share a place but not
-    a time never meet.
+    Right rows are copied to a few cells each, so pass the smaller table as ``right``. Crowded
+    cells are split over tasks. ``during`` adds time to the grid, so that rows which share a place
+    but not a time never meet.
 
     Rows with invalid positions match nothing. The result has the columns of both sides, and a
     right column whose name clashes gets the suffix ``_right``.
@@ -70,43 +65,29 @@ def radius_join(
         raise ValueError("rename distance_m first: the join adds a column of that name")
     measure = metric_named(metric)
     reach = outer_chord(radius_m / measure.least_ratio)
-    side = _CUBE_SIDE_IN_RADII * reach
     names = right_names(left, right)
     right, b = right.toDF(*names.values()), (names[b[0]], names[b[1]])
     kept = [column_named(name) for name in left.columns + right.columns]
-
-    left = left.where(is_valid(a)).withColumns(vector_columns("_a", unit_vector(a)))
-    right = right.where(is_valid(b)).withColumns(vector_columns("_b", unit_vector(b)))
-    from_vector, to_vector = named_vector("_a"), named_vector("_b")
-    home = [F.floor(part / side) for part in from_vector]
-    spans = [(F.floor((part - reach) / side), F.floor((part + reach) / side)) for part in to_vector]
-    apart = squared_distance(from_vector, to_vector)
-    close = apart <= reach**2
+    apart = squared_distance(named_vector(OWN), named_vector(REACHING))
+    close, slot, slots = apart <= reach**2, [], []
 
     if during:
         start, end = F.col(during.left_time), F.col(names[during.right_time])
+        earliest, latest = F.lit(during.earliest), F.lit(during.latest)
         left, right = left.where(start.isNotNull()), right.where(end.isNotNull())
-        home.append(during.slot(start))
-        spans.append(
-            (during.slot(end - F.lit(during.latest)), during.slot(end - F.lit(during.earliest)))
-        )
-        close &= (end - start).between(F.lit(during.earliest), F.lit(during.latest))
+        slot.append(during.slot(start))
+        slots.append(F.sequence(during.slot(end - latest), during.slot(end - earliest)))
+        close &= (end - start).between(earliest, latest)
 
+    left = in_own_cell(left, a, _CELL_SIDE_IN_RADII * reach, slot)
+    right = in_reached_cells(right, b, _CELL_SIDE_IN_RADII * reach, reach, slots)
     # Only pairs at the very rim need the exact distance to decide, so counting pairs is cheap.
     well_inside = apart < inner_chord(radius_m / measure.greatest_ratio) ** 2
     return (
-        balanced_join(left.withColumn("_cell", F.xxhash64(*home)), _in_cells(right, spans), "_cell")
+        balanced_join(left, right, CELL)
         .where(close)
         .select(*kept, well_inside.alias("_well_inside"))
         .withColumn("distance_m", measure.column_for_filter(a, b))
         .where(F.col("_well_inside") | (F.col("distance_m") <= radius_m))
         .drop("_well_inside")
     )
-
-
-def _in_cells(df: DataFrame, spans: list[tuple[Column, Column]]) -> DataFrame:
-    """Copy each row to every ``_cell`` from the first to the last index of each span."""
-    indexes = [f"_index{number}" for number in range(len(spans))]
-    for index, (first, last) in zip(indexes, spans):
-        df = df.withColumn(index, F.explode(F.sequence(first, last)))
-    return df.withColumn("_cell", F.xxhash64(*indexes)).drop(*indexes)

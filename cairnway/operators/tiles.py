@@ -6,7 +6,6 @@ tiles and an ocean one. The sample decides only where work is done, never what i
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,13 +18,13 @@ from cairnway.functions.grid import bounding_box
 from cairnway.functions.sphere import unit_vector
 from cairnway.operators.kdtree import BoxTree, lengths
 from cairnway.operators.site_index import Search, SiteIndex, as_degrees, as_vectors
-from cairnway.session import checkpointed
+from cairnway.session import checkpointed, enough_groups
 
 TILE = "_tile"
-SITES_PER_TILE = 200_000
-MAX_TILES = 2**17
+SITES_PER_TILE = 100_000
+MAX_TILES = 2**16
 SAMPLES_PER_TILE = 512
-MAX_SAMPLES = 2_000_000
+MAX_SAMPLES = 1_000_000
 
 
 def cut_into_tiles(
@@ -38,7 +37,7 @@ def cut_into_tiles(
     context = sites.sparkSession.sparkContext
     sites = checkpointed(sites)
     n_sites = sites.count()
-    n_tiles = min(max(math.ceil(n_sites / SITES_PER_TILE), context.defaultParallelism), MAX_TILES)
+    n_tiles = min(enough_groups(sites.sparkSession, n_sites, SITES_PER_TILE), MAX_TILES)
     sample = _sample_index(sites, n_sites, min(n_tiles * SAMPLES_PER_TILE, MAX_SAMPLES), search)
     level = min((n_tiles - 1).bit_length(), sample.tree.depth) if sample.tree else 0
     if level == 0:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairnway.functions.coordinates import LAT_LON, is_origin, is_unusable, verdict
-from cairnway.operators.distance import valid_coordinates
-from cairnway.plans.tables import load
+from cairnway.functions.sphere import great_circle_m
+from cairnway.operators.distance import distance_join, valid_coordinates
+from cairnway.plans.tables import PLAUSIBLE_DISTANCE_M, load, usable_stations
 from cairnway.session import scratch_path
 from cairnway.sources.parquet import publish
 
@@ -41,6 +42,24 @@ def coordinate_quality(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents whose latitude and longitude were evidently exchanged, with both put right.
+
+    As given, such a position is invalid or more than 100 km from the assigned station; exchanged,
+    it is within that distance. A range check alone misses those that still lie on the globe.
+    """
+    incidents = load(spark, data_dir, "incidents").select("incident_id", "station_id", *LAT_LON)
+    stations, exchanged = usable_stations(spark, data_dir), ("lon", "lat")
+    as_given_m = great_circle_m(LAT_LON, ("lat_right", "lon_right"))
+    return (
+        distance_join(incidents, stations, "station_id", exchanged, LAT_LON)
+        .where(F.col("distance_m") <= PLAUSIBLE_DISTANCE_M)
+        .where(as_given_m.isNull() | (as_given_m > PLAUSIBLE_DISTANCE_M))
+        .selectExpr("incident_id", "station_id", "lon as lat", "lat as lon", "distance_m")
+        .distinct()
+    )
+
+
 def distinct_positions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each station's number of different positions; few of them betray a default."""
     sketch = F.hll_sketch_agg(F.xxhash64(*LAT_LON), _SKETCH_BITS)

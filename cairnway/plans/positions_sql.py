@@ -1,6 +1,6 @@
 """The results of :mod:`cairnway.plans.positions` as DuckDB SQL."""
 
-from cairnway.plans.tables_sql import valid
+from cairnway.plans.tables_sql import STATIONS, metres, valid
 
 INCIDENTS_WITH_VALID_POSITION = f"""
 SELECT incident_id, lat, lon, lat = 0 AND lon = 0 AS at_origin FROM incidents WHERE {valid()}
@@ -17,3 +17,12 @@ SELECT station_id,
     count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS row_share
 FROM incidents GROUP BY 1, 2
 """
+
+SWAPPED_COORDINATES = f"""
+WITH far AS (
+    SELECT DISTINCT incident_id, station_id, i.lon AS lat, i.lat AS lon
+    FROM incidents i JOIN {STATIONS} s USING (station_id)
+    WHERE CASE WHEN {valid("i.lat", "i.lon")} THEN {metres("i.", "s.")} > 100000 ELSE true END)
+SELECT i.*, {metres("i.", "s.")} AS distance_m
+FROM (FROM far WHERE {valid()}) i JOIN {STATIONS} s USING (station_id) WHERE distance_m <= 100000
+"""

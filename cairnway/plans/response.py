@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from cairnway.functions.clock import clock_time
 from cairnway.functions.values import tidy_label
 from cairnway.operators.regression import TravelTimeModel, line_statistics
-from cairnway.plans.tables import assigned_incidents
+from cairnway.plans.tables import PLAUSIBLE_DISTANCE_M, assigned_incidents
 from cairnway.session import checkpointed, scratch_path
 from cairnway.sources.parquet import publish
 
-PLAUSIBLE_DISTANCE_M = 100_000
 MIN_EXAMPLES = 10
 MIN_SPREAD_M = 100
 TRAIN_BEFORE = "2024-01-01"

@@ -31,6 +31,9 @@ SCHEMAS = {
         received_at timestamp_ntz, lat double, lon double""",
 }
 
+# No station answers a call farther away than this, so a greater distance is a fault in the data.
+PLAUSIBLE_DISTANCE_M = 100_000
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored. One that is not in ``SCHEMAS`` has the columns of its files."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairnway.functions.clock import seconds_between
 from cairnway.functions.coordinates import LAT_LON
 from cairnway.operators.distance import great_circle_distance
 from cairnway.operators.nearest import nearest_join, thin_sites
@@ -12,6 +13,10 @@ from cairnway.operators.sequence import with_previous
 from cairnway.plans.tables import usable_addresses, usable_fixes
 
 ADDRESS_TOLERANCE_M = 10
+TOP_SPEED_M_PER_S = 70
+POSITION_NOISE_M = 100
+
+_PREVIOUS = ("previous_lat", "previous_lon")
 
 
 def track_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +25,7 @@ def track_length(spark: SparkSession, data_dir: str) -> DataFrame:
     fixes = usable_fixes(spark, data_dir, "vehicle_id", "fixed_at", day)
     legs = with_previous(fixes, ["vehicle_id", "fixed_on"], ["fixed_at", "fix_id"], LAT_LON)
     return (
-        great_circle_distance(legs, ("previous_lat", "previous_lon"), LAT_LON, "leg_m")
+        great_circle_distance(legs, _PREVIOUS, LAT_LON, "leg_m")
         .fillna({"leg_m": 0.0})
         .groupBy("vehicle_id", "fixed_on")
         .agg(
@@ -31,6 +36,19 @@ def track_length(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixes that a vehicle cannot have driven to in time, which inflate its track length."""
+    fixes = usable_fixes(spark, data_dir, "vehicle_id", "fixed_at")
+    order = ["fixed_at", "fix_id"]
+    legs = with_previous(fixes, ["vehicle_id"], order, [*order, *LAT_LON])
+    return (
+        great_circle_distance(legs, _PREVIOUS, LAT_LON, "leg_m")
+        .withColumn("gap_s", seconds_between(F.col("previous_fixed_at"), F.col("fixed_at")))
+        .where(F.col("leg_m") > TOP_SPEED_M_PER_S * F.col("gap_s") + POSITION_NOISE_M)
+        .select("fix_id", "vehicle_id", "fixed_at", "previous_fix_id", "leg_m", "gap_s")
+    )
+
+
 def nearest_address_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each fix with an address that is at most ten metres farther than the nearest one.
 

@@ -11,3 +11,13 @@ SELECT vehicle_id, fixed_at::DATE AS fixed_on, count(*) AS n_fixes,
     sum(leg_m) AS length_m, max(leg_m) AS longest_leg_m
 FROM legs GROUP BY 1, 2
 """
+
+POSITION_JUMPS = f"""
+WITH steps AS (
+    SELECT *, lag(f) OVER (PARTITION BY vehicle_id ORDER BY fixed_at, fix_id) AS previous
+    FROM {FIXES} f)
+SELECT fix_id, vehicle_id, fixed_at, previous.fix_id AS previous_fix_id,
+    {metres("previous.", "")} AS leg_m,
+    (epoch_us(fixed_at) - epoch_us(previous.fixed_at)) / 1e6 AS gap_s
+FROM steps WHERE leg_m > 70 * gap_s + 100
+"""

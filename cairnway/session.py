@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import uuid
 import zipfile
@@ -73,6 +74,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def enough_groups(spark: SparkSession, n_rows: int, rows_per_group: int) -> int:
+    """How many groups to cut rows into. They go to tasks by a hash, so each core needs several."""
+    return max(math.ceil(n_rows / rows_per_group), 8 * spark.sparkContext.defaultParallelism)
+
+
 def as_schema(schema: T.StructType | str) -> T.StructType:
     """A schema, given as such or as text like ``id bigint, name string``."""
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -113,9 +113,12 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use, which a retention job may clear away."""
         latest, holders = self._state()
-        return [
+        versions = (int(name[1:]) for name in filesystem.child_names(self.spark, self.folder))
+        in_use = set(holders.values())
+        unused = [self._path(old) for old in versions if old < latest and old not in in_use]
+        return unused + [
             self._path(version, part)
-            for version in range(latest)
+            for version in sorted(in_use)
             for part in sorted(self._partitions_in(self._path(version)))
             if holders.get(part) != version
         ]
@@ -139,7 +142,5 @@ class VersionedTable:
 
 
 def _latest_manifest(spark: SparkSession, folder: str) -> dict | None:
-    versions = filesystem.child_names(spark, folder)
-    if not versions:
-        return None
-    return json.loads(filesystem.read_bytes(spark, f"{folder}/{versions[-1]}/{_MANIFEST}"))
+    latest = filesystem.last_match(spark, f"{literal_pattern(folder)}/v*")
+    return json.loads(filesystem.read_bytes(spark, f"{latest}/{_MANIFEST}")) if latest else None

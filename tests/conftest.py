@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cairnway.operators import clusters, components, joins, nearest, sequence, tiles
+from cairnway.operators import clusters, components, joins, nearest, range_sum, sequence, tiles
 from cairnway.session import build_session
 from cairnway.sources.records import WHOLE_FILE_LIMIT_SETTING
 from tests import awkward_tables
@@ -53,6 +53,8 @@ def as_if_large(spark, monkeypatch):
     """Lower every size limit, so that a few rows take the paths meant for huge tables."""
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
     monkeypatch.setattr(nearest, "VISITS_PER_LANE", 100)
+    monkeypatch.setattr(range_sum, "PLACES_PER_LANE", 20)
+    monkeypatch.setattr(range_sum, "WEIGHTS_PER_LANE", 25)
     monkeypatch.setattr(tiles, "SITES_PER_TILE", 16)
     monkeypatch.setattr(tiles, "SAMPLES_PER_TILE", 8)
     monkeypatch.setattr(sequence, "ROWS_PER_WINDOW", 1)

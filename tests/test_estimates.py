@@ -1,4 +1,4 @@
-"""Approximate results keep to their stated bounds, and pruned searches lose nothing."""
+"""Approximate results keep to their stated bounds, and counts without pairs are exact."""
 
 from __future__ import annotations
 
@@ -70,9 +70,8 @@ def test_distinct_positions(spark, any_dir):
         assert abs(estimate - exact) <= 0.05 * exact
 
 
-@pytest.mark.parametrize("n", [1, 25, 10_000])
-def test_busiest_places_survive_every_step_of_pruning(spark, monkeypatch, n):
-    monkeypatch.setattr(density, "PAIRS_PER_EVENT", 0)
+@pytest.mark.parametrize("n", [25, 10_000])
+def test_busiest_places(spark, n):
     places = scatter(1, 400, 200) + scatter(2, 1, 10) * 40 + scatter(3, 20, 50_000)
     events = scatter(4, 1_500, 150) + scatter(5, 2, 50) * 30
     distances = np.ma.masked_greater(all_distances(places, events), 100)

@@ -36,7 +36,7 @@ def test_a_balanced_join_gives_the_rows_of_a_plain_one(spark, how):
 
 def test_a_frequent_key_is_spread_and_the_others_are_not_copied(spark):
     left, right = _skewed(spark, 3_000, "a").dropna(), spark.range(50).toDF("key")
-    left, right = spread_over_lanes(left, right, ["key"], rows_per_lane=100)
+    left, right = spread_over_lanes(left, right, ["key"], left_per_lane=100)
     assert left.groupBy("key", LANE).count().agg(F.max("count")).first()[0] < 150
     assert right.where("key > 0").count() == 49
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,8 +90,9 @@ class TestVersionedTable:
         self.upsert(table, (1, 2), (2, 2))
         assert_same_rows(VersionedTable.open(spark, table.folder).read(), [(1, 2), (2, 5), (11, 1)])
         assert_same_rows(earlier, [(1, 1), (2, 5), (11, 1)])
-        [superseded] = table.superseded_folders()
-        assert Path(superseded).parts[-2:] == ("v0000000000", "part_no=0")
+        assert table.superseded_folders() == [f"{table.folder}/v0000000000/part_no=0"]
+        self.upsert(table, (12, 1))
+        assert table.superseded_folders() == [f"{table.folder}/v0000000000"]
 
     def test_a_partition_can_be_emptied(self, spark, table):
         keys = small_table(spark, [(11,)], "id int")

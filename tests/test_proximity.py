@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from cairnway.functions.coordinates import LAT_LON
 from cairnway.functions.ellipsoid import geodesic_lengths_m
 from cairnway.operators import kdtree
+from cairnway.operators.distance import weighted_positions
 from cairnway.operators.nearest import isolated_points, nearest_join, thin_sites
 from cairnway.operators.radius import TimeWindow, radius_join
+from cairnway.operators.range_sum import weight_within
 from cairnway.operators.site_index import ValidAt
 from cairnway.session import small_table
 from tests.support import (
@@ -160,6 +162,13 @@ class TestRadius:
         assert_same_rows(pairs.select("id", "id_right", "distance_m"), expected)
         assert not any(join in physical_plan(pairs) for join in ("NestedLoop", "Cartesian"))
 
+    @pytest.mark.parametrize("radius_m", [0, 600, 8e6])
+    def test_sums_the_weight_around_each_place(self, spark, radius_m):
+        counts = (all_distances(POINTS, SITES) <= radius_m).sum(axis=1).tolist()
+        weighted = weighted_positions(numbered(spark, SITES), LAT_LON)
+        found = weight_within(numbered(spark, POINTS), weighted, radius_m)
+        assert_same_rows(found, [(*point, n) for point, n in zip(POINTS, counts) if n])
+
     @pytest.mark.usefixtures("other_time_zone")
     @pytest.mark.parametrize("start", [datetime(2023, 3, 12, 1, 5), datetime(1969, 12, 31, 23, 5)])
     def test_a_time_window_includes_its_bounds(self, spark, start):
