@@ -26,11 +26,17 @@ def with_previous(
         window = Window.partitionBy(*within).orderBy(*order)
         return rows.withColumns({f"previous_{name}": F.lag(name).over(window) for name in columns})
 
-    if not _has_crowded_group(df, groups):
+    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest, total = df.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= max(ROWS_PER_WINDOW, total / n_tasks):
         return add_previous(df, *groups)
 
     in_range = Window.partitionBy("_range", *groups).orderBy(*order)
-    ranges = df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    ranges = (
+        df.repartitionByRange(n_tasks, *groups, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionById(n_tasks, "_range")
+    )
     # The cuts come from a sample, so both uses below must read the same stored ranges.
     ranges = checkpointed(
         add_previous(ranges, "_range", *groups).withColumns(
@@ -42,9 +48,3 @@ def with_previous(
     )
     firsts = add_previous(ranges.where("_first or _last"), *groups).where("_first")
     return ranges.where("not _first").unionByName(firsts).drop("_range", "_first", "_last")
-
-
-def _has_crowded_group(df: DataFrame, groups: Sequence[str]) -> bool:
-    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest, total = df.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(ROWS_PER_WINDOW, total / n_tasks)

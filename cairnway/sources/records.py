@@ -23,6 +23,8 @@ TEXT = "_text"
 WHOLE_FILE_LIMIT_SETTING = "spark.cairnway.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_BOM = "\N{BOM}"
+
 
 def read_records(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
     """One row per record of the UTF-8 files at ``paths``: files, folders or patterns.
@@ -48,53 +50,63 @@ def read_records(spark: SparkSession, paths: Paths, root: str | None = None) ->
 
 
 def _join_lines(text: DataFrame, root: str | None) -> DataFrame:
-    lines = text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias(TEXT),
-        has_unpaired_quote(F.col("value")).cast("int").alias("toggle"),
-    )
-    blocks = _toggles_before_blocks(lines, root)
-    so_far = Window.partitionBy("uri", "block").orderBy("line")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    at_start = (F.col("block") == 0) & (F.row_number().over(so_far) == 1)
-    filled = ~F.col(TEXT).isin("", "\r")
-    lines = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .join(blocks.hint("shuffle_hash"), ["uri", "block"])
-        .withColumn(TEXT, _without(F.col(TEXT), at_start, r"\A\uFEFF"))
-        .withColumn("toggles", F.col("toggles") + F.sum("toggle").over(so_far))
-        .withColumn(PLACE, F.col("block") + F.count_if(filled).over(so_far) - 1)
-    )
-
+    """Records from lines. Only the lines of records that have several are grouped."""
+    lines = _numbered_lines(text, root)
     stands_alone = (F.col("toggle") == 0) & (F.col("toggles") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", TEXT)))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "line", TEXT)))
     joined = (
         lines.where(~stands_alone)
         .groupBy(FILE, F.ceil(F.col("toggles") / 2))
         .agg(F.min(PLACE).alias(PLACE), F.array_join(in_order[TEXT], "\n").alias(TEXT))
     )
+    has_marks = (F.col(PLACE) == 0) | F.col(TEXT).endswith("\r")
+    unmarked = F.regexp_replace(TEXT, rf"\A{_BOM}|\r\z", "")
     return (
-        lines.where(stands_alone & filled)
+        lines.where(stands_alone & F.col("filled"))
         .select(FILE, PLACE, TEXT)
         .union(joined.select(FILE, PLACE, TEXT))
-        .withColumn(TEXT, _without(F.col(TEXT), F.col(TEXT).endswith("\r"), r"\r\z"))
+        .withColumn(TEXT, F.when(has_marks, unmarked).otherwise(F.col(TEXT)))
+    )
+
+
+def _numbered_lines(text: DataFrame, root: str | None) -> DataFrame:
+    """Each line with its ``PLACE``, and how many ``toggles`` its file has up to and including it.
+
+    A line toggles if it has an unpaired quote, and so opens or closes a record of several lines.
+    """
+    uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = text.select(
+        F.xxhash64(uri, offset, "_metadata.file_block_length").alias("block"),
+        uri.alias("uri"),
+        offset.alias("offset"),
+        F.col("value").alias(TEXT),
+        has_unpaired_quote(F.col("value")).cast("int").alias("toggle"),
+        (~F.col("value").isin("", "\r", _BOM, f"{_BOM}\r")).alias("filled"),
+    )
+    so_far = Window.partitionBy("block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.coalesce("toggles", F.raise_error("two scans cut a file into different blocks"))
+    return (
+        lines.drop("uri", "offset")
+        .withColumn("line", F.monotonically_increasing_id())
+        .join(_toggles_before_blocks(lines, root).hint("shuffle_hash"), "block", "left")
+        .withColumns(
+            {
+                "toggles": before + F.sum("toggle").over(so_far),
+                PLACE: F.col("offset") + F.count_if("filled").over(so_far) - 1,
+            }
+        )
     )
 
 
 def _toggles_before_blocks(lines: DataFrame, root: str | None) -> DataFrame:
-    """For each block, how many lines of earlier blocks open or close a quoted line break."""
     whole_file = Window.partitionBy("uri")
-    before = F.sum("own").over(whole_file.orderBy("block")) - F.col("own")
+    before = F.sum("own").over(whole_file.orderBy("offset")) - F.col("own")
     unclosed = F.sum("own").over(whole_file) % 2 == 1
     failure = fail_as_malformed(F.col(FILE), F.lit("a quote is never closed"))
     return (
-        lines.groupBy("uri", "block")
+        lines.groupBy("block", "uri", "offset")
         .agg(F.sum("toggle").alias("own"))
         .withColumn(FILE, path_below(lines.sparkSession, F.col("uri"), root))
-        .select("uri", "block", FILE, F.when(unclosed, failure).otherwise(before).alias("toggles"))
+        .withColumn("toggles", F.when(unclosed, failure).otherwise(before))
+        .drop("uri", "own")
     )
-
-
-def _without(text: Column, condition: Column, pattern: str) -> Column:
-    return F.when(condition, F.regexp_replace(text, pattern, "")).otherwise(text)
