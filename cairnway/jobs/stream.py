@@ -12,6 +12,7 @@ from cairnway.plans.tables import SCHEMAS
 from cairnway.sources.parquet import parquet_scan
 from cairnway.streaming.conversion import StreamingConversion
 from cairnway.streaming.first_on_scene import FirstOnScene, sightings
+from cairnway.streaming.history import DAYS_PER_FOLDER
 from cairnway.streaming.job import FILES_PER_BATCH, TableJob, read_feed
 from cairnway.streaming.station_days import NearestStationDaily
 from cairnway.streaming.vehicle_latest import VehicleLatest
@@ -27,7 +28,8 @@ def csv(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def station_days(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep daily counts and distances per nearest station."""
-    job = NearestStationDaily(parquet_scan(spark, options.stations), options.target)
+    stations = parquet_scan(spark, options.stations)
+    job = NearestStationDaily(stations, options.target, options.days_per_folder)
     return _follow(job, _feed(spark, options, "incidents"), options)
 
 
@@ -39,14 +41,15 @@ def vehicle_latest(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def zone_crossings(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the fixes at which vehicles leave or enter the zone around their home station."""
-    job = ZoneCrossings(parquet_scan(spark, options.stations), options.target)
+    stations = parquet_scan(spark, options.stations)
+    job = ZoneCrossings(stations, options.target, days_per_folder=options.days_per_folder)
     return _follow(job, _feed(spark, options, "vehicle_fixes"), options)
 
 
 def first_on_scene(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the first vehicle that reached each incident."""
     stream = sightings(_feed(spark, options, "incidents"), _feed(spark, options, "vehicle_fixes"))
-    return _follow(FirstOnScene(spark, options.target), stream, options)
+    return _follow(FirstOnScene(spark, options.target, options.days_per_folder), stream, options)
 
 
 def _feed(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
@@ -63,13 +66,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     program = Program(__doc__)
     conversion = program.add(csv, "landing", "target")
     conversion.add_argument("--schema", required=True, help='such as "id bigint, name string"')
-    for parser in (
-        conversion,
+    latest = program.add(vehicle_latest, "vehicle_fixes", "stations", "target")
+    with_history = (
         program.add(station_days, "incidents", "stations", "target"),
-        program.add(vehicle_latest, "vehicle_fixes", "stations", "target"),
         program.add(zone_crossings, "vehicle_fixes", "stations", "target"),
         program.add(first_on_scene, "incidents", "vehicle_fixes", "target"),
-    ):
+    )
+    for parser in with_history:
+        parser.add_argument(
+            "--days-per-folder",
+            type=int,
+            default=DAYS_PER_FOLDER,
+            help="the days that are stored, and rewritten, together; use 1 for a heavy feed",
+        )
+    for parser in (conversion, latest, *with_history):
         parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         parser.add_argument("--every", help='keep running, and look for files every "1 minute"')
     program.run(arguments)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ MAX_LANES = 2**16
 MAX_HOT_KEYS = 2**17
 
 _SAMPLES_PER_LANE = 100
-_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_NESTED_TYPES = (T.ArrayType, T.MapType, T.VariantType)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -28,26 +28,31 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     The scan stops once it has seen too many rows, so a large table is not read in full.
     """
     budget = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    fixed_bytes = 8 * (len(df.columns) + 1)
+    values = list(_plain_values(df.schema))
+    fixed_bytes = 8 * (len(values) + 1)
     row_limit = min(budget // fixed_bytes, max_rows or budget)
     if row_limit <= 0 or df.select().offset(row_limit).take(1):
         return False
-    variable_bytes = _variable_bytes(df.schema)
-    if not variable_bytes:
+    texts = [
+        F.to_json(value) if isinstance(data_type, _NESTED_TYPES) else value
+        for value, data_type in values
+        if isinstance(data_type, (T.StringType, T.BinaryType, *_NESTED_TYPES))
+    ]
+    if not texts:
         return True
-    total_bytes = df.agg(F.sum(sum(variable_bytes, F.lit(fixed_bytes)))).first()[0]
-    return (total_bytes or 0) <= budget
+    row_bytes = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed_bytes)
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= budget
 
 
-def _variable_bytes(schema: T.StructType) -> list[Column]:
-    """The size of each value that does not fit a row's fixed eight-byte slot."""
-    values = []
+def _plain_values(
+    schema: T.StructType, named: Callable[[str], Column] = column_named
+) -> Iterator[tuple[Column, T.DataType]]:
+    """A row's values and their types, with each struct replaced by its fields."""
     for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            values.append(column_named(field.name))
-        elif isinstance(field.dataType, _NESTED_TYPES):
-            values.append(F.to_json(column_named(field.name)))
-    return [F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") for value in values]
+        if isinstance(field.dataType, T.StructType):
+            yield from _plain_values(field.dataType, named(field.name).getField)
+        else:
+            yield named(field.name), field.dataType
 
 
 def right_names(left: DataFrame, right: DataFrame, keys: Collection[str] = ()) -> dict[str, str]:
@@ -77,6 +82,8 @@ def balanced_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
+    if how in ("semi", "anti"):
+        right = right.select(*keys).distinct()
     right_per_lane = ROWS_PER_LANE if how == "inner" else None
     left, right = spread_over_lanes(left, right, keys, ROWS_PER_LANE, right_per_lane)
     # Catalyst's size estimates ignore the rows that explode adds, so it must not broadcast here.
@@ -146,5 +153,6 @@ def _row_hash(df: DataFrame) -> Column:
 
     A random salt would depend on the order in which a retried task happens to fetch its rows.
     """
-    flat = [column_named(f.name) for f in df.schema if not isinstance(f.dataType, _NESTED_TYPES)]
+    values = _plain_values(df.schema)
+    flat = (value for value, data_type in values if not isinstance(data_type, _NESTED_TYPES))
     return F.xxhash64(F.spark_partition_id(), *flat)

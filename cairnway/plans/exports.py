@@ -9,7 +9,7 @@ from cairnway.functions.clock import in_year
 from cairnway.functions.values import finite, null_if_empty
 from cairnway.operators.compare import require_same_rows
 from cairnway.plans.tables import load
-from cairnway.session import scratch_path
+from cairnway.session import on_all_cores, scratch_path
 from cairnway.sources.convert import Conversion, convert
 from cairnway.sources.csv_files import csv_scan, csv_sink, export_read_options
 from cairnway.sources.parquet import read_back
@@ -60,7 +60,7 @@ def csv_parquet_parity(spark: SparkSession, data_dir: str, target: str | None =
 
 def _exported(table: DataFrame, target: str) -> DataFrame:
     """Write ``table`` to ``<target>/csv``, and scan those files."""
-    csv_sink(table, f"{target}/csv")
+    csv_sink(on_all_cores(table), f"{target}/csv")
     return csv_scan(table.sparkSession, f"{target}/csv", table.schema, **export_read_options())
 
 

@@ -10,6 +10,7 @@ from cairnway.operators.distance import geodesic_distance, great_circle_distance
 from cairnway.operators.nearest import nearest_join
 from cairnway.operators.radius import radius_join
 from cairnway.plans.tables import load, usable_stations
+from cairnway.session import on_all_cores
 
 START: Position = ("from_lat", "from_lon")
 DESTINATION: Position = ("to_lat", "to_lon")
@@ -57,7 +58,8 @@ def nearest_station_to_destination(spark: SparkSession, data_dir: str) -> DataFr
 
 def stations_around_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations within 500 km of each usable destination, measured on the ellipsoid."""
-    destinations, stations = _usable_destinations(spark, data_dir), usable_stations(spark, data_dir)
+    destinations = on_all_cores(_usable_destinations(spark, data_dir))
+    stations = usable_stations(spark, data_dir)
     pairs = radius_join(destinations, stations, DESTINATION, LAT_LON, SUPPLY_RANGE_M, "geodesic")
     return pairs.select("journey_id", "station_id", "distance_m")
 

@@ -74,6 +74,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table of only a few blocks before heavy work on each row; leave a large one be."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def enough_groups(spark: SparkSession, n_rows: int, rows_per_group: int) -> int:
     """How many groups to cut rows into. They go to tasks by a hash, so each core needs several."""
     return max(math.ceil(n_rows / rows_per_group), 8 * spark.sparkContext.defaultParallelism)

@@ -54,6 +54,8 @@ def csv_scan(
 
 def csv_sink(df: DataFrame, path: str, **options: object) -> None:
     """Export ``df`` to a new folder of CSV files; :func:`export_read_options` reads it exactly."""
+    if len(df.columns) == 1 and not df.where(df[0].isNull()).isEmpty():
+        raise ValueError("a row that is a single null would become an empty line, and be lost")
     df.write.options(**{**EXACT_WRITE_OPTIONS, **options}).csv(path)
 
 

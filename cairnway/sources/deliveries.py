@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import types as T
 
 from cairnway.filesystem import Paths
 from cairnway.functions.values import column_named
+from cairnway.operators.joins import balanced_join
 from cairnway.session import as_schema
+from cairnway.sources.parquet import publish, read_batches
 from cairnway.sources.parsing import REJECTS_SCHEMA, parse_records, reject_null, sorted_out
 from cairnway.sources.records import FILE, PLACE, read_records
 from cairnway.sources.versioned import VersionedTable, by_hash, by_id_runs
@@ -21,8 +24,11 @@ class MergedDeliveries:
 
     The latest is the one with the greatest value in column ``version`` (null is lowest), then
     the greatest file path, then the last in its file. So the order of deliveries does not matter,
-    and a file may be delivered again. ``target`` gets the versioned tables ``table`` and
-    ``rejects``; the latter takes malformed records and those without a key.
+    and a file may be delivered again.
+
+    ``target`` gets the versioned ``table``, and ``rejects`` for malformed records and those
+    without a key. A delivery rewrites the partitions that its keys fall in, so give a huge table
+    a ``partitioning`` of the key that is fine enough for its size.
     """
 
     spark: SparkSession
@@ -32,6 +38,7 @@ class MergedDeliveries:
     key: str
     version: str
     delimiter: str = ","
+    partitioning: str | None = None
 
     def merge(self, delivery: Paths) -> None:
         """Merge the given files, folders or patterns into the stored table."""
@@ -42,7 +49,7 @@ class MergedDeliveries:
             column_named(name).desc_nulls_last() for name in (self.version, "file_path", PLACE)
         ]
         with sorted_out(parsed) as (good, bad):
-            self._rejects().replace_matching(bad.select("file_path").distinct(), bad)
+            self._set_aside(bad)
             self._table().upsert(good.withColumnRenamed(FILE, "file_path"), self.key, latest_first)
 
     def current(self) -> DataFrame:
@@ -51,15 +58,17 @@ class MergedDeliveries:
 
     def rejects(self) -> DataFrame:
         """The records of all delivered files that were set aside."""
-        return self._rejects().read()
+        return read_batches(self.spark, f"{self.target}/rejects", REJECTS_SCHEMA)
 
     def _table(self) -> VersionedTable:
         schema = as_schema(self.schema)
-        is_number = isinstance(schema[self.key].dataType, T.IntegralType)
+        by_key = by_id_runs if isinstance(schema[self.key].dataType, T.IntegralType) else by_hash
         stored = T.StructType(list(schema)).add("file_path", "string").add(PLACE, "long")
-        partitioning = by_id_runs(self.key) if is_number else by_hash(self.key)
+        partitioning = self.partitioning or by_key(self.key)
         return VersionedTable(self.spark, f"{self.target}/table", stored, partitioning)
 
-    def _rejects(self) -> VersionedTable:
-        folder = f"{self.target}/rejects"
-        return VersionedTable(self.spark, folder, REJECTS_SCHEMA, by_hash("file_path"))
+    def _set_aside(self, bad: DataFrame) -> None:
+        """Add the rejects of the files that have none stored yet."""
+        known_files = self.rejects().select("file_path").distinct()
+        new = balanced_join(bad, known_files, "file_path", "anti")
+        publish(new, f"{self.target}/rejects/delivery={uuid.uuid4()}")

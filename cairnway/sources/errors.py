@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 _MARK = "Malformed CSV in "
 
 # This module's own message, and those of Spark's reader for a header that differs.
-_MALFORMED = re.compile(
-    rf"({_MARK}|CSV header does not conform|Number of column in CSV header).*?(?= SQLSTATE|$)",
-    re.MULTILINE,
+_OPENINGS = (
+    rf"(?<=\[USER_RAISED_EXCEPTION\] ){_MARK}",
+    "CSV header does not conform",
+    "Number of column in CSV header",
 )
+_MALFORMED = re.compile(f"({'|'.join(_OPENINGS)}).*?(?= SQLSTATE|$)", re.MULTILINE)
 
 
 class MalformedCsvError(ValueError):

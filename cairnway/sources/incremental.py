@@ -19,7 +19,7 @@ from cairnway import filesystem
 from cairnway.filesystem import literal_pattern
 from cairnway.functions.values import column_named
 from cairnway.session import as_schema, small_table
-from cairnway.sources.parquet import parquet_scan, parquet_sink
+from cairnway.sources.parquet import parquet_scan, parquet_sink, read_batches
 from cairnway.sources.parsing import REJECTS_SCHEMA, parse_records, sorted_out
 from cairnway.sources.records import FILE, read_records
 
@@ -69,11 +69,12 @@ class IncrementalConversion:
 
     def table(self) -> DataFrame:
         """The well-formed records converted so far."""
-        return self._read("table", as_schema(_FILE_LIST).fields + as_schema(self.schema).fields)
+        columns = T.StructType([*as_schema(_FILE_LIST), *as_schema(self.schema)])
+        return read_batches(self.spark, f"{self.target}/table", columns)
 
     def rejects(self) -> DataFrame:
         """The malformed records met so far."""
-        return self._read("rejects", REJECTS_SCHEMA.fields)
+        return read_batches(self.spark, f"{self.target}/rejects", REJECTS_SCHEMA)
 
     def finished_files(self) -> DataFrame:
         """The ``file_path`` of every file in a committed batch."""
@@ -126,10 +127,3 @@ class IncrementalConversion:
             committed = f"{self.target}/progress/{batch}/{part}"
             if filesystem.exists(self.spark, committed):
                 filesystem.rename(self.spark, committed, f"{self.target}/{part}/{batch}")
-
-    def _read(self, part: str, columns: list[T.StructField]) -> DataFrame:
-        folder, schema = f"{self.target}/{part}", T.StructType(columns)
-        if not filesystem.exists(self.spark, folder):
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(literal_pattern(folder))

@@ -38,6 +38,13 @@ def read_back(df: DataFrame, path: str) -> DataFrame:
     return stored.select(*map(column_named, df.columns))
 
 
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
+    """The tables that have been published below ``folder``, as one; empty before the first."""
+    if not filesystem.exists(spark, folder):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(literal_pattern(folder), recursiveFileLookup=True)
+
+
 def parquet_sink(
     df: DataFrame,
     path: str,
@@ -89,7 +96,7 @@ def replace_partitions(
     touched = dict(partitions.distinct().select(label, F.struct("*")).collect())
     # A filter on literal partition values, one for each folder, lets Spark skip the others.
     stored = read_back(delivery, path).where(label.isin(list(touched)))
-    keys = delivery.select([key] if isinstance(key, str) else list(key)).distinct()
+    keys = delivery.select([key] if isinstance(key, str) else list(key))
     merged = delivery.unionByName(balanced_join(stored, keys, key, "anti"))
     writer = _writer(merged, partition_by, compression).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)

@@ -8,7 +8,7 @@ of quotes precedes it, which takes only a count for each earlier block and a sum
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairnway.filesystem import Paths, path_list

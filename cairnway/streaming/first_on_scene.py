@@ -11,16 +11,15 @@ from cairnway.functions.coordinates import LAT_LON, is_usable
 from cairnway.operators.radius import TimeWindow, radius_join
 from cairnway.operators.ranking import top_per_group
 from cairnway.session import checkpointed
-from cairnway.sources.versioned import by_id_runs
-from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, day_number, days_in
+from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number, days_in
 from cairnway.streaming.job import TableJob
 
 ON_SCENE_M = 150
 ON_SCENE_WITHIN = timedelta(hours=1)
 
-_MATCHES = """
+_MATCHES = f"""
     incident_id bigint, fix_id bigint, vehicle_id bigint, fixed_at timestamp_ntz,
-    distance_m double"""
+    distance_m double, {DAY} int"""
 _SIGHTINGS = f"""
     incident_id bigint, fix_id bigint, vehicle_id bigint, seen_at timestamp_ntz,
     lat double, lon double, {DAY} int"""
@@ -42,7 +41,7 @@ class FirstOnScene(TableJob):
     """
 
     def __init__(self, spark: SparkSession, target: str, days_per_folder: int = DAYS_PER_FOLDER):
-        super().__init__(spark, target, _MATCHES, by_id_runs("incident_id"))
+        super().__init__(spark, target, _MATCHES, by_period(days_per_folder))
         self._sightings = History(spark, f"{target}/sightings", _SIGHTINGS, days_per_folder)
 
     def add(self, batch: DataFrame, batch_no: int) -> None:
@@ -65,9 +64,9 @@ class FirstOnScene(TableJob):
 def _reaching(fixes: DataFrame, incidents: DataFrame) -> DataFrame:
     return radius_join(
         fixes.select("fix_id", "vehicle_id", F.col("seen_at").alias("fixed_at"), *LAT_LON),
-        incidents.select("incident_id", "seen_at", *LAT_LON),
+        incidents.select("incident_id", "seen_at", DAY, *LAT_LON),
         LAT_LON,
         LAT_LON,
         ON_SCENE_M,
         during=TimeWindow("fixed_at", "seen_at", -ON_SCENE_WITHIN, timedelta(0)),
-    ).select("incident_id", "fix_id", "vehicle_id", "fixed_at", "distance_m")
+    ).select("incident_id", "fix_id", "vehicle_id", "fixed_at", "distance_m", DAY)

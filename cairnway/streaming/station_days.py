@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from cairnway.functions.coordinates import LAT_LON, is_usable
 from cairnway.operators.nearest import nearest_join
 from cairnway.session import checkpointed
-from cairnway.streaming.history import (
-    DAY,
-    DAYS_PER_FOLDER,
-    History,
-    by_period,
-    day_number,
-    days_in,
-)
+from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number, days_in
 from cairnway.streaming.job import TableJob
 
 _FIGURES = f"""

@@ -11,14 +11,7 @@ from cairnway.operators.joins import balanced_join
 from cairnway.operators.sequence import with_previous
 from cairnway.session import checkpointed
 from cairnway.sources.parquet import parquet_sink, read_back
-from cairnway.streaming.history import (
-    DAY,
-    DAYS_PER_FOLDER,
-    History,
-    by_period,
-    day_number,
-    days_in,
-)
+from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number, days_in
 from cairnway.streaming.job import TableJob
 
 ZONE_RADIUS_M = 2_000

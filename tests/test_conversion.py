@@ -119,6 +119,9 @@ def test_a_strict_run_does_not_blame_the_data_for_other_failures(spark, tmp_path
     missing = Conversion(f"{tmp_path}/nowhere", f"{tmp_path}/table", SCHEMA)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         convert_datasets_strict(spark, {"a": missing})
+    misspelt = _job(tmp_path, CLEAN, write_options={"partition_by": ["nmae"]})
+    with pytest.raises(AnalysisException, match="nmae"):
+        convert_datasets_strict(spark, {"a": misspelt})
 
 
 def test_the_site_report_measures_to_the_nearest_site_with_the_code(spark, tmp_path):

@@ -114,6 +114,10 @@ class TestSparksOwnReader:
         csv_sink(table, folder)
         assert_same_rows(csv_scan(spark, folder, table.schema, **export_read_options()), rows)
 
+    def test_an_export_that_would_lose_a_row_is_refused(self, spark, tmp_path):
+        with pytest.raises(ValueError, match="empty line"):
+            csv_sink(small_table(spark, [[None]], "a string"), f"{tmp_path}/out")
+
 
 def test_one_value_anywhere_changes_the_inferred_type(spark, tmp_path):
     header = "code,area,huge,lot,lift,day,at,mixed,remark\n"

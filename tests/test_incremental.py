@@ -77,7 +77,7 @@ def test_order_grouping_and_repeats_of_deliveries_do_not_matter(deliveries, orde
 def test_a_merge_that_stops_leaves_the_earlier_table(deliveries):
     deliveries.merge(f"{deliveries.root}/a.csv")
     before = rows_of(deliveries.current())
-    with crash_at_rename(0), pytest.raises(OSError, match="crash"):
+    with crash_at_rename(1), pytest.raises(OSError, match="crash"):
         deliveries.merge(f"{deliveries.root}/b.csv")
     assert rows_of(deliveries.current()) == before
 

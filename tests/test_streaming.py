@@ -82,6 +82,13 @@ def test_landing_files_are_converted_once_across_a_crash(spark, tmp_path, n_rena
     assert rows_of(job.output.rejects()) == [("a b.csv", "bad", "bad_value", "id")]
 
 
+def test_a_batch_of_empty_files_adds_nothing(spark, tmp_path):
+    landing = write_files(tmp_path / "in", {"a.csv": ""})
+    job = StreamingConversion(spark, landing, f"{tmp_path}/out", "id int")
+    job.start(job.landed_files()).awaitTermination()
+    assert job.output.table().isEmpty()
+
+
 def test_daily_figures_count_late_incidents_but_not_copies(stations, land, tmp_path):
     job, first_day = NearestStationDaily(stations, f"{tmp_path}/out"), date(2023, 1, 1)
     figures = _run(job, land(INCIDENTS, incident(1, 100), incident(1, 100), (9, None, 1.0, 1.0)))
