@@ -34,3 +34,8 @@ def finite(number: Column) -> Column:
 def head_count(number: Column) -> Column:
     """A count of people as ``bigint``, with null and negative values counting 0."""
     return F.greatest(number, F.lit(0)).cast("bigint")
+
+
+def weighted_mean(value: str, weight: str) -> Column:
+    """The aggregate mean of one column, with each row counting as much as another says."""
+    return F.sum(F.col(value) * F.col(weight)) / F.sum(weight)

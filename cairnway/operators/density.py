@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairnway.functions.coordinates import LAT_LON, Position, degrees, is_valid
 from cairnway.functions.grid import cube_centre, cube_of, side_within
 from cairnway.functions.sphere import unit_vector
+from cairnway.functions.values import weighted_mean
 from cairnway.operators.distance import weighted_positions
 from cairnway.operators.joins import balanced_join
 from cairnway.operators.radius import radius_join
@@ -70,7 +71,7 @@ def busiest_places(
     ranked = balanced_join(places, counts, LAT_LON).orderBy(F.desc("weight"), place_id)
     busiest = checkpointed(ranked.limit(n).drop("weight"))
 
-    mean_m = F.sum(F.col("weight") * F.col("distance_m")) / F.sum("weight")
+    mean_m = weighted_mean("distance_m", "weight")
     busy_rank = F.row_number().over(Window.orderBy(F.desc("n_events"), place_id))
     return (
         radius_join(weighted, busiest, LAT_LON, LAT_LON, radius_m)

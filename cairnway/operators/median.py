@@ -30,6 +30,7 @@ from cairnway.functions.sphere import (
     unit_vector,
     vector_columns,
 )
+from cairnway.functions.values import weighted_mean
 from cairnway.operators.centres import CENTRE, spherical_centres
 from cairnway.operators.distance import weighted_positions
 from cairnway.operators.joins import balanced_join
@@ -81,18 +82,17 @@ def geometric_medians(
 
 def _cells_around(points: DataFrame, group: str, fineness: int) -> DataFrame:
     """The ``weight`` and the mean ``x``, ``y`` and ``z``, in metres, of the points in each cell."""
-    vector, offset = named_vector("_at"), named_vector("_offset")
     in_metres = [EARTH_RADIUS_M * part for part in unit_vector(LAT_LON)]
-    from_guess = [part - EARTH_RADIUS_M * guess for part, guess in zip(vector, unit_vector(CENTRE))]
+    from_guess = [p - EARTH_RADIUS_M * q for p, q in zip(named_vector(""), unit_vector(CENTRE))]
+    offset = named_vector("_offset")
     radius = 2.0 ** F.ceil(F.log2(F.greatest(F.sqrt(squared_length(offset)), F.lit(1e-3))))
-    weight = F.col("weight")
-    means = ((F.sum(weight * part) / F.sum(weight)).alias(axis) for axis, part in zip(AXES, vector))
+    means = (weighted_mean(axis, "weight").alias(axis) for axis in AXES)
     return (
-        points.withColumns(vector_columns("_at", in_metres))
+        points.withColumns(vector_columns("", in_metres))
         .withColumns(vector_columns("_offset", from_guess))
         .withColumn("_side", radius / fineness)
         .groupBy(group, "_side", cube_of(offset, F.col("_side")))
-        .agg(F.sum(weight).alias("weight"), *means)
+        .agg(F.sum("weight").alias("weight"), *means)
         .select(group, "weight", *AXES)
     )
 

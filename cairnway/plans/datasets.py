@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cairnway.filesystem import literal_pattern
 from cairnway.functions.coordinates import LAT_LON
+from cairnway.functions.values import weighted_mean
 from cairnway.operators.distance import distance_join, valid_coordinates, weighted_positions
 from cairnway.sources.convert import Conversion, convert_datasets
 from cairnway.sources.deliveries import MergedDeliveries
@@ -90,7 +91,7 @@ def distance_to_site(reports: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(
             F.sum("weight").alias("n_reports"),
             F.min("distance_m").alias("min_m"),
-            (F.sum(F.col("weight") * F.col("distance_m")) / F.sum("weight")).alias("mean_m"),
+            weighted_mean("distance_m", "weight").alias("mean_m"),
             F.max("distance_m").alias("max_m"),
         )
     )

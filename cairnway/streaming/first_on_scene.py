@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnway.functions.coordinates import LAT_LON, is_usable
+from cairnway.functions.grid import cube_of
+from cairnway.functions.sphere import chord, unit_vector
 from cairnway.operators.radius import TimeWindow, radius_join
 from cairnway.operators.ranking import top_per_group
 from cairnway.session import checkpointed
-from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number, days_in
+from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number
 from cairnway.streaming.job import TableJob
 
 ON_SCENE_M = 150
 ON_SCENE_WITHIN = timedelta(hours=1)
 
+# Where more sightings than this share a place and an hour, most incidents are reached within
+# moments. Settling those first avoids pairing each of them with every fix of the hour.
+CROWD = 1_000
+_SHORT_WAITS = (timedelta(seconds=1), timedelta(minutes=1))
+
 _MATCHES = f"""
     incident_id bigint, fix_id bigint, vehicle_id bigint, fixed_at timestamp_ntz,
     distance_m double, {DAY} int"""
@@ -49,24 +56,52 @@ class FirstOnScene(TableJob):
         # This drops copies, and all but the first of the fixes that share a place and a time.
         arrived = top_per_group(batch, ["incident_id", "seen_at", *LAT_LON], ["fix_id"])
         arrived = checkpointed(arrived.select("*", day_number(F.col("seen_at"))))
-        days = {day + step for day in days_in(arrived) for step in (-1, 0, 1)}
-        earlier = self._sightings.on_days(days)
+        incident_days, fix_days, is_crowded = _extent(arrived)
+        stored = self._sightings.on_days
+        new_incidents, new_fixes = _incidents(arrived), _fixes(arrived)
+        old_incidents = _incidents(stored(fix_days | {day - 1 for day in fix_days}))
+        old_fixes = _fixes(stored(incident_days | {day + 1 for day in incident_days}))
 
-        is_incident, is_fix = F.isnotnull("incident_id"), F.isnotnull("fix_id")
-        pairs = _reaching(earlier.unionByName(arrived).where(is_fix), arrived.where(is_incident))
-        pairs = pairs.union(_reaching(arrived.where(is_fix), earlier.where(is_incident)))
         earliest_first = [F.asc("fixed_at"), F.asc("fix_id")]
-        firsts = checkpointed(top_per_group(pairs, ["incident_id"], earliest_first))
-        self.table.upsert(firsts, "incident_id", earliest_first)
+        for wait in (*_SHORT_WAITS, ON_SCENE_WITHIN) if is_crowded else (ON_SCENE_WITHIN,):
+            before = TimeWindow("fixed_at", "occurred_at", -wait, timedelta(0))
+            after = TimeWindow("occurred_at", "fixed_at", timedelta(0), wait)
+            pairs = _on_scene(old_fixes.union(new_fixes), new_incidents, before)
+            pairs = pairs.union(_on_scene(old_incidents, new_fixes, after))
+            firsts = checkpointed(top_per_group(pairs, ["incident_id"], earliest_first))
+            self.table.upsert(firsts, "incident_id", earliest_first)
+            new_incidents = new_incidents.join(firsts, "incident_id", "anti")
+            old_incidents = old_incidents.join(firsts, "incident_id", "anti")
         self._sightings.append(arrived)
 
 
-def _reaching(fixes: DataFrame, incidents: DataFrame) -> DataFrame:
-    return radius_join(
-        fixes.select("fix_id", "vehicle_id", F.col("seen_at").alias("fixed_at"), *LAT_LON),
-        incidents.select("incident_id", "seen_at", DAY, *LAT_LON),
-        LAT_LON,
-        LAT_LON,
-        ON_SCENE_M,
-        during=TimeWindow("fixed_at", "seen_at", -ON_SCENE_WITHIN, timedelta(0)),
-    ).select("incident_id", "fix_id", "vehicle_id", "fixed_at", "distance_m", DAY)
+def _extent(arrived: DataFrame) -> tuple[set[int], set[int], bool]:
+    """The days with incidents, those with fixes, and whether any place has a crowd in one hour."""
+    place = cube_of(unit_vector(LAT_LON), chord(2 * ON_SCENE_M))
+    days = (
+        arrived.groupBy(DAY, F.isnotnull("fix_id").alias("is_fix"), F.hour("seen_at"), place)
+        .count()
+        .groupBy(DAY, "is_fix")
+        .agg(F.max("count").alias("most"))
+        .collect()
+    )
+    return (
+        {row[DAY] for row in days if not row.is_fix},
+        {row[DAY] for row in days if row.is_fix},
+        any(row.most > CROWD for row in days),
+    )
+
+
+def _incidents(rows: DataFrame) -> DataFrame:
+    occurred_at = F.col("seen_at").alias("occurred_at")
+    return rows.where("fix_id is null").select("incident_id", occurred_at, DAY, *LAT_LON)
+
+
+def _fixes(rows: DataFrame) -> DataFrame:
+    fixed_at = F.col("seen_at").alias("fixed_at")
+    return rows.where("fix_id is not null").select("fix_id", "vehicle_id", fixed_at, *LAT_LON)
+
+
+def _on_scene(many: DataFrame, few: DataFrame, during: TimeWindow) -> DataFrame:
+    pairs = radius_join(many, few, LAT_LON, LAT_LON, ON_SCENE_M, during=during)
+    return pairs.select("incident_id", "fix_id", "vehicle_id", "fixed_at", "distance_m", DAY)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cairnway.sources.versioned import VersionedTable
 from cairnway.streaming.history import DAY
 
+BATCH = "batch_no"
 FILES_PER_BATCH = 10_000
 
 # By default Spark skips a file that lands with a modification time more than a week old.
@@ -70,5 +71,5 @@ class TableJob(StreamJob):
         self.table = VersionedTable(spark, f"{target}/table", schema, partitioning)
 
     def result(self) -> DataFrame:
-        """The table as it stands, without the column that only serves to find days."""
-        return self.table.read().drop(DAY)
+        """The table as it stands, without the columns that only serve to keep it current."""
+        return self.table.read().drop(DAY, BATCH)

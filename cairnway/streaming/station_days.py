@@ -6,48 +6,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.coordinates import LAT_LON, is_usable
+from cairnway.functions.values import weighted_mean
 from cairnway.operators.nearest import nearest_join
 from cairnway.session import checkpointed
 from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number, days_in
-from cairnway.streaming.job import TableJob
+from cairnway.streaming.job import BATCH, TableJob
 
 _FIGURES = f"""
     station_id bigint, occurred_on date, n_incidents bigint, mean_m double, max_m double,
-    {DAY} int"""
-_INCIDENTS = f"incident_id bigint, {DAY} int, station_id bigint, distance_m double"
+    {DAY} int, {BATCH} bigint"""
+_SEEN = f"incident_id bigint, {DAY} int, {BATCH} bigint"
 
 
 class NearestStationDaily(TableJob):
     """Per station and day: how many incidents it was nearest to, and how far away they were.
 
-    Every day that a batch has an incident for is summarised again from the incidents stored for
-    it. So a late incident counts on the day it occurred, and a repeated one counts once.
+    A batch's new incidents are added to the figures of the days they occurred on, however long
+    ago. A copy has the same ``received_at`` as its original, so only the ids received on the same
+    day need to be searched for it.
     """
 
     def __init__(self, stations: DataFrame, target: str, days_per_folder: int = DAYS_PER_FOLDER):
         spark = stations.sparkSession
         super().__init__(spark, target, _FIGURES, by_period(days_per_folder))
         self._stations = stations.where(is_usable(LAT_LON)).select("station_id", *LAT_LON)
-        self._incidents = History(spark, f"{target}/incidents", _INCIDENTS, days_per_folder)
+        self._seen = History(spark, f"{target}/seen", _SEEN, days_per_folder)
 
     def add(self, batch: DataFrame, batch_no: int) -> None:
         """Take in a batch of incidents."""
-        dated = batch.where(is_usable(LAT_LON) & F.col("occurred_at").isNotNull())
-        dated = dated.select("incident_id", day_number(F.col("occurred_at")), *LAT_LON)
-        arrived = checkpointed(nearest_join(dated, self._stations, "station_id"))
-        days = days_in(arrived)
-        if not days:
-            return
-        self._incidents.append(arrived)
-
-        figures = checkpointed(
-            self._incidents.on_days(days)
-            .dropDuplicates(["incident_id"])
-            .groupBy("station_id", DAY, F.date_from_unix_date(DAY).alias("occurred_on"))
-            .agg(
-                F.count("*").alias("n_incidents"),
-                F.avg("distance_m").alias("mean_m"),
-                F.max("distance_m").alias("max_m"),
-            )
+        served = nearest_join(self._first_seen(batch, batch_no), self._stations, "station_id")
+        singly = served.selectExpr("*", "1 n_incidents", "distance_m mean_m", "distance_m max_m")
+        added = checkpointed(_combined(singly))
+        partitions = self.table.partitions_of(added)
+        stored = self.table.read(partitions)
+        if partitions and stored.where(F.col(BATCH) == batch_no).isEmpty():
+            self.table.replace(partitions, _combined(stored.unionByName(added)))
+
+    def _first_seen(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Record the batch's incidents, and return those that no earlier batch had."""
+        arrived = checkpointed(
+            batch.where(is_usable(LAT_LON) & F.col("occurred_at").isNotNull())
+            .withColumns({"occurred_on": F.col("occurred_at").cast("date"), BATCH: F.lit(batch_no)})
+            .select("incident_id", "occurred_on", *LAT_LON, day_number(F.col("received_at")), BATCH)
+            .distinct()
         )
-        self.table.replace_matching(figures.select(DAY).distinct(), figures)
+        earlier = self._seen.on_days(days_in(arrived)).where(F.col(BATCH) < batch_no)
+        self._seen.append(arrived)
+        return arrived.join(earlier, "incident_id", "anti").drop(DAY)
+
+
+def _combined(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("station_id", "occurred_on", day_number(F.col("occurred_on"))).agg(
+        F.sum("n_incidents").alias("n_incidents"),
+        weighted_mean("mean_m", "n_incidents").alias("mean_m"),
+        F.max("max_m").alias("max_m"),
+        F.max(BATCH).alias(BATCH),
+    )

@@ -9,6 +9,7 @@ import pytest
 from cairnway.operators import clusters, components, joins, nearest, range_sum, sequence, tiles
 from cairnway.session import build_session
 from cairnway.sources.records import WHOLE_FILE_LIMIT_SETTING
+from cairnway.streaming import first_on_scene
 from tests import awkward_tables
 from tests.support import settings
 
@@ -61,6 +62,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(clusters, "CHEAP_COMPARISONS", 4)
     monkeypatch.setattr(components, "BLOCK_WIDTH_IN_CUBES", 2)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 5)
+    monkeypatch.setattr(first_on_scene, "CROWD", 1)
     with settings(spark, {joins.BROADCAST_LIMIT_SETTING: 0}):
         yield
 

@@ -27,15 +27,15 @@ from tests.support import (
 
 pytestmark = pytest.mark.usefixtures("other_time_zone")
 
-INCIDENTS = "incident_id bigint, occurred_at timestamp_ntz, lat double, lon double"
-FIXES = """
-    fix_id bigint, vehicle_id bigint, station_id bigint, fixed_at timestamp_ntz,
-    lat double, lon double"""
+SENT = "lat double, lon double, received_at timestamp_ntz"
+INCIDENTS = f"incident_id bigint, occurred_at timestamp_ntz, {SENT}"
+FIXES = f"fix_id bigint, vehicle_id bigint, station_id bigint, fixed_at timestamp_ntz, {SENT}"
 START = datetime(2023, 1, 1, 23, 30)
 
 
 def incident(incident_id, north_m, **later):
-    return incident_id, START + timedelta(**later), north_m / METRES_PER_DEGREE, 10.0
+    time = START + timedelta(**later)
+    return incident_id, time, north_m / METRES_PER_DEGREE, 10.0, time + timedelta(days=40)
 
 
 def fix(fix_id, north_m, vehicle_id=1, **later):
@@ -91,7 +91,8 @@ def test_a_batch_of_empty_files_adds_nothing(spark, tmp_path):
 
 def test_daily_figures_count_late_incidents_but_not_copies(stations, land, tmp_path):
     job, first_day = NearestStationDaily(stations, f"{tmp_path}/out"), date(2023, 1, 1)
-    figures = _run(job, land(INCIDENTS, incident(1, 100), incident(1, 100), (9, None, 1.0, 1.0)))
+    undated = (9, None, 1.0, 1.0, START)
+    figures = _run(job, land(INCIDENTS, incident(1, 100), incident(1, 100), undated))
     assert_same_rows(figures, [(0, first_day, 1, 100.0, 100.0)])
 
     _run(job, land(INCIDENTS, incident(2, 50, days=1), incident(3, 70, days=400)))
@@ -104,6 +105,13 @@ def test_daily_figures_count_late_incidents_but_not_copies(stations, land, tmp_p
     assert_same_rows(_run(job, land(INCIDENTS)), expected)
 
 
+def test_a_batch_that_is_run_again_after_it_was_stored_counts_once(spark, stations, tmp_path):
+    job = NearestStationDaily(stations, f"{tmp_path}/out")
+    for batch_no in (0, 0, 1, 1):
+        job.add(small_table(spark, [incident(batch_no, 100)], INCIDENTS), batch_no)
+    assert job.result().first().n_incidents == 2
+
+
 def test_a_late_fix_never_replaces_a_newer_one(stations, land, tmp_path):
     job = VehicleLatest(stations, f"{tmp_path}/out")
     _run(job, land(FIXES, fix(5, 100), fix(1, 200, vehicle_id=2)))
@@ -132,6 +140,7 @@ def test_late_fixes_add_move_and_undo_crossings_months_away(stations, land, tmp_
     assert crossings_after(fix(4, 0, days=100), fix(5, 3_000, days=-20_000)) == expected
 
 
+@pytest.mark.usefixtures("either_size")
 def test_incidents_and_fixes_meet_whichever_comes_first(spark, land, tmp_path):
     job = FirstOnScene(spark, f"{tmp_path}/out")
 
