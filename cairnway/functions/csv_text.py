@@ -1,6 +1,6 @@
 """CSV text as column expressions: records, fields and strictly typed values.
 
-Spark's own reader repairs what it reads: it trims numbers, rounds surplus decimals and accepts
+Spark's own reader repairs what it reads: it trims numbers, drops surplus decimals and accepts
 several spellings of a date. It also hands back a record's text only if it failed to repair it.
 These expressions accept one written form for each type and leave the text available, so that a
 conversion can promise to change no value and to keep whatever it rejects.
@@ -12,8 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairnway.functions.values import null_if_empty
-
 # Possessive repeats keep Java's matcher from recursing, however long a field is.
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _RECORD = r'(?!\A\uFEFF)(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
@@ -48,20 +46,21 @@ def first_record(file_text: Column) -> Column:
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:
-    """The fields of a record, still in their quotes, split at a punctuation mark or tab."""
-    escaped = F.concat(F.lit("\\"), delimiter)
-    field = F.concat(F.lit(rf"\G({_QUOTED_FIELD}|[^"), escaped, F.lit("]*+)"), escaped)
-    quote_aware = F.regexp_extract_all(F.concat(record, delimiter), field, 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, escaped, -1))
+    """The fields of a record without their quoting, split at a punctuation mark or tab.
 
+    Most records have no quotes, or only needless ones, and are split the quick way.
+    """
 
-def unquote(field: Column) -> Column:
-    """The text of a field without its quoting; null if it is empty."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    def pattern(with_commas: str) -> Column:
+        return F.replace(F.lit(with_commas), F.lit(","), F.concat(F.lit("\\"), delimiter))
+
+    ended = F.concat(record, delimiter)
+    needlessly_quoted = F.rlike(ended, pattern(r'\A(?:(?:"[^",]*+"|[^",]*+),)*+\z'))
+    quoted_fields = F.regexp_extract_all(ended, pattern(rf"\G({_QUOTED_FIELD}|[^,]*+),"), 1)
     return (
-        F.when(field == '""', None)
-        .when(field.startswith('"') & _matches(field, _QUOTED_FIELD), inside)
-        .otherwise(null_if_empty(field))
+        F.when(~record.contains('"'), F.split(record, pattern(","), -1))
+        .when(needlessly_quoted, F.split(F.replace(record, F.lit('"')), pattern(","), -1))
+        .otherwise(F.transform(quoted_fields, _unquote))
     )
 
 
@@ -77,6 +76,11 @@ def typed_value(text: Column, data_type: T.DataType) -> Column:
     return F.when(_matches(text, _written_form(data_type)), text.try_cast(data_type))
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & _matches(field, _QUOTED_FIELD), inside).otherwise(field)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairnway.filesystem import Paths
-from cairnway.functions.csv_text import split_fields, typed_value, unquote
-from cairnway.functions.values import column_named
+from cairnway.functions.csv_text import split_fields, typed_value
+from cairnway.functions.values import column_named, null_if_empty
 from cairnway.session import cached
 from cairnway.sources.csv_files import csv_scan, path_below
 from cairnway.sources.errors import fail_as_malformed, malformed_as_error
@@ -31,19 +31,17 @@ REJECTS_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in _
 
 def header_names(records: DataFrame, delimiter: str = ",") -> list[str]:
     """The column names in the header of any one file; none if there is no file."""
-    headers = records.where(F.col(PLACE) == 0)
-    found = headers.select(F.transform(split_fields(F.col(TEXT), F.lit(delimiter)), unquote)).head()
-    return [name or "" for name in found[0]] if found else []
+    found = records.where(F.col(PLACE) == 0).select(_fields(delimiter)).head()
+    return found[0] if found else []
 
 
 def split_below_header(records: DataFrame, names: Sequence[str], delimiter: str = ",") -> DataFrame:
     """The records other than headers, with their ``FIELDS``. Any other header fails the job."""
-    fields = split_fields(F.col(TEXT), F.lit(delimiter))
-    found = F.transform(fields, lambda field: F.coalesce(unquote(field), F.lit("")))
+    fields = _fields(delimiter)
     problem = F.concat(F.lit(f"the header should be {delimiter.join(names)} but is "), F.col(TEXT))
     is_data = (
         F.when(F.col(PLACE) > 0, True)
-        .when(found == F.lit(list(names)), False)
+        .when(fields == F.lit(list(names)), False)
         .otherwise(fail_as_malformed(F.col(FILE), problem))
     )
     return records.where(is_data).withColumn(FIELDS, fields)
@@ -60,7 +58,7 @@ def scan_as_text(
     names = header_names(records, delimiter)
     return split_below_header(records, names, delimiter).select(
         F.col(FILE).alias("file_path"),
-        *(unquote(F.get(FIELDS, index)).alias(name) for index, name in enumerate(names)),
+        *(null_if_empty(F.get(FIELDS, index)).alias(name) for index, name in enumerate(names)),
     )
 
 
@@ -76,7 +74,7 @@ def parse_fields(
 ) -> DataFrame:
     """Parse split records, taking each column of ``schema`` from the field at its index."""
     texts = [f"_field{number}" for number in range(len(schema))]
-    unquoted = {text: unquote(F.get(FIELDS, index)) for text, index in zip(texts, indexes)}
+    picked = {text: null_if_empty(F.get(FIELDS, index)) for text, index in zip(texts, indexes)}
     values = {
         column.name: typed_value(F.col(text), column.dataType)
         for column, text in zip(schema, texts)
@@ -92,7 +90,7 @@ def parse_fields(
         .when(F.col(BAD_COLUMN).isNotNull(), "bad_value")
     )
     return (
-        fields.withColumns({**unquoted, "_surplus": F.size(FIELDS) - n_expected})
+        fields.withColumns({**picked, "_surplus": F.size(FIELDS) - n_expected})
         .withColumns(values)
         .withColumn(BAD_COLUMN, F.when(surplus == 0, F.coalesce(*misfits)))
         .select(*map(column_named, values), FILE, PLACE, reason.alias(REASON), BAD_COLUMN, TEXT)
@@ -147,3 +145,7 @@ def all_well_formed(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
     # As a filter, the check would be pushed below the parsing and repeat all of it.
     checked = F.when(F.col(REASON).isNull(), column_named(names[0])).otherwise(failure)
     return parsed.select(checked.alias(names[0]), *map(column_named, names[1:]))
+
+
+def _fields(delimiter: str) -> Column:
+    return split_fields(F.col(TEXT), F.lit(delimiter))

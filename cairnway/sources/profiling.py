@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairnway.filesystem import Paths
-from cairnway.functions.csv_text import typed_value, unquote
+from cairnway.functions.csv_text import typed_value
+from cairnway.functions.values import null_if_empty
 from cairnway.session import as_schema, small_table
 from cairnway.sources.parsing import FIELDS, header_names, split_below_header
 from cairnway.sources.records import read_records
@@ -100,7 +101,8 @@ def _cells(records: DataFrame, names: list[str], delimiter: str) -> DataFrame:
     return (
         split_below_header(records, names, delimiter)
         .select(F.posexplode(complete).alias("index", "field"))
-        .select((F.col("index") + 1).alias("column_no"), unquote(F.col("field")).alias("text"))
+        .select(F.col("index") + 1, null_if_empty(F.col("field")))
+        .toDF("column_no", "text")
     )
 
 

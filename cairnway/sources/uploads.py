@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairnway import filesystem
-from cairnway.functions.csv_text import first_record, split_fields, split_records, unquote
+from cairnway.functions.csv_text import first_record, split_fields, split_records
 from cairnway.functions.values import column_named, tidy_label
 from cairnway.session import as_schema
 from cairnway.sources.parquet import parquet_sink, read_back
@@ -77,4 +77,4 @@ def gather_by_header(
 
 def _header() -> Column:
     fields = split_fields(first_record(F.col("file_text")), F.col("field_delimiter"))
-    return F.transform(fields, lambda field: tidy_label(unquote(field)))
+    return F.transform(fields, tidy_label)

@@ -10,7 +10,7 @@ from cairnway.operators.distance import distance_join
 from cairnway.operators.joins import balanced_join
 from cairnway.operators.sequence import with_previous
 from cairnway.session import checkpointed
-from cairnway.sources.parquet import parquet_sink, read_back
+from cairnway.sources.parquet import parquet_sink, read_batches
 from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number, days_in
 from cairnway.streaming.job import TableJob
 
@@ -67,20 +67,22 @@ class ZoneCrossings(TableJob):
         self.table.replace_matching(around.where("is_stale").select(*_VEHICLE_DAY), crossings)
 
     def _days_around(self, touched: DataFrame) -> DataFrame:
-        """The touched vehicle-days and their neighbours; the one before is read but not stale."""
-        index = f"{self.target}/vehicle_days"
-        parquet_sink(touched, index, "append")
+        """The touched vehicle-days and their neighbours; the one before is read but not stale.
+
+        Neighbours are found in a stored list of all vehicle-days, which this brings up to date.
+        """
+        folder = f"{self.target}/vehicle_days"
+        listed = read_batches(touched.sparkSession, folder, touched.schema)
         by_day = Window.partitionBy("vehicle_id").orderBy(DAY)
-        is_stale = F.col("touched") | F.lag("touched", default=False).over(by_day)
-        is_context = F.lead("touched", default=False).over(by_day)
-        return checkpointed(
-            read_back(touched, index)
-            .join(touched, "vehicle_id", "semi")
-            .withColumn("touched", F.lit(False))
-            .union(touched.withColumn("touched", F.lit(True)))
-            .groupBy(*_VEHICLE_DAY)
-            .agg(F.max("touched").alias("touched"))
+        is_stale = F.col("is_touched") | F.lag("is_touched", default=False).over(by_day)
+        is_context = F.lead("is_touched", default=False).over(by_day)
+        around = checkpointed(
+            listed.join(touched, "vehicle_id", "semi")
+            .withColumn("is_listed", F.lit(True))
+            .join(touched.withColumn("is_touched", F.lit(True)), _VEHICLE_DAY, "full")
+            .fillna(False)
             .withColumns({"is_stale": is_stale, "is_context": is_context})
             .where("is_stale or is_context")
-            .select(*_VEHICLE_DAY, "is_stale")
         )
+        parquet_sink(around.where("not is_listed").select(*_VEHICLE_DAY), folder, "append")
+        return around.select(*_VEHICLE_DAY, "is_stale")

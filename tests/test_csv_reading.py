@@ -40,7 +40,7 @@ def _gibberish(n_rows: int) -> list[list[str]]:
     """Made-up rows of three fields, full of the characters that matter to CSV."""
     dice, letters = random.Random(3), ['"', ",", "\n", "\r\n", "\r", "\\", " ", "#", "a", "é🚧"]
     return [
-        ["".join(dice.choices(letters, k=dice.choice([0, 1, 2, 5, 40]))) for _ in range(3)]
+        ["".join(dice.choices(letters, k=dice.choice([0, 0, 1, 1, 2, 40]))) for _ in range(3)]
         for _ in range(n_rows)
     ]
 
