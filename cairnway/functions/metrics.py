@@ -8,9 +8,10 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from cairnway.functions import ellipsoid, sphere
-from cairnway.functions.coordinates import Position
+from cairnway.functions.coordinates import Position, degrees
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class Metric:
 
     Candidates are always searched on the sphere. The metric lies between ``least_ratio`` and
     ``greatest_ratio`` times the great-circle distance, which tells how much wider to search.
+    ``column_for_filter`` is for a join, which has valid positions and filters on the result.
     """
 
     column: Callable[[Position, Position], Column]
@@ -28,12 +30,19 @@ class Metric:
     greatest_ratio: float = 1.0
 
 
+def _great_circle_of_valid_m(a: Position, b: Position) -> Column:
+    # Checking the positions again would make a join's inner loop too large for the JVM to compile.
+    return sphere.haversine_m(F, *degrees(a), *degrees(b))
+
+
 def _great_circle_lengths_m(*ends: np.ndarray) -> np.ndarray:
     return sphere.haversine_m(np, *ends)
 
 
 METRICS = {
-    "great_circle": Metric(sphere.great_circle_m, sphere.great_circle_m, _great_circle_lengths_m),
+    "great_circle": Metric(
+        sphere.great_circle_m, _great_circle_of_valid_m, _great_circle_lengths_m
+    ),
     "geodesic": Metric(
         ellipsoid.geodesic_m,
         partial(ellipsoid.geodesic_m, for_filter=True),

@@ -35,7 +35,7 @@ def approximate_counts(
         raise ValueError(f"tolerance_m must be positive, not {tolerance_m}")
     side, centre = side_within(tolerance_m), dict(zip(LAT_LON, cube_centre(F.col("_cube"))))
     places = places.where(is_valid(a)).withColumn("_cube", cube_of(unit_vector(a), side))
-    place_cubes = places.select("_cube").distinct().withColumns(centre)
+    place_cubes = checkpointed(places.select("_cube").distinct().withColumns(centre))
     event_cubes = checkpointed(
         events.where(is_valid(b))
         .groupBy(cube_of(unit_vector(b), side).alias("_cube"))
@@ -72,10 +72,12 @@ def busiest_places(
     busiest = checkpointed(ranked.limit(n).drop("weight"))
 
     mean_m = weighted_mean("distance_m", "weight")
-    busy_rank = F.row_number().over(Window.orderBy(F.desc("n_events"), place_id))
+    busiest_first = [F.desc("n_events"), F.asc(place_id)]
     return (
         radius_join(weighted, busiest, LAT_LON, LAT_LON, radius_m)
         .groupBy(place_id)
         .agg(F.sum("weight").alias("n_events"), mean_m.alias("mean_m"))
-        .select(busy_rank.alias("busy_rank"), "*")
+        .orderBy(*busiest_first)
+        .limit(n)
+        .select(F.row_number().over(Window.orderBy(*busiest_first)).alias("busy_rank"), "*")
     )

@@ -98,7 +98,7 @@ def _feature_stages(delay_by: Sequence[str], pace_by: Sequence[str]) -> list:
     return [
         SQLTransformer(statement=f"select *, {hashes} from __THIS__"),
         StringIndexer(inputCols=slots, outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
+        OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=[f"_flag_{n}" for n in delay_by], outputCol="_delay_flags"),
         VectorAssembler(inputCols=[f"_flag_{n}" for n in pace_by], outputCol="_pace_flags"),
         Interaction(inputCols=["_starting", "_delay_flags"], outputCol="_delays"),

@@ -48,7 +48,7 @@ class IncrementalConversion:
 
         With ``max_batches`` the run stops after that many, and leaves the rest to the next.
         """
-        committed = filesystem.child_names(self.spark, f"{self.target}/progress")
+        committed = self._committed()
         if committed:
             self._publish(committed[-1])
         waiting = (row.path for row in self._waiting_files().toLocalIterator())
@@ -78,10 +78,8 @@ class IncrementalConversion:
 
     def finished_files(self) -> DataFrame:
         """The ``file_path`` of every file in a committed batch."""
-        if not filesystem.child_names(self.spark, f"{self.target}/progress"):
-            return small_table(self.spark, [], _FILE_LIST)
-        lists = f"{literal_pattern(self.target)}/progress/batch=*/files"
-        return parquet_scan(self.spark, lists, schema=_FILE_LIST)
+        lists = [f"{self.target}/progress/{batch}/files" for batch in self._committed()]
+        return parquet_scan(self.spark, list(map(literal_pattern, lists)), schema=_FILE_LIST)
 
     def file_report(self) -> DataFrame:
         """``rows_written`` and ``rows_rejected`` of each finished file, counted in the folders."""
@@ -99,6 +97,9 @@ class IncrementalConversion:
             )
         )
 
+    def _committed(self) -> list[str]:
+        return filesystem.child_names(self.spark, f"{self.target}/progress")
+
     def _source_prefix(self) -> str:
         return filesystem.qualified(self.spark, self.source).rstrip("/") + "/"
 

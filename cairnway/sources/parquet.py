@@ -26,8 +26,10 @@ def parquet_scan(
     """Read Parquet files, folders or patterns as one table.
 
     With ``merge_schema`` the columns are the union of those of all files, matched by name.
-    A declared ``schema`` saves looking at the files, and also reads a folder that has none.
+    A declared ``schema`` saves looking at the files, and gives an empty table if there are none.
     """
+    if not paths and schema is not None:
+        return small_table(spark, [], schema)
     reader = spark.read.option("mergeSchema", merge_schema)
     return (reader if schema is None else reader.schema(schema)).parquet(*path_list(paths))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cairnway import filesystem
 from cairnway.filesystem import literal_pattern
-from cairnway.session import as_schema, small_table
+from cairnway.session import as_schema
 from cairnway.sources.parquet import parquet_scan, parquet_sink
 
 DAY = "day_no"
@@ -54,8 +54,6 @@ class History:
         """The rows of those days. The folders of other periods are not even listed."""
         wanted = {f"period={day // self.days_per_folder}" for day in days}
         present = sorted(wanted.intersection(filesystem.child_names(self.spark, self.folder)))
-        if not present:
-            return small_table(self.spark, [], self.schema)
         paths = [literal_pattern(f"{self.folder}/{name}") for name in present]
         rows = parquet_scan(self.spark, paths, schema=self.schema)
-        return rows.where(f"{DAY} in ({', '.join(map(str, days))})")
+        return rows.where(f"{DAY} in ({', '.join(map(str, days))})") if paths else rows
