@@ -30,8 +30,21 @@ from cairnway.plans import (
 from cairnway.sources.parquet import publish
 
 _MODULES = (
-    *(routine, trends, positions, assignments, coverage, siting, response, geocoding),
-    *(addresses, hotspots, journeys, vehicles, uploads, storage, exports),
+    routine,
+    trends,
+    positions,
+    assignments,
+    coverage,
+    siting,
+    response,
+    geocoding,
+    addresses,
+    hotspots,
+    journeys,
+    vehicles,
+    uploads,
+    storage,
+    exports,
 )
 
 ANALYSES: tuple[routine.Analysis, ...] = tuple(

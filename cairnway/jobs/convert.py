@@ -19,8 +19,14 @@ _SCHEMA_HELP = 'the columns, such as "id bigint, name string"'
 
 def datasets(spark: SparkSession, options: Namespace) -> DataFrame:
     """Convert the buildings, reports and sites in a folder, each with its declared schema."""
-    run = convert_datasets_strict if options.strict else convert_datasets
-    return run(spark, known.conversions(options.raw_dir, options.target))
+    jobs = known.conversions(options.raw_dir, options.target)
+    if not options.strict:
+        return convert_datasets(spark, jobs)
+    report = convert_datasets_strict(spark, jobs)
+    if failed := report.where("status = 'failed'").head():
+        report.show()
+        raise SystemExit(f"stopped at {failed.dataset}, which is malformed")
+    return report
 
 
 def site_report(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -62,20 +62,17 @@ def density_clusters(
     """
     points = _in_cubes(points, point_id, at, radius_m)
     positions = _with_core_flag(_positions(points), radius_m, min_points)
-    core, others = positions.where("is_core"), positions.where("not is_core").select(*LAT_LON)
+    core = positions.where("is_core")
     core = balanced_join(core.select("cube", *LAT_LON), _clustered_cubes(core, radius_m), "cube")
-    core = core.select(*LAT_LON, "cluster_id")
-    # A position that is not core has fewer than min_points neighbours, which limits these pairs.
-    border = (
-        radius_join(core, others, LAT_LON, LAT_LON, radius_m)
-        .groupBy("lat_right", "lon_right")
-        .agg(F.min("cluster_id"))
+    core = checkpointed(core.select(*LAT_LON, "cluster_id"))
+    border = _border(positions.where("not is_core"), core, radius_m)
+    roles = core.withColumn("point_role", F.lit("core")).unionByName(
+        border.withColumn("point_role", F.lit("border"))
     )
-    roles = core.withColumn("point_role", F.lit("core")).union(border.select("*", F.lit("border")))
-    return balanced_join(points.drop("cube"), checkpointed(roles), LAT_LON, "left").select(
-        F.col("id").alias(point_id),
-        F.coalesce("point_role", F.lit("noise")).alias("point_role"),
-        "cluster_id",
+    return (
+        balanced_join(points.drop("cube"), checkpointed(roles), LAT_LON, "left")
+        .fillna({"point_role": "noise"})
+        .select(F.col("id").alias(point_id), "point_role", "cluster_id")
     )
 
 
@@ -93,8 +90,9 @@ def _positions(points: DataFrame) -> DataFrame:
 def _with_core_flag(positions: DataFrame, radius_m: float, min_points: int) -> DataFrame:
     """Add ``is_core``. Only positions in cubes with too few points need to count neighbours."""
     too_few = F.col("n_points") < min_points
-    thin_cubes = positions.groupBy("cube").agg(F.sum("weight").alias("n_points")).where(too_few)
-    in_doubt = balanced_join(positions, thin_cubes.select("cube"), "cube", "semi").select(*LAT_LON)
+    cubes = positions.groupBy("cube").agg(F.sum("weight").alias("n_points"))
+    thin_cubes = checkpointed(cubes.where(too_few).select("cube"))
+    in_doubt = balanced_join(positions, thin_cubes, "cube", "semi").select(*LAT_LON)
     not_core = checkpointed(
         radius_join(in_doubt, positions.select(*LAT_LON, "weight"), LAT_LON, LAT_LON, radius_m)
         .groupBy(*LAT_LON)
@@ -105,8 +103,21 @@ def _with_core_flag(positions: DataFrame, radius_m: float, min_points: int) -> D
     return checkpointed(flagged.withColumn("is_core", F.isnull("n_points")).drop("n_points"))
 
 
+def _border(others: DataFrame, core: DataFrame, radius_m: float) -> DataFrame:
+    """The other positions next to a core one. Each has few neighbours, or it would be core."""
+    return (
+        radius_join(core, others.select(*LAT_LON), LAT_LON, LAT_LON, radius_m)
+        .groupBy(F.col("lat_right").alias("lat"), F.col("lon_right").alias("lon"))
+        .agg(F.min("cluster_id").alias("cluster_id"))
+    )
+
+
 def _clustered_cubes(positions: DataFrame, radius_m: float) -> DataFrame:
-    """Each ``cube`` that holds any of ``positions``, with its ``weight`` and ``cluster_id``."""
+    """Each ``cube`` that holds any of ``positions``, with its ``weight`` and ``cluster_id``.
+
+    A cube is a ``node`` named by its smallest id. Two are linked if any of their positions are
+    neighbours, which their boxes and outlines settle for nearly every pair.
+    """
     cubes = _outlined_cubes(positions)
     pairs = _nearby_cubes(cubes, radius_m)
     doubtful, is_cheap = pairs.where("not certain"), F.col("comparisons") <= CHEAP_COMPARISONS
@@ -168,7 +179,11 @@ def _nearby_cubes(cubes: DataFrame, radius_m: float) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, positions: DataFrame, radius_m: float) -> DataFrame:
-    """The links among ``pairs``, found by comparing the positions that face the other's box."""
+    """The links among ``pairs``, found by comparing positions.
+
+    Each pair becomes two sides: one cube's members, and the box of the other. Only the members
+    that are within reach of that box are compared.
+    """
     ends = [
         F.struct(
             F.col("cube" + own).alias("member_of"),

@@ -11,7 +11,7 @@ from cairnway.functions.coordinates import Position, degrees, is_usable, is_vali
 from cairnway.functions.ellipsoid import geodesic_m
 from cairnway.functions.metrics import metric_named
 from cairnway.functions.sphere import great_circle_m
-from cairnway.operators.joins import balanced_join, right_names
+from cairnway.operators.joins import balanced_join, require_unused, right_names
 
 
 def valid_coordinates(
@@ -61,6 +61,7 @@ def distance_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, not {how!r}")
+    require_unused(["distance_m"], left, right)
     measure = metric_named(metric).column
     keys = [on] if isinstance(on, str) else list(on)
     names = right_names(left, right, keys)

@@ -68,6 +68,12 @@ def right_names(left: DataFrame, right: DataFrame, keys: Collection[str] = ()) -
     return names
 
 
+def require_unused(names: Collection[str], *tables: DataFrame) -> None:
+    """Refuse tables that already have a column of a name that a join is about to add."""
+    if taken := set(names) & {name.lower() for table in tables for name in table.columns}:
+        raise ValueError(f"rename {sorted(taken)} first: the join adds columns of that name")
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,7 +14,13 @@ from cairnway.functions.grid import cube_of, side_within
 from cairnway.functions.metrics import metric_named
 from cairnway.functions.sphere import unit_vector
 from cairnway.functions.values import column_named
-from cairnway.operators.joins import LANE, fits_broadcast, right_names, spread_over_lanes
+from cairnway.operators.joins import (
+    LANE,
+    fits_broadcast,
+    require_unused,
+    right_names,
+    spread_over_lanes,
+)
 from cairnway.operators.ranking import top_per_group
 from cairnway.operators.site_index import Search, SiteIndex, ValidAt
 from cairnway.operators.tiles import TILE, cut_into_tiles
@@ -44,8 +50,7 @@ def nearest_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, not {how!r}")
-    if taken := {"distance_m", "nearest_rank"} & {*left.columns, *right.columns}:
-        raise ValueError(f"rename {sorted(taken)} first: the join adds columns of that name")
+    require_unused(["distance_m", "nearest_rank"], left, right)
     unnest, match = F.posexplode_outer if how == "left" else F.posexplode, F.col("_match")
     return (
         with_nearest(left, right, right_id, a, b, out="_matches", **search)
@@ -95,6 +100,7 @@ def with_nearest(
         raise ValueError("k must be at least 1, and distances cannot be negative")
     if strategy not in _STRATEGIES:
         raise ValueError(f"strategy must be one of {_STRATEGIES}, not {strategy!r}")
+    require_unused(["distance_m"], right)
     search = Search(right_id, b, k, metric_named(metric), max_distance_m, resolution_m, valid_at)
     sites = right.where(is_valid(b))
     probe = [F.when(is_valid(a), part) for part in degrees(a)]
@@ -186,7 +192,8 @@ def _search_tiles(
     site_columns = sites.columns
 
     def search_tile(rows: pa.Table, tile: pa.Table) -> pa.Table:
-        index = SiteIndex(tile.select(site_columns)[: None if len(rows) else 0], search)
+        needed = tile if len(rows) else tile[:0]
+        index = SiteIndex(needed.select(site_columns), search)
         matches = index.nearest_sites(*rows.select(probe_names).columns)
         return rows.select(["_row", "_left"]).append_column("_matches", matches)
 

@@ -15,7 +15,7 @@ from cairnway.functions.metrics import metric_named
 from cairnway.functions.sphere import inner_chord, named_vector, outer_chord, squared_distance
 from cairnway.functions.values import column_named
 from cairnway.operators.cells import CELL, OWN, REACHING, in_own_cell, in_reached_cells
-from cairnway.operators.joins import balanced_join, right_names
+from cairnway.operators.joins import balanced_join, require_unused, right_names
 
 # Wider cells mean fewer copies of each right row (under three here), but more pairs to test.
 _CELL_SIDE_IN_RADII = 4
@@ -61,8 +61,7 @@ def radius_join(
     """
     if not radius_m >= 0:
         raise ValueError(f"radius_m must be zero or more, not {radius_m}")
-    if "distance_m" in left.columns + right.columns:
-        raise ValueError("rename distance_m first: the join adds a column of that name")
+    require_unused(["distance_m"], left, right)
     measure = metric_named(metric)
     reach = outer_chord(radius_m / measure.least_ratio)
     names = right_names(left, right)

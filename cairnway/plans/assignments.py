@@ -11,6 +11,7 @@ from cairnway.operators.distance import distance_join, distance_statistics
 from cairnway.operators.nearest import nearest_join
 from cairnway.operators.ranking import commonest, top_per_group
 from cairnway.plans.tables import assigned_incidents, load, usable_incidents, usable_stations
+from cairnway.session import checkpointed
 
 N_FARTHEST = 5
 N_VOTERS = 5
@@ -103,7 +104,7 @@ def station_by_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Distances count in whole millimetres, so that incidents equally far away tie by their ids.
     """
-    incidents = usable_incidents(spark, data_dir, "station_id")
+    incidents = checkpointed(usable_incidents(spark, data_dir, "station_id"))
     unassigned = incidents.where("station_id is null").drop("station_id")
     assigned = incidents.where("station_id is not null")
     voters = nearest_join(unassigned, assigned, "incident_id", k=N_VOTERS, resolution_m=0.001)

@@ -11,6 +11,7 @@ from cairnway.operators.distance import great_circle_distance
 from cairnway.operators.nearest import nearest_join, thin_sites
 from cairnway.operators.sequence import with_previous
 from cairnway.plans.tables import usable_addresses, usable_fixes
+from cairnway.session import checkpointed
 
 ADDRESS_TOLERANCE_M = 10
 TOP_SPEED_M_PER_S = 70
@@ -55,6 +56,6 @@ def nearest_address_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Searching only one address of every ten-metre patch caps the cost of dense places.
     """
     addresses = usable_addresses(spark, data_dir)
-    landmarks = thin_sites(addresses, "address_id", LAT_LON, ADDRESS_TOLERANCE_M)
+    landmarks = checkpointed(thin_sites(addresses, "address_id", LAT_LON, ADDRESS_TOLERANCE_M))
     labelled = nearest_join(usable_fixes(spark, data_dir), landmarks, "address_id")
     return labelled.select("fix_id", "address_id", "distance_m")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -32,6 +33,7 @@ SESSION_SETTINGS = {
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE_NAME = f"{_PACKAGE.name}.zip"
+_SHIPPING = threading.Lock()
 
 
 def build_session(
@@ -107,12 +109,16 @@ def ship_package(spark: SparkSession) -> None:
     A package imported from an archive came through ``--py-files`` and is already there.
     """
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(f.endswith(f"/{_ARCHIVE_NAME}") for f in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(f.endswith(_ARCHIVE_NAME) for f in context.listFiles):
+            path = f"{scratch_path(spark, 'code')}/{_ARCHIVE_NAME}"
+            filesystem.write_bytes(spark, path, _zipped_package())
+            context.addPyFile(path)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    path = f"{scratch_path(spark, 'code')}/{_ARCHIVE_NAME}"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()

@@ -8,7 +8,7 @@ of quotes precedes it, which takes only a count for each earlier block and a sum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairnway.filesystem import Paths, path_list
@@ -23,7 +23,12 @@ TEXT = "_text"
 WHOLE_FILE_LIMIT_SETTING = "spark.cairnway.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# The endings of compressed files, and about how much larger CSV is once it is unpacked.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_EXPANSION = 10
+
 _BOM = "\N{BOM}"
+_NOT_UTF8 = "the text is not UTF-8"
 
 
 def read_records(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
@@ -31,24 +36,31 @@ def read_records(spark: SparkSession, paths: Paths, root: str | None = None) ->
 
     ``FILE`` is the record's file, relative to ``root`` if that is given. ``PLACE`` rises through
     a file, from 0 for its header. ``TEXT`` is the record as written, without its line ending.
-    Byte order marks and empty lines are dropped.
+    Byte order marks and empty lines are dropped, and a file in another encoding fails the job.
     """
 
     def reader() -> DataFrameReader:
         return spark.read.option("recursiveFileLookup", True)
 
     limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    is_small = F.col("_metadata.file_size") <= limit
-    small_files = reader().text(path_list(paths), wholetext=True).where(is_small)
-    records = small_files.select(
-        path_below(spark, F.col("_metadata.file_path"), root).alias(FILE), "value"
-    ).select(FILE, F.posexplode(split_records(F.col("value"))).alias(PLACE, TEXT))
+    expansion = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _EXPANSION).otherwise(1)
+    is_small = F.col("_metadata.file_size") * expansion <= limit
+    records = _split_files(reader().text(path_list(paths), wholetext=True).where(is_small), root)
 
     # Spark applies a filter on the file size to its listing, so this reads one line at most.
     lines = reader().text(path_list(paths), lineSep="\n").where(~is_small)
     return records if lines.isEmpty() else records.unionByName(_join_lines(lines, root))
 
 
+def _split_files(text: DataFrame, root: str | None) -> DataFrame:
+    """Records from whole files."""
+    file_path = path_below(text.sparkSession, F.col("_metadata.file_path"), root)
+    checked = F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(_failure(_NOT_UTF8))
+    return text.select(file_path.alias(FILE), "value").select(
+        FILE, F.posexplode(split_records(checked)).alias(PLACE, TEXT)
+    )
+
+
 def _join_lines(text: DataFrame, root: str | None) -> DataFrame:
     """Records from lines. Only the lines of records that have several are grouped."""
     lines = _numbered_lines(text, root)
@@ -100,13 +112,18 @@ def _numbered_lines(text: DataFrame, root: str | None) -> DataFrame:
 
 def _toggles_before_blocks(lines: DataFrame, root: str | None) -> DataFrame:
     whole_file = Window.partitionBy("uri")
-    before = F.sum("own").over(whole_file.orderBy("offset")) - F.col("own")
-    unclosed = F.sum("own").over(whole_file) % 2 == 1
-    failure = fail_as_malformed(F.col(FILE), F.lit("a quote is never closed"))
+    before = (
+        F.when(~F.col("is_utf8"), _failure(_NOT_UTF8))
+        .when(F.sum("own").over(whole_file) % 2 == 1, _failure("a quote is never closed"))
+        .otherwise(F.sum("own").over(whole_file.orderBy("offset")) - F.col("own"))
+    )
     return (
         lines.groupBy("block", "uri", "offset")
-        .agg(F.sum("toggle").alias("own"))
+        .agg(F.sum("toggle").alias("own"), F.bool_and(F.is_valid_utf8(TEXT)).alias("is_utf8"))
         .withColumn(FILE, path_below(lines.sparkSession, F.col("uri"), root))
-        .withColumn("toggles", F.when(unclosed, failure).otherwise(before))
-        .drop("uri", "own")
+        .select("block", "offset", FILE, before.alias("toggles"))
     )
+
+
+def _failure(problem: str) -> Column:
+    return fail_as_malformed(F.col(FILE), F.lit(problem))

@@ -36,7 +36,7 @@ def days_in(rows: DataFrame) -> set[int]:
 class History:
     """An append-only Parquet table with a ``DAY`` column, in one folder for each run of days.
 
-    A batch that is run again is appended again, so readers must let copies count once.
+    A batch that is run again is appended again, so readers must allow for copies.
     """
 
     spark: SparkSession

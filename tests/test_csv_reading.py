@@ -20,7 +20,7 @@ from cairnway.sources.errors import MalformedCsvError, malformed_as_error
 from cairnway.sources.parsing import scan_as_text
 from cairnway.sources.profiling import infer_schema, infer_types, profile_columns
 from cairnway.sources.records import PLACE, TEXT, WHOLE_FILE_LIMIT_SETTING, read_records
-from tests.support import assert_same_rows, rows_of, settings, write_files
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, write_files
 
 # For each type: texts with the value that they stand for, and texts that must be refused.
 WRITTEN_FORMS = {
@@ -77,6 +77,11 @@ class TestRecords:
         for paths in (root, f"file://{root}/*", [f"{root}/{name}" for name in files]):
             assert rows_of(scan_as_text(spark, paths, root)) == expected
 
+    def test_refuses_text_in_another_encoding(self, spark, tmp_path):
+        (tmp_path / "x.csv").write_bytes("town\nΑθήνα\n".encode("iso-8859-7"))
+        with pytest.raises(MalformedCsvError, match="not UTF-8"), malformed_as_error():
+            read_records(spark, str(tmp_path)).collect()
+
     def test_reads_compressed_files(self, spark, tmp_path):
         (tmp_path / "x.csv.gz").write_bytes(gzip.compress(b'a;b\n1;"x\ny"\n'))
         found = scan_as_text(spark, str(tmp_path), str(tmp_path), delimiter=";")
@@ -89,6 +94,12 @@ def test_small_and_large_files_can_be_mixed(spark, tmp_path):
         assert rows_of(scan_as_text(spark, folder).groupBy("a").count()) == [("1", 1), ("2", 50)]
 
 
+def test_looking_for_large_files_reads_none_of_the_small_ones(spark, tmp_path):
+    # Made up for the test: any attempt to unpack this file would fail.
+    folder = write_files(tmp_path, {"x.csv.gz": "not compressed at all"})
+    assert "Exchange" not in physical_plan(read_records(spark, folder))
+
+
 def test_a_quote_left_open_cannot_swallow_a_large_file(spark, tmp_path):
     folder = write_files(tmp_path, {"x.csv": 'a\n"open\n' + "1\n" * 50})
     with settings(spark, {WHOLE_FILE_LIMIT_SETTING: 20}):

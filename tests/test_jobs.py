@@ -49,6 +49,12 @@ def test_the_known_datasets_are_converted_in_one_run(spark, tmp_path):
     assert {path.stem for path in tmp_path.glob("out/*.parquet")} == set(CSV_SCHEMAS)
 
 
+def test_a_strict_run_that_stops_ends_with_an_error(spark, tmp_path):
+    raw_dir = write_files(tmp_path / "raw", {"buildings/a.csv": "some,other,header"})
+    with pytest.raises(SystemExit, match="stopped at buildings"):
+        convert.main(["datasets", raw_dir, f"{tmp_path}/out", "--strict"])
+
+
 @pytest.mark.parametrize(
     "program, command, options, table",
     [
@@ -76,11 +82,22 @@ def test_findings_about_files_are_shown(raw, capsys):
     assert "n_distinct" in capsys.readouterr().out
 
 
-def test_a_feed_is_followed_until_it_is_drained(spark, awkward_dir, tmp_path):
-    feed = write_files(tmp_path / "feed", {})
-    shutil.copy(f"{awkward_dir}/vehicle_fixes.parquet", feed)
-    stream.main(["vehicle_latest", feed, f"{awkward_dir}/stations.parquet", f"{tmp_path}/out"])
-    assert VersionedTable.open(spark, f"{tmp_path}/out/table").read().count() == 4
+@pytest.mark.parametrize(
+    "command, tables, key",
+    [
+        ("vehicle_latest", ["vehicle_fixes", "stations"], ["vehicle_id"]),
+        ("zone_crossings", ["vehicle_fixes", "stations"], ["fix_id"]),
+        ("station_days", ["incidents", "stations"], ["station_id", "occurred_on"]),
+        ("first_on_scene", ["incidents", "vehicle_fixes"], ["incident_id"]),
+    ],
+)
+def test_a_feed_is_followed_until_it_is_drained(spark, awkward_dir, tmp_path, command, tables, key):
+    folders = [write_files(tmp_path / table, {}) for table in tables]
+    for table, folder in zip(tables, folders):
+        shutil.copy(f"{awkward_dir}/{table}.parquet", folder)
+    stream.main([command, *folders, f"{tmp_path}/out"])
+    stored = VersionedTable.open(spark, f"{tmp_path}/out/table").read()
+    assert stored.count() == stored.select(key).distinct().count() >= 4
 
 
 def test_scratch_paths_lie_in_the_shared_folder(spark):

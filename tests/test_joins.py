@@ -41,6 +41,15 @@ def test_a_frequent_key_is_spread_and_the_others_are_not_copied(spark):
     assert right.where("key > 0").count() == 49
 
 
+def test_a_task_that_is_run_again_deals_its_rows_to_the_same_lanes(spark):
+    rows, keys = _skewed(spark, 900, "a").repartition(3, "a"), spark.range(1).toDF("key")
+    first, again = (
+        spread_over_lanes(rows.sortWithinPartitions(order), keys, ["key"], 70)[0]
+        for order in (F.asc("a"), F.desc("a"))
+    )
+    assert_same_rows(first, again)
+
+
 def test_the_size_check_counts_bytes_as_well_as_rows(spark):
     ids = spark.range(100)
     with settings(spark, {BROADCAST_LIMIT_SETTING: 10_000}):

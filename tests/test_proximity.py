@@ -131,6 +131,14 @@ def test_senseless_options_are_refused(spark, options):
         _nearest(spark, **options)
 
 
+def test_an_earlier_distance_is_not_overwritten(spark):
+    measured = numbered(spark, POINTS).withColumn("distance_m", F.lit(1.0))
+    with pytest.raises(ValueError, match="rename"):
+        nearest_join(measured, numbered(spark, SITES), "id")
+    with pytest.raises(ValueError, match="rename"):
+        radius_join(numbered(spark, SITES), measured, LAT_LON, LAT_LON, 1)
+
+
 def test_the_tree_finds_the_same_when_it_has_to_work_in_slices(monkeypatch):
     monkeypatch.setattr(kdtree, "MAX_OPEN_NODES", 10)
     slices = list(kdtree.KdTree(vectors(SITES)).candidates(vectors(POINTS), 1, 2.0, abs))
