@@ -59,7 +59,7 @@ def nearby_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group incidents into hotspots of any shape, around those with ten or more within 40 m."""
-    incidents = usable_incidents(spark, data_dir)
+    incidents = checkpointed(usable_incidents(spark, data_dir))
     return density_clusters(
         incidents, "incident_id", LAT_LON, HOTSPOT_RADIUS_M, HOTSPOT_MIN_INCIDENTS
     ).withColumnRenamed("cluster_id", "hotspot_id")

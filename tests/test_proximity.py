@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cairnway.functions.coordinates import LAT_LON
 from cairnway.functions.ellipsoid import geodesic_lengths_m
 from cairnway.operators import kdtree
-from cairnway.operators.distance import weighted_positions
+from cairnway.operators.distance import geodesic_distance, weighted_positions
 from cairnway.operators.nearest import isolated_points, nearest_join, thin_sites
 from cairnway.operators.radius import TimeWindow, radius_join
 from cairnway.operators.range_sum import weight_within
@@ -153,6 +153,28 @@ def test_thinning_leaves_a_site_near_every_one_it_drops(spark):
     assert all_distances(SITES, kept).min(axis=1).max() <= 300
 
 
+@pytest.mark.usefixtures("either_size")
+def test_known_totals_for_made_up_places_all_over_the_globe(spark, sample_dir):
+    def places(table, key, north, east):
+        ids = spark.read.parquet(f"{sample_dir}/{table}.parquet").select(F.col(key).alias("id"))
+        lat, lon = f"(({north}) % 1200001 - 600000) / 1e4", f"(({east}) % 3600000 - 1800000) / 1e4"
+        return ids.selectExpr("id", f"{lat} as lat", f"{lon} as lon")
+
+    def totals(pairs):
+        return pairs.selectExpr("count(*)", "sum(bigint(round(distance_m)))").first()
+
+    points = places("customer", "c_custkey", "id*id*31 + id*7919 + 13", "id*id*17 + id*104729 + 7")
+    north, east = "id*id*53 + id*611953 + 101", "id*id*29 + id*1299709 + 211"
+    sites = places("supplier", "s_suppkey", north, east)
+    assert totals(nearest_join(points, sites, "id", k=3)) == (4500, 6384023399)
+    on_sphere = radius_join(points, sites, LAT_LON, LAT_LON, 5e5)
+    assert totals(on_sphere) == (289, 98105793)
+    remeasured = geodesic_distance(on_sphere, LAT_LON, ("lat_right", "lon_right"))
+    assert totals(remeasured) == (289, 98104031)
+    # On the ellipsoid, one pair at the rim drops out and another comes in.
+    assert totals(radius_join(points, sites, LAT_LON, LAT_LON, 5e5, "geodesic")) == (289, 98101090)
+
+
 @pytest.mark.usefixtures("either_size")
 class TestRadius:
     @pytest.mark.parametrize(
