@@ -96,20 +96,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Yield a new folder below ``parent``, and delete that folder, and nothing else, afterwards."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def parent_of(spark: SparkSession, path: str) -> str:
+    """The folder that holds ``path``, in full."""
+    return _locate(spark, path)[1].getParent().toString()
+
+
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to the new ``target`` if the block succeeds.
 
-    Where renaming is atomic, as on HDFS, readers see all of the output or none of it. The only
-    thing ever deleted is the hidden folder that this call itself names and creates.
+    Where renaming is atomic, as on HDFS, readers see all of the output or none of it.
     """
-    file_system, location = _locate(spark, target)
-    if file_system.exists(location):
+    if exists(spark, target):
         raise FileExistsError(target)
-    staging = f"{location.getParent().toString().rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    draft = f"{staging}/draft"
-    try:
-        yield draft
-        rename(spark, draft, target)
-    finally:
-        file_system.delete(_locate(spark, staging)[1], True)
+    with temporary_folder(spark, parent_of(spark, target), "_staging") as staging:
+        yield f"{staging}/draft"
+        rename(spark, f"{staging}/draft", target)

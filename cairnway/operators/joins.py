@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairnway.functions.values import column_named
+from cairnway.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.cairnway.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 LANE = "_lane"
 ROWS_PER_LANE = 10_000
-MAX_LANES = 2**16
-MAX_HOT_KEYS = 2**17
+BROADCAST_HOT_KEYS = 2**17
 
 _SAMPLES_PER_LANE = 100
+_LANE_COUNTS = ("_left_lanes", "_right_lanes")
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.VariantType)
 
 
@@ -79,15 +80,21 @@ def balanced_join(
 ) -> DataFrame:
     """Join on equal keys without sending all rows of a frequent key to one task.
 
-    A right side measured to be small is broadcast. Otherwise frequent keys are split over
-    lanes, see :func:`spread_over_lanes`. Both sides are read more than once, so checkpoint one
-    that is expensive to compute. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    A right side measured to be small is broadcast; otherwise this is :func:`salted_join`. Both
+    sides are read more than once, so checkpoint one that is expensive to compute. ``how`` is
+    ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"how must be inner, left, semi or anti, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _join_keys(on, how)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
+    return salted_join(left, right, keys, how)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two large tables, with frequent keys split as in :func:`spread_over_lanes`."""
+    keys = _join_keys(on, how)
     if how in ("semi", "anti"):
         right = right.select(*keys).distinct()
     right_per_lane = ROWS_PER_LANE if how == "inner" else None
@@ -96,6 +103,12 @@ def balanced_join(
     return left.join(right.hint("merge"), [*keys, LANE], how).drop(LANE)
 
 
+def _join_keys(on: str | Sequence[str], how: str) -> list[str]:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"how must be inner, left, semi or anti, not {how!r}")
+    return [on] if isinstance(on, str) else list(on)
+
+
 def spread_over_lanes(
     left: DataFrame,
     right: DataFrame,
@@ -112,19 +125,19 @@ def spread_over_lanes(
     load = _sampled_load(left, keys, left_per_lane, "_left_lanes").unionByName(
         _sampled_load(right, keys, right_per_lane, "_right_lanes"), allowMissingColumns=True
     )
-    hot_keys = _hot_keys(load, keys)
-    if hot_keys is None:
+    hot_keys = checkpointed(_hot_keys(load, keys))
+    n_hot_keys = hot_keys.count()
+    if n_hot_keys == 0:
         return left.withColumn(LANE, F.lit(0)), right.withColumn(LANE, F.lit(0))
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
         own_lanes, other_lanes = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
         return (
-            df.join(F.broadcast(hot_keys), same_key, "left")
-            .withColumn(own, F.when(own_lanes > 1, F.pmod(_row_hash(df), own_lanes)).otherwise(0))
+            _with_lane_counts(df.withColumn("_salt", _row_hash(df)), keys, hot_keys, n_hot_keys)
+            .withColumn(own, F.pmod("_salt", own_lanes))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_lanes - 1)))
-            .withColumn(LANE, F.col("_left_lane") * MAX_LANES + F.col("_right_lane"))
-            .drop(own, other, *hot_keys.columns)
+            .withColumn(LANE, F.shiftleft("_left_lane", 32) + F.col("_right_lane"))
+            .select(*map(column_named, df.columns), LANE)
         )
 
     return salted(left, "_left_lane", "_right_lane"), salted(right, "_right_lane", "_left_lane")
@@ -138,20 +151,40 @@ def _sampled_load(df: DataFrame, keys: Sequence[str], per_lane: int | None, name
     return df.select(*keys, F.lit(1 / n_samples).alias(name)).sample(n_samples / per_lane, seed=0)
 
 
-def _hot_keys(load: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """How many lanes each side of a frequent key needs; none if there is no such key.
+def _hot_keys(load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many lanes each side of a frequent key needs.
 
-    The counts come from a sample and the list is cut off at ``MAX_HOT_KEYS``. Both decide only
-    where rows meet and never whether they do.
+    The counts come from a sample. They decide only where rows meet and never whether they do.
     """
-    lanes = (
-        F.least(F.greatest(F.ceil(F.sum(name)), F.lit(1)), F.lit(MAX_LANES)).alias(name)
-        for name in ("_left_lanes", "_right_lanes")
-    )
-    n_lanes = F.col("_left_lanes") * F.col("_right_lanes")
+    lanes = (F.greatest(F.ceil(F.sum(name)), F.lit(1)).alias(name) for name in _LANE_COUNTS)
     counted = load.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys)).agg(*lanes)
-    hottest = counted.where(n_lanes > 1).orderBy(n_lanes.desc()).limit(MAX_HOT_KEYS).toArrow()
-    return load.sparkSession.createDataFrame(hottest, counted.schema) if len(hottest) else None
+    return counted.where(F.greatest(*_LANE_COUNTS) > 1)
+
+
+def _with_lane_counts(
+    rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, n_hot_keys: int
+) -> DataFrame:
+    """Look up the lane counts of each row's key, without gathering a frequent key to do so.
+
+    Of too many keys only the hottest are broadcast, and their rows scatter freely in the shuffle
+    that looks up the others. Those need no more ways than the last of the hottest has lanes.
+    """
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    if n_hot_keys <= BROADCAST_HOT_KEYS:
+        return rows.join(F.broadcast(hot_keys), same_key, "left")
+
+    need = F.greatest(*_LANE_COUNTS)
+    hottest = checkpointed(hot_keys.orderBy(need.desc()).limit(BROADCAST_HOT_KEYS))
+    n_ways = hottest.agg(F.min(need)).first()[0]
+    way = F.when(need.isNull(), F.pmod("_salt", F.lit(n_ways))).otherwise(F.col("_salt"))
+    copies = hot_keys.withColumn("_hot_way", F.explode(F.sequence(F.lit(0), F.lit(n_ways - 1))))
+    return (
+        rows.join(F.broadcast(hottest), same_key, "left")
+        .withColumns({"_way": way, "_known": F.struct(*_LANE_COUNTS)})
+        .drop(*hot_keys.columns)
+        .join(copies.hint("merge"), [*same_key, F.col("_way") == F.col("_hot_way")], "left")
+        .withColumns({name: F.coalesce(f"_known.{name}", name) for name in _LANE_COUNTS})
+    )
 
 
 def _row_hash(df: DataFrame) -> Column:
