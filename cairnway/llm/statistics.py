@@ -1,0 +1,104 @@
+"""Statistics of whole texts that tell prose from junk, in any language written with spaces."""
+
+from __future__ import annotations
+
+import string
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cairnway.llm.batches import MEBIBYTE, flat_bytes, owners_of, text_batches
+from cairnway.llm.texts import split_words, whole_text
+
+# The bytes whose share of a text is a statistic.
+_BYTE_CLASSES = {
+    "upper_case": string.ascii_uppercase.encode(),
+    "digits": string.digits.encode(),
+    "line_breaks": b"\n",
+    "punctuation": b".,;:'\"()-?",
+    "symbols": b"!#$%&*+/<=>@[\\]^_`{|}~",
+    "non_ascii": bytes(range(0x80, 0x100)),
+}
+
+STATISTICS = (
+    *_BYTE_CLASSES,
+    "byte_entropy",
+    "log_words",
+    "log_word_length",
+    "short_words",
+    "distinct_words",
+    "commonest_word",
+    "doubled_words",
+    "repeated_word_pairs",
+    "repeated_lines",
+)
+
+
+def document_statistics(text_column: str) -> Column:
+    """The ``STATISTICS`` of each whole text, as an array. All are zero for null or empty text."""
+
+    @F.arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        runs = text_batches([pa.record_batch({"text": texts})], MEBIBYTE)
+        values = np.concatenate([[], *(measure_texts(run["text"]).ravel() for run in runs)])
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(STATISTICS), values)
+
+    return measure(whole_text(text_column))
+
+
+def measure_texts(texts: pa.Array) -> np.ndarray:
+    """One row of ``STATISTICS`` for each non-null text.
+
+    Shares that are small in prose are given as their square roots, which evens out their noise.
+    """
+    found = dict([*_of_bytes(texts), *_of_words(texts), *_of_lines(texts)])
+    return np.column_stack([found[name] for name in STATISTICS])
+
+
+def _of_bytes(texts: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+    data, offsets = flat_bytes(texts)
+    lengths = np.diff(offsets)
+    counts = np.bincount(owners_of(lengths) * 256 + data, minlength=len(texts) * 256)
+    shares = counts.reshape(-1, 256) / np.maximum(lengths, 1)[:, None]
+    for name, members in _BYTE_CLASSES.items():
+        yield name, np.sqrt(shares[:, list(members)].sum(axis=1))
+    yield "byte_entropy", (shares * np.log2(1 / np.where(shares > 0, shares, 1))).sum(axis=1)
+
+
+def _of_words(texts: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+    distinct, words, n_words = split_words(texts)
+    owner = owners_of(n_words)
+
+    def per_word(owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owners, weights, len(texts)) / np.maximum(n_words, 1)
+
+    lengths = pc.binary_length(distinct).to_numpy()[words]
+    yield "log_words", np.log1p(n_words)
+    yield "log_word_length", np.log1p(per_word(owner, lengths))
+    yield "short_words", per_word(owner[lengths <= 3])
+
+    uses, counts = np.unique(owner * len(distinct) + words, return_counts=True)
+    commonest = np.zeros(len(texts), np.int64)
+    np.maximum.at(commonest, uses // len(distinct), counts - 1)
+    yield "distinct_words", per_word(uses // len(distinct))
+    yield "commonest_word", np.sqrt(commonest / np.maximum(n_words, 1))
+
+    follows = np.flatnonzero(owner[1:] == owner[:-1])
+    owner, first, second = owner[follows], words[follows], words[follows + 1]
+    pairs = np.sort((owner * len(distinct) + first) * len(distinct) + second)
+    repeats = pairs[1:][pairs[1:] == pairs[:-1]]
+    yield "doubled_words", np.sqrt(per_word(owner[first == second]))
+    yield "repeated_word_pairs", per_word(repeats // len(distinct) ** 2)
+
+
+def _of_lines(texts: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+    def repeated_share(text: bytes) -> float:
+        lines = text.splitlines()
+        return (sum(map(len, lines)) - sum(map(len, set(lines)))) / max(len(text), 1)
+
+    shares = map(repeated_share, texts.cast(pa.large_binary()).to_pylist())
+    yield "repeated_lines", np.fromiter(shares, float)
