@@ -35,7 +35,8 @@ TEXT_PER_PAIR_SHARD = 8 * 2**20
 PAIR_SHARDS_PER_WORD_SHARD = 2
 
 _SHARD_SCHEMA = f"shard long, n_tables long, state binary, sent {PARCELS_TYPE}"
-_COUNTED_SCHEMA = f"{_SHARD_SCHEMA}, n_tokens long, singles binary, counts {PARCELS_TYPE}"
+_COUNTED_SCHEMA = f"""
+    {_SHARD_SCHEMA}, n_tokens long, n_singles long, singles binary, counts {PARCELS_TYPE}"""
 
 
 @dataclass(frozen=True)
@@ -87,13 +88,13 @@ def fit_pitman_yor(
         words = _each(counted.select(F.inline("counts")), franchise.merge_words, _SHARD_SCHEMA)
         words, pairs = stored(words, f"{folder}/vocabulary"), counted
         n_words = _total(words, "n_tables")
-        totals = [ParentTotals(n_words, 0, n_words)]
+        totals, n_singles = [ParentTotals(n_words, 0, n_words)], _total(counted, "n_singles")
 
         for sweep in range(burn_in + n_samples + 1):
             if sweep:
                 seat = partial(franchise.seat_pairs, sweep, sweep > burn_in)
                 pairs = stored(_deliver(words, pairs, seat), f"{folder}/pairs-{sweep}")
-            parent = totals[-1]._replace(n_customers=_total(pairs, "n_tables"))
+            parent = totals[-1]._replace(n_customers=n_singles + _total(pairs, "n_tables"))
             seat = partial(franchise.seat_parent, sweep, parent)
             words = stored(_deliver(pairs, words, seat), f"{folder}/words-{sweep}")
             totals.append(parent._replace(n_tables=_total(words, "n_tables")))

@@ -89,6 +89,7 @@ class Franchise:
         return (
             self._pair_row(shard, state, first_seating)
             .append_column("n_tokens", [[int(customers.sum())]])
+            .append_column("n_singles", [[int(once.sum())]])
             .append_column("singles", [[to_archive(singles)]])
             .append_column("counts", as_one_value(counts))
         )
