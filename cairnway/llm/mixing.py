@@ -79,24 +79,29 @@ class SourceMixer:
         ``mix_block`` within the source, and ``mix_order`` from 0 to 1. Reading in that order keeps
         blocks together and spreads each source evenly over the whole run.
         """
-        plan = self.plan(docs) if plan is None else plan
-        plan = plan.select(F.struct("source").alias("origin"), "n_blocks", "full_epochs", "cut")
-        rows = docs.select(F.struct("*").alias("row"), self._origin, self._ticket)
-        epoch = F.col("epoch")
-        turn = self._turn(epoch)
         whole_run = _progress(F.col("full_epochs"), F.col("cut.turn"))
         added = {
-            "mix_epoch": epoch,
+            "mix_epoch": F.col("epoch"),
             "mix_block": _block(),
-            "mix_order": _progress(epoch, turn) / whole_run,
+            "mix_order": _progress(F.col("epoch"), F.col("turn")) / whole_run,
         }
-        kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-        before_cut = F.struct(turn.alias("turn"), "ticket") <= F.col("cut")
+        kept = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
+        columns = (value.alias(name) for name, value in (kept | added).items())
+        return self._drawn(docs, plan).select(*columns)
+
+    def resample(self, docs: DataFrame, plan: DataFrame | None = None) -> DataFrame:
+        """The rows of :meth:`mix` with just their own columns, for when order does not matter."""
+        return self._drawn(docs, plan).select("row.*")
+
+    def _drawn(self, docs: DataFrame, plan: DataFrame | None) -> DataFrame:
+        plan = self.plan(docs) if plan is None else plan
+        plan = plan.select(F.struct("source").alias("origin"), "n_blocks", "full_epochs", "cut")
+        rows = docs.select(F.struct("*").alias("row"), self._origin, self._ticket)
         return (
             balanced_join(rows, plan, "origin")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), "full_epochs")))
-            .where((epoch < F.col("full_epochs")) | before_cut)
-            .select(*kept, *(value.alias(name) for name, value in added.items()))
+            .withColumn("turn", self._turn(F.col("epoch")))
+            .where("epoch < full_epochs OR struct(turn, ticket) <= cut")
         )
 
     def _budgets(self, sizes: DataFrame) -> DataFrame:
