@@ -13,7 +13,6 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairnway.functions.values import column_named
 from cairnway.llm import (
     MixingTarget,
     SourceMixer,
@@ -42,7 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the large sources to their temperature weights."""
-    return SourceMixer(MIXTURE).mix(docs).select(*map(column_named, docs.columns))
+    return SourceMixer(MIXTURE).resample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
