@@ -59,11 +59,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, in order of their names."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, by name, that matches ``pattern``. The others never leave the JVM."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -113,14 +119,29 @@ def parent_of(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].getParent().toString()
 
 
+def set_aside(spark: SparkSession, path: str, parent: str) -> str:
+    """Move ``path`` to a new hidden folder below ``parent``, for a retention job to clear away."""
+    aside = f"{parent.rstrip('/')}/_replaced-{uuid.uuid4().hex}"
+    rename(spark, path, aside)
+    return aside
+
+
 @contextmanager
-def staged(spark: SparkSession, target: str) -> Iterator[str]:
+def staged(spark: SparkSession, target: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to the new ``target`` if the block succeeds.
 
-    Where renaming is atomic, as on HDFS, readers see all of the output or none of it.
+    Where renaming is atomic, as on HDFS, readers see all of the output or none of it. With
+    ``replace``, what is at ``target`` is set aside at the last moment, and put back on a failure.
     """
-    if exists(spark, target):
+    if not replace and exists(spark, target):
         raise FileExistsError(target)
-    with temporary_folder(spark, parent_of(spark, target), "_staging") as staging:
+    parent = parent_of(spark, target)
+    with temporary_folder(spark, parent, "_staging") as staging:
         yield f"{staging}/draft"
-        rename(spark, f"{staging}/draft", target)
+        earlier = set_aside(spark, target, parent) if replace and exists(spark, target) else None
+        try:
+            rename(spark, f"{staging}/draft", target)
+        except BaseException:
+            if earlier:
+                rename(spark, earlier, target)
+            raise

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairnway.functions.values import column_named
-from cairnway.session import checkpointed
+from cairnway.session import checkpointed, checkpointed_with_bound
 
 BROADCAST_LIMIT_SETTING = "spark.cairnway.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -23,16 +24,17 @@ _LANE_COUNTS = ("_left_lanes", "_right_lanes")
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.VariantType)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None, at_most: float = math.inf) -> bool:
     """Measure whether ``df`` is within ``spark.cairnway.broadcastBytes`` and ``max_rows``.
 
-    The scan stops once it has seen too many rows, so a large table is not read in full.
+    The scan stops once it has seen too many rows, so a large table is not read in full. Rows are
+    not counted at all if ``at_most``, a bound on their number that the caller knows, will do.
     """
     budget = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     values = list(_plain_values(df.schema))
     fixed_bytes = 8 * (len(values) + 1)
     row_limit = min(budget // fixed_bytes, max_rows or budget)
-    if row_limit <= 0 or df.select().offset(row_limit).take(1):
+    if row_limit <= 0 or (at_most > row_limit and df.select().offset(row_limit).take(1)):
         return False
     texts = [
         F.to_json(value) if isinstance(data_type, _NESTED_TYPES) else value
@@ -76,16 +78,20 @@ def require_unused(names: Collection[str], *tables: DataFrame) -> None:
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    right_at_most: float = math.inf,
 ) -> DataFrame:
     """Join on equal keys without sending all rows of a frequent key to one task.
 
     A right side measured to be small is broadcast; otherwise this is :func:`salted_join`. Both
     sides are read more than once, so checkpoint one that is expensive to compute. ``how`` is
-    ``inner``, ``left``, ``semi`` or ``anti``.
+    ``inner``, ``left``, ``semi`` or ``anti``. A known bound on the right rows saves measuring.
     """
     keys = _join_keys(on, how)
-    if fits_broadcast(right):
+    if fits_broadcast(right, at_most=right_at_most):
         return left.join(F.broadcast(right), keys, how)
     return salted_join(left, right, keys, how)
 
@@ -125,8 +131,7 @@ def spread_over_lanes(
     load = _sampled_load(left, keys, left_per_lane, "_left_lanes").unionByName(
         _sampled_load(right, keys, right_per_lane, "_right_lanes"), allowMissingColumns=True
     )
-    hot_keys = checkpointed(_hot_keys(load, keys))
-    n_hot_keys = hot_keys.count()
+    hot_keys, n_hot_keys = checkpointed_with_bound(_hot_keys(load, keys))
     if n_hot_keys == 0:
         return left.withColumn(LANE, F.lit(0)), right.withColumn(LANE, F.lit(0))
 
@@ -148,7 +153,8 @@ def _sampled_load(df: DataFrame, keys: Sequence[str], per_lane: int | None, name
     if per_lane is None:
         return df.select(*keys, F.lit(0.0).alias(name)).limit(0)
     n_samples = min(_SAMPLES_PER_LANE, per_lane)
-    return df.select(*keys, F.lit(1 / n_samples).alias(name)).sample(n_samples / per_lane, seed=0)
+    shares = df.select(*keys, F.lit(1 / n_samples).alias(name))
+    return shares.sample(fraction=n_samples / per_lane, seed=0)
 
 
 def _hot_keys(load: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,17 +8,16 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cairnway import filesystem
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -69,13 +68,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for several actions in a row. Lost blocks are recomputed from its lineage."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
+def checkpointed_with_bound(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`checkpointed`, and an upper bound on its rows, or those ``where``, without a job.
+
+    The bound is their number, unless a task was run again and counted twice.
+    """
+    rows = Observation()
+    stored = checkpointed(df.observe(rows, F.count_if(F.lit(True) if where is None else where)))
+    # Spark drops the observer from a plan that it finds to be empty.
+    return stored, sum(rows.get.values())
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -106,14 +107,16 @@ def small_table(
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    A package imported from an archive came through ``--py-files`` and is already there.
+    A package imported from an archive came through ``--py-files`` and is already there. Any
+    other is zipped among Spark's own files of this application, and Spark hands it out.
     """
     context = spark.sparkContext
     with _SHIPPING:
         if _PACKAGE.is_dir() and not any(f.endswith(_ARCHIVE_NAME) for f in context.listFiles):
-            path = f"{scratch_path(spark, 'code')}/{_ARCHIVE_NAME}"
-            filesystem.write_bytes(spark, path, _zipped_package())
-            context.addPyFile(path)
+            path = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, _ARCHIVE_NAME)
+            path.parent.mkdir()
+            path.write_bytes(_zipped_package())
+            context.addPyFile(str(path))
 
 
 def _zipped_package() -> bytes:

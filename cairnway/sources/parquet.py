@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,22 +58,38 @@ def parquet_sink(
     """Write ``df`` as a Parquet table, and return whether anything was written.
 
     ``mode`` says what to do if ``path`` exists: ``create`` (or ``errorifexists``) raises
-    ``FileExistsError``, ``ignore`` leaves the table as it is, ``append`` adds to it and
-    ``overwrite`` has Spark replace it.
+    ``FileExistsError`` and ``ignore`` leaves the table as it is. ``append`` adds to it, unless a
+    column has another type there. ``overwrite`` writes the new table out of sight and then swaps
+    it in, so a failure leaves the old one; that is kept beside it as ``_replaced-*``.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-    if mode not in ("append", "overwrite"):
-        if filesystem.exists(df.sparkSession, path):
-            if mode == "ignore":
-                return False
-            raise FileExistsError(path)
-        mode = "errorifexists"
-    writer = _writer(df, partition_by, compression).option("partitionOverwriteMode", "static")
-    writer.mode(mode).parquet(path)
+    spark, writer = df.sparkSession, partitioned_writer(df, partition_by, compression)
+    if not filesystem.exists(spark, path):
+        writer.parquet(path)
+    elif mode == "overwrite":
+        with filesystem.staged(spark, path, replace=True) as draft:
+            writer.parquet(draft)
+    elif mode == "append":
+        _require_stored_types(df, path)
+        writer.mode("append").parquet(path)
+    elif mode == "ignore":
+        return False
+    else:
+        raise FileExistsError(path)
     return True
 
 
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The columns in a file of the table at ``path``; none if it has no file yet."""
+    try:
+        return spark.read.parquet(literal_pattern(path), recursiveFileLookup=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table that appears complete or not at all, and return it as stored."""
     with filesystem.staged(df.sparkSession, path) as draft:
@@ -100,13 +117,23 @@ def replace_partitions(
     stored = read_back(delivery, path).where(label.isin(list(touched)))
     keys = delivery.select([key] if isinstance(key, str) else list(key))
     merged = delivery.unionByName(balanced_join(stored, keys, key, "anti"))
-    writer = _writer(merged, partition_by, compression).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    writer = partitioned_writer(merged, partition_by, compression)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return small_table(delivery.sparkSession, touched.values(), partitions.schema)
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str], compression: str) -> DataFrameWriter:
+def partitioned_writer(
+    df: DataFrame, partition_by: Sequence[str], compression: str = "snappy"
+) -> DataFrameWriter:
+    """A writer that gives a small partition one file, and spreads a large one over many tasks."""
     if partition_by:
-        # Gives a small partition one file, and spreads a large one over many tasks.
         df = df.hint("rebalance", *partition_by)
     return df.write.partitionBy(*partition_by).option("compression", compression)
+
+
+def _require_stored_types(df: DataFrame, path: str) -> None:
+    offered = {name.lower(): kind for name, kind in df.dtypes}
+    for column in stored_schema(df.sparkSession, path) or ():
+        stored = column.dataType.simpleString()
+        if (kind := offered.get(column.name.lower(), stored)) != stored:
+            raise ValueError(f"column {column.name} is stored as {stored}, not as {kind}")

@@ -6,6 +6,7 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from itertools import chain, repeat
 from pathlib import Path
 from unittest import mock
 
@@ -43,7 +44,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 @contextmanager
 def crash_at_rename(n_renames: int) -> Iterator[None]:
     """Let that many renames succeed and fail the next. Renames are what publishes any output."""
-    outcomes = [mock.DEFAULT] * n_renames + [OSError("a crash, made up for the test")]
+    crash = OSError("a crash, made up for the test")
+    outcomes = chain([mock.DEFAULT] * n_renames, [crash], repeat(mock.DEFAULT))
     with mock.patch.object(filesystem, "rename", wraps=filesystem.rename, side_effect=outcomes):
         yield
 
@@ -98,6 +100,21 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def plan_metric(df: DataFrame, node_name: str, metric: str) -> list[int]:
+    """A metric of each plan node whose name ends with ``node_name``, after ``df.collect()``."""
+    found, waiting = [], [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName().endswith(node_name) and node.metrics().contains(metric):
+            found.append(node.metrics().apply(metric).value())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
 def write_files(folder: Path, files: Mapping[str, str]) -> str:
     """Create text files below ``folder``, with their line endings as given."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cairnway.operators import joins
 from cairnway.operators.compare import require_same_rows, row_differences
 from cairnway.operators.joins import (
     BROADCAST_LIMIT_SETTING,
@@ -41,6 +42,14 @@ def test_a_frequent_key_is_spread_and_the_others_are_not_copied(spark):
     assert right.where("key > 0").count() == 49
 
 
+def test_hot_keys_too_many_to_broadcast_are_still_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_HOT_KEYS", 2)
+    rows, keys = _skewed(spark, 30_000, "a"), spark.range(50).toDF("key")
+    left, right = spread_over_lanes(rows, keys, ["key"], left_per_lane=100)
+    assert left.groupBy("key", LANE).count().agg(F.max("count")).first()[0] < 150
+    assert_same_rows(left.join(right, ["key", LANE]).drop(LANE), rows.dropna())
+
+
 def test_a_task_that_is_run_again_deals_its_rows_to_the_same_lanes(spark):
     rows, keys = _skewed(spark, 900, "a").repartition(3, "a"), spark.range(1).toDF("key")
     first, again = (

@@ -15,7 +15,7 @@ from cairnway.sources.parquet import (
     replace_partitions,
 )
 from cairnway.sources.versioned import VersionedTable, by_id_runs
-from tests.support import assert_same_rows, files_below, physical_plan, rows_of
+from tests.support import assert_same_rows, crash_at_rename, files_below, physical_plan, rows_of
 
 
 def test_write_modes(spark, tmp_path):
@@ -38,6 +38,26 @@ def test_write_modes(spark, tmp_path):
     assert parquet_scan(spark, target).count() == 2
 
 
+def test_an_overwrite_that_fails_leaves_the_old_table(spark, tmp_path):
+    target = f"{tmp_path}/table"
+    parquet_sink(spark.range(3), target)
+    fails_halfway = spark.range(100).selectExpr("if(id < 50, id, raise_error('halfway')) as id")
+    with pytest.raises(Exception, match="halfway"):
+        parquet_sink(fails_halfway, target, "overwrite")
+    for n_renames in (0, 1):
+        with crash_at_rename(n_renames), pytest.raises(OSError, match="crash"):
+            parquet_sink(spark.range(9), target, "overwrite")
+    assert rows_of(parquet_scan(spark, target)) == [(0,), (1,), (2,)]
+    parquet_sink(parquet_scan(spark, target).where("id > 1"), target, "overwrite")
+    assert rows_of(parquet_scan(spark, target)) == [(2,)]
+
+
+def test_an_append_with_another_type_is_refused(spark, tmp_path):
+    parquet_sink(spark.range(3), f"{tmp_path}/table")
+    with pytest.raises(ValueError, match="stored as bigint, not as string"):
+        parquet_sink(small_table(spark, [["a"]], "ID string"), f"{tmp_path}/table", "append")
+
+
 def test_folders_with_different_columns_are_matched_by_name(spark, tmp_path):
     old, new = f"{tmp_path}/old", f"{tmp_path}/new"
     parquet_sink(small_table(spark, [(1, "a")], "id int, gone string"), old)
