@@ -8,13 +8,18 @@ conversion can promise to change no value and to keep whatever it rejects.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Possessive repeats keep Java's matcher from recursing, however long a field is.
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_RECORD = r'(?!\A\uFEFF)(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+_RECORD = r'(?!\A\uFEFF)(?=[^\r\n]|\r(?!\n))(?:{0},)*+{0}'.format(
+    r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+)
+_LINE = r"(?!\A\uFEFF)(?:[^\r\n]++|\r(?!\n))++"
 
 # The one written form accepted for each type.
 _INTEGER = r"[+-]?\d+"
@@ -35,14 +40,22 @@ _WRITTEN_FORMS = {
 }
 
 
-def split_records(file_text: Column) -> Column:
-    """The records of a file's text, without a byte order mark, line endings or empty lines."""
-    return F.regexp_extract_all(file_text, F.lit(_RECORD), 0)
+def split_records(file_text: Column, delimiter: Column) -> Column:
+    """The records of a file's text, without a byte order mark, line endings or empty lines.
+
+    A quote opens a field only at the field's start; anywhere else it is an ordinary character.
+    """
+    return F.regexp_extract_all(file_text, _with_delimiter(delimiter, _RECORD), 0)
 
 
-def first_record(file_text: Column) -> Column:
+def first_record(file_text: Column, delimiter: Column) -> Column:
     """The first of :func:`split_records`, or null; the rest of the text is not searched."""
-    return F.regexp_substr(file_text, F.lit(_RECORD))
+    return F.regexp_substr(file_text, _with_delimiter(delimiter, _RECORD))
+
+
+def first_line(file_text: Column) -> Column:
+    """The first line that is not empty, whatever quotes it has, or null."""
+    return F.regexp_substr(file_text, F.lit(_LINE))
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:
@@ -50,10 +63,7 @@ def split_fields(record: Column, delimiter: Column) -> Column:
 
     Most records have no quotes, or only needless ones, and are split the quick way.
     """
-
-    def pattern(with_commas: str) -> Column:
-        return F.replace(F.lit(with_commas), F.lit(","), F.concat(F.lit("\\"), delimiter))
-
+    pattern = partial(_with_delimiter, delimiter)
     ended = F.concat(record, delimiter)
     needlessly_quoted = F.rlike(ended, pattern(r'\A(?:(?:"[^",]*+"|[^",]*+),)*+\z'))
     quoted_fields = F.regexp_extract_all(ended, pattern(rf"\G({_QUOTED_FIELD}|[^,]*+),"), 1)
@@ -64,16 +74,20 @@ def split_fields(record: Column, delimiter: Column) -> Column:
     )
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a line opens or closes a record that runs over several lines."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-
-
 def typed_value(text: Column, data_type: T.DataType) -> Column:
     """``text`` as ``data_type``; null unless it has the type's written form and is in range."""
     if isinstance(data_type, T.StringType):
         return text
-    return F.when(_matches(text, _written_form(data_type)), text.try_cast(data_type))
+    value, fits = text.try_cast(data_type), _matches(text, _written_form(data_type))
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        # Only a long number or one with an exponent can overflow, so few are converted twice.
+        is_plain = (F.octet_length(text) < 30) & ~text.contains("e") & ~text.contains("E")
+        fits &= is_plain | (F.abs(value) != float("inf"))
+    return F.when(fits, value)
+
+
+def _with_delimiter(delimiter: Column, with_commas: str) -> Column:
+    return F.replace(F.lit(with_commas), F.lit(","), F.concat(F.lit("\\"), delimiter))
 
 
 def _unquote(field: Column) -> Column:

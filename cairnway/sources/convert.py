@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +19,7 @@ from cairnway.sources import parsing
 from cairnway.sources.csv_files import csv_scan
 from cairnway.sources.errors import MalformedCsvError, malformed_as_error
 from cairnway.sources.parquet import parquet_scan, parquet_sink, read_back
-from cairnway.sources.records import read_records
+from cairnway.sources.records import PLACE, read_records
 
 _LOG = logging.getLogger(__name__)
 _COUNT_COLUMNS = "rows_read bigint, rows_written bigint, rows_rejected bigint"
@@ -71,12 +70,11 @@ class Counts(NamedTuple):
 def convert(spark: SparkSession, job: Conversion) -> Counts:
     """Run one conversion. Its folders appear when it has succeeded, and otherwise not at all."""
     with malformed_as_error(), filesystem.staged(spark, job.target) as draft:
-        parsed, names = _parse(spark, job)
+        parsed, names, tally = _parse(spark, job)
         if job.rejects is None:
             rows = parsing.all_well_formed(parsed, names)
             parquet_sink(rows, draft, **job.write_options)
-            n_rows = read_back(rows, draft).count()
-            return Counts(n_rows, n_rows, 0)
+            return tally.audit(read_back(rows, draft).count(), 0)
 
         with (
             filesystem.staged(spark, job.rejects) as rejects_draft,
@@ -85,7 +83,7 @@ def convert(spark: SparkSession, job: Conversion) -> Counts:
             rows = good.select(*map(column_named, names))
             parquet_sink(rows, draft, **job.write_options)
             parquet_sink(bad, rejects_draft)
-            return _audit([good, bad], read_back(rows, draft), read_back(bad, rejects_draft))
+            return tally.audit(*_count_both(read_back(rows, draft), read_back(bad, rejects_draft)))
 
 
 def csv_to_parquet(
@@ -139,30 +137,48 @@ def convert_datasets_strict(spark: SparkSession, jobs: Mapping[str, Conversion])
     return small_table(spark, report, "dataset string, status string, rows_written bigint")
 
 
-def _parse(spark: SparkSession, job: Conversion) -> tuple[DataFrame, list[str]]:
-    """The parsed records of a conversion, and the names of the table's columns."""
+class _Tally:
+    """Counts records as they are split from the files, before any parsing can lose one."""
+
+    def __init__(self, records: DataFrame, is_data: Column):
+        self._records, self._total = records, F.count_if(is_data).alias("n")
+        self._observation = Observation()
+        self.records = records.observe(self._observation, self._total)
+
+    def audit(self, n_written: int, n_rejected: int) -> Counts:
+        """Require the rows found in the two folders to add up to the records read."""
+        n_read = self._observation.get.get("n")
+        if n_read != n_written + n_rejected:
+            # A task that was run again, because its output was lost, has been observed twice.
+            n_read = self._records.agg(self._total).first()[0]
+        counts = Counts(n_read, n_written, n_rejected)
+        if n_read != n_written + n_rejected:
+            raise RuntimeError(f"the written folders do not add up to the records read: {counts}")
+        return counts
+
+
+def _parse(spark: SparkSession, job: Conversion) -> tuple[DataFrame, list[str], _Tally]:
+    """The parsed records of a conversion, the names of the table's columns, and their tally."""
     schema = job.schema and as_schema(job.schema)
     if job.read_options is not None:
         options = {"sep": job.delimiter, **job.read_options}
         schema = schema or csv_scan(spark, job.source, **options).schema
         parsed = parsing.parse_with_options(spark, job.source, schema, options, job.root)
-        return parsed, schema.names
+        tally = _Tally(parsed, F.lit(True))
+        return tally.records, schema.names, tally
 
-    records = read_records(spark, job.source, job.root)
+    records = read_records(spark, job.source, job.root, job.delimiter)
     if not schema:
         names = parsing.header_names(records, job.delimiter)
         if not names:
             raise MalformedCsvError(f"no schema was given, and {job.source} has no header")
         schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return parsing.parse_records(records, schema, job.delimiter), schema.names
-
-
-def _audit(read: Sequence[DataFrame], written: DataFrame, rejected: DataFrame) -> Counts:
-    """Count, in one job, the records that were read and the rows found in the two folders."""
-    parts = [*(("read", df) for df in read), ("written", written), ("rejected", rejected)]
-    tagged = reduce(DataFrame.union, (df.select(F.lit(tag).alias("tag")) for tag, df in parts))
-    totals = (F.count_if(F.col("tag") == tag) for tag in ("read", "written", "rejected"))
-    counts = Counts(*tagged.agg(*totals).first())
-    if counts.rows_read != counts.rows_written + counts.rows_rejected:
-        raise RuntimeError(f"the written folders do not add up to the records read: {counts}")
-    return counts
+    tally = _Tally(records, F.col(PLACE) > 0)
+    return parsing.parse_records(tally.records, schema, job.delimiter), schema.names, tally
+
+
+def _count_both(first: DataFrame, second: DataFrame) -> tuple[int, int]:
+    """The rows of two tables, counted in one job."""
+    is_first = F.col("is_first")
+    tagged = first.select(F.lit(True).alias("is_first")).union(second.select(F.lit(False)))
+    return tuple(tagged.agg(F.count_if(is_first), F.count_if(~is_first)).first())

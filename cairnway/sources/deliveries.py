@@ -43,7 +43,7 @@ class MergedDeliveries:
     def merge(self, delivery: Paths) -> None:
         """Merge the given files, folders or patterns into the stored table."""
         schema = as_schema(self.schema)
-        records = read_records(self.spark, delivery, self.root)
+        records = read_records(self.spark, delivery, self.root, self.delimiter)
         parsed = reject_null(parse_records(records, schema, self.delimiter), self.key)
         latest_first = [
             column_named(name).desc_nulls_last() for name in (self.version, "file_path", PLACE)

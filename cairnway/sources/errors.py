@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 _MARK = "Malformed CSV in "
 
-# This module's own message, and those of Spark's reader for a header that differs.
+# This module's own messages, and those of Spark's reader for a header that differs.
 _OPENINGS = (
     rf"(?<=\[USER_RAISED_EXCEPTION\] ){_MARK}",
+    rf"(?<=MalformedCsvError: ){_MARK}",
     "CSV header does not conform",
     "Number of column in CSV header",
 )
@@ -26,6 +27,11 @@ class MalformedCsvError(ValueError):
     """A CSV file has a wrong header, or a bad record where none is allowed."""
 
 
+def malformed(file_path: str, problem: str) -> MalformedCsvError:
+    """The error with which Python code in a task fails the job."""
+    return MalformedCsvError(f"{_MARK}{file_path}: {problem}")
+
+
 def fail_as_malformed(file_path: Column, problem: Column) -> Column:
     """An expression that fails the job wherever it is evaluated."""
     return F.raise_error(F.concat(F.lit(_MARK), file_path, F.lit(": "), problem))

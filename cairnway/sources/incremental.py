@@ -19,6 +19,7 @@ from cairnway import filesystem
 from cairnway.filesystem import literal_pattern
 from cairnway.functions.values import column_named
 from cairnway.session import as_schema, small_table
+from cairnway.sources.hidden import refuse_hidden_data
 from cairnway.sources.parquet import parquet_scan, parquet_sink, read_batches
 from cairnway.sources.parsing import REJECTS_SCHEMA, parse_records, sorted_out
 from cairnway.sources.records import FILE, read_records
@@ -34,7 +35,7 @@ class IncrementalConversion:
 
     ``target`` gets the Parquet folders ``table`` and ``rejects``, whose rows name their
     ``file_path`` below ``source``, and ``progress``, which is all that a restart relies on.
-    Files must land whole and not change afterwards.
+    Files must land whole and not change afterwards; upload them as ``.<name>.tmp``, then rename.
     """
 
     spark: SparkSession
@@ -51,6 +52,7 @@ class IncrementalConversion:
         committed = self._committed()
         if committed:
             self._publish(committed[-1])
+        refuse_hidden_data(self.spark, literal_pattern(self.source))
         waiting = (row.path for row in self._waiting_files().toLocalIterator())
         batches = iter(lambda: list(islice(waiting, files_per_batch)), [])
         n_files = 0
@@ -115,7 +117,8 @@ class IncrementalConversion:
 
     def _write(self, files: Sequence[str], folder: str) -> None:
         schema, prefix = as_schema(self.schema), self._source_prefix()
-        records = read_records(self.spark, [literal_pattern(file) for file in files], self.source)
+        paths = [literal_pattern(file) for file in files]
+        records = read_records(self.spark, paths, self.source, self.delimiter, listed=True)
         with sorted_out(parse_records(records, schema, self.delimiter)) as (good, bad):
             rows = good.select(F.col(FILE).alias("file_path"), *map(column_named, schema.names))
             parquet_sink(rows, f"{folder}/table")

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairnway.filesystem import Paths
+from cairnway.filesystem import Paths, temporary_folder
 from cairnway.functions.csv_text import split_fields, typed_value
 from cairnway.functions.values import column_named, null_if_empty
-from cairnway.session import cached
+from cairnway.session import shared_folder
 from cairnway.sources.csv_files import csv_scan, path_below
 from cairnway.sources.errors import fail_as_malformed, malformed_as_error
+from cairnway.sources.hidden import refuse_hidden_data
+from cairnway.sources.parquet import parquet_sink, read_back
 from cairnway.sources.records import FILE, PLACE, TEXT, read_records
 
 FIELDS = "_fields"
@@ -54,7 +56,7 @@ def scan_as_text(
 
     Fields that a record lacks are null, and surplus ones are dropped.
     """
-    records = read_records(spark, paths, root)
+    records = read_records(spark, paths, root, delimiter)
     names = header_names(records, delimiter)
     return split_below_header(records, names, delimiter).select(
         F.col(FILE).alias("file_path"),
@@ -105,6 +107,7 @@ def parse_with_options(
     root: str | None = None,
 ) -> DataFrame:
     """Parse with Spark's own reader, which knows other formats but not why a record is bad."""
+    refuse_hidden_data(spark, paths)
     keep_bad = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": TEXT}
     with_text = T.StructType([*schema, T.StructField(TEXT, T.StringType())])
     return csv_scan(spark, paths, with_text, **{**options, **keep_bad}).withColumns(
@@ -129,9 +132,14 @@ def reject_null(parsed: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def sorted_out(parsed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the well-formed records and the rejects, both served by one pass over the files."""
-    is_bad = F.col(REASON).isNotNull()
-    with malformed_as_error(), cached(parsed.withColumn(TEXT, F.when(is_bad, F.col(TEXT)))) as kept:
+    """Yield the well-formed records and the rejects, both served by one pass over the files.
+
+    That pass is staged as Parquet in the shared folder, so nothing is held on the executors.
+    """
+    spark, is_bad = parsed.sparkSession, F.col(REASON).isNotNull()
+    with malformed_as_error(), temporary_folder(spark, shared_folder(spark), "parsed") as folder:
+        parquet_sink(parsed.withColumn(TEXT, F.when(is_bad, F.col(TEXT))), f"{folder}/records")
+        kept = read_back(parsed, f"{folder}/records")
         yield (
             kept.where(~is_bad).drop(REASON, BAD_COLUMN, TEXT),
             kept.where(is_bad).select(FILE, TEXT, REASON, BAD_COLUMN).toDF(*_REJECT_COLUMNS),

@@ -29,7 +29,7 @@ def infer_types(spark: SparkSession, paths: Paths, delimiter: str = ",") -> Data
     The type is the first of ``INFERRED_TYPES`` that fits every value of the column, and
     ``string`` if none does or there is no value. Records of the wrong length are ignored.
     """
-    records = read_records(spark, paths)
+    records = read_records(spark, paths, delimiter=delimiter)
     names = header_names(records, delimiter)
     first_fit = F.coalesce(
         *(F.when(_fits(data_type), name) for name, data_type in INFERRED_TYPES.items()),
@@ -80,7 +80,7 @@ def profile_columns(
     )
     is_null = F.col("text").isNull()
     profile = (
-        _cells(read_records(spark, paths), schema.names, delimiter)
+        _cells(read_records(spark, paths, delimiter=delimiter), schema.names, delimiter)
         .groupBy("column_no", "text")
         .count()
         .groupBy("column_no")

@@ -1,129 +1,200 @@
 """Read CSV files as a table of their records, with large files split over many tasks.
 
-A quoted field may hold line breaks, so a line is not always a record. Spark's ``multiLine``
-option copes by giving each whole file to one task. Here only small files are read that way.
-A large one is read as lines, in blocks. A line is inside a quoted field exactly if an odd number
-of quotes precedes it, which takes only a count for each earlier block and a sum within its own.
+A quoted field may hold line breaks, so a line is not always a record. Spark's ``multiLine`` option
+copes by giving each whole file to one task. Here every file, whatever its size, is read as lines
+in the blocks that Spark cuts it into, and each scan task assembles its own records.
+
+For that, a block must know whether it starts inside a quoted field. Files of several blocks are
+therefore surveyed first, which takes a few numbers from each block. Of the text, only the parts of
+records that cross the edge of a block are ever shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote, urlsplit
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairnway import filesystem
 from cairnway.filesystem import Paths, path_list
-from cairnway.functions.csv_text import has_unpaired_quote, split_records
-from cairnway.sources.csv_files import path_below
-from cairnway.sources.errors import fail_as_malformed
+from cairnway.operators.joins import fits_broadcast
+from cairnway.session import checkpointed, ship_package
+from cairnway.sources.errors import fail_as_malformed, malformed
+from cairnway.sources.hidden import refuse_hidden_data
+from cairnway.sources.lines import (
+    CLOSED_MIDWAY,
+    NEVER_CLOSED,
+    Assembler,
+    Outcomes,
+    is_filled,
+    joined_record_pattern,
+    runs_of_blocks,
+)
 
 FILE = "_file"
 PLACE = "_place"
 TEXT = "_text"
 
-WHOLE_FILE_LIMIT_SETTING = "spark.cairnway.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
-# The endings of compressed files, and about how much larger CSV is once it is unpacked.
-_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
-_EXPANSION = 10
+_RECORDS = f"{FILE} string, {PLACE} long, {TEXT} string"
+_PARTS = f"{_RECORDS}, offset long"
+_SURVEY = "block long, uri string, offset long, ends_inside array<boolean>, n_begun array<long>"
 
-_BOM = "\N{BOM}"
-_NOT_UTF8 = "the text is not UTF-8"
 
-
-def read_records(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    paths: Paths,
+    root: str | None = None,
+    delimiter: str = ",",
+    listed: bool = False,
+) -> DataFrame:
     """One row per record of the UTF-8 files at ``paths``: files, folders or patterns.
 
-    ``FILE`` is the record's file, relative to ``root`` if that is given. ``PLACE`` rises through
-    a file, from 0 for its header. ``TEXT`` is the record as written, without its line ending.
-    Byte order marks and empty lines are dropped, and a file in another encoding fails the job.
-    """
-
-    def reader() -> DataFrameReader:
-        return spark.read.option("recursiveFileLookup", True)
-
-    limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    expansion = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _EXPANSION).otherwise(1)
-    is_small = F.col("_metadata.file_size") * expansion <= limit
-    records = _split_files(reader().text(path_list(paths), wholetext=True).where(is_small), root)
-
-    # Spark applies a filter on the file size to its listing, so this reads one line at most.
-    lines = reader().text(path_list(paths), lineSep="\n").where(~is_small)
-    return records if lines.isEmpty() else records.unionByName(_join_lines(lines, root))
-
-
-def _split_files(text: DataFrame, root: str | None) -> DataFrame:
-    """Records from whole files."""
-    file_path = path_below(text.sparkSession, F.col("_metadata.file_path"), root)
-    checked = F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(_failure(_NOT_UTF8))
-    return text.select(file_path.alias(FILE), "value").select(
-        FILE, F.posexplode(split_records(checked)).alias(PLACE, TEXT)
-    )
-
+    ``FILE`` is the record's file, relative to ``root`` if that is given. ``PLACE`` counts through
+    a file, from 0 for its header. ``TEXT`` is the record as written, without its line ending: LF,
+    CRLF, or a CR at the end of the file. Empty lines and a file's byte order mark are dropped.
 
-def _join_lines(text: DataFrame, root: str | None) -> DataFrame:
-    """Records from lines. Only the lines of records that have several are grouped."""
-    lines = _numbered_lines(text, root)
-    stands_alone = (F.col("toggle") == 0) & (F.col("toggles") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "line", TEXT)))
-    joined = (
-        lines.where(~stands_alone)
-        .groupBy(FILE, F.ceil(F.col("toggles") / 2))
-        .agg(F.min(PLACE).alias(PLACE), F.array_join(in_order[TEXT], "\n").alias(TEXT))
+    What cannot be divided into records fails the job: another encoding, or a quote that opens a
+    field and is never closed, or is closed amid a field on a later line. So do data files that
+    Spark would skip as hidden, unless ``paths`` are ``listed`` by Spark already.
+    """
+    if not listed:
+        refuse_hidden_data(spark, paths)
+    ship_package(spark)
+    prefix = "" if root is None else filesystem.absolute_path(spark, root).rstrip("/") + "/"
+    reader = _BlockReader(delimiter, prefix)
+    text = spark.read.option("recursiveFileLookup", True).text(path_list(paths), lineSep="\n")
+
+    # Spark applies a filter on the file size to its listing, and sizes blocks by what is left.
+    is_small = F.col("_metadata.file_size") <= _least_block_size(spark)
+    records = _lines(text.where(is_small)).mapInArrow(reader.whole_records, _RECORDS)
+    large = _lines(text.where(~is_small))
+    return records if large.isEmpty() else records.union(_across_blocks(large, reader))
+
+
+def _across_blocks(lines: DataFrame, reader: _BlockReader) -> DataFrame:
+    """The records of files that may have several blocks."""
+    starts = checkpointed(_starts(lines.where("NOT is_whole").mapInArrow(reader.survey, _SURVEY)))
+    records = _with_starts(lines, starts, "left").mapInArrow(reader.whole_records, _RECORDS)
+    at_edges = starts.where("starts_inside OR ends_inside")
+    if at_edges.isEmpty():
+        return records
+    parts = _with_starts(lines, at_edges, "inner").mapInArrow(reader.parts, _PARTS)
+    return records.union(_rejoined(parts, reader.delimiter))
+
+
+def _least_block_size(spark: SparkSession) -> int:
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    uri, offset, length = (
+        F.col(f"_metadata.file_{name}") for name in ("path", "block_start", "block_length")
     )
-    has_marks = (F.col(PLACE) == 0) | F.col(TEXT).endswith("\r")
-    unmarked = F.regexp_replace(TEXT, rf"\A{_BOM}|\r\z", "")
-    return (
-        lines.where(stands_alone & F.col("filled"))
-        .select(FILE, PLACE, TEXT)
-        .union(joined.select(FILE, PLACE, TEXT))
-        .withColumn(TEXT, F.when(has_marks, unmarked).otherwise(F.col(TEXT)))
+    return text.select(
+        F.xxhash64(uri, offset, length).alias("block"),
+        uri.alias("uri"),
+        offset.alias("offset"),
+        (length == F.col("_metadata.file_size")).alias("is_whole"),
+        F.col("value").alias("line"),
     )
 
 
-def _numbered_lines(text: DataFrame, root: str | None) -> DataFrame:
-    """Each line with its ``PLACE``, and how many ``toggles`` its file has up to and including it.
+def _starts(survey: DataFrame) -> DataFrame:
+    """Whether each block starts and ends inside a field, and the place of its first own record.
 
-    A line toggles if it has an unpaired quote, and so opens or closes a record of several lines.
+    A block either settles the state whatever it was, or keeps it, or flips it.
     """
-    uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    lines = text.select(
-        F.xxhash64(uri, offset, "_metadata.file_block_length").alias("block"),
-        uri.alias("uri"),
-        offset.alias("offset"),
-        F.col("value").alias(TEXT),
-        has_unpaired_quote(F.col("value")).cast("int").alias("toggle"),
-        (~F.col("value").isin("", "\r", _BOM, f"{_BOM}\r")).alias("filled"),
-    )
-    so_far = Window.partitionBy("block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.coalesce("toggles", F.raise_error("two scans cut a file into different blocks"))
+    in_file = Window.partitionBy("uri").orderBy("offset")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = F.col("ends_inside")[0], F.col("ends_inside")[1]
+    flips = from_outside & ~from_inside
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("n_flips"))
+    state = (F.coalesce(F.last(settled, True).over(earlier), F.lit(0)) + F.col("n_flips")) % 2
+    ends_inside, n_begun = (F.get(name, "state") for name in ("ends_inside", "n_begun"))
+    never_closed = ends_inside & F.lead("offset").over(in_file).isNull()
+    failure = fail_as_malformed(F.col("uri"), F.lit(NEVER_CLOSED))
     return (
-        lines.drop("uri", "offset")
-        .withColumn("line", F.monotonically_increasing_id())
-        .join(_toggles_before_blocks(lines, root).hint("shuffle_hash"), "block", "left")
-        .withColumns(
-            {
-                "toggles": before + F.sum("toggle").over(so_far),
-                PLACE: F.col("offset") + F.count_if("filled").over(so_far) - 1,
-            }
+        survey.withColumn("n_flips", F.count_if(flips).over(earlier))
+        .withColumn("state", state.cast("int"))
+        .select(
+            "block",
+            (F.col("state") == 1).alias("starts_inside"),
+            F.when(never_closed, failure).otherwise(ends_inside).alias("ends_inside"),
+            F.coalesce(F.sum(n_begun).over(earlier), F.lit(0)).alias("first_place"),
         )
     )
 
 
-def _toggles_before_blocks(lines: DataFrame, root: str | None) -> DataFrame:
-    whole_file = Window.partitionBy("uri")
-    before = (
-        F.when(~F.col("is_utf8"), _failure(_NOT_UTF8))
-        .when(F.sum("own").over(whole_file) % 2 == 1, _failure("a quote is never closed"))
-        .otherwise(F.sum("own").over(whole_file.orderBy("offset")) - F.col("own"))
-    )
-    return (
-        lines.groupBy("block", "uri", "offset")
-        .agg(F.sum("toggle").alias("own"), F.bool_and(F.is_valid_utf8(TEXT)).alias("is_utf8"))
-        .withColumn(FILE, path_below(lines.sparkSession, F.col("uri"), root))
-        .select("block", "offset", FILE, before.alias("toggles"))
-    )
-
-
-def _failure(problem: str) -> Column:
-    return fail_as_malformed(F.col(FILE), F.lit(problem))
+def _with_starts(lines: DataFrame, starts: DataFrame, how: str) -> DataFrame:
+    """Tell each line how its block starts, and keep the lines of a block together and in order."""
+    if fits_broadcast(starts):
+        return lines.join(F.broadcast(starts), "block", how)
+    joined = lines.withColumn("order", F.monotonically_increasing_id()).join(starts, "block", how)
+    return joined.repartition("block").sortWithinPartitions("block", "order").drop("order")
+
+
+def _rejoined(parts: DataFrame, delimiter: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("offset", TEXT)))[TEXT]
+    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
+    failure = fail_as_malformed(F.col(FILE), F.lit(CLOSED_MIDWAY))
+    checked = F.when(F.col(TEXT).rlike(joined_record_pattern(delimiter)), F.col(TEXT))
+    joined = parts.groupBy(FILE, PLACE).agg(record.alias(TEXT))
+    return joined.withColumn(TEXT, checked.otherwise(failure))
+
+
+@dataclass(frozen=True)
+class _BlockReader:
+    delimiter: str
+    prefix: str
+
+    def survey(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How each block ends, and how many records it begins, for both ways that it can start."""
+        for block, runs in groupby(runs_of_blocks(batches), itemgetter(0)):
+            ends_inside, n_begun = [False, True], [0, 0]
+            for _, lines in runs:
+                outcomes, filled = Outcomes.of(lines, self.delimiter), is_filled(lines)
+                for case, inside in enumerate(map(outcomes.chained, ends_inside)):
+                    ends_inside[case] = bool(inside[-1])
+                    n_begun[case] += np.count_nonzero(filled & ~inside[:-1])
+            known = {name: [block[name]] for name in ("block", "uri", "offset")}
+            yield pa.record_batch({**known, "ends_inside": [ends_inside], "n_begun": [n_begun]})
+
+    def whole_records(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The records that lie within one block."""
+        for block, runs in groupby(runs_of_blocks(batches), itemgetter(0)):
+            path, assembler = self._open(block)
+            for _, lines in runs:
+                texts = assembler.records(lines)
+                places = np.arange(assembler.next_place - len(texts), assembler.next_place)
+                paths = pa.repeat(path, len(texts))
+                yield pa.record_batch({FILE: paths, PLACE: places, TEXT: texts})
+            if assembler.tail and block["is_whole"]:
+                raise malformed(path, NEVER_CLOSED)
+
+    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The parts of records that each block shares with others."""
+        for block, runs in groupby(runs_of_blocks(batches), itemgetter(0)):
+            path, assembler = self._open(block)
+            for _, lines in runs:
+                assembler.records(lines)
+            ends = {block["first_place"] - 1: assembler.head, assembler.next_place: assembler.tail}
+            for place, lines in filter(itemgetter(1), ends.items()):
+                text = "\n".join(pa.concat_arrays(lines).to_pylist())
+                part = {FILE: path, PLACE: place, TEXT: text, "offset": block["offset"]}
+                yield pa.RecordBatch.from_pylist([part])
+
+    def _open(self, block: dict) -> tuple[str, Assembler]:
+        path = unquote(urlsplit(block["uri"]).path).removeprefix(self.prefix)
+        if block["is_whole"]:
+            return path, Assembler(path, self.delimiter, False, 0)
+        if block.get("first_place") is None:
+            raise RuntimeError(f"two scans cut {path} into different blocks")
+        return path, Assembler(path, self.delimiter, block["starts_inside"], block["first_place"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairnway import filesystem
-from cairnway.functions.csv_text import first_record, split_fields, split_records
+from cairnway.functions.csv_text import first_line, first_record, split_fields, split_records
 from cairnway.functions.values import column_named, tidy_label
 from cairnway.session import as_schema
 from cairnway.sources.parquet import parquet_sink, read_back
@@ -36,7 +36,7 @@ def check_headers(files: DataFrame, expected: Sequence[str]) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        files.withColumn("_header", F.coalesce(_header(), F.array()))
+        files.withColumn("_header", F.coalesce(_names(first_line(F.col("file_text"))), F.array()))
         .withColumns({"n_missing": len(expected) - n_found, "n_extra": F.size(header) - n_found})
         .select("file_path", status.alias("status"), "n_missing", "n_extra")
     )
@@ -56,12 +56,13 @@ def gather_by_header(
         f"_index{number}": (F.array_position("_header", name.lower()) - 1).cast("int")
         for number, name in enumerate(schema.names)
     }
+    text, delimiter = F.col("file_text"), F.col("field_delimiter")
     fields = (
-        files.withColumn("_header", _header())
+        files.withColumn("_header", _names(first_record(text, delimiter)))
         .withColumns({**indexes, "_n_fields": F.size("_header"), FILE: F.col("file_path")})
-        .select("*", F.posexplode(split_records(F.col("file_text"))).alias(PLACE, TEXT))
+        .select("*", F.posexplode(split_records(text, delimiter)).alias(PLACE, TEXT))
         .where(F.col(PLACE) > 0)
-        .withColumn(FIELDS, split_fields(F.col(TEXT), F.col("field_delimiter")))
+        .withColumn(FIELDS, split_fields(F.col(TEXT), delimiter))
     )
     parsed = parse_fields(fields, schema, list(map(F.col, indexes)), F.col("_n_fields"))
     with (
@@ -75,6 +76,5 @@ def gather_by_header(
     return read_back(rows, target)
 
 
-def _header() -> Column:
-    fields = split_fields(first_record(F.col("file_text")), F.col("field_delimiter"))
-    return F.transform(fields, tidy_label)
+def _names(header: Column) -> Column:
+    return F.transform(split_fields(header, F.col("field_delimiter")), tidy_label)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cairnway.filesystem import literal_pattern
+from cairnway.sources.hidden import refuse_hidden_data
 from cairnway.sources.incremental import IncrementalConversion
 from cairnway.streaming.job import FILES_PER_BATCH, StreamJob, read_feed
 
@@ -24,8 +26,9 @@ class StreamingConversion(StreamJob):
         self.output = IncrementalConversion(spark, landing, target, schema)
 
     def landed_files(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream to start this job on."""
+        """The stream to start this job on. Data under hidden names would never be in it."""
         spark, landing = self.output.spark, self.output.source
+        refuse_hidden_data(spark, literal_pattern(landing))
         files = read_feed(spark, landing, _FILE_COLUMNS, files_per_batch, "binaryFile")
         return files.select("path")
 

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from cairnway.plans import datasets
 from cairnway.session import as_schema
+from cairnway.sources import parsing
 from cairnway.sources.convert import (
     Conversion,
     convert,
@@ -17,7 +18,15 @@ from cairnway.sources.convert import (
     csv_to_parquet,
 )
 from cairnway.sources.errors import MalformedCsvError
-from tests.support import assert_same_rows, files_below, rows_of, write_files
+from cairnway.sources.records import read_records
+from tests.support import (
+    assert_same_rows,
+    files_below,
+    physical_plan,
+    rows_of,
+    settings,
+    write_files,
+)
 
 SCHEMA = "id bigint, name string, amount double"
 HEADER = "id,name,amount\n"
@@ -58,6 +67,34 @@ def test_a_failed_conversion_publishes_nothing(spark, tmp_path, text, rejects, r
     assert [path.name for path in tmp_path.glob("[!_]*")] == ["raw"]
 
 
+@pytest.mark.parametrize("block_bytes", [2**27, 1_000])
+@pytest.mark.parametrize("marked", [[10], [10, 900]])
+def test_inch_marks_are_ordinary_text(spark, tmp_path, marked, block_bytes):
+    rows = [(n, '5" pipe' if n in marked else "pipe", 1.0) for n in range(1_000)]
+    text = HEADER + "".join(f"{n},{name},1\n" for n, name, _ in rows)
+    job = _job(tmp_path, text, rejects=f"{tmp_path}/rejects")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert convert(spark, job) == (1_000, 1_000, 0)
+    assert_same_rows(job.read_table(spark), rows)
+
+
+@pytest.mark.parametrize("rejects", [None, "rejects"])
+def test_the_audit_notices_a_record_that_parsing_lost(spark, tmp_path, monkeypatch, rejects):
+    parse = parsing.parse_records
+    monkeypatch.setattr(parsing, "parse_records", lambda *given: parse(*given).where("id != 3"))
+    with pytest.raises(RuntimeError, match="rows_read=5, rows_written=4"):
+        convert(spark, _job(tmp_path, CLEAN, rejects=rejects and f"{tmp_path}/rejects"))
+    assert [path.name for path in tmp_path.iterdir()] == ["raw"]
+
+
+def test_sorting_out_rejects_caches_nothing_and_reads_the_files_once(spark, tmp_path):
+    records = read_records(spark, write_files(tmp_path, {"a.csv": DIRTY}))
+    with parsing.sorted_out(parsing.parse_records(records, as_schema(SCHEMA))) as parts:
+        for plan in map(physical_plan, parts):
+            assert "Scan parquet" in plan
+            assert "Scan text" not in plan and "InMemoryTable" not in plan
+
+
 def test_an_existing_table_is_left_alone(spark, tmp_path):
     job = _job(tmp_path, CLEAN)
     convert(spark, job)

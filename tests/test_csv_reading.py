@@ -19,13 +19,24 @@ from cairnway.sources.csv_files import csv_scan, csv_sink, export_read_options
 from cairnway.sources.errors import MalformedCsvError, malformed_as_error
 from cairnway.sources.parsing import scan_as_text
 from cairnway.sources.profiling import infer_schema, infer_types, profile_columns
-from cairnway.sources.records import PLACE, TEXT, WHOLE_FILE_LIMIT_SETTING, read_records
-from tests.support import assert_same_rows, physical_plan, rows_of, settings, write_files
+from cairnway.sources.records import PLACE, TEXT, read_records
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    plan_metric,
+    rows_of,
+    settings,
+    write_files,
+)
 
 # For each type: texts with the value that they stand for, and texts that must be refused.
 WRITTEN_FORMS = {
     "int": ({"+007": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", " 1", "1\n", "١", "1e3"]),
-    "double": ({"1": 1.0, "-.5": -0.5, "2.E-3": 0.002}, ["Infinity", "nan", "1d", "0x1p3", "1,5"]),
+    "double": (
+        {"1": 1.0, "-.5": -0.5, "2.E-3": 0.002},
+        ["Infinity", "nan", "1d", "0x1p3", "1,5", "1e999", "-1E309", "9" * 400],
+    ),
+    "float": ({"1e2": 100.0}, ["1e39", "9" * 39]),
     "decimal(4,2)": ({"-12.5": Decimal("-12.50"), "7": Decimal(7)}, ["1.005", "100", "1e1", "."]),
     "boolean": ({"true": True, "false": False}, ["TRUE", "1", "t"]),
     "date": ({"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-1", "2024-02-01 00:00:00"]),
@@ -82,15 +93,45 @@ class TestRecords:
         with pytest.raises(MalformedCsvError, match="not UTF-8"), malformed_as_error():
             read_records(spark, str(tmp_path)).collect()
 
+    @pytest.mark.usefixtures("either_size")
+    def test_a_quote_opens_a_field_only_at_its_start(self, spark, tmp_path):
+        dice, fields = random.Random(1), ['5" pipe', 'a""', '";\n"', '"\n;"', '"""\n"""', ',"', "x"]
+        records = [";".join(dice.choices(fields, k=3)) for _ in range(120)]
+        folder = write_files(tmp_path, {"x.csv": "\n" * 50 + "\n".join(records)})
+        found = read_records(spark, folder, delimiter=";").select(PLACE, TEXT)
+        assert sorted(found.collect()) == list(enumerate(records))
+
+    def test_only_the_first_byte_order_mark_and_one_last_return_are_dropped(self, spark, tmp_path):
+        records = ["\N{BOM}a", *["\N{BOM}", "b\rc"] * 9, "d\r", "last"]
+        folder = write_files(tmp_path, {"x.csv": "\N{BOM}" + "\r\n".join(records) + "\r"})
+        found = read_records(spark, folder).select(PLACE, TEXT)
+        assert sorted(found.collect()) == list(enumerate(records))
+
+    @pytest.mark.parametrize("end, problem", [("", "never closed"), ('"6 pipe\n', "astray")])
+    def test_a_quote_left_open_cannot_swallow_records(self, spark, tmp_path, end, problem):
+        folder = write_files(tmp_path, {"x.csv": 'a\n"open\n' + "1\n" * 50 + end})
+        with pytest.raises(MalformedCsvError, match=f"x.csv.*{problem}"), malformed_as_error():
+            read_records(spark, folder).collect()
+
     def test_reads_compressed_files(self, spark, tmp_path):
         (tmp_path / "x.csv.gz").write_bytes(gzip.compress(b'a;b\n1;"x\ny"\n'))
         found = scan_as_text(spark, str(tmp_path), str(tmp_path), delimiter=";")
         assert rows_of(found) == [("x.csv.gz", "1", "x\ny")]
 
 
+def test_hidden_data_is_refused_by_name_but_markers_are_not(spark, tmp_path):
+    markers = dict.fromkeys(["_SUCCESS", "x/.a.csv.tmp", "_temporary/0/_a"], "")
+    folder = write_files(tmp_path, {"a.csv": "a\n1\n", **markers})
+    assert read_records(spark, folder).count() == 2
+    write_files(tmp_path, dict.fromkeys(["_b.csv", "_z/c.csv", "x/y/.d.csv"], "a\n2\n"))
+    for paths in (folder, f"{folder}/*"):
+        with pytest.raises(MalformedCsvError, match=r"_b\.csv.*_z.*x/y/\.d\.csv"):
+            read_records(spark, paths)
+
+
 def test_small_and_large_files_can_be_mixed(spark, tmp_path):
     folder = write_files(tmp_path, {"small.csv": "a\n1\n", "large.csv": "a\n" + "2\n" * 50})
-    with settings(spark, {WHOLE_FILE_LIMIT_SETTING: 20}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20}):
         assert rows_of(scan_as_text(spark, folder).groupBy("a").count()) == [("1", 1), ("2", 50)]
 
 
@@ -100,11 +141,15 @@ def test_looking_for_large_files_reads_none_of_the_small_ones(spark, tmp_path):
     assert "Exchange" not in physical_plan(read_records(spark, folder))
 
 
-def test_a_quote_left_open_cannot_swallow_a_large_file(spark, tmp_path):
-    folder = write_files(tmp_path, {"x.csv": 'a\n"open\n' + "1\n" * 50})
-    with settings(spark, {WHOLE_FILE_LIMIT_SETTING: 20}):
-        with pytest.raises(MalformedCsvError, match="never closed"), malformed_as_error():
-            read_records(spark, folder).collect()
+def test_only_the_parts_of_records_at_block_edges_are_shuffled(spark, tmp_path):
+    records = ["id,note", *(f'{n},"one\r\n{n**7}\r\n""three"""' for n in range(20_000))]
+    folder = write_files(tmp_path, {"x.csv": "\r\n".join(records)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        found = read_records(spark, folder).select(PLACE, TEXT, F.spark_partition_id())
+        places, texts, tasks = zip(*sorted(found.collect()))
+    assert (list(places), list(texts)) == (list(range(len(records))), records)
+    assert len(set(tasks)) > 20
+    assert 0 < sum(plan_metric(found, "Exchange", "shuffleRecordsWritten")) <= 2 * len(set(tasks))
 
 
 class TestSparksOwnReader:

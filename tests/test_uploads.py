@@ -6,6 +6,8 @@ import csv
 import io
 import re
 
+import pytest
+
 from cairnway.plans import uploads
 from cairnway.session import small_table
 from cairnway.sources.uploads import check_headers, gather_by_header
@@ -69,6 +71,21 @@ def test_points_and_rejects_of_awkward_files(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("last_name", ['5" x', '"left open'])
+def test_records_below_a_header_change_nothing(spark, last_name):
+    header = ",".join([*EXPECTED, last_name])
+    files = [("alone", ",", header), ("followed", ",", f'{header}\r\n1,a,2,3,4\n2,"b",2,3,4\n')]
+    found = check_headers(small_table(spark, files, FILE_COLUMNS), EXPECTED)
+    assert rows_of(found) == [("alone", "mismatch", 0, 1), ("followed", "mismatch", 0, 1)]
+
+
+def test_a_quote_amid_a_field_is_ordinary_text(spark, tmp_path):
+    text = 'point_id;label;lat;lon\n1;5" pipe;2;3\n2;a,"b;2;3\n3;c;2;3\n'
+    files = small_table(spark, [("a", ";", text)], FILE_COLUMNS)
+    points = gather_by_header(files, uploads.POINT_SCHEMA, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(points.select("point_id", "label")) == [(1, '5" pipe'), (2, 'a,"b'), (3, "c")]
+
+
 def test_the_sample_uploads(spark, sample_dir):
     files = rows_of(run_sql(sample_dir, "SELECT * FROM upload_files"))
     assert_same_rows(uploads.upload_headers(spark, sample_dir), _header_reports(files))
