@@ -7,7 +7,9 @@ of J. Gan and Y. Tao, "DBSCAN Revisited: Mis-Claim, Un-Fixability, and Approxima
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairnway.functions.coordinates import LAT_LON, Position, degrees, is_valid
@@ -30,8 +32,9 @@ from cairnway.functions.sphere import (
 )
 from cairnway.operators.components import connected_components
 from cairnway.operators.joins import balanced_join
-from cairnway.operators.radius import radius_join
-from cairnway.session import checkpointed
+from cairnway.operators.radius import grid_join
+from cairnway.operators.ranking import top_per_group
+from cairnway.session import checkpointed, checkpointed_with_bound
 
 CHEAP_COMPARISONS = 10_000
 
@@ -43,10 +46,11 @@ def linked_groups(points: DataFrame, point_id: str, at: Position, radius_m: floa
     the size of that group.
     """
     points = _in_cubes(points, point_id, at, radius_m)
-    cubes = _clustered_cubes(_positions(points), radius_m)
+    positions, grid = _positions(points, radius_m)
+    cubes = _clustered_cubes(positions, grid)
     sizes = cubes.groupBy("cluster_id").agg(F.sum("weight").alias("n_points"))
-    labels = checkpointed(balanced_join(cubes.drop("weight"), sizes, "cluster_id"))
-    return balanced_join(points, labels, "cube").select(
+    labels = grid.join(cubes.drop("weight"), sizes, "cluster_id")
+    return grid.join(points, labels, "cube").select(
         F.col("id").alias(point_id), "cluster_id", "n_points"
     )
 
@@ -61,16 +65,16 @@ def density_clusters(
     core point is ``border`` and takes the smallest such cluster. The rest are ``noise``.
     """
     points = _in_cubes(points, point_id, at, radius_m)
-    positions = _with_core_flag(_positions(points), radius_m, min_points)
+    positions, grid = _positions(points, radius_m)
+    positions = _with_core_flag(positions, grid, min_points)
     core = positions.where("is_core")
-    core = balanced_join(core.select("cube", *LAT_LON), _clustered_cubes(core, radius_m), "cube")
-    core = checkpointed(core.select(*LAT_LON, "cluster_id"))
-    border = _border(positions.where("not is_core"), core, radius_m)
+    core = grid.join(core, _clustered_cubes(core, grid), "cube").select(*LAT_LON, "cluster_id")
+    border = _border(positions.where("not is_core"), core, grid)
     roles = core.withColumn("point_role", F.lit("core")).unionByName(
         border.withColumn("point_role", F.lit("border"))
     )
     return (
-        balanced_join(points.drop("cube"), checkpointed(roles), LAT_LON, "left")
+        grid.join(points.drop("cube"), roles, LAT_LON, "left")
         .fillna({"point_role": "noise"})
         .select(F.col("id").alias(point_id), "point_role", "cluster_id")
     )
@@ -81,56 +85,77 @@ def _in_cubes(points: DataFrame, point_id: str, at: Position, radius_m: float) -
     return placed.withColumn("cube", cube_of(unit_vector(LAT_LON), side_within(radius_m)))
 
 
-def _positions(points: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Grid:
+    """Joins with tables that have at most a row for each position, and so need no measuring."""
+
+    radius_m: float
+    n_positions: int
+
+    def join(self, left: DataFrame, right: DataFrame, on: str | Position, how="inner") -> DataFrame:
+        return balanced_join(left, right, on, how, self.n_positions)
+
+    def neighbours(self, left: DataFrame, right: DataFrame, n_radii: int = 1) -> DataFrame:
+        reach_m = n_radii * self.radius_m
+        return grid_join(left, right, LAT_LON, LAT_LON, reach_m, right_at_most=self.n_positions)
+
+
+def _positions(points: DataFrame, radius_m: float) -> tuple[DataFrame, _Grid]:
     """Each position once, with its number of points as ``weight`` and their smallest ``id``."""
     stacks = points.groupBy(*LAT_LON, "cube")
-    return checkpointed(stacks.agg(F.count("*").alias("weight"), F.min("id").alias("id")))
+    positions, n_positions = checkpointed_with_bound(
+        stacks.agg(F.count("*").alias("weight"), F.min("id").alias("id"))
+    )
+    return positions, _Grid(radius_m, n_positions)
 
 
-def _with_core_flag(positions: DataFrame, radius_m: float, min_points: int) -> DataFrame:
+def _with_core_flag(positions: DataFrame, grid: _Grid, min_points: int) -> DataFrame:
     """Add ``is_core``. Only positions in cubes with too few points need to count neighbours."""
     too_few = F.col("n_points") < min_points
-    cubes = positions.groupBy("cube").agg(F.sum("weight").alias("n_points"))
-    thin_cubes = checkpointed(cubes.where(too_few).select("cube"))
-    in_doubt = balanced_join(positions, thin_cubes, "cube", "semi").select(*LAT_LON)
-    not_core = checkpointed(
-        radius_join(in_doubt, positions.select(*LAT_LON, "weight"), LAT_LON, LAT_LON, radius_m)
+    in_doubt = (
+        top_per_group(positions, ["cube"], ["id"], min_points)
+        .withColumn("n_points", F.sum("weight").over(Window.partitionBy("cube")))
+        .where(too_few)
+    )
+    not_core = (
+        grid.neighbours(in_doubt.select(*LAT_LON), positions.select(*LAT_LON, "weight"))
         .groupBy(*LAT_LON)
         .agg(F.sum("weight").alias("n_points"))
         .where(too_few)
     )
-    flagged = balanced_join(positions, not_core, LAT_LON, "left")
+    flagged = positions.join(not_core.hint("shuffle_hash"), list(LAT_LON), "left")
     return checkpointed(flagged.withColumn("is_core", F.isnull("n_points")).drop("n_points"))
 
 
-def _border(others: DataFrame, core: DataFrame, radius_m: float) -> DataFrame:
+def _border(others: DataFrame, core: DataFrame, grid: _Grid) -> DataFrame:
     """The other positions next to a core one. Each has few neighbours, or it would be core."""
     return (
-        radius_join(core, others.select(*LAT_LON), LAT_LON, LAT_LON, radius_m)
+        grid.neighbours(core, others.select(*LAT_LON))
         .groupBy(F.col("lat_right").alias("lat"), F.col("lon_right").alias("lon"))
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
 
 
-def _clustered_cubes(positions: DataFrame, radius_m: float) -> DataFrame:
+def _clustered_cubes(positions: DataFrame, grid: _Grid) -> DataFrame:
     """Each ``cube`` that holds any of ``positions``, with its ``weight`` and ``cluster_id``.
 
     A cube is a ``node`` named by its smallest id. Two are linked if any of their positions are
     neighbours, which their boxes and outlines settle for nearly every pair.
     """
-    cubes = _outlined_cubes(positions)
-    pairs = _nearby_cubes(cubes, radius_m)
-    doubtful, is_cheap = pairs.where("not certain"), F.col("comparisons") <= CHEAP_COMPARISONS
+    cubes, n_cubes = checkpointed_with_bound(_outlined_cubes(positions))
+    is_costly = ~F.col("certain") & (F.col("comparisons") > CHEAP_COMPARISONS)
+    nearby = _nearby_cubes(cubes, _Grid(grid.radius_m, n_cubes))
+    pairs, n_costly = checkpointed_with_bound(nearby, is_costly)
     links = pairs.where("certain").select("node", "other", "cube.*")
-    links = links.union(_confirmed(doubtful.where(is_cheap), positions, radius_m))
+    cheap = pairs.where(~F.col("certain") & ~is_costly)
+    links = links.union(_confirmed(cheap, positions, grid.radius_m))
     components = connected_components(links)
 
     # Two crowded cubes are nearly always connected through others, and then need no comparing.
-    costly = doubtful.where(~is_cheap)
-    if not costly.isEmpty():
-        components = checkpointed(components)
-        bridges = checkpointed(_confirmed(_unconnected(costly, components), positions, radius_m))
-        if not bridges.isEmpty():
+    if n_costly:
+        costly = _unconnected(pairs.where(is_costly), components)
+        bridges, n_bridges = checkpointed_with_bound(_confirmed(costly, positions, grid.radius_m))
+        if n_bridges:
             components = connected_components(links.union(bridges))
 
     cluster_id = F.coalesce("component", "node").alias("cluster_id")
@@ -141,7 +166,7 @@ def _outlined_cubes(positions: DataFrame) -> DataFrame:
     """Each cube with the box around its positions, and as ``outline`` those that touch the box."""
     vector = F.col("vector")
     outermost = [pick(vector, part) for part in unpack(vector) for pick in (F.min_by, F.max_by)]
-    return checkpointed(
+    return (
         positions.withColumn("vector", pack(unit_vector(LAT_LON)))
         .groupBy("cube")
         .agg(
@@ -155,8 +180,9 @@ def _outlined_cubes(positions: DataFrame) -> DataFrame:
     )
 
 
-def _nearby_cubes(cubes: DataFrame, radius_m: float) -> DataFrame:
+def _nearby_cubes(cubes: DataFrame, grid: _Grid) -> DataFrame:
     """The pairs of cubes whose boxes are within reach; ``certain`` if their outlines are."""
+    radius_m = grid.radius_m
 
     def reaches_other_outline(own: Column) -> Column:
         return F.exists(
@@ -164,8 +190,8 @@ def _nearby_cubes(cubes: DataFrame, radius_m: float) -> DataFrame:
             lambda other: squared_distance(unpack(own), unpack(other)) < inner_chord(radius_m) ** 2,
         )
 
-    return checkpointed(
-        radius_join(cubes, cubes, LAT_LON, LAT_LON, 2 * radius_m)
+    return (
+        grid.neighbours(cubes, cubes, n_radii=2)
         .where("node < node_right")
         .where(squared_gap(_box(), _box("_right")) <= outer_chord(radius_m) ** 2)
         .select(
@@ -194,14 +220,14 @@ def _confirmed(pairs: DataFrame, positions: DataFrame, radius_m: float) -> DataF
     sides = pairs.select("node", "other", "cube", F.inline(F.array(*ends)))
     members = positions.select(F.col("cube").alias("member_of"), *LAT_LON)
     vector = unit_vector(LAT_LON)
-    facing = checkpointed(
+    facing, n_facing = checkpointed_with_bound(
         balanced_join(members, sides, "member_of")
         .where(squared_gap((vector, vector), _box()) <= outer_chord(radius_m) ** 2)
         .select("node", "other", *LAT_LON, "cube", F.expr("member_of = cube").alias("is_first"))
     )
     far_side = facing.where("not is_first").selectExpr("node", "other", "lat to_lat", "lon to_lon")
     return (
-        balanced_join(facing.where("is_first"), far_side, ["node", "other"])
+        balanced_join(facing.where("is_first"), far_side, ["node", "other"], right_at_most=n_facing)
         .where(great_circle_m(LAT_LON, ("to_lat", "to_lon")) <= radius_m)
         .select("node", "other", "cube.*")
         .distinct()

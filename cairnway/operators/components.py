@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.sphere import AXES
 from cairnway.operators.joins import balanced_join
-from cairnway.session import checkpointed, ship_package
+from cairnway.session import checkpointed, checkpointed_with_bound, ship_package
 
 BLOCK_WIDTH_IN_CUBES = 256
 BLOCK_GROWTH = 32
@@ -41,12 +41,11 @@ def _components(links: DataFrame, width: int) -> DataFrame:
         return local.select("node", F.col("other").alias("component"))
 
     roots = local.groupBy("node").agg(F.min("other").alias("root"))
-    seams = checkpointed(
+    seams, n_seams = checkpointed_with_bound(
         local.withColumn("node", F.min("other").over(Window.partitionBy("node")))
         .where("node != other")
         .distinct()
     )
-    n_seams = seams.count()
     if n_seams == 0:
         return roots.withColumnRenamed("root", "component")
     merged = _components(seams, BLOCK_GROWTH if n_seams > LINKS_PER_TASK else _WHOLE_GLOBE)

@@ -11,7 +11,7 @@ from cairnway.functions.sphere import unit_vector
 from cairnway.functions.values import weighted_mean
 from cairnway.operators.distance import weighted_positions
 from cairnway.operators.joins import balanced_join
-from cairnway.operators.radius import radius_join
+from cairnway.operators.radius import grid_join
 from cairnway.operators.range_sum import weight_within
 from cairnway.session import checkpointed
 
@@ -44,7 +44,7 @@ def approximate_counts(
         .drop("_cube")
     )
     per_cube = checkpointed(
-        radius_join(event_cubes, place_cubes, LAT_LON, LAT_LON, radius_m)
+        grid_join(event_cubes, place_cubes, LAT_LON, LAT_LON, radius_m)
         .groupBy("_cube")
         .agg(F.sum("weight").alias("n_nearby"))
     )
@@ -74,7 +74,7 @@ def busiest_places(
     mean_m = weighted_mean("distance_m", "weight")
     busiest_first = [F.desc("n_events"), F.asc(place_id)]
     return (
-        radius_join(weighted, busiest, LAT_LON, LAT_LON, radius_m)
+        grid_join(weighted, busiest, LAT_LON, LAT_LON, radius_m)
         .groupBy(place_id)
         .agg(F.sum("weight").alias("n_events"), mean_m.alias("mean_m"))
         .orderBy(*busiest_first)

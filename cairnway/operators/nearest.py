@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairnway.functions.coordinates import LAT_LON, Position, canonical, degrees, is_valid
+from cairnway.functions.coordinates import LAT_LON, Position, degrees, is_valid
 from cairnway.functions.grid import cube_of, side_within
 from cairnway.functions.metrics import metric_named
 from cairnway.functions.sphere import unit_vector
@@ -19,6 +19,7 @@ from cairnway.operators.joins import (
     fits_broadcast,
     require_unused,
     right_names,
+    salted_join,
     spread_over_lanes,
 )
 from cairnway.operators.ranking import top_per_group
@@ -90,7 +91,7 @@ def with_nearest(
         b: The position in ``right``.
         metric: ``great_circle`` or ``geodesic``.
         strategy: ``broadcast`` sends all sites to every executor and shuffles nothing; it
-            refuses too many sites. ``grid`` cuts the sites into tiles and shuffles each left row
+            refuses too many sites. ``grid`` cuts the sites into tiles and shuffles each position
             to the few that can hold its neighbours. ``auto`` measures the sites and chooses.
         max_distance_m: Sites farther away than this do not match.
         resolution_m: If set, distances are rounded to this step, halves up, before ranking.
@@ -112,12 +113,13 @@ def with_nearest(
         return left.withColumn(out, _search_broadcast(sites, search, probe))
     if strategy == "broadcast":
         raise ValueError("the right side is too large to broadcast; use strategy auto or grid")
-    return (
-        _search_tiles(left, sites, search, probe)
-        .groupBy("_row")
-        .agg(F.first("_left").alias("_left"), F.collect_list("_matches").alias("_per_tile"))
-        .select("_left.*", _best_of_all_tiles(F.col("_per_tile"), search).alias(out))
-    )
+    # Each distinct position is searched once, and the rest of its rows never leave the JVM.
+    parts = (part.alias(f"_probe{number}") for number, part in enumerate(probe))
+    rows = left.withColumn("_probe", F.when(is_valid(a), F.struct(*parts)))
+    found = _search_tiles(rows.select("_probe").dropna().distinct(), sites, search)
+    matches = F.coalesce("_found", F.array().cast(_matches_type(sites)))
+    joined = salted_join(rows, found, "_probe", "left")
+    return joined.withColumn(out, matches).drop("_probe", "_found")
 
 
 def thin_sites(sites: DataFrame, site_id: str, at: Position, tolerance_m: float) -> DataFrame:
@@ -169,36 +171,30 @@ def _search_broadcast(sites: DataFrame, search: Search, probe: list[Column]) ->
     return nearest_sites.asNondeterministic()(*probe)
 
 
-def _search_tiles(
-    left: DataFrame, sites: DataFrame, search: Search, probe: list[Column]
-) -> DataFrame:
-    """For each visit of a ``_left`` row, numbered ``_row``, to a tile: its ``_matches`` there."""
-    # No cut can part sites that are stacked on one position, but only k of them can be chosen.
-    stack = [*canonical(search.site_at), *search.period]
-    sites = top_per_group(sites, stack, [search.site_id], search.k)
-    tiled_sites, tiles_to_visit = cut_into_tiles(sites, search, probe)
-
-    probe_names = [f"_probe{number}" for number in range(len(probe))]
+def _search_tiles(probes: DataFrame, sites: DataFrame, search: Search) -> DataFrame:
+    """Each ``_probe`` that has a tile within reach, with the matches ``_found`` for it."""
+    parts = [F.col("_probe")[name] for name in probes.schema["_probe"].dataType.names]
+    tiled_sites, tiles_to_visit = cut_into_tiles(sites, search, parts)
     visits = checkpointed(
-        left.select(
-            F.monotonically_increasing_id().alias("_row"),
-            F.struct("*").alias("_left"),
-            *(part.alias(name) for part, name in zip(probe, probe_names)),
-            tiles_to_visit.alias(TILE),
-        ).withColumn(TILE, F.explode_outer(TILE))
+        probes.withColumn("_tiles", tiles_to_visit).select(
+            "_probe", (F.size("_tiles") == 1).alias("_is_only"), F.explode("_tiles").alias(TILE)
+        )
     )
-    schema = visits.select("_row", "_left").schema.add("_matches", _matches_type(sites))
+    schema = visits.drop(TILE).schema.add("_found", _matches_type(sites))
     visits, tiled_sites = spread_over_lanes(visits, tiled_sites, [TILE], VISITS_PER_LANE)
     site_columns = sites.columns
 
     def search_tile(rows: pa.Table, tile: pa.Table) -> pa.Table:
         needed = tile if len(rows) else tile[:0]
         index = SiteIndex(needed.select(site_columns), search)
-        matches = index.nearest_sites(*rows.select(probe_names).columns)
-        return rows.select(["_row", "_left"]).append_column("_matches", matches)
+        matches = index.nearest_sites(*rows["_probe"].flatten())
+        return rows.select(["_probe", "_is_only"]).append_column("_found", matches)
 
     by_tile = visits.groupBy(TILE, LANE).cogroup(tiled_sites.groupBy(TILE, LANE))
-    return by_tile.applyInArrow(search_tile, schema)
+    found = checkpointed(by_tile.applyInArrow(search_tile, schema))
+    best = _best_of_all_tiles(F.collect_list("_found"), search)
+    merged = found.where("NOT _is_only").groupBy("_probe").agg(best)
+    return found.where("_is_only").drop("_is_only").union(merged)
 
 
 def _best_of_all_tiles(per_tile: Column, search: Search) -> Column:
@@ -206,5 +202,4 @@ def _best_of_all_tiles(per_tile: Column, search: Search) -> Column:
         a, b = (F.struct(m["distance_m"], m[search.site_id]) for m in (first, second))
         return F.when(a < b, -1).when(a > b, 1).otherwise(0)
 
-    merged = F.slice(F.array_sort(F.flatten(per_tile), compare), 1, search.k)
-    return F.when(F.size(per_tile) == 1, per_tile[0]).otherwise(merged)
+    return F.slice(F.array_sort(F.flatten(per_tile), compare), 1, search.k)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,13 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.clock import time_slot
-from cairnway.functions.coordinates import Position
+from cairnway.functions.coordinates import Position, is_valid
 from cairnway.functions.metrics import metric_named
 from cairnway.functions.sphere import inner_chord, named_vector, outer_chord, squared_distance
 from cairnway.functions.values import column_named
 from cairnway.operators.cells import CELL, OWN, REACHING, in_own_cell, in_reached_cells
 from cairnway.operators.joins import balanced_join, require_unused, right_names
+from cairnway.session import checkpointed
 
+TALL_STACK = 500
+
+_SAMPLES_PER_STACK = 20
 # Wider cells mean fewer copies of each right row (under three here), but more pairs to test.
 _CELL_SIDE_IN_RADII = 4
 _SLOT_IN_WINDOWS = 4
@@ -40,6 +45,13 @@ class TimeWindow:
         seconds = math.ceil((self.latest - self.earliest).total_seconds())
         return time_slot(time, max(_SLOT_IN_WINDOWS * seconds, 1))
 
+    def terms(self, right_names: Mapping[str, str]) -> tuple[Column, Column, Column]:
+        """A left row's slot, the slots that a right row can match, and whether two rows do."""
+        start, end = F.col(self.left_time), F.col(right_names[self.right_time])
+        earliest, latest = F.lit(self.earliest), F.lit(self.latest)
+        reached = F.sequence(self.slot(end - latest), self.slot(end - earliest))
+        return self.slot(start), reached, (end - start).between(earliest, latest)
+
 
 def radius_join(
     left: DataFrame,
@@ -54,14 +66,42 @@ def radius_join(
 
     Right rows are copied to a few cells each, so pass the smaller table as ``right``. Crowded
     cells are split over tasks. ``during`` adds time to the grid, so that rows which share a place
-    but not a time never meet.
+    but not a time never meet. If right rows are stacked high on one position, distinct positions
+    are paired first, and only those within reach are expanded to their rows.
 
     Rows with invalid positions match nothing. The result has the columns of both sides, and a
     right column whose name clashes gets the suffix ``_right``.
     """
+    require_unused(["distance_m"], left, right)
+    if not _has_tall_stack(right, b, during):
+        return grid_join(left, right, a, b, radius_m, metric, during)
+
+    names = right_names(left, right)
+    right, b = right.toDF(*names.values()), (names[b[0]], names[b[1]])
+    kept = [column_named(name) for name in left.columns + right.columns]
+    places = (rows.select(*at).distinct() for rows, at in ((left, a), (right, b)))
+    reached = balanced_join(left, checkpointed(grid_join(*places, a, b, radius_m, metric)), a)
+    keys, in_time = list(b), F.lit(True)
+    if during:
+        own_slot, reached_slots, in_time = during.terms(names)
+        reached = reached.withColumn("_slot", own_slot)
+        right, keys = right.withColumn("_slot", F.explode(reached_slots)), [*b, "_slot"]
+    return balanced_join(reached, right, keys).where(in_time).select(*kept, "distance_m")
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    a: Position,
+    b: Position,
+    radius_m: float,
+    metric: str = "great_circle",
+    during: TimeWindow | None = None,
+    right_at_most: float = math.inf,
+) -> DataFrame:
+    """:func:`radius_join` without the search for stacks, for right rows known to have none."""
     if not radius_m >= 0:
         raise ValueError(f"radius_m must be zero or more, not {radius_m}")
-    require_unused(["distance_m"], left, right)
     measure = metric_named(metric)
     reach = outer_chord(radius_m / measure.least_ratio)
     names = right_names(left, right)
@@ -71,22 +111,27 @@ def radius_join(
     close, slot, slots = apart <= reach**2, [], []
 
     if during:
-        start, end = F.col(during.left_time), F.col(names[during.right_time])
-        earliest, latest = F.lit(during.earliest), F.lit(during.latest)
-        left, right = left.where(start.isNotNull()), right.where(end.isNotNull())
-        slot.append(during.slot(start))
-        slots.append(F.sequence(during.slot(end - latest), during.slot(end - earliest)))
-        close &= (end - start).between(earliest, latest)
+        own_slot, reached_slots, in_time = during.terms(names)
+        left = left.where(F.isnotnull(during.left_time))
+        close, slot, slots = close & in_time, [own_slot], [reached_slots]
 
     left = in_own_cell(left, a, _CELL_SIDE_IN_RADII * reach, slot)
     right = in_reached_cells(right, b, _CELL_SIDE_IN_RADII * reach, reach, slots)
     # Only pairs at the very rim need the exact distance to decide, so counting pairs is cheap.
     well_inside = apart < inner_chord(radius_m / measure.greatest_ratio) ** 2
     return (
-        balanced_join(left, right, CELL)
+        balanced_join(left, right, CELL, right_at_most=right_at_most * 2 ** (3 + len(slots)))
         .where(close)
         .select(*kept, well_inside.alias("_well_inside"))
         .withColumn("distance_m", measure.column_for_filter(a, b))
         .where(F.col("_well_inside") | (F.col("distance_m") <= radius_m))
         .drop("_well_inside")
     )
+
+
+def _has_tall_stack(rows: DataFrame, at: Position, during: TimeWindow | None) -> bool:
+    """Whether a sample shows over ``TALL_STACK`` rows at one position, in one slot of time."""
+    stack = [*at, during.slot(F.col(during.right_time))] if during else at
+    n_sampled = min(_SAMPLES_PER_STACK, TALL_STACK)
+    sample = rows.where(is_valid(at)).sample(fraction=n_sampled / TALL_STACK, seed=0)
+    return not sample.groupBy(*stack).count().where(F.col("count") > n_sampled).isEmpty()

@@ -1,7 +1,8 @@
 """Cut a large table of sites into tiles of equal size, and send rows to the tiles they need.
 
 The cuts come from a bounded sample, as in Spark's range partitioning, so a city gets many small
-tiles and an ocean one. The sample decides only where work is done, never what is found.
+areas and an ocean one. An area that still has too many sites is dealt into several tiles by a hash,
+so a tile stays small however large the table. The sample never decides what is found.
 """
 
 from __future__ import annotations
@@ -14,70 +15,83 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairnway.functions.coordinates import canonical
 from cairnway.functions.grid import bounding_box
 from cairnway.functions.sphere import unit_vector
-from cairnway.operators.kdtree import BoxTree, lengths
+from cairnway.operators.kdtree import BoxTree, lengths, place_in_run
+from cairnway.operators.ranking import top_per_group
 from cairnway.operators.site_index import Search, SiteIndex, as_degrees, as_vectors
 from cairnway.session import checkpointed, enough_groups
 
 TILE = "_tile"
 SITES_PER_TILE = 100_000
-MAX_TILES = 2**16
+MAX_AREAS = 2**16
 SAMPLES_PER_TILE = 512
 MAX_SAMPLES = 1_000_000
 
+_AREA = "_area"
+
 
 def cut_into_tiles(
     sites: DataFrame, search: Search, probe: Sequence[Column]
 ) -> tuple[DataFrame, Column]:
-    """Return ``sites`` with their ``TILE``, and the array of tiles that a left row must visit.
+    """Return the ``sites`` that matter with their ``TILE``, and the tiles that a row must visit.
 
     ``probe`` holds the left row's latitude, longitude and, if the search needs it, time.
     """
-    context = sites.sparkSession.sparkContext
-    sites = checkpointed(sites)
-    n_sites = sites.count()
-    n_tiles = min(enough_groups(sites.sparkSession, n_sites, SITES_PER_TILE), MAX_TILES)
-    sample = _sample_index(sites, n_sites, min(n_tiles * SAMPLES_PER_TILE, MAX_SAMPLES), search)
-    level = min((n_tiles - 1).bit_length(), sample.tree.depth) if sample.tree else 0
-    if level == 0:
-        return sites.withColumn(TILE, F.lit(0)), F.array(F.lit(0))
-
+    context, n_sites = sites.sparkSession.sparkContext, sites.count()
+    n_areas = min(enough_groups(sites.sparkSession, n_sites, SITES_PER_TILE), MAX_AREAS)
+    sample = _sample_index(sites, n_sites, min(n_areas * SAMPLES_PER_TILE, MAX_SAMPLES), search)
+    level = min((n_areas - 1).bit_length(), sample.tree.depth) if sample.tree else 0
     shared_sample = context.broadcast(sample)
 
     @F.arrow_udf("int")
-    def tile_of(lat: pa.Array, lon: pa.Array) -> pa.Array:
+    def area_of(lat: pa.Array, lon: pa.Array) -> pa.Array:
         points = as_vectors(as_degrees(lat, lon))
         return pa.array(shared_sample.value.tree.node_of(points, level), pa.int32())
 
-    sites = sites.withColumn(TILE, tile_of(*search.site_at))
-    shared_extents = context.broadcast(_extents(sites, search, 2**level))
-    return sites, _tiles_to_visit(shared_sample, shared_extents, probe)
+    # Of the sites that are stacked on one position, only k can be chosen.
+    stack = [*canonical(search.site_at), *search.period]
+    sites = top_per_group(sites, stack, [search.site_id], search.k)
+    sites = checkpointed(sites.withColumn(_AREA, area_of(*search.site_at) if level else F.lit(0)))
+    extents, n_tiles = _measured_areas(sites, search, 2**level)
+
+    first = np.cumsum(n_tiles) - n_tiles
+    areas = sites.sparkSession.createDataFrame(
+        pa.table({_AREA: np.arange(2**level), "_first_tile": first, "_n_tiles": n_tiles})
+    )
+    own = F.pmod(F.xxhash64(search.site_id, *search.site_at), "_n_tiles")
+    tiled = sites.join(F.broadcast(areas), _AREA).withColumn(TILE, F.col("_first_tile") + own)
+    to_visit = _tiles_to_visit(shared_sample, context.broadcast((extents, first, n_tiles)), probe)
+    return tiled.drop(*areas.columns), to_visit
 
 
 def _sample_index(sites: DataFrame, n_sites: int, n_samples: int, search: Search) -> SiteIndex:
     sample = (
-        sites.sample(min(n_samples / max(n_sites, 1), 1.0), seed=0)
+        sites.sample(fraction=min(n_samples / max(n_sites, 1), 1.0), seed=0)
         .select(F.lit(0).alias(search.site_id), *search.site_at, *search.period)
         .limit(2 * n_samples)
     )
     return SiteIndex(sample.toArrow(), search)
 
 
-def _extents(sites: DataFrame, search: Search, n_tiles: int) -> BoxTree:
-    """The box around all sites of each tile. Empty space in a tile attracts no visits."""
-    low, high = np.full((n_tiles, 3), np.inf), np.full((n_tiles, 3), -np.inf)
-    for box in sites.groupBy(TILE).agg(*bounding_box(unit_vector(search.site_at))).collect():
-        low[box[TILE]], high[box[TILE]] = tuple(box.low), tuple(box.high)
-    return BoxTree(low, high)
+def _measured_areas(sites: DataFrame, search: Search, n_areas: int) -> tuple[BoxTree, np.ndarray]:
+    """The box around each area's sites, so that empty space attracts no visits, and its tiles."""
+    low, high = np.full((n_areas, 3), np.inf), np.full((n_areas, 3), -np.inf)
+    n_tiles = np.zeros(n_areas, np.int64)
+    figures = (*bounding_box(unit_vector(search.site_at)), F.count("*"))
+    for area, low_corner, high_corner, n_sites in sites.groupBy(_AREA).agg(*figures).collect():
+        low[area], high[area] = tuple(low_corner), tuple(high_corner)
+        n_tiles[area] = max(round(n_sites / SITES_PER_TILE), 1)
+    return BoxTree(low, high), n_tiles
 
 
 def _tiles_to_visit(
-    shared_sample: Broadcast[SiteIndex], shared_extents: Broadcast[BoxTree], probe: Sequence[Column]
+    shared_sample: Broadcast[SiteIndex], shared_areas: Broadcast[tuple], probe: Sequence[Column]
 ) -> Column:
     """A row's k best sampled sites bound its search; it visits the tiles within that bound."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<long>")
     def tiles_in_reach(*columns: pa.Array) -> pa.Array:
         sample, search = shared_sample.value, shared_sample.value.search
         lat_lon = as_degrees(*columns[:2])
@@ -88,8 +102,11 @@ def _tiles_to_visit(
         np.maximum.at(farthest, found.row, lengths(apart))
         farthest[np.bincount(found.row, minlength=len(points)) < search.k] = np.inf
         radius = np.minimum(search.widen(farthest), search.reach(search.max_distance_m))
-        row, tile = map(np.concatenate, zip(*shared_extents.value.leaves_within(points, radius)))
-        offsets = np.searchsorted(row, np.arange(len(points) + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tile, pa.int32()))
+        extents, first_tile, n_tiles = shared_areas.value
+        row, area = map(np.concatenate, zip(*extents.leaves_within(points, radius)))
+        visit = np.repeat(np.arange(len(area)), n_tiles[area])
+        offsets = np.searchsorted(row[visit], np.arange(len(points) + 1))
+        tiles = first_tile[area[visit]] + place_in_run(visit)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tiles)
 
     return tiles_in_reach(*probe)

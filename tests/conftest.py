@@ -6,9 +6,17 @@ import os
 
 import pytest
 
-from cairnway.operators import clusters, components, joins, nearest, range_sum, sequence, tiles
+from cairnway.operators import (
+    clusters,
+    components,
+    joins,
+    nearest,
+    radius,
+    range_sum,
+    sequence,
+    tiles,
+)
 from cairnway.session import build_session
-from cairnway.sources.records import WHOLE_FILE_LIMIT_SETTING
 from cairnway.streaming import first_on_scene
 from tests import awkward_tables
 from tests.support import settings
@@ -53,6 +61,7 @@ def empty_dir(spark, tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Lower every size limit, so that a few rows take the paths meant for huge tables."""
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+    monkeypatch.setattr(radius, "TALL_STACK", 3)
     monkeypatch.setattr(nearest, "VISITS_PER_LANE", 100)
     monkeypatch.setattr(range_sum, "PLACES_PER_LANE", 20)
     monkeypatch.setattr(range_sum, "WEIGHTS_PER_LANE", 25)
@@ -85,11 +94,7 @@ def any_dir(request):
 @pytest.fixture(params=["whole_files", "in_blocks"])
 def either_reader(request, spark):
     """Run a test with CSV files read whole, and again with each cut into tiny blocks."""
-    in_blocks = {
-        WHOLE_FILE_LIMIT_SETTING: 0,
-        "spark.sql.files.maxPartitionBytes": 23,
-        "spark.sql.files.maxPartitionNum": 8,
-    }
+    in_blocks = {"spark.sql.files.maxPartitionBytes": 23, "spark.sql.files.maxPartitionNum": 8}
     with settings(spark, in_blocks if request.param == "in_blocks" else {}):
         yield
 

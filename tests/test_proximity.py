@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.coordinates import LAT_LON
 from cairnway.functions.ellipsoid import geodesic_lengths_m
-from cairnway.operators import kdtree
+from cairnway.functions.metrics import metric_named
+from cairnway.operators import kdtree, tiles
 from cairnway.operators.distance import geodesic_distance, weighted_positions
 from cairnway.operators.nearest import isolated_points, nearest_join, thin_sites
 from cairnway.operators.radius import TimeWindow, radius_join
 from cairnway.operators.range_sum import weight_within
-from cairnway.operators.site_index import ValidAt
+from cairnway.operators.site_index import Search, ValidAt
 from cairnway.session import small_table
 from tests.support import (
+    METRES_PER_DEGREE,
     all_distances,
     assert_same_rows,
     numbered,
@@ -123,6 +125,36 @@ def test_too_many_sites_are_never_broadcast(spark):
         _nearest(spark, strategy="broadcast")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tiles_stay_small_when_there_are_too_few_areas(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_AREAS", 2)
+    search = Search("id", LAT_LON, 1, metric_named("great_circle"), np.inf, 0.0, None)
+    tiled, _ = tiles.cut_into_tiles(numbered(spark, scatter(6, 2_000, 400)), search, LAT_LON)
+    sizes = [row["count"] for row in tiled.groupBy(tiles.TILE).count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) <= 2 * tiles.SITES_PER_TILE
+    assert_same_rows(_nearest(spark, k=3), _first(_distances("great_circle"), 3))
+
+
+def test_tiles_keep_other_columns_out_of_python_and_match_the_broadcast(spark):
+    # Arrow cannot hand this type to Python, so the join would fail if it tried.
+    points = numbered(spark, POINTS).withColumn("payload", F.expr("make_ym_interval(1, int(id))"))
+    by_tiles, by_broadcast = (
+        nearest_join(points, numbered(spark, SITES, "site"), "site", k=2, strategy=strategy)
+        .withColumn("payload", F.col("payload").cast("string"))
+        for strategy in ("grid", "broadcast")
+    )
+    assert_same_rows(by_tiles, by_broadcast)
+
+
+def test_two_stacks_just_out_of_reach_are_not_compared_row_by_row(spark):
+    def stack(north_m, n_rows=1_000_000):
+        position = {"lat": F.lit(north_m / METRES_PER_DEGREE), "lon": F.lit(10.0)}
+        return spark.range(n_rows).withColumns(position)
+
+    pairs = radius_join(stack(0), stack(51).union(stack(49, 2)), LAT_LON, LAT_LON, 50)
+    assert pairs.count() == 2_000_000
+
+
 @pytest.mark.parametrize(
     "options", [{"k": 0}, {"how": "outer"}, {"metric": "road"}, {"max_distance_m": nan}]
 )
