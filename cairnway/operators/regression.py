@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 _START_UP_M = 2_000.0
 _OUTLIER_QUANTILES = (0.005, 0.995)
 
-# Values are hashed to this many slots first, so free text cannot make the model grow without end.
-_MAX_VALUES = 2**16
-
 
 def line_statistics(y: Column, x: Column) -> list[Column]:
     """Aggregates for a group's least-squares line: ``intercept``, ``slope`` and ``rmse``."""
@@ -93,11 +90,12 @@ def _with_shares(trips: DataFrame) -> DataFrame:
 def _feature_stages(delay_by: Sequence[str], pace_by: Sequence[str]) -> list:
     """Flag the value of each circumstance, and scale the flags by their share of the trip."""
     names = list(dict.fromkeys([*delay_by, *pace_by]))
-    slots, indexes, flags = ([f"_{kind}_{n}" for n in names] for kind in ("slot", "index", "flag"))
-    hashes = ", ".join(f"pmod(xxhash64(`{n}`), {_MAX_VALUES}) as `_slot_{n}`" for n in names)
+    texts, indexes, flags = ([f"_{kind}_{n}" for n in names] for kind in ("text", "index", "flag"))
+    # As JSON, each value has a text of its own, and so has null.
+    as_text = ", ".join(f"to_json(array(`{n}`)) as `_text_{n}`" for n in names)
     return [
-        SQLTransformer(statement=f"select *, {hashes} from __THIS__"),
-        StringIndexer(inputCols=slots, outputCols=indexes, handleInvalid="keep"),
+        SQLTransformer(statement=f"select *, {as_text} from __THIS__"),
+        StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=[f"_flag_{n}" for n in delay_by], outputCol="_delay_flags"),
         VectorAssembler(inputCols=[f"_flag_{n}" for n in pace_by], outputCol="_pace_flags"),

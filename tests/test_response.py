@@ -56,3 +56,12 @@ def test_a_handful_of_trips_is_enough_to_predict_unseen_circumstances(spark, sec
     model = TravelTimeModel.fit(trips, "seconds", ["kind"], ["station"])
     predicted = model.predict(small_table(spark, [("new", 2, 0.0, None)], columns))
     assert min(seconds) - 1 <= predicted.first().predicted_s <= max(seconds) + 1
+
+
+def test_every_station_learns_a_pace_of_its_own(spark):
+    paces = {1666: 0.05, 3380: 0.15, None: 0.1}
+    rows = [("a", s, 100.0 * n, pace * 100 * n) for s, pace in paces.items() for n in range(1, 200)]
+    trips = small_table(spark, rows, "kind string, station int, distance_m double, seconds double")
+    model = TravelTimeModel.fit(trips, "seconds", ["kind"], ["station"])
+    predicted = model.predict(trips.where("distance_m = 10000")).collect()
+    assert {row.station: row.predicted_s / 1e4 for row in predicted} == pytest.approx(paces, 0.05)
