@@ -12,7 +12,7 @@ from cairnway.plans.tables import SCHEMAS
 from cairnway.sources.parquet import parquet_scan
 from cairnway.streaming.conversion import StreamingConversion
 from cairnway.streaming.first_on_scene import FirstOnScene, sightings
-from cairnway.streaming.history import DAYS_PER_FOLDER
+from cairnway.streaming.history import Folders
 from cairnway.streaming.job import FILES_PER_BATCH, TableJob, read_feed
 from cairnway.streaming.station_days import NearestStationDaily
 from cairnway.streaming.vehicle_latest import VehicleLatest
@@ -29,7 +29,7 @@ def csv(spark: SparkSession, options: Namespace) -> DataFrame:
 def station_days(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep daily counts and distances per nearest station."""
     stations = parquet_scan(spark, options.stations)
-    job = NearestStationDaily(stations, options.target, options.days_per_folder)
+    job = NearestStationDaily(stations, options.target, _folders(options))
     return _follow(job, _feed(spark, options, "incidents"), options)
 
 
@@ -42,20 +42,24 @@ def vehicle_latest(spark: SparkSession, options: Namespace) -> DataFrame:
 def zone_crossings(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the fixes at which vehicles leave or enter the zone around their home station."""
     stations = parquet_scan(spark, options.stations)
-    job = ZoneCrossings(stations, options.target, days_per_folder=options.days_per_folder)
+    job = ZoneCrossings(stations, options.target, folders=_folders(options))
     return _follow(job, _feed(spark, options, "vehicle_fixes"), options)
 
 
 def first_on_scene(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the first vehicle that reached each incident."""
     stream = sightings(_feed(spark, options, "incidents"), _feed(spark, options, "vehicle_fixes"))
-    return _follow(FirstOnScene(spark, options.target, options.days_per_folder), stream, options)
+    return _follow(FirstOnScene(spark, options.target, _folders(options)), stream, options)
 
 
 def _feed(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
     return read_feed(spark, getattr(options, table), SCHEMAS[table], options.files_per_batch)
 
 
+def _folders(options: Namespace) -> Folders:
+    return Folders(options.days_per_folder, options.buckets)
+
+
 def _follow(job: TableJob, stream: DataFrame, options: Namespace) -> DataFrame:
     job.start(stream, options.every).awaitTermination()
     return job.result()
@@ -76,8 +80,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.add_argument(
             "--days-per-folder",
             type=int,
-            default=DAYS_PER_FOLDER,
-            help="the days that are stored, and rewritten, together; use 1 for a heavy feed",
+            default=Folders.days,
+            help="the days that are stored, and rewritten, together; use more for a light feed",
+        )
+        parser.add_argument(
+            "--buckets", type=int, default=Folders.buckets, help="the folders for those days' keys"
         )
     for parser in (conversion, latest, *with_history):
         parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)

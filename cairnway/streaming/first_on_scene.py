@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairnway.functions.clock import time_slot
 from cairnway.functions.coordinates import LAT_LON, is_usable
 from cairnway.functions.grid import cube_of
 from cairnway.functions.sphere import chord, unit_vector
 from cairnway.operators.radius import TimeWindow, radius_join
 from cairnway.operators.ranking import top_per_group
 from cairnway.session import checkpointed
-from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number
+from cairnway.streaming.history import DAY, Folders, History, day_number
 from cairnway.streaming.job import TableJob
 
 ON_SCENE_M = 150
 ON_SCENE_WITHIN = timedelta(hours=1)
 
-# Where more sightings than this share a place and an hour, most incidents are reached within
-# moments. Settling those first avoids pairing each of them with every fix of the hour.
+# Where more fixes than this, new or stored, share a place and an hour, the hour is searched slot by
+# slot. An incident drops out once it is reached, instead of being paired with the whole crowd.
 CROWD = 1_000
-_SHORT_WAITS = (timedelta(seconds=1), timedelta(minutes=1))
+_SHORT_WAITS = (timedelta(seconds=1), timedelta(seconds=15), timedelta(minutes=4))
 
 _MATCHES = f"""
     incident_id bigint, fix_id bigint, vehicle_id bigint, fixed_at timestamp_ntz,
@@ -47,49 +50,46 @@ class FirstOnScene(TableJob):
     the same or a neighbouring day, so neither feed has to wait for the other.
     """
 
-    def __init__(self, spark: SparkSession, target: str, days_per_folder: int = DAYS_PER_FOLDER):
-        super().__init__(spark, target, _MATCHES, by_period(days_per_folder))
-        self._sightings = History(spark, f"{target}/sightings", _SIGHTINGS, days_per_folder)
+    def __init__(self, spark: SparkSession, target: str, folders: Folders = Folders()):
+        super().__init__(spark, target, _MATCHES, folders.by_day_and_key("incident_id"))
+        self._sightings = History(spark, f"{target}/sightings", _SIGHTINGS, folders.by_day())
 
     def add(self, batch: DataFrame, batch_no: int) -> None:
         """Take in a batch of :func:`sightings`."""
         # This drops copies, and all but the first of the fixes that share a place and a time.
         arrived = top_per_group(batch, ["incident_id", "seen_at", *LAT_LON], ["fix_id"])
         arrived = checkpointed(arrived.select("*", day_number(F.col("seen_at"))))
-        incident_days, fix_days, is_crowded = _extent(arrived)
+        incident_days, fix_days = _days(arrived)
         stored = self._sightings.on_days
         new_incidents, new_fixes = _incidents(arrived), _fixes(arrived)
         old_incidents = _incidents(stored(fix_days | {day - 1 for day in fix_days}))
         old_fixes = _fixes(stored(incident_days | {day + 1 for day in incident_days}))
-
-        earliest_first = [F.asc("fixed_at"), F.asc("fix_id")]
-        for wait in (*_SHORT_WAITS, ON_SCENE_WITHIN) if is_crowded else (ON_SCENE_WITHIN,):
-            before = TimeWindow("fixed_at", "occurred_at", -wait, timedelta(0))
-            after = TimeWindow("occurred_at", "fixed_at", timedelta(0), wait)
-            pairs = _on_scene(old_fixes.union(new_fixes), new_incidents, before)
+        all_fixes = old_fixes.union(new_fixes)
+
+        earliest_first, settled = [F.asc("fixed_at"), F.asc("fix_id")], []
+        waits = _SHORT_WAITS if _has_crowd(all_fixes) else ()
+        for least, most in pairwise([timedelta(0), *waits, ON_SCENE_WITHIN]):
+            before = TimeWindow("fixed_at", "occurred_at", -most, -least)
+            after = TimeWindow("occurred_at", "fixed_at", least, most)
+            pairs = _on_scene(all_fixes, new_incidents, before)
             pairs = pairs.union(_on_scene(old_incidents, new_fixes, after))
-            firsts = checkpointed(top_per_group(pairs, ["incident_id"], earliest_first))
-            self.table.upsert(firsts, "incident_id", earliest_first)
-            new_incidents = new_incidents.join(firsts, "incident_id", "anti")
-            old_incidents = old_incidents.join(firsts, "incident_id", "anti")
+            settled.append(checkpointed(top_per_group(pairs, ["incident_id"], earliest_first)))
+            new_incidents = new_incidents.join(settled[-1], "incident_id", "anti")
+            old_incidents = old_incidents.join(settled[-1], "incident_id", "anti")
+        self.table.upsert(reduce(DataFrame.union, settled), "incident_id", earliest_first)
         self._sightings.append(arrived)
 
 
-def _extent(arrived: DataFrame) -> tuple[set[int], set[int], bool]:
-    """The days with incidents, those with fixes, and whether any place has a crowd in one hour."""
+def _days(arrived: DataFrame) -> tuple[set[int], set[int]]:
+    """The days with incidents, and those with fixes."""
+    days = arrived.select(DAY, F.isnotnull("fix_id")).distinct().collect()
+    return {day for day, is_fix in days if not is_fix}, {day for day, is_fix in days if is_fix}
+
+
+def _has_crowd(fixes: DataFrame) -> bool:
     place = cube_of(unit_vector(LAT_LON), chord(2 * ON_SCENE_M))
-    days = (
-        arrived.groupBy(DAY, F.isnotnull("fix_id").alias("is_fix"), F.hour("seen_at"), place)
-        .count()
-        .groupBy(DAY, "is_fix")
-        .agg(F.max("count").alias("most"))
-        .collect()
-    )
-    return (
-        {row[DAY] for row in days if not row.is_fix},
-        {row[DAY] for row in days if row.is_fix},
-        any(row.most > CROWD for row in days),
-    )
+    crowds = fixes.groupBy(time_slot(F.col("fixed_at"), ON_SCENE_WITHIN.seconds), place).count()
+    return not crowds.where(F.col("count") > CROWD).isEmpty()
 
 
 def _incidents(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The rows that a stream has delivered so far, to be looked up by the day they belong to."""
+"""The rows that a stream has delivered so far, in folders small enough to be looked up."""
 
 from __future__ import annotations
 
@@ -10,50 +10,68 @@ from pyspark.sql import functions as F
 
 from cairnway import filesystem
 from cairnway.filesystem import literal_pattern
-from cairnway.session import as_schema
-from cairnway.sources.parquet import parquet_scan, parquet_sink
+from cairnway.session import as_schema, small_table
+from cairnway.sources.parquet import parquet_scan, partitioned_writer
 
 DAY = "day_no"
-DAYS_PER_FOLDER = 32
 
 
-def day_number(time: Column) -> Column:
-    """Days from 1970 to the date of ``time``, named ``DAY``."""
-    return F.unix_date(time.cast("date")).alias(DAY)
+@dataclass(frozen=True)
+class Folders:
+    """How finely a job divides what it stores. A batch touches only the folders of its rows.
+
+    Attributes:
+        days: The days that share a folder. Take more if a batch spans months, as in a backfill.
+        buckets: The folders that the keys of those days are dealt into.
+    """
 
+    days: int = 1
+    buckets: int = 16
 
-def by_period(days_per_folder: int) -> str:
-    """Partition a ``VersionedTable`` that has a ``DAY`` column into runs of days."""
-    return f"{DAY} div {days_per_folder}"
+    def by_day(self) -> str:
+        """SQL for the folder of a row with a ``DAY`` column."""
+        return f"floor({DAY} / {self.days})"
 
+    def by_key(self, key: str) -> str:
+        """SQL for the bucket of a row."""
+        return f"pmod(xxhash64({key}), {self.buckets})"
 
-def days_in(rows: DataFrame) -> set[int]:
-    """The different values of ``DAY``, which the calendar keeps few."""
-    return {row[DAY] for row in rows.select(DAY).distinct().collect()}
+    def by_day_and_key(self, key: str) -> str:
+        """SQL for the folder of a row by both."""
+        return f"{self.by_day()} * {self.buckets} + {self.by_key(key)}"
+
+
+def day_number(time: Column) -> Column:
+    """Days from 1970 to the date of ``time``, named ``DAY``."""
+    return F.unix_date(time.cast("date")).alias(DAY)
 
 
 @dataclass(frozen=True)
 class History:
-    """An append-only Parquet table with a ``DAY`` column, in one folder for each run of days.
+    """An append-only Parquet table, in a folder for each value of the SQL ``partitioning``.
 
-    A batch that is run again is appended again, so readers must allow for copies.
+    A batch that is run again is appended again, so readers must allow for copies. Between batches,
+    ``compact_table`` can gather its small files.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    days_per_folder: int
+    partitioning: str
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``; nothing stored is rewritten."""
-        period = F.floor(F.col(DAY) / self.days_per_folder)
-        placed = rows.to(as_schema(self.schema)).withColumn("period", period)
-        parquet_sink(placed, self.folder, "append", ["period"])
+        """Add ``rows``; nothing stored is read or rewritten."""
+        placed = rows.to(as_schema(self.schema)).withColumn("part_no", F.expr(self.partitioning))
+        partitioned_writer(placed, ["part_no"]).mode("append").parquet(self.folder)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the folders that ``rows`` belong to. No other is even listed."""
+        wanted = rows.selectExpr(self.partitioning).distinct().collect()
+        folders = (f"{self.folder}/part_no={number}" for (number,) in sorted(wanted))
+        paths = [literal_pattern(path) for path in folders if filesystem.exists(self.spark, path)]
+        return parquet_scan(self.spark, paths, schema=self.schema)
 
     def on_days(self, days: Collection[int]) -> DataFrame:
-        """The rows of those days. The folders of other periods are not even listed."""
-        wanted = {f"period={day // self.days_per_folder}" for day in days}
-        present = sorted(wanted.intersection(filesystem.child_names(self.spark, self.folder)))
-        paths = [literal_pattern(f"{self.folder}/{name}") for name in present]
-        rows = parquet_scan(self.spark, paths, schema=self.schema)
-        return rows.where(f"{DAY} in ({', '.join(map(str, days))})") if paths else rows
+        """The rows of those days, in a table that is divided by day alone."""
+        listed = small_table(self.spark, [[day] for day in days], f"{DAY} int")
+        return self.beside(listed).where(f"{DAY} in ({', '.join(map(str, days)) or 'null'})")

@@ -9,7 +9,7 @@ from cairnway.functions.coordinates import LAT_LON, is_usable
 from cairnway.functions.values import weighted_mean
 from cairnway.operators.nearest import nearest_join
 from cairnway.session import checkpointed
-from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number, days_in
+from cairnway.streaming.history import DAY, Folders, History, day_number
 from cairnway.streaming.job import BATCH, TableJob
 
 _FIGURES = f"""
@@ -26,11 +26,11 @@ class NearestStationDaily(TableJob):
     day need to be searched for it.
     """
 
-    def __init__(self, stations: DataFrame, target: str, days_per_folder: int = DAYS_PER_FOLDER):
+    def __init__(self, stations: DataFrame, target: str, folders: Folders = Folders()):
         spark = stations.sparkSession
-        super().__init__(spark, target, _FIGURES, by_period(days_per_folder))
+        super().__init__(spark, target, _FIGURES, folders.by_day())
         self._stations = stations.where(is_usable(LAT_LON)).select("station_id", *LAT_LON)
-        self._seen = History(spark, f"{target}/seen", _SEEN, days_per_folder)
+        self._seen = History(spark, f"{target}/seen", _SEEN, folders.by_day_and_key("incident_id"))
 
     def add(self, batch: DataFrame, batch_no: int) -> None:
         """Take in a batch of incidents."""
@@ -50,7 +50,7 @@ class NearestStationDaily(TableJob):
             .select("incident_id", "occurred_on", *LAT_LON, day_number(F.col("received_at")), BATCH)
             .distinct()
         )
-        earlier = self._seen.on_days(days_in(arrived)).where(F.col(BATCH) < batch_no)
+        earlier = self._seen.beside(arrived).where(F.col(BATCH) < batch_no)
         self._seen.append(arrived)
         return arrived.join(earlier, "incident_id", "anti").drop(DAY)
 

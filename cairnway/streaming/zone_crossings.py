@@ -9,9 +9,8 @@ from cairnway.functions.coordinates import LAT_LON, is_usable
 from cairnway.operators.distance import distance_join
 from cairnway.operators.joins import balanced_join
 from cairnway.operators.sequence import with_previous
-from cairnway.session import checkpointed
-from cairnway.sources.parquet import parquet_sink, read_batches
-from cairnway.streaming.history import DAY, DAYS_PER_FOLDER, History, by_period, day_number, days_in
+from cairnway.session import checkpointed, checkpointed_with_bound
+from cairnway.streaming.history import DAY, Folders, History, day_number
 from cairnway.streaming.job import TableJob
 
 ZONE_RADIUS_M = 2_000
@@ -20,6 +19,7 @@ _CROSSINGS = f"""
     fix_id bigint, vehicle_id bigint, fixed_at timestamp_ntz, crossing string, distance_m double,
     {DAY} int"""
 _FIXES = f"fix_id bigint, vehicle_id bigint, fixed_at timestamp_ntz, distance_m double, {DAY} int"
+_DAYS = f"vehicle_id bigint, {DAY} int"
 _VEHICLE_DAY = ["vehicle_id", DAY]
 
 
@@ -36,29 +36,29 @@ class ZoneCrossings(TableJob):
         stations: DataFrame,
         target: str,
         radius_m: float = ZONE_RADIUS_M,
-        days_per_folder: int = DAYS_PER_FOLDER,
+        folders: Folders = Folders(),
     ):
-        spark = stations.sparkSession
-        super().__init__(spark, target, _CROSSINGS, by_period(days_per_folder))
+        spark, partitioning = stations.sparkSession, folders.by_day_and_key("vehicle_id")
+        super().__init__(spark, target, _CROSSINGS, partitioning)
         self._stations = stations.where(is_usable(LAT_LON)).select("station_id", *LAT_LON)
         self._radius_m = radius_m
-        self._fixes = History(spark, f"{target}/fixes", _FIXES, days_per_folder)
+        self._fixes = History(spark, f"{target}/fixes", _FIXES, partitioning)
+        self._days = History(spark, f"{target}/vehicle_days", _DAYS, folders.by_key("vehicle_id"))
 
     def add(self, batch: DataFrame, batch_no: int) -> None:
         """Take in a batch of fixes."""
         usable = batch.where(is_usable(LAT_LON))
-        arrived = checkpointed(
+        arrived, n_arrived = checkpointed_with_bound(
             distance_join(usable, self._stations, "station_id", LAT_LON, LAT_LON).select(
                 "fix_id", "vehicle_id", "fixed_at", "distance_m", day_number(F.col("fixed_at"))
             )
         )
-        around = self._days_around(arrived.select(*_VEHICLE_DAY).distinct())
-        days = days_in(around)
-        if not days:
+        if not n_arrived:
             return
+        around = self._days_around(arrived.select(*_VEHICLE_DAY).distinct())
         self._fixes.append(arrived)
 
-        fixes = balanced_join(self._fixes.on_days(days), around, _VEHICLE_DAY).distinct()
+        fixes = balanced_join(self._fixes.beside(around), around, _VEHICLE_DAY).distinct()
         fixes = with_previous(fixes, ["vehicle_id"], ["fixed_at", "fix_id"], ["distance_m"])
         inside = F.col("distance_m") <= self._radius_m
         was_inside = F.col("previous_distance_m") <= self._radius_m
@@ -69,10 +69,9 @@ class ZoneCrossings(TableJob):
     def _days_around(self, touched: DataFrame) -> DataFrame:
         """The touched vehicle-days and their neighbours; the one before is read but not stale.
 
-        Neighbours are found in a stored list of all vehicle-days, which this brings up to date.
+        Neighbours are found in the stored days of those vehicles, which this brings up to date.
         """
-        folder = f"{self.target}/vehicle_days"
-        listed = read_batches(touched.sparkSession, folder, touched.schema)
+        listed = self._days.beside(touched)
         by_day = Window.partitionBy("vehicle_id").orderBy(DAY)
         is_stale = F.col("is_touched") | F.lag("is_touched", default=False).over(by_day)
         is_context = F.lead("is_touched", default=False).over(by_day)
@@ -84,5 +83,5 @@ class ZoneCrossings(TableJob):
             .withColumns({"is_stale": is_stale, "is_context": is_context})
             .where("is_stale or is_context")
         )
-        parquet_sink(around.where("not is_listed").select(*_VEHICLE_DAY), folder, "append")
+        self._days.append(around.where("not is_listed"))
         return around.select(*_VEHICLE_DAY, "is_stale")

@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from cairnway.session import small_table
 from cairnway.sources.parquet import parquet_sink
+from cairnway.streaming import first_on_scene
 from cairnway.streaming.conversion import StreamingConversion
 from cairnway.streaming.first_on_scene import FirstOnScene, sightings
+from cairnway.streaming.history import Folders, History
 from cairnway.streaming.job import read_feed
 from cairnway.streaming.station_days import NearestStationDaily
 from cairnway.streaming.vehicle_latest import VehicleLatest
@@ -155,3 +157,38 @@ def test_incidents_and_fixes_meet_whichever_comes_first(spark, land, tmp_path):
     assert firsts_after([], [fix(4, 149, hours=1)]) == [(1, 4)]
     _crash(job, both([incident(2, 0, minutes=20)], [fix(6, 0), fix(5, 0), fix(7, 9)]))
     assert firsts_after([], []) == [(1, 5), (2, 4)]
+
+
+def _count_results(monkeypatch, owner, name) -> list[int]:
+    """From now on, note how many rows each call of a function that returns a table gives."""
+    original, counts = getattr(owner, name), []
+
+    def counted(*arguments):
+        rows = original(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(owner, name, counted)
+    return counts
+
+
+def test_one_late_fix_reads_and_rewrites_only_its_folders(spark, stations, tmp_path, monkeypatch):
+    job = ZoneCrossings(stations, f"{tmp_path}/out", folders=Folders(days=1, buckets=8))
+    history = [fix(n, n // 40 % 2 * 3_000, n % 40, hours=n // 40 * 6) for n in range(40 * 4 * 20)]
+    job.add(small_table(spark, history, FIXES), 0)
+    read = _count_results(monkeypatch, History, "beside")
+    job.add(small_table(spark, [fix(9_999, 0, days=10)], FIXES), 1)
+    rewritten = spark.read.parquet(f"{tmp_path}/out/table/v0000000001").count()
+    assert sum(read) < len(history) / 10 and 0 < rewritten < job.result().count() / 30
+
+
+def test_late_incidents_are_not_paired_with_a_whole_stored_crowd(spark, tmp_path, monkeypatch):
+    def batch(incidents, fixes):
+        return sightings(small_table(spark, incidents, INCIDENTS), small_table(spark, fixes, FIXES))
+
+    job = FirstOnScene(spark, f"{tmp_path}/out")
+    job.add(batch([], [fix(n, n % 100, seconds=n) for n in range(3_600)]), 0)
+    pairs = _count_results(monkeypatch, first_on_scene, "_on_scene")
+    job.add(batch([incident(n, 0, seconds=n) for n in range(10)], []), 1)
+    assert rows_of(job.result().select("incident_id", "fix_id")) == [(n, n) for n in range(10)]
+    assert sum(pairs) <= 20
