@@ -6,6 +6,7 @@ The names here are the general operators. The analyses of the dispatch tables ar
 
 from cairnway.operators.centres import relocate_sites, spherical_centres
 from cairnway.operators.clusters import density_clusters, linked_groups
+from cairnway.operators.corridor import corridor_join
 from cairnway.operators.cover import greedy_cover
 from cairnway.operators.density import approximate_counts, busiest_places
 from cairnway.operators.distance import (
@@ -15,11 +16,15 @@ from cairnway.operators.distance import (
     great_circle_distance,
     valid_coordinates,
 )
+from cairnway.operators.map_tiles import tile_counts
+from cairnway.operators.matching import greedy_matches
 from cairnway.operators.median import geometric_medians
 from cairnway.operators.nearest import nearest_join, with_nearest
 from cairnway.operators.radius import TimeWindow, radius_join
 from cairnway.operators.site_index import ValidAt
+from cairnway.operators.stays import stays
 from cairnway.session import build_session
+from cairnway.sources.compaction import compact_table
 from cairnway.sources.convert import (
     Conversion,
     convert_datasets,
@@ -33,6 +38,7 @@ from cairnway.sources.incremental import IncrementalConversion
 from cairnway.sources.parquet import parquet_scan, parquet_sink, replace_partitions
 from cairnway.sources.parsing import scan_as_text
 from cairnway.sources.profiling import infer_types, profile_columns
+from cairnway.sources.spatial import SpatialTable
 from cairnway.sources.uploads import check_headers, gather_by_header
 from cairnway.sources.versioned import VersionedTable
 
@@ -41,6 +47,7 @@ __all__ = [
     "IncrementalConversion",
     "MalformedCsvError",
     "MergedDeliveries",
+    "SpatialTable",
     "TimeWindow",
     "ValidAt",
     "VersionedTable",
@@ -48,8 +55,10 @@ __all__ = [
     "build_session",
     "busiest_places",
     "check_headers",
+    "compact_table",
     "convert_datasets",
     "convert_datasets_strict",
+    "corridor_join",
     "csv_scan",
     "csv_sink",
     "csv_to_parquet",
@@ -61,6 +70,7 @@ __all__ = [
     "geometric_medians",
     "great_circle_distance",
     "greedy_cover",
+    "greedy_matches",
     "infer_types",
     "linked_groups",
     "nearest_join",
@@ -72,6 +82,8 @@ __all__ = [
     "replace_partitions",
     "scan_as_text",
     "spherical_centres",
+    "stays",
+    "tile_counts",
     "valid_coordinates",
     "with_nearest",
 ]

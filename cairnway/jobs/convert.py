@@ -1,4 +1,4 @@
-"""Convert CSV files to Parquet, or find out what they hold."""
+"""Convert CSV files to Parquet, find out what they hold, or compact a converted table."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.jobs.launch import Program
 from cairnway.plans import datasets as known
+from cairnway.session import small_table
+from cairnway.sources.compaction import ROWS_PER_FILE, compact_table
 from cairnway.sources.convert import convert_datasets, convert_datasets_strict, csv_to_parquet
 from cairnway.sources.deliveries import MergedDeliveries
 from cairnway.sources.incremental import FILES_PER_BATCH, IncrementalConversion
+from cairnway.sources.parquet import parquet_scan
 from cairnway.sources.profiling import infer_schema, infer_types, profile_columns
 
 _SCHEMA_HELP = 'the columns, such as "id bigint, name string"'
@@ -34,6 +37,18 @@ def site_report(spark: SparkSession, options: Namespace) -> DataFrame:
     return known.site_report(spark, options.raw_dir, options.target)
 
 
+def reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Convert the building survey in a folder, and pair its buildings with registered addresses."""
+    addresses = parquet_scan(spark, options.addresses)
+    return known.reconcile_buildings(addresses, options.raw_dir, options.target)
+
+
+def compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite the many small files of a Parquet table into few large ones."""
+    folders = compact_table(spark, options.table, options.rows_per_file)
+    return small_table(spark, [[folder] for folder in folders], "rewritten string")
+
+
 def files(spark: SparkSession, options: Namespace) -> DataFrame:
     """Convert any one dataset to a new table."""
     source, delimiter = options.source, options.delimiter
@@ -84,6 +99,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "--strict", action="store_true", help="stop at the first dataset with a malformed record"
     )
     program.add(site_report, "raw_dir", "target")
+    program.add(reconcile, "raw_dir", "addresses", "target")
+    program.add(compact, "table").add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     one = program.add(files, "source", "target")
     typing = one.add_mutually_exclusive_group()

@@ -9,42 +9,58 @@ from pyspark.sql import functions as F
 
 from cairnway.session import checkpointed
 
+RANGE = "_range"
 ROWS_PER_WINDOW = 50_000
 
 
+def n_ranges(df: DataFrame) -> int:
+    """How many ranges :func:`in_even_ranges` makes at most: one for each shuffle partition."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_even_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """Number each row's ``RANGE`` of ``order``. A window by range then needs no shuffle of its own.
+
+    The cuts come from a sample, so store the result before using it twice.
+    """
+    ranges = df.repartitionByRange(n_ranges(df), *order).withColumn(RANGE, F.spark_partition_id())
+    return ranges.repartitionById(n_ranges(df), RANGE)
+
+
 def with_previous(
-    df: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous_<column>`` from the row before in its group; null for the first row.
 
     ``order`` must tell the rows of a group apart. A window would sort each group in one task,
     so if one is larger than a task's fair share, the rows are cut into even ranges instead.
     Each range is then worked on alone, and only its first and last rows meet the others.
+    ``sized_by`` is a table with groups of about the same sizes that is cheaper to count.
     """
 
     def add_previous(rows: DataFrame, *within: str) -> DataFrame:
         window = Window.partitionBy(*within).orderBy(*order)
         return rows.withColumns({f"previous_{name}": F.lag(name).over(window) for name in columns})
 
-    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest, total = df.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
-    if not total or largest <= max(ROWS_PER_WINDOW, total / n_tasks):
+    sizes = (df if sized_by is None else sized_by).groupBy(*groups).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= max(ROWS_PER_WINDOW, total / n_ranges(df)):
         return add_previous(df, *groups)
 
-    in_range = Window.partitionBy("_range", *groups).orderBy(*order)
-    ranges = (
-        df.repartitionByRange(n_tasks, *groups, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .repartitionById(n_tasks, "_range")
-    )
+    in_range = Window.partitionBy(RANGE, *groups).orderBy(*order)
+    ranges = in_even_ranges(df, *groups, *order)
     # The cuts come from a sample, so both uses below must read the same stored ranges.
     ranges = checkpointed(
-        add_previous(ranges, "_range", *groups).withColumns(
+        add_previous(ranges, RANGE, *groups).withColumns(
             {
-                "_first": F.lag("_range").over(in_range).isNull(),
-                "_last": F.lead("_range").over(in_range).isNull(),
+                "_first": F.lag(RANGE).over(in_range).isNull(),
+                "_last": F.lead(RANGE).over(in_range).isNull(),
             }
         )
     )
     firsts = add_previous(ranges.where("_first or _last"), *groups).where("_first")
-    return ranges.where("not _first").unionByName(firsts).drop("_range", "_first", "_last")
+    return ranges.where("not _first").unionByName(firsts).drop(RANGE, "_first", "_last")

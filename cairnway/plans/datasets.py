@@ -16,6 +16,7 @@ from cairnway.filesystem import literal_pattern
 from cairnway.functions.coordinates import LAT_LON
 from cairnway.functions.values import weighted_mean
 from cairnway.operators.distance import distance_join, valid_coordinates, weighted_positions
+from cairnway.operators.matching import greedy_matches
 from cairnway.sources.convert import Conversion, convert_datasets
 from cairnway.sources.deliveries import MergedDeliveries
 from cairnway.sources.parquet import publish
@@ -32,6 +33,8 @@ CSV_SCHEMAS = {
     "sites": "site_code string, site_name string, lat double, lon double, opened_on date",
 }
 
+SAME_BUILDING_M = 30
+
 
 def conversions(
     raw_dir: str, target: str, names: Collection[str] = tuple(CSV_SCHEMAS)
@@ -66,6 +69,38 @@ def current_reports(spark: SparkSession, raw_dir: str, target: str) -> MergedDel
     return MergedDeliveries(spark, root, target, schema, "report_id", "updated_at")
 
 
+def reconcile_buildings(addresses: DataFrame, raw_dir: str, target: str) -> DataFrame:
+    """Convert the building survey, and write :func:`match_register` to ``<target>/reconciliation``.
+
+    A building is its last record, by file and then by place in the file.
+    """
+    spark, root, key = addresses.sparkSession, f"{raw_dir}/buildings", "building_id"
+    survey = MergedDeliveries(spark, root, f"{target}/survey", CSV_SCHEMAS["buildings"], key, key)
+    survey.merge(literal_pattern(root))
+    return publish(match_register(survey.current(), addresses), f"{target}/reconciliation")
+
+
+def match_register(buildings: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Pair buildings one to one with addresses within 30 m, and list what is left of either.
+
+    ``status`` is ``matched``, ``survey_only`` or ``register_only``.
+    """
+    usable = (valid_coordinates(rows, drop_origin=True) for rows in (buildings, addresses))
+    matches = greedy_matches(*usable, "building_id", "address_id", SAME_BUILDING_M)
+    status = (
+        F.when(F.isnull("address_id"), "survey_only")
+        .when(F.isnull("building_id"), "register_only")
+        .otherwise("matched")
+    )
+    left_over = addresses.select("address_id").join(matches, "address_id", "anti")
+    return (
+        buildings.select("building_id")
+        .join(matches, "building_id", "left")
+        .unionByName(left_over, allowMissingColumns=True)
+        .select("building_id", "address_id", status.alias("status"), "distance_m")
+    )
+
+
 def site_report(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:
     """Convert reports and sites, and write :func:`distance_to_site` to ``<target>/site_report``."""
     jobs = conversions(raw_dir, target, ["reports", "sites"])

@@ -11,9 +11,11 @@ from cairnway.functions.clock import seconds_between
 from cairnway.functions.coordinates import LAT_LON
 from cairnway.operators.clusters import density_clusters
 from cairnway.operators.density import approximate_counts, busiest_places
+from cairnway.operators.map_tiles import tile_counts
 from cairnway.operators.radius import TimeWindow, radius_join
 from cairnway.plans.tables import usable_addresses, usable_incidents
-from cairnway.session import checkpointed
+from cairnway.session import checkpointed, scratch_path
+from cairnway.sources.parquet import publish
 
 SAME_PLACE_M = 100
 SAME_TIME = timedelta(minutes=30)
@@ -22,6 +24,7 @@ NEIGHBOURHOOD_M = 1_000
 NEIGHBOURHOOD_TOLERANCE_M = 100
 HOTSPOT_RADIUS_M = 40
 HOTSPOT_MIN_INCIDENTS = 10
+MAX_ZOOM = 16
 
 
 def near_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +66,10 @@ def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_clusters(
         incidents, "incident_id", LAT_LON, HOTSPOT_RADIUS_M, HOTSPOT_MIN_INCIDENTS
     ).withColumnRenamed("cluster_id", "hotspot_id")
+
+
+def incident_map_tiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the incidents per map tile at zooms 0 to 16, in a folder for each zoom."""
+    counts = tile_counts(usable_incidents(spark, data_dir), LAT_LON, MAX_ZOOM)
+    counts = counts.withColumnRenamed("n_points", "n_incidents")
+    return publish(counts, target or scratch_path(spark, "tiles"), ["zoom"])

@@ -33,3 +33,12 @@ SELECT incident_id,
     min(origin) AS hotspot_id
 FROM {INCIDENTS} LEFT JOIN reached ON here = incident_id GROUP BY incident_id
 """
+
+INCIDENT_MAP_TILES = f"""
+SELECT zoom::INT AS zoom,
+    least(floor(2 ^ zoom * (lon + 180) / 360), 2 ^ zoom - 1)::INT AS tile_x,
+    least(greatest(floor(2 ^ zoom * (1 - asinh(tan(radians(lat))) / pi()) / 2), 0),
+        2 ^ zoom - 1)::INT AS tile_y,
+    count(*) AS n_incidents
+FROM {INCIDENTS}, range(17) zooms(zoom) GROUP BY ALL
+"""

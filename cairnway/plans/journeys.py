@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnway.functions.coordinates import LAT_LON, Position, is_usable
+from cairnway.operators.corridor import corridor_join
 from cairnway.operators.distance import geodesic_distance, great_circle_distance
 from cairnway.operators.nearest import nearest_join
 from cairnway.operators.radius import radius_join
@@ -17,6 +18,7 @@ DESTINATION: Position = ("to_lat", "to_lon")
 
 SUPPLY_RANGE_M = 500_000
 STATION_AREA_M = 50_000
+ON_THE_WAY_M = 5_000
 SHORTEST_COMPARED_M = 1_000
 
 
@@ -64,6 +66,14 @@ def stations_around_destination(spark: SparkSession, data_dir: str) -> DataFrame
     return pairs.select("journey_id", "station_id", "distance_m")
 
 
+def stations_along_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that each journey passes within 5 km, and how many metres into the journey."""
+    journeys, stations = _with_usable_ends(spark, data_dir), usable_stations(spark, data_dir)
+    passed = corridor_join(journeys, stations, START, DESTINATION, LAT_LON, ON_THE_WAY_M)
+    metres = (F.floor(F.col(name) + 0.5).alias(name) for name in ("offset_m", "along_m"))
+    return passed.select("journey_id", "station_id", *metres)
+
+
 def journey_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the journeys, and sum their lengths, between the stations nearest to their ends.
 

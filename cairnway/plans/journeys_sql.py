@@ -40,3 +40,26 @@ SELECT {_station_near("from_")} AS from_station_id, {_station_near("to_")} AS to
 FROM journeys WHERE {usable("from_lat", "from_lon")} AND {usable("to_lat", "to_lon")}
 GROUP BY 1, 2
 """
+
+
+def _bearing(to: str) -> str:
+    lat1, lat2, lon = "radians(from_lat)", f"radians({to}lat)", f"radians({to}lon - from_lon)"
+    return f"""atan2(sin({lon}) * cos({lat2}),
+        cos({lat1}) * sin({lat2}) - sin({lat1}) * cos({lat2}) * cos({lon}))"""
+
+
+STATIONS_ALONG_ROUTE = f"""
+SELECT journey_id, station_id,
+    floor(nearest[1] + 0.5)::BIGINT AS offset_m, floor(nearest[2] + 0.5)::BIGINT AS along_m
+FROM (
+    SELECT *, 6371008.8 * atan2(sin(arc) * cos(turn), cos(arc)) AS foot_m,
+        if(foot_m BETWEEN 0 AND length_m, [6371008.8 * abs(asin(sin(arc) * sin(turn))), foot_m],
+            least([6371008.8 * arc, 0], [end_m, length_m])) AS nearest
+    FROM (
+        SELECT journey_id, station_id, {metres("from_", "to_")} AS length_m,
+            {metres("from_", "s.")} / 6371008.8 AS arc, {metres("to_", "s.")} AS end_m,
+            {_bearing("s.")} - {_bearing("to_")} AS turn
+        FROM journeys, {STATIONS} s
+        WHERE {usable("from_lat", "from_lon")} AND {usable("to_lat", "to_lon")} OFFSET 0))
+WHERE length_m <= 20015000 AND nearest[1] <= 5000
+"""

@@ -1,4 +1,4 @@
-"""Keep the incidents in monthly partitions, and read only what a question needs."""
+"""Keep the incidents partitioned by month or by area, and read only what a question needs."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.clock import clock_time, in_year
 from cairnway.functions.coordinates import LAT_LON, in_map_window
+from cairnway.operators.ranking import top_per_group
 from cairnway.plans.tables import load
 from cairnway.session import checkpointed, scratch_path
 from cairnway.sources.parquet import publish, read_back, replace_partitions
+from cairnway.sources.spatial import AREA, SpatialTable
 
 DELIVERY_FROM = "2024-07-01"
 
@@ -46,15 +48,18 @@ def add_late_delivery(
     """
     target = target or scratch_path(spark, "incidents")
     month = F.trunc(F.col("occurred_at").cast("date"), "month")
-    incidents = load(spark, data_dir, "incidents").withColumn("month_start", month).distinct()
+    incidents = load(spark, data_dir, "incidents").withColumn("month_start", month)
     is_delivered = F.col("received_at") >= clock_time(delivery_from)
 
     def rows_per_month(name: str) -> DataFrame:
         return read_back(incidents, target).groupBy("month_start").agg(F.count("*").alias(name))
 
-    publish(incidents.where(~is_delivered), target, ["month_start"])
+    def once_each(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["incident_id"], ["received_at"])
+
+    publish(once_each(incidents.where(~is_delivered)), target, ["month_start"])
     before = checkpointed(rows_per_month("n_before"))
-    delivery = incidents.where(is_delivered)
+    delivery = checkpointed(once_each(incidents.where(is_delivered)))
     touched = replace_partitions(delivery, target, "incident_id", ["month_start"])
     return (
         before.unionByName(rows_per_month("n_after"), allowMissingColumns=True)
@@ -65,6 +70,14 @@ def add_late_delivery(
     )
 
 
+def store_by_area(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write all incident rows to a new table of 256 even areas; give each its area and bounds."""
+    incidents = load(spark, data_dir, "incidents")
+    table = SpatialTable.write(incidents, target or scratch_path(spark, "incidents"))
+    rows, index = table.read().select("incident_id", *LAT_LON, AREA), table.index()
+    return rows.join(F.broadcast(index), AREA, "left").select(*rows.columns, *index.columns[1:])
+
+
 def incidents_in_window(
     spark: SparkSession,
     data_dir: str,

@@ -10,12 +10,16 @@ from cairnway.functions.coordinates import LAT_LON
 from cairnway.operators.distance import great_circle_distance
 from cairnway.operators.nearest import nearest_join, thin_sites
 from cairnway.operators.sequence import with_previous
-from cairnway.plans.tables import usable_addresses, usable_fixes
+from cairnway.operators.stays import stays
+from cairnway.plans.tables import load, usable_addresses, usable_fixes
 from cairnway.session import checkpointed
 
 ADDRESS_TOLERANCE_M = 10
 TOP_SPEED_M_PER_S = 70
 POSITION_NOISE_M = 100
+STOP_RADIUS_M = 100
+LONGEST_SILENCE_S = 1_800
+SHORTEST_STOP_S = 60
 
 _PREVIOUS = ("previous_lat", "previous_lon")
 
@@ -24,7 +28,8 @@ def track_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance that each vehicle covers per day, as the sum of the legs between its fixes."""
     day = F.col("fixed_at").cast("date").alias("fixed_on")
     fixes = usable_fixes(spark, data_dir, "vehicle_id", "fixed_at", day)
-    legs = with_previous(fixes, ["vehicle_id", "fixed_on"], ["fixed_at", "fix_id"], LAT_LON)
+    sent = load(spark, data_dir, "vehicle_fixes").select("vehicle_id", day)
+    legs = with_previous(fixes, sent.columns, ["fixed_at", "fix_id"], LAT_LON, sized_by=sent)
     return (
         great_circle_distance(legs, _PREVIOUS, LAT_LON, "leg_m")
         .fillna({"leg_m": 0.0})
@@ -40,8 +45,8 @@ def track_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixes that a vehicle cannot have driven to in time, which inflate its track length."""
     fixes = usable_fixes(spark, data_dir, "vehicle_id", "fixed_at")
-    order = ["fixed_at", "fix_id"]
-    legs = with_previous(fixes, ["vehicle_id"], order, [*order, *LAT_LON])
+    order, sent = ["fixed_at", "fix_id"], load(spark, data_dir, "vehicle_fixes")
+    legs = with_previous(fixes, ["vehicle_id"], order, [*order, *LAT_LON], sized_by=sent)
     return (
         great_circle_distance(legs, _PREVIOUS, LAT_LON, "leg_m")
         .withColumn("gap_s", seconds_between(F.col("previous_fixed_at"), F.col("fixed_at")))
@@ -50,6 +55,22 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vehicle_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle stood still for a minute or more, and at which address.
+
+    A stop lasts while the vehicle stays within 100 m of its first fix and is never silent for over
+    half an hour. The address is the nearest within 100 m of that fix, if there is one.
+    """
+    fixes = usable_fixes(spark, data_dir, "vehicle_id", "fixed_at")
+    limits = STOP_RADIUS_M, LONGEST_SILENCE_S
+    runs = stays(fixes, "vehicle_id", "fixed_at", "fix_id", LAT_LON, *limits)
+    stops = runs.where(seconds_between(F.col("started_at"), F.col("ended_at")) >= SHORTEST_STOP_S)
+    addresses = usable_addresses(spark, data_dir)
+    return nearest_join(
+        checkpointed(stops), addresses, "address_id", how="left", max_distance_m=STOP_RADIUS_M
+    ).select("vehicle_id", "fix_id", "started_at", "ended_at", "n_fixes", "address_id")
+
+
 def nearest_address_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each fix with an address that is at most ten metres farther than the nearest one.
 
