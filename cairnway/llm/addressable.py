@@ -156,7 +156,8 @@ def _pack_chunks(ids: np.ndarray, width: int) -> np.ndarray:
         for lane in range(8):
             byte, shift = divmod(lane * width, 8)
             groups[:, byte : byte + 8].view(WORD)[:, 0] |= lanes[:, lane] << shift
-        packed.view(np.uint8)[start // 8 * width :][: len(lanes) * width] = groups[:, :width].ravel()
+        filled = groups[:, :width].ravel()
+        packed.view(np.uint8)[start // 8 * width :][: len(filled)] = filled
     return packed
 
 

@@ -108,8 +108,8 @@ def _loss_spans(rendered: Column, first_start: int) -> Column:
 
     def advance(before: Column, turn: Column) -> Column:
         start, length = before.position + F.length(turn.opener), F.length(turn.content)
-        longer = F.array_append(before.spans, F.struct(start.alias("start"), length.alias("length")))
-        spans = F.when(turn.has_loss, longer).otherwise(before.spans)
+        span = F.struct(start.alias("start"), length.alias("length"))
+        spans = F.when(turn.has_loss, F.array_append(before.spans, span)).otherwise(before.spans)
         return state(start + length + F.length(turn.closer), spans)
 
     return F.aggregate(rendered, state(F.lit(first_start), F.array().cast(_SPANS)), advance).spans

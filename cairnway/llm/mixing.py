@@ -59,8 +59,8 @@ class SourceMixer:
 
         rest = sources.select("origin", (F.col("budget") % F.col("n_tokens")).alias("left"))
         blocks = _running_totals(dealt, "turn").join(rest, "origin")
-        last_blocks = blocks.where("before <= left AND left < before + n_tokens")
-        last_blocks = checkpointed(last_blocks.selectExpr("origin", "turn", "left - before AS left"))
+        ends_in = blocks.where("before <= left AND left < before + n_tokens")
+        last_blocks = checkpointed(ends_in.selectExpr("origin", "turn", "left - before AS left"))
 
         inside = balanced_join(dealt, last_blocks.drop("left"), ["origin", "turn"], "semi")
         taken = F.when(F.expr("2 * before + n_tokens <= 2 * left"), F.col("ticket"))
@@ -70,7 +70,8 @@ class SourceMixer:
             .groupBy("origin")
             .agg(F.max(F.struct("turn", taken.alias("ticket"))).alias("cut"))
         )
-        return checkpointed(sources.join(cuts, "origin").select("origin.source", "*").drop("origin"))
+        planned = sources.join(cuts, "origin")
+        return checkpointed(planned.select("origin.source", "*").drop("origin"))
 
     def mix(self, docs: DataFrame, plan: DataFrame | None = None) -> DataFrame:
         """The mixture: each document, with all its columns, once for every epoch that takes it.

@@ -129,7 +129,8 @@ def _kind(element: Element) -> str | None:
 def _kind_of_tag(tag: str, attributes: str) -> str | None:
     """Whether a start tag says ``furniture``, ``article`` or ``main``."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    role, names = values.get("role", "").lower(), f"{values.get('class', '')} {values.get('id', '')}"
+    role = values.get("role", "").lower()
+    names = f"{values.get('class', '')} {values.get('id', '')}"
     if (
         tag in _FURNITURE_TAGS
         or role in _FURNITURE_ROLES

@@ -80,7 +80,7 @@ class TokenStore:
     path: str
 
     def manifest(self) -> DataFrame:
-        """Each ``file`` with its ``segment`` number, ``n_documents``, ``n_tokens`` and ``start``."""
+        """Each ``file`` with its ``segment``, ``n_documents``, ``n_tokens`` and ``start``."""
         return self.spark.read.parquet(filesystem.literal_pattern(f"{self.path}/manifest"))
 
     def documents(self) -> DataFrame:

@@ -31,7 +31,7 @@ def prose(seed: int, n_words: int) -> str:
     dice = random.Random(seed)
     words = dice.choices(WORDS, [1 / rank for rank in range(3, len(WORDS) + 3)], k=n_words)
     sentences = (" ".join(words[start : start + 11]) for start in range(0, n_words, 11))
-    return "".join(f"{sentence.capitalize()}.{dice.choice('   ' + chr(10))}" for sentence in sentences)
+    return "".join(sentence.capitalize() + "." + dice.choice("   \n") for sentence in sentences)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

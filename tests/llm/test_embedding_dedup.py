@@ -70,7 +70,7 @@ def test_the_graph_has_ever_thinner_layers_and_spares_most_comparisons():
 
 
 def test_audits_widen_a_beam_that_misses_links():
-    units = unit_rows(np.random.default_rng(8).normal(size=(1_500, 48)))
+    units = unit_rows(np.random.default_rng(8).normal(size=(2_500, 48)))
     graph = SmallWorld.build(units, degree=5, beam=16, guest_cosine=0.93, seed=0)
 
     def beam_and_recall(least_recall):

@@ -67,7 +67,8 @@ class _Restaurant:
 
 
 def _plainly_sampled_scores(model, texts) -> list[float]:
-    dice, pairs = random.Random(0), [pair for t in TRAINING for pair in pairwise([END, *_tokens(t)])]
+    dice = random.Random(0)
+    pairs = [pair for text in TRAINING for pair in pairwise([END, *_tokens(text)])]
     base = 1 / (len({word for _, word in pairs}) + 1)
     parent = _Restaurant(model.franchise.parent_prior, None, dice, base)
     contexts = defaultdict(lambda: _Restaurant(model.franchise.context_prior, parent, dice))
@@ -129,10 +130,15 @@ def test_an_empty_model_and_odd_ids(spark):
     assert score_documents(documents(spark, []), empty).isEmpty()
 
 
+def _drawn(n_draws, customers, rate, discount):
+    dishes = np.full(n_draws, customers), np.full(n_draws, rate)
+    return draw_tables(*dishes, discount, np.random.default_rng(0))
+
+
 def test_three_customers_are_seated_with_the_exact_probabilities():
     rate, discount = 0.7, 0.4
     weights = np.array([(1 - discount) * (2 - discount), 3 * (1 - discount) * rate, rate**2])
-    drawn = draw_tables(np.full(200_000, 3), np.full(200_000, rate), discount, np.random.default_rng(0))
+    drawn = _drawn(200_000, 3, rate, discount)
     assert np.bincount(drawn)[1:] / len(drawn) == pytest.approx(weights / weights.sum(), abs=0.005)
 
 
@@ -144,6 +150,6 @@ def test_tables_have_the_mean_and_spread_of_their_law(customers, rate):
     law = np.exp(logs - np.logaddexp.reduce(logs))
     mean = law @ tables
     spread = math.sqrt(law @ (tables - mean) ** 2)
-    drawn = draw_tables(np.full(4_000, customers), np.full(4_000, rate), 0.8, np.random.default_rng(0))
+    drawn = _drawn(4_000, customers, rate, 0.8)
     assert drawn.mean() == pytest.approx(mean, abs=0.1 * spread + 1e-9)
     assert drawn.std() == pytest.approx(spread, rel=0.1, abs=0.02)

@@ -73,7 +73,7 @@ def test_the_draw_follows_the_seed_not_the_partitioning_and_shuffles_no_text(spa
 
 
 def test_a_natural_mix_keeps_odd_rows_and_columns_as_they_are(spark):
-    rows = [(None, None, None), (1, "a", ""), (1, "a", ""), (2, "a", "long " * 200_000), (3, "", "x")]
+    rows = [(None, None, None), *[(1, "a", "")] * 2, (2, "a", "long " * 200_000), (3, "", "x")]
     docs = with_clashes(small_table(spark, rows, COLUMNS), "row origin ticket epoch cut mix_order")
     mixed = SourceMixer(MixingTarget(entropy=0)).mix(docs)
     assert mixed.columns[-3:] == ["mix_epoch", "mix_block", "mix_order"]

@@ -23,7 +23,7 @@ def _vectors(spark, rows):
 def _cloud(n_vectors: int, n_dimensions: int) -> np.ndarray:
     """Vectors of unequal length around a centre other than zero."""
     random = np.random.default_rng(5)
-    return (random.normal(size=(n_vectors, n_dimensions)) + 0.3) * random.uniform(1, 2, (n_vectors, 1))
+    return random.normal(0.3, 1, (n_vectors, n_dimensions)) * random.uniform(1, 2, (n_vectors, 1))
 
 
 @pytest.mark.parametrize("n_dimensions", [3, 48, 300])
@@ -48,7 +48,7 @@ def test_recall_over_many_shards_and_blocks_follows_the_confidence(spark, monkey
 
     def recall(confidence):
         rows = nearest_neighbours(index, table.where("vec_id < 200"), 10, confidence).collect()
-        assert [row.score for row in rows] == pytest.approx([exact[r.query_id, r.vec_id] for r in rows])
+        assert all(row.score == pytest.approx(exact[row.query_id, row.vec_id]) for row in rows)
         assert sorted(rows) == sorted(rows, key=lambda row: (row.query_id, -row.score))
         return len(best & {(row.query_id, row.vec_id) for row in rows}) / len(best)
 

@@ -75,7 +75,9 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(
     assert sorted(distinct.doc_id) == sorted({row.component_id for row in groups})
     assert len(distinct) < len(good) and distinct.text.is_unique
 
-    before, after = (t.text.str.split().str.len().groupby(t.source).sum() for t in (distinct, mixed))
+    before, after = (
+        table.text.str.split().str.len().groupby(table.source).sum() for table in (distinct, mixed)
+    )
     assert mixed.doc_id.is_unique and mixed.doc_id.isin(distinct.doc_id).all()
     assert 0.78 < after.sum() / before.sum() < 0.82
     assert after.max() / after.min() < before.max() / before.min()

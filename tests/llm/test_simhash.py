@@ -14,7 +14,14 @@ from cairnway.llm import components, pivots
 from cairnway.llm.components import connected_components
 from cairnway.llm.simhash import drop_near_duplicates, simhash_components
 from cairnway.session import small_table
-from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashes, with_ids
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashes,
+    with_ids,
+)
 from tests.support import assert_same_rows
 
 

@@ -16,7 +16,7 @@ MARKED = """<!DOCTYPE html><html><head><title>No</title><style>p > a {}</style><
 <header><h1>Head<b>line</b></h1></header><script>if (a < b) write("</p>")</script>
 <p>One &amp;amp;&nbsp;two<!-- <p>no</p> --><br>three<p>1 < 2&#x21;<div class="ad-slot">Buy</div>
 <ul><li>a<li>b</ul><p hidden>No</p><footer>Tags</footer></article>
-<section id="comments"><article><p>A much longer comment than the article itself.</article></section>
+<section id="comments"><article><p>A much longer comment than the article is.</article></section>
 </main><aside>More</aside></div><footer>&copy;</footer></form>"""
 
 
@@ -55,7 +55,7 @@ def test_markup_alone(markup, text):
 @pytest.mark.usefixtures("either_size")
 def test_recurring_subtrees_go_only_on_their_own_host(spark):
     urls = ["https://a.example/", "HTTP://user@A.example:80/?q=", "a.example#"]
-    rows = [(n, f"{urls[n % 3]}{n}", _unmarked(_story(n), notice=f"Sale {n % 2}")) for n in range(8)]
+    rows = [(n, urls[n % 3], _unmarked(_story(n), notice=f"Sale {n % 2}")) for n in range(8)]
     rows += [(8, "https://b.example/", _unmarked("Alone")), (9, None, _unmarked("Nowhere"))]
     found = extract_main_text(with_clashes(_pages(spark, rows), "host text recurring"))
     assert_same_rows(
