@@ -1,18 +1,23 @@
 """Shuffle fixed-size records in bulk: one row holds all that a sender has for one recipient.
 
 A language model looks up several records per token. As rows of their own they would take several
-times the bytes of the text. Replies keep the order of their requests, so they carry no keys.
+times the bytes of the text. A parcel holds them field by field, which compresses well, and replies
+keep the order of their requests, so they carry no keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 from cairnway.llm.batches import binaries, flat_bytes, run_bounds
 
-PARCEL_SCHEMA = "recipient long, sender long, records binary"
-PARCELS_TYPE = "array<struct<recipient: long, sender: long, records: binary>>"
+PARCEL_SCHEMA = "recipient long, sender long, fields array<binary>"
+PARCELS_TYPE = "array<struct<recipient: long, sender: long, fields: array<binary>>>"
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -20,10 +25,10 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
 
 
-def parcels(records: np.ndarray, recipients: np.ndarray, sender: int) -> pa.RecordBatch:
+def parcels(recipients: np.ndarray, sender: int, *fields: np.ndarray) -> pa.RecordBatch:
     """One row for each run of records with the same recipient."""
     bounds = run_bounds(recipients)
-    return _rows(recipients[bounds[:-1]], sender, records, bounds)
+    return _rows(recipients[bounds[:-1]], sender, fields, bounds)
 
 
 def as_one_value(rows: pa.RecordBatch) -> pa.ListArray:
@@ -32,27 +37,32 @@ def as_one_value(rows: pa.RecordBatch) -> pa.ListArray:
 
 
 class Inbox:
-    """The ``records`` that one recipient got, in the order of their senders."""
+    """The records that one recipient got, in the order of their senders."""
 
-    def __init__(self, rows: pa.Table, dtype: np.dtype):
+    def __init__(self, rows: pa.Table, *dtypes: DTypeLike):
         rows = rows.sort_by("sender")
-        data, offsets = flat_bytes(rows["records"])
-        self.records = np.require(data.view(dtype), requirements="A")
-        self._senders, self._bounds = rows["sender"].to_numpy(), offsets // dtype.itemsize
+        self.fields = []
+        for number, dtype in enumerate(dtypes):
+            data, offsets = flat_bytes(pc.list_element(rows["fields"].combine_chunks(), number))
+            self.fields.append(data.view(dtype))
+        self._bounds = offsets // self.fields[-1].itemsize
+        self._senders = rows["sender"].to_numpy()
         self._recipient = rows["recipient"][0].as_py() if len(rows) else 0
 
-    def reply(self, answers: np.ndarray) -> pa.RecordBatch:
+    def reply(self, *fields: np.ndarray) -> pa.RecordBatch:
         """Send back one answer for each record."""
-        return _rows(self._senders, self._recipient, answers, self._bounds)
+        return _rows(self._senders, self._recipient, fields, self._bounds)
 
 
 def _rows(
-    recipients: np.ndarray, sender: int, records: np.ndarray, bounds: np.ndarray
+    recipients: np.ndarray, sender: int, fields: Sequence[np.ndarray], bounds: np.ndarray
 ) -> pa.RecordBatch:
+    by_field = pa.concat_arrays([binaries(field, bounds).cast(pa.binary()) for field in fields])
+    by_row = by_field.take(np.arange(len(by_field)).reshape(len(fields), -1).T.ravel())
     return pa.record_batch(
         {
             "recipient": recipients.astype(np.int64),
             "sender": np.full(len(recipients), sender, np.int64),
-            "records": binaries(records, bounds).cast(pa.binary()),
+            "fields": pa.ListArray.from_arrays(np.arange(len(bounds)) * len(fields), by_row),
         }
     )

@@ -16,16 +16,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnway import filesystem
 from cairnway.llm.archive import from_archive, to_archive
 from cairnway.llm.batches import offsets_of, text_batches
 from cairnway.llm.parcels import PARCEL_SCHEMA, Inbox, parcels, shard_of
 from cairnway.llm.pitman_yor import PitmanYorModel, with_parcels
 from cairnway.llm.restaurants import Franchise, ParentTotals
-from cairnway.llm.stages import stored
+from cairnway.llm.stages import stored, working_table
 from cairnway.llm.texts import id_and_text
 from cairnway.llm.word_pairs import KEY, TEXT_PER_BLOCK, TokenBlock
-from cairnway.session import scratch_path, shared_folder
+from cairnway.session import scratch_path
 
 BASE_SMOOTHING = 0.1
 
@@ -58,10 +57,9 @@ def score_documents(
 
     def scored(share: int) -> DataFrame:
         own = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_passes)) == share)
-        with filesystem.temporary_folder(spark, shared_folder(spark), "blocks") as folder:
-            blocks = own.mapInArrow(_blocks, "shard long, state binary")
-            answered = _answered(stored(blocks, f"{folder}/tokens"), model, scorer)
-            return stored(answered, scratch_path(spark, "scores"))
+        with working_table(spark) as store_blocks:
+            blocks = store_blocks(own.mapInArrow(_blocks, "shard long, state binary"))
+            return stored(_answered(blocks, model, scorer), scratch_path(spark, "scores"))
 
     scores = reduce(DataFrame.union, map(scored, range(n_passes)))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -103,9 +101,9 @@ def _places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _weigh_pairs(rows: pa.Table, received: pa.Table) -> pa.Table:
     inbox = Inbox(received, KEY)
-    weights = np.zeros(len(inbox.records), _WEIGHT)
+    weights = np.zeros(len(inbox.fields[0]), _WEIGHT)
     for state in map(from_archive, rows["state"]):
-        weights += np.pad(state["weights"], (0, 1))[_places(state["keys"], inbox.records)]
+        weights += np.pad(state["weights"], (0, 1))[_places(state["keys"], *inbox.fields)]
     return pa.table(inbox.reply(weights))
 
 
@@ -115,49 +113,47 @@ class _Scorer:
     samples: tuple[ParentTotals, ...]
     n_tokens: int
 
-    @property
-    def _word(self) -> np.dtype:
-        """A word's count and, per sample, its weight for backing off and parent's probability."""
-        each = (len(self.samples),)
-        return np.dtype([("count", "<i8"), ("backoff", "<f4", each), ("parent", "<f4", each)])
-
     def ask_for_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, state in _states(batches, "lexicon"):
             keys = state["lexicon"]
-            yield parcels(keys, shard_of(keys, self.franchise.n_word_shards), number)
+            yield parcels(shard_of(keys, self.franchise.n_word_shards), number, keys)
 
     def ask_for_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, state in _states(batches, *TokenBlock._fields):
             keys, _ = np.unique(TokenBlock(**state).pair_keys(), return_counts=True)
-            yield parcels(keys, shard_of(keys, self.franchise.n_pair_shards), number)
+            yield parcels(shard_of(keys, self.franchise.n_pair_shards), number, keys)
 
     def describe_words(self, rows: pa.Table, received: pa.Table) -> pa.Table:
-        """Answer from a table of the shard's words whose last row is the unknown word."""
+        """Each word's count and, per sample, its weight for backing off and parent's probability.
+
+        The shard's words are followed by the unknown word, which has no customers or tables.
+        """
         keys, count = np.empty(0, KEY), np.zeros(1, np.int64)
         seatings = np.zeros((len(self.samples), 3, 1), np.int64)
         for state in map(from_archive, rows["state"]):
             keys, count = state["keys"], np.r_[state["count"], count]
             seatings = np.concatenate([state["samples"], seatings], axis=2)
-        words, prior = np.empty(len(count), self._word), self.franchise.parent_prior
-        words["count"] = count
-        for sample, (totals, (opened, served, tables)) in enumerate(zip(self.samples, seatings)):
-            words["backoff"][:, sample] = self.franchise.context_prior.new_table_weight(opened)
+        figures, prior = [], self.franchise.parent_prior
+        for totals, (opened, served, tables) in zip(self.samples, seatings):
             in_parent = totals.weights(prior, served, tables)
-            words["parent"][:, sample] = in_parent / (prior.concentration + totals.n_customers)
+            figures.append(self.franchise.context_prior.new_table_weight(opened))
+            figures.append(in_parent / (prior.concentration + totals.n_customers))
         inbox = Inbox(received, KEY)
-        return pa.table(inbox.reply(words.take(_places(keys, inbox.records))))
+        places = _places(keys, *inbox.fields)
+        return pa.table(inbox.reply(count[places], *np.array(figures, _WEIGHT).take(places, 1)))
 
     def sum_block(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         state = from_archive(row["state"][0])
         doc_ids = pa.array(state.pop("doc_ids"), mask=state.pop("is_null"))
         block, of_pairs = TokenBlock(**state), np.array(answers["of_pairs"])
-        words = Inbox(answers.filter(~of_pairs), self._word).records
-        weights = Inbox(answers.filter(of_pairs), _WEIGHT).records
+        per_sample = [_WEIGHT, _WEIGHT] * len(self.samples)
+        count, *figures = Inbox(answers.filter(~of_pairs), np.int64, *per_sample).fields
+        [weights] = Inbox(answers.filter(of_pairs), _WEIGHT).fields
 
-        context, word, count = block.contexts(), block.tokens, words["count"].copy()
+        context, word = block.contexts(), block.tokens
         odds = weights[np.unique(block.pair_keys(), return_inverse=True)[1]].astype(float)
-        for backoff, parent in zip(words["backoff"].T, words["parent"].T):
-            odds += backoff.astype(float)[context] * parent.copy()[word] / len(self.samples)
+        for backoff, parent in zip(figures[::2], figures[1::2]):
+            odds += (backoff.astype(float) / len(self.samples)).take(context) * parent.take(word)
         odds /= self.franchise.context_prior.concentration + count[context]
         smoothed_total = self.n_tokens + BASE_SMOOTHING * (self.samples[0].n_words + 1)
 

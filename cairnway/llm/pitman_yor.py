@@ -24,12 +24,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnway import filesystem
 from cairnway.llm.parcels import PARCEL_SCHEMA, PARCELS_TYPE
 from cairnway.llm.restaurants import Franchise, ParentTotals, Prior
-from cairnway.llm.stages import stored
+from cairnway.llm.stages import stored, working_table
 from cairnway.llm.texts import whole_text
-from cairnway.session import scratch_path, shared_folder, ship_package
+from cairnway.session import scratch_path, ship_package
 
 TEXT_PER_PAIR_SHARD = 8 * 2**20
 PAIR_SHARDS_PER_WORD_SHARD = 2
@@ -82,21 +81,25 @@ def fit_pitman_yor(
     n_word_shards = math.ceil(n_shards / PAIR_SHARDS_PER_WORD_SHARD)
     franchise = Franchise(context_prior, parent_prior, n_samples, n_shards, n_word_shards, seed)
 
-    with filesystem.temporary_folder(spark, shared_folder(spark), "sweeps") as folder:
+    with (
+        working_table(spark) as store_counts,
+        working_table(spark) as store_pairs,
+        working_table(spark) as store_words,
+    ):
         seen = texts.mapInArrow(franchise.count_pairs, PARCEL_SCHEMA)
-        counted = stored(_each(seen, franchise.merge_pairs, _COUNTED_SCHEMA), f"{folder}/counted")
-        words = _each(counted.select(F.inline("counts")), franchise.merge_words, _SHARD_SCHEMA)
-        words, pairs = stored(words, f"{folder}/vocabulary"), counted
+        pairs = counted = store_counts(_each(seen, franchise.merge_pairs, _COUNTED_SCHEMA))
+        word_counts = counted.select(F.inline("counts"))
+        words = store_words(_each(word_counts, franchise.merge_words, _SHARD_SCHEMA))
         n_words = _total(words, "n_tables")
         totals, n_singles = [ParentTotals(n_words, 0, n_words)], _total(counted, "n_singles")
 
         for sweep in range(burn_in + n_samples + 1):
             if sweep:
                 seat = partial(franchise.seat_pairs, sweep, sweep > burn_in)
-                pairs = stored(_deliver(words, pairs, seat), f"{folder}/pairs-{sweep}")
+                pairs = store_pairs(_deliver(words, pairs, seat))
             parent = totals[-1]._replace(n_customers=n_singles + _total(pairs, "n_tables"))
             seat = partial(franchise.seat_parent, sweep, parent)
-            words = stored(_deliver(pairs, words, seat), f"{folder}/words-{sweep}")
+            words = store_words(_deliver(pairs, words, seat))
             totals.append(parent._replace(n_tables=_total(words, "n_tables")))
 
         weights = pairs.select("shard", "state")

@@ -1,4 +1,7 @@
-"""What one task does with one shard while :mod:`cairnway.llm.pitman_yor` fits a model."""
+"""What one task does with one shard while :mod:`cairnway.llm.pitman_yor` fits a model.
+
+A word has *opened* the tables in its own restaurant, and is *served* at tables in those of others.
+"""
 
 from __future__ import annotations
 
@@ -15,12 +18,6 @@ from cairnway.llm.parcels import Inbox, as_one_value, parcels, shard_of
 from cairnway.llm.seating import draw_tables
 from cairnway.llm.word_pairs import KEY, TEXT_PER_BLOCK, TokenBlock, pair_keys
 
-# A word has ``opened`` the tables in its own restaurant, and is ``served`` at those of others.
-_PAIR = np.dtype([("context", KEY), ("word", KEY), ("count", "<u4")])
-_COUNT = np.dtype([("key", KEY), ("opened", "<u4"), ("served", "<u4"), ("count", "<i8")])
-_TALLY = np.dtype([("key", KEY), ("opened", "<i8"), ("served", "<i8")])
-_DRAW = np.dtype([("pull", "<f4"), ("probability", "<f4")])
-
 
 @dataclass(frozen=True)
 class Prior:
@@ -74,12 +71,12 @@ class Franchise:
     def merge_pairs(self, received: pa.Table) -> pa.Table:
         """Total a shard's pairs, give each a first seating, and report its words' counts."""
         shard, discount = received["recipient"][0].as_py(), self.context_prior.discount
-        keys, ends, customers = _merged(Inbox(received, _PAIR).records)
+        keys, ends, customers = _merged(*Inbox(received, KEY, KEY, np.int32).fields)
         once = customers == 1
         lexicon, (context, word) = _numbered(ends)
         terms = ((context, once), (word, once), (word, customers))
         sums = [_sums(end, values, len(lexicon)) for end, values in terms]
-        counts = self._to_words(np.rec.fromarrays([lexicon, *sums], _COUNT), shard)
+        counts = self._to_words(shard, lexicon, *sums)
         singles = {"keys": keys[once], "weights": np.full(once.sum(), 1 - discount, np.float32)}
 
         lexicon, (context, word) = _numbered(ends[:, ~once])
@@ -96,21 +93,19 @@ class Franchise:
 
     def merge_words(self, received: pa.Table) -> pa.Table:
         """Total each word's count, and the tables of the pairs seen once that it is part of."""
-        seen = Inbox(received, _COUNT).records
-        keys, place = np.unique(seen["key"], return_inverse=True)
-        count, opened, served = (
-            _sums(place, seen[name], len(keys)) for name in ("count", "opened", "served")
-        )
+        keys, *figures = Inbox(received, KEY, np.int64, np.int64, np.int64).fields
+        keys, place = np.unique(keys, return_inverse=True)
+        opened, served, count = (_sums(place, values, len(keys)) for values in figures)
         state = {"keys": keys, "count": count, "opened": opened, "served": served}
         state["samples"] = np.empty((0, 3, len(keys)), np.int64)
         shard = received["recipient"][0].as_py()
-        return _row(shard, len(keys), state, self._to_words(seen[:0], shard))
+        return _row(shard, len(keys), state, self._to_words(shard, keys[:0]))
 
     def seat_pairs(self, sweep: int, is_kept: bool, row: pa.Table, received: pa.Table) -> pa.Table:
         """Seat the customers of a shard's pairs anew, given the draws for its words."""
         shard, state = row["shard"][0].as_py(), from_archive(row["state"][0])
-        draws = Inbox(received, _DRAW).records
-        rates = draws["pull"].astype(float)[state["context"]] * draws["probability"][state["word"]]
+        pulls, probabilities = Inbox(received, np.float32, np.float32).fields
+        rates = pulls.astype(float)[state["context"]] * probabilities[state["word"]]
         random = np.random.default_rng([self.seed, sweep, 1, shard])
         tables = draw_tables(state["customers"], rates, self.context_prior.discount, random)
         state["table_sum"] += is_kept * tables
@@ -121,11 +116,11 @@ class Franchise:
     ) -> pa.Table:
         """Seat the parent's customers for a shard's words anew, and answer with fresh draws."""
         shard, state = row["shard"][0].as_py(), from_archive(row["state"][0])
-        inbox, prior = Inbox(received, _TALLY), self.parent_prior
-        place = state["keys"].searchsorted(inbox.records["key"])
+        inbox, prior = Inbox(received, KEY, np.int64, np.int64), self.parent_prior
+        place = state["keys"].searchsorted(inbox.fields[0])
         opened, served = (
-            state[name] + _sums(place, inbox.records[name], len(state["keys"]))
-            for name in ("opened", "served")
+            state[name] + _sums(place, tally, len(state["keys"]))
+            for name, tally in zip(("opened", "served"), inbox.fields[1:])
         )
         # The parent is one restaurant, so all shards draw the same pull for it.
         pull = prior.draw_pull(parent.n_tables, np.random.default_rng([self.seed, sweep]))
@@ -137,8 +132,8 @@ class Franchise:
         shares = random.gamma(parent.weights(prior, served, tables))
         probabilities = shares / (prior.concentration + parent.n_customers)
         pulls = self.context_prior.draw_pull(opened, random)
-        draws = np.rec.fromarrays([pulls[place], probabilities[place]], _DRAW)
-        return _row(shard, tables.sum(), state, inbox.reply(draws))
+        draws = (drawn.astype(np.float32)[place] for drawn in (pulls, probabilities))
+        return _row(shard, tables.sum(), state, inbox.reply(*draws))
 
     def average_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reduce the pairs seen more than once to their keys and mean discounted counts."""
@@ -154,25 +149,23 @@ class Franchise:
         context, word, counts = block.counted_pairs()
         shards = shard_of(pair_keys(context, word), self.n_pair_shards)
         order = np.argsort(shards, kind="stable")
-        records = np.rec.fromarrays([context, word, counts], _PAIR)
-        return parcels(records.take(order), shards[order], 0)
+        return parcels(shards[order], 0, context[order], word[order], np.int32(counts[order]))
 
     def _pair_row(self, shard: int, state: dict, tables: np.ndarray) -> pa.Table:
         lexicon = state["lexicon"]
         sums = [_sums(state[end], tables, len(lexicon)) for end in ("context", "word")]
-        tallies = self._to_words(np.rec.fromarrays([lexicon, *sums], _TALLY), shard)
-        return _row(shard, tables.sum(), state, tallies)
+        return _row(shard, tables.sum(), state, self._to_words(shard, lexicon, *sums))
 
-    def _to_words(self, records: np.ndarray, shard: int) -> pa.RecordBatch:
-        return parcels(records, shard_of(records["key"], self.n_word_shards), shard)
+    def _to_words(self, shard: int, keys: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
+        return parcels(shard_of(keys, self.n_word_shards), shard, keys, *figures)
 
 
-def _merged(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merged(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The sorted keys of the distinct pairs, the keys of their two words, and their counts."""
-    keys, place = np.unique(pair_keys(seen["context"], seen["word"]), return_inverse=True)
+    keys, place = np.unique(pair_keys(contexts, words), return_inverse=True)
     ends = np.empty((2, len(keys)), KEY)
-    ends[0, place], ends[1, place] = seen["context"], seen["word"]
-    return keys, ends, _sums(place, seen["count"], len(keys))
+    ends[0, place], ends[1, place] = contexts, words
+    return keys, ends, _sums(place, counts, len(keys))
 
 
 def _numbered(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

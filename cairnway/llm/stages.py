@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from cairnway.filesystem import literal_pattern
+from pyspark.sql import DataFrame, SparkSession
+
+from cairnway.filesystem import literal_pattern, temporary_folder
 from cairnway.llm.batches import MEBIBYTE
+from cairnway.session import shared_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,3 +36,19 @@ def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(literal_pattern(path))
+
+
+@contextmanager
+def working_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that stores the next version of a table and deletes the one before.
+
+    The last version is deleted when the block ends.
+    """
+    with ExitStack() as current:
+
+        def store(df: DataFrame) -> DataFrame:
+            with current.pop_all():
+                folder = temporary_folder(spark, shared_folder(spark), "work")
+                return stored(df, f"{current.enter_context(folder)}/table")
+
+        yield store
