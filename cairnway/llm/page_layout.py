@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from itertools import takewhile
 
+from xxhash import xxh3_64_intdigest
+
 from cairnway.llm.html_tree import Element, parse_html, text_of
 
 # Elements, ARIA roles, and words in class or id names that mark what is not the article.
@@ -24,11 +27,15 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice notices pager pagination popup promo related replies share
     sharing sidebar social sponsor sponsored subscribe toolbar topbar""".split()
 )
+# Elements that frame an article but never wrap it, and those that pages are laid out with.
+_FRAME_TAGS = frozenset("aside footer header nav".split())
+_CONTAINER_TAGS = frozenset(["", *"center div form main section table tbody td tr".split()])
 # Words after which the rest of a name describes the page, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_OWN_HEADER = re.compile("(article|entry|post|story)[-_]*header", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
@@ -41,8 +48,10 @@ class Page:
         root, *below = parse_html(markup)
         self.elements = [root, *(element for element in below if element.n_chars)]
         self._furniture = self.within(self._marked_furniture())
-        self._articles = self._outermost("article") or self._outermost("main")
-        if not self._articles:
+        articles = self._outermost("article")
+        with_headline = self._around({e for e in self.elements if e.tag == "h1"} - self._furniture)
+        self._articles = [article for article in articles if article in with_headline] or articles
+        if not articles:
             self._furniture |= self.within(set(filter(_is_menu, self.elements)))
 
     def blocks(self) -> Iterator[Element]:
@@ -51,32 +60,22 @@ class Page:
 
     def prose(self) -> set[Element]:
         """The running text of the article and the elements around it, without boxes set into it."""
-        regions = self._articles or [self._densest()]
-        prose = {outer for region in regions for outer in _lineage(region)}
+        regions = self._articles or [self._densest(self.elements, self._furniture)]
         inside, half = set(regions), sum(region.n_chars for region in regions) / 2
         for element in self.elements:
             is_box = element.tag == "div" and element.attributes and element.n_chars < half
             if element.parent in inside and not is_box:
                 inside.add(element)
-        return prose | inside
+        return self._around(inside)
 
     def main_text(self, deleted: Collection[Element] = frozenset()) -> str:
-        """The text of the article, or else of the whole page, without furniture or ``deleted``."""
-        return text_of(self._articles or self.elements[:1], self._furniture.union(deleted))
+        """The text of the article, without furniture or the elements that are ``deleted``."""
+        without = self._furniture.union(deleted)
+        return text_of(self._articles or [self._unmarked_article(without)], without)
 
-    def _marked_furniture(self) -> set[Element]:
-        """Marked elements, except wrappers of the headline: a form around the whole page, say."""
-        marked = {element for element in self.elements if _kind(element) == "furniture"}
-        mains = [element for element in self.elements if _kind(element) == "main"]
-        in_landmark = self.within({e for e in self.elements if _kind(e) in ("article", "main")})
-        in_frame = self.within({element for element in marked if element.tag != "form"})
-        headlines = [
-            element
-            for element in self.elements
-            if element.tag == "h1" and (element in in_landmark or element not in in_frame)
-        ]
-        headlines.sort(key=lambda element: (element not in in_landmark, element in in_frame))
-        return marked.difference(*map(_lineage, mains[:1] + headlines[:1]))
+    def identity(self) -> int:
+        """A hash that pages share if they say the same, apart from their marked furniture."""
+        return xxh3_64_intdigest(text_of(self._articles or self.elements[:1], self._furniture)) >> 1
 
     def within(self, outer: set[Element]) -> set[Element]:
         """``outer`` and all elements inside them."""
@@ -86,30 +85,65 @@ class Page:
                 found.add(element)
         return found
 
+    def _around(self, inner: set[Element]) -> set[Element]:
+        """``inner`` and all elements that hold one of them."""
+        found = set(inner)
+        for element in self.elements[:0:-1]:
+            if element in found:
+                found.add(element.parent)
+        return found
+
+    def _marked_furniture(self) -> set[Element]:
+        """Marked elements, except wrappers of the headline: a form around the whole page, say."""
+        kinds = {element: _kind(element) for element in self.elements}
+        marked, articles, mains = (
+            [element for element in self.elements if kinds[element] == kind]
+            for kind in ("furniture", "article", "main")
+        )
+        half = self.elements[0].n_chars / 2
+        in_landmark = self.within({*articles, *mains})
+        in_frame = self.within({e for e in marked if e.tag in _FRAME_TAGS or e.n_chars < half})
+        headlines = [
+            element
+            for element in self.elements
+            if element.tag == "h1" and (element in in_landmark or element not in in_frame)
+        ]
+        headlines.sort(key=lambda element: (element not in in_landmark, element in in_frame))
+        return set(marked) - self._around({*mains[:1], *headlines[:1]})
+
     def _outermost(self, kind: str) -> list[Element]:
         found = [e for e in self.elements if e not in self._furniture and _kind(e) == kind]
         inside = self.within(set(found))
         return [element for element in found if element.parent not in inside]
 
-    def _densest(self) -> Element:
-        """The element with the most text of its own or in its own paragraphs."""
+    def _unmarked_article(self, without: set[Element]) -> Element:
+        """The least element around the headline, the densest text and blocks styled like it."""
+        scope = self.within({*self._outermost("main")} or {self.elements[0]})
+        left = [e for e in self.elements if e.is_block and e in scope and e not in without]
+        style = _style(self._densest(left, without))
+        headings = sorted((e for e in left if e.tag in ("h1", "h2", "h3")), key=lambda e: e.tag)
+        parts = [element for element in left if _style(element) == style] + headings[:1]
+        n_parts = Counter(parts)
+        for element in reversed(self.elements):
+            if parts and n_parts[element] == len(parts):
+                return element
+            n_parts[element.parent] += n_parts[element]
+        return self.elements[0]
+
+    def _densest(self, elements: list[Element], without: set[Element]) -> Element:
+        """The container with the most text of its own or in its own paragraphs."""
 
         def running_text(element: Element) -> int:
             return sum(
-                len(child.strip()) if isinstance(child, str) else child.n_chars * (child.tag == "p")
+                len(child.strip()) if isinstance(child, str) else child.n_chars
                 for child in element.children
+                if isinstance(child, str) or not (child.tag in _CONTAINER_TAGS or child in without)
             )
 
-        holders = (e for e in self.elements if e.tag != "p" and e not in self._furniture)
+        holders = (e for e in elements if e.tag in _CONTAINER_TAGS and e not in without)
         return max(holders, key=running_text, default=self.elements[0])
 
 
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
 def _is_menu(element: Element) -> bool:
     """Whether a block is a row or list of links and hardly anything else."""
     items = [child for child in element.children if isinstance(child, Element)]
@@ -119,6 +153,14 @@ def _is_menu(element: Element) -> bool:
     return element.is_block and is_links
 
 
+def _style(element: Element) -> tuple[str, str | None]:
+    return element.tag, _attribute_values(element.attributes).get("class")
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+
+
 def _kind(element: Element) -> str | None:
     if len(element.attributes) > 200:
         return _kind_of_tag.__wrapped__(element.tag, element.attributes)
@@ -128,7 +170,7 @@ def _kind(element: Element) -> str | None:
 @lru_cache(maxsize=4096)
 def _kind_of_tag(tag: str, attributes: str) -> str | None:
     """Whether a start tag says ``furniture``, ``article`` or ``main``."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    values = _attribute_values(attributes)
     role = values.get("role", "").lower()
     names = f"{values.get('class', '')} {values.get('id', '')}"
     if (
@@ -143,5 +185,5 @@ def _kind_of_tag(tag: str, attributes: str) -> str | None:
 
 
 def _names_furniture(name: str) -> bool:
-    words = map(str.lower, _NAME_WORD.findall(name))
+    words = map(str.lower, _NAME_WORD.findall(_OWN_HEADER.sub("", name)))
     return not _FURNITURE_WORDS.isdisjoint(takewhile(lambda w: w not in _DESCRIBING_WORDS, words))

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from cairnway.functions.values import column_named
 from cairnway.llm.batches import MEBIBYTE, text_batches
@@ -53,8 +52,8 @@ def find_site_templates(
     """Each ``host`` that has a template, with the digests of its subtrees.
 
     ``recurring`` subtrees are deleted around the article and in boxes within it. Articles also
-    quote each other, so their running text loses only the ``constant`` ones. Pages with the same
-    main text count once, so copies of an article never become a template. A host's lists cannot
+    quote each other, so their running text loses only the ``constant`` ones. Pages that say the
+    same count once, so copies of an article never become a template. A host's lists cannot
     outgrow the blocks of its average page divided by the share, however many pages it has.
     """
     ship_package(pages.sparkSession)
@@ -117,7 +116,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, 2 * MEBIBYTE):
         articles, digests = [], []
         for page in map(Page, batch["text"].to_pylist()):
-            articles.append(xxh3_64_intdigest(page.main_text()) >> 1)
+            articles.append(page.identity())
             digests.append([_ANY_PAGE, *{block.digest for block in page.blocks()}])
         yield pa.record_batch({"host": batch["host"], "article": articles, "digests": digests})
 

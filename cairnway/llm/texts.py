@@ -17,8 +17,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(name: str) -> Column:
-    """The text in column ``name``, with null read as empty."""
-    return F.coalesce(column_named(name), F.lit(""))
+    """Column ``name``, with null read as empty and bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(column_named(name), F.lit("")))
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:

@@ -19,6 +19,10 @@ MARKED = """<!DOCTYPE html><html><head><title>No</title><style>p > a {}</style><
 <section id="comments"><article><p>A much longer comment than the article is.</article></section>
 </main><aside>More</aside></div><footer>&copy;</footer></form>"""
 
+NAMELESS = """<div class=c1>Today: sunny</div><div class=c2><div><h1>Title</h1>by Ann</div>
+<div class=c3 id=a><p>First part.<h2>Then</h2><ul><li>a</ul></div><div class=c3 id=b>Second.</div>
+</div><div class=c4><div class=c5><p>Nice post!</div><div class=c5><p>I disagree.</div></div>"""
+
 
 def _pages(spark, rows):
     return small_table(spark, rows, "page_id long, url string, html string")
@@ -38,6 +42,9 @@ def _story(seed: int) -> str:
     "markup, text",
     [
         (MARKED, "Headline One &amp; two three 1 < 2! a b"),
+        (NAMELESS, "Title by Ann First part. Then a Second."),
+        ("<div class=sidebar-left><div class=post-header><h1>A</h1></div>b</div>", "A b"),
+        ("<article><h2>Teaser</h2></article><article><h1>A</h1>b</article>", "A b"),
         ("", ""),
         ("<nav>Only a menu</nav><footer>and a footer", ""),
         ("plain\n\ttext &notanentity &#" + "9" * 5_000 + ";", "plain text ¬anentity \ufffd"),
@@ -46,7 +53,7 @@ def _story(seed: int) -> str:
         ("<article>kept</article><script>never closed <p>gone", "kept"),
         ("<div>" * 30_000 + "deep" + "</i>" * 30_000, "deep"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_markup_alone(markup, text):
     assert Page(markup).main_text() == text
@@ -79,6 +86,11 @@ def test_copies_and_quotations_stay_but_a_line_in_every_article_goes(spark):
     assert ") Exchange" not in physical_plan(found)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    pages = spark.sql("SELECT 1 AS page_id, 'a.example' AS url, string(X'61FF62') AS html")
+    assert extract_main_text(pages).first().text == "a\ufffdb"
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long = " ".join(prose(1, 200_000).split())
     rows = [(None, None, None), (1, "", ""), *[(2, "not a url", "<p>twice")] * 2, (3, "/", long)]
