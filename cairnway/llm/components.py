@@ -1,8 +1,8 @@
 """Connected components of any graph, by contracting it until one task can finish it.
 
-In a round every node joins the neighbour, or itself, with the least hash. Whatever the shape of
+In one step every node joins the neighbour, or itself, with the least hash. Whatever the shape of
 the graph, that is expected to merge a quarter of the nodes or more (Boegeholz, Brand and Todor,
-"In-database connected component analysis", 2020), so even a long chain takes few rounds.
+"In-database connected component analysis", 2020), so even a long chain takes few steps.
 """
 
 from __future__ import annotations
@@ -66,21 +66,21 @@ class Forest:
         return pa.record_batch({"node": self.nodes, "other": self.roots})
 
 
-def _components(links: DataFrame, round_number: int) -> DataFrame:
+def _components(links: DataFrame, step: int) -> DataFrame:
     links = checkpointed(links)
     if links.count() <= LINKS_PER_TASK:
         return checkpointed(links.repartition(1).mapInArrow(_to_stars, LINKS_SCHEMA))
 
-    merges = _merges(links, round_number)
+    merges = _merges(links, step)
     shrunk = _renamed(checkpointed(_renamed(links, "node", merges)), "other", merges)
     shrunk = shrunk.where("node != other").distinct().mapInArrow(_to_stars, LINKS_SCHEMA)
-    later_merges = _components(shrunk, round_number + 1)
+    later_merges = _components(shrunk, step + 1)
     return checkpointed(_renamed(merges, "other", later_merges).unionByName(later_merges))
 
 
-def _merges(links: DataFrame, round_number: int) -> DataFrame:
+def _merges(links: DataFrame, step: int) -> DataFrame:
     """Links from the nodes that choose the same neighbour to the smallest of them."""
-    hashes = [F.xxhash64(end, F.lit(round_number)) for end in ("node", "other")]
+    hashes = [F.xxhash64(end, F.lit(step)) for end in ("node", "other")]
     choice = F.when(hashes[0] <= hashes[1], F.col("node")).otherwise(F.col("other"))
     choices = checkpointed(
         links.withColumn("end", F.explode(F.array("node", "other")))

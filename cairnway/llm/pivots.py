@@ -1,6 +1,6 @@
 """Find all fingerprints within a few bits of each other from their distances to fixed pivots.
 
-A fingerprint's row of the *pivot table* holds its Hamming distance to each of many reference
+A fingerprint's row of the *pivot table* holds its Hamming distance to each of many fixed
 fingerprints. By the triangle inequality, two fingerprints are at least as far apart as the
 greatest difference between their rows. Pairs are discarded on that bound alone, and only the
 survivors' bits are compared.
@@ -35,7 +35,7 @@ _PAIRS_AT_ONCE = 2**17
 
 
 def pivot_families(max_distance: int) -> np.ndarray:
-    """The reference fingerprints, one row for each family."""
+    """The pivots, one row for each family."""
     n_families = max_distance + 1
     blocks = [sum(1 << bit for bit in range(first, 64, n_families)) for first in range(n_families)]
     shape = (n_families, 1 + PIVOTS_PER_FAMILY)

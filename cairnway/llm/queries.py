@@ -77,7 +77,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_report(load(spark, data_dir, "documents"))
+    return packing_report(load(spark, data_dir, "documents")).drop("token_ids")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +101,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` into sequences of 2048 tokens, and list the pieces with their checksums."""
+    """Pack ``docs`` into sequences of 2048 tokens, and list the pieces with ids and checksums."""
     tokenizer = DocumentTokenizer.load(docs.sparkSession, VOCABULARY, end_id=1)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packed_pieces(pack_documents(docs, tokenizer, capacity=2048)).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 
