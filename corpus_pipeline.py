@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences, and list where each piece went."""
+    """Pack the documents' tokens into sequences: a row for each piece, with its place and ids."""
     return packing_report(docs)
 
 
