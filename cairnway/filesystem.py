@@ -126,22 +126,30 @@ def set_aside(spark: SparkSession, path: str, parent: str) -> str:
     return aside
 
 
+def swap_in(spark: SparkSession, source: str, target: str, parent: str) -> None:
+    """Move ``source`` to ``target``. What is there is set aside, and put back on a failure."""
+    earlier = set_aside(spark, target, parent) if exists(spark, target) else None
+    try:
+        rename(spark, source, target)
+    except BaseException:
+        if earlier:
+            rename(spark, earlier, target)
+        raise
+
+
 @contextmanager
 def staged(spark: SparkSession, target: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to the new ``target`` if the block succeeds.
 
     Where renaming is atomic, as on HDFS, readers see all of the output or none of it. With
-    ``replace``, what is at ``target`` is set aside at the last moment, and put back on a failure.
+    ``replace``, what is at ``target`` is set aside at the last moment.
     """
     if not replace and exists(spark, target):
         raise FileExistsError(target)
     parent = parent_of(spark, target)
     with temporary_folder(spark, parent, "_staging") as staging:
         yield f"{staging}/draft"
-        earlier = set_aside(spark, target, parent) if replace and exists(spark, target) else None
-        try:
+        if replace:
+            swap_in(spark, f"{staging}/draft", target, parent)
+        else:
             rename(spark, f"{staging}/draft", target)
-        except BaseException:
-            if earlier:
-                rename(spark, earlier, target)
-            raise

@@ -2,7 +2,7 @@
 
 Greedy matching is sequential, but only nearby pairs affect each other. So space is cut into blocks,
 and each block matches what is certain whatever happens outside it. The few rows left in doubt along
-the edges are matched in further rounds, on shifted blocks. Candidates are pairs of distinct
+the edges are matched in further passes, on shifted blocks. Candidates are pairs of distinct
 positions, so rows stacked on one position are never paired all with all.
 """
 
@@ -49,13 +49,13 @@ def greedy_matches(
         rows.where(is_valid(at)).select(F.col(name).cast("long"), *degrees(at)).toDF("id", *LAT_LON)
         for rows, name, at in ((left, left_id, a), (right, right_id, b))
     ]
-    rounds = []
+    passes = []
     for number in count():
         block = _block(radius_m, number)
         stacks = (rows.groupBy(*LAT_LON, block).agg(F.min("id").alias("stack")) for rows in free)
         pairs, n_pairs = checkpointed_with_bound(grid_join(*stacks, LAT_LON, LAT_LON, radius_m))
-        if rounds and not n_pairs:
-            return reduce(DataFrame.union, rounds).toDF(left_id, right_id, "distance_m")
+        if passes and not n_pairs:
+            return reduce(DataFrame.union, passes).toDF(left_id, right_id, "distance_m")
 
         members = checkpointed(_members(free[0], pairs, 0).union(_members(free[1], pairs, 1)))
         blocks = F.explode(F.array_distinct(F.array("block", "block_right")))
@@ -65,15 +65,15 @@ def greedy_matches(
             .cogroup(members.groupBy("block"))
             .applyInArrow(_match_block, "left long, right long, distance_m double")
         )
-        rounds.append(matches)
+        passes.append(matches)
         free = [
             members.where(F.col("side") == side).join(matches, F.col("id") == F.col(name), "anti")
             for side, name in enumerate(("left", "right"))
         ]
 
 
-def _block(radius_m: float, round_number: int) -> Column:
-    side, dice = chord(BLOCK_IN_RADII * max(radius_m, 1)), random.Random(round_number)
+def _block(radius_m: float, pass_number: int) -> Column:
+    side, dice = chord(BLOCK_IN_RADII * max(radius_m, 1)), random.Random(pass_number)
     cube = (F.floor(part / side + dice.random()) for part in unit_vector(LAT_LON))
     return F.xxhash64(*cube).alias("block")
 

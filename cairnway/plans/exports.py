@@ -11,7 +11,7 @@ from cairnway.operators.compare import require_same_rows
 from cairnway.plans.tables import load
 from cairnway.session import on_all_cores, scratch_path
 from cairnway.sources.convert import Conversion, convert
-from cairnway.sources.csv_files import csv_scan, csv_sink, export_read_options
+from cairnway.sources.csv_files import csv_scan, csv_sink
 from cairnway.sources.parquet import read_back
 
 PARITY_YEAR = 1998
@@ -20,7 +20,7 @@ PARITY_YEAR = 1998
 def orders_csv_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the orders as CSV, convert that to Parquet, and total the Parquet copy by status."""
     target = target or scratch_path(spark, "orders")
-    orders = _converted(_exported(load(spark, data_dir, "orders"), target), target)
+    orders = _Export(load(spark, data_dir, "orders"), target).converted()
     cents = F.round(finite(F.col("o_totalprice")) * 100).cast("bigint")
     return orders.groupBy(null_if_empty(F.col("o_orderstatus")).alias("o_orderstatus")).agg(
         F.count("*").alias("n_orders"), F.sum(cents).alias("total_cents")
@@ -33,21 +33,22 @@ def documents_through_csv(
     """Carry the documents through CSV into Parquet; fails unless the copy equals the original."""
     target = target or scratch_path(spark, "documents")
     documents = load(spark, data_dir, "documents")
-    copy = _converted(_exported(documents, target), target)
+    copy = _Export(documents, target).converted()
     require_same_rows(documents, copy)
     return copy
 
 
 def events_through_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the events as CSV and scan that, with microseconds, doubles and JSON intact."""
-    return _exported(load(spark, data_dir, "events"), target or scratch_path(spark, "events"))
+    target = target or scratch_path(spark, "events")
+    return _Export(load(spark, data_dir, "events"), target).scanned()
 
 
 def csv_parquet_parity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One year's revenue per return flag, from a CSV export and from its Parquet conversion."""
     target = target or scratch_path(spark, "lineitem")
-    as_csv = _exported(load(spark, data_dir, "lineitem"), target)
-    as_parquet = _converted(as_csv, target)
+    export = _Export(load(spark, data_dir, "lineitem"), target)
+    as_csv, as_parquet = export.scanned(), export.converted()
     revenue = finite(F.col("l_extendedprice")) * (1 - finite(F.col("l_discount")))
     return (
         as_csv.withColumn("file_format", F.lit("csv"))
@@ -58,15 +59,18 @@ def csv_parquet_parity(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
-def _exported(table: DataFrame, target: str) -> DataFrame:
-    """Write ``table`` to ``<target>/csv``, and scan those files."""
-    csv_sink(on_all_cores(table), f"{target}/csv")
-    return csv_scan(table.sparkSession, f"{target}/csv", table.schema, **export_read_options())
+class _Export:
+    """A table that has been written to ``<target>/csv``."""
 
+    def __init__(self, table: DataFrame, target: str):
+        self._table, self._csv, self._parquet = table, f"{target}/csv", f"{target}/parquet"
+        self._options = csv_sink(on_all_cores(table), self._csv)
 
-def _converted(export: DataFrame, target: str) -> DataFrame:
-    """Convert ``<target>/csv`` to ``<target>/parquet``, and scan that."""
-    table = f"{target}/parquet"
-    job = Conversion(f"{target}/csv", table, export.schema, read_options=export_read_options())
-    convert(export.sparkSession, job)
-    return read_back(export, table)
+    def scanned(self) -> DataFrame:
+        return csv_scan(self._table.sparkSession, self._csv, self._table.schema, **self._options)
+
+    def converted(self) -> DataFrame:
+        """Convert the files to ``<target>/parquet``, and scan that."""
+        job = Conversion(self._csv, self._parquet, self._table.schema, read_options=self._options)
+        convert(self._table.sparkSession, job)
+        return read_back(self._table, self._parquet)

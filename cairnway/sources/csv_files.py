@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairnway import filesystem
 from cairnway.filesystem import Paths, path_list
+from cairnway.functions.values import column_named
+from cairnway.sources.hidden import refuse_hidden_data
 
 # Left to itself Spark matches columns by position, escapes with a backslash and turns bad
 # values into null, all without a word.
@@ -48,24 +52,32 @@ def csv_scan(
     """
     if schema is not None and infer:
         raise ValueError("give a schema or ask for inference, not both")
+    refuse_hidden_data(spark, paths)
     reader = spark.read.options(**{**SAFE_READ_OPTIONS, "inferSchema": infer, **options})
     return (reader if schema is None else reader.schema(schema)).csv(path_list(paths))
 
 
-def csv_sink(df: DataFrame, path: str, **options: object) -> None:
-    """Export ``df`` to a new folder of CSV files; :func:`export_read_options` reads it exactly."""
+def csv_sink(df: DataFrame, path: str, **options: object) -> dict[str, object]:
+    """Export ``df`` to a new folder of CSV files; return the options that read it back exactly."""
     if len(df.columns) == 1 and not df.where(df[0].isNull()).isEmpty():
         raise ValueError("a row that is a single null would become an empty line, and be lost")
-    df.write.options(**{**EXACT_WRITE_OPTIONS, **options}).csv(path)
+    texts = [column_named(name) for name, kind in df.dtypes if kind == "string"]
+    has_break = reduce(or_, (text.contains(end) for text in texts for end in "\r\n"), F.lit(False))
+    breaks = Observation()
+    writer = df.observe(breaks, F.count_if(has_break)).write
+    writer.options(**{**EXACT_WRITE_OPTIONS, **options}).csv(path)
+    # Read line by line, a lone field of blanks would pass for an empty line.
+    return export_read_options(len(df.columns) == 1 or any(breaks.get.values())) | options
 
 
-def export_read_options() -> dict[str, object]:
+def export_read_options(line_breaks: bool = True) -> dict[str, object]:
     """The reader options that undo :func:`csv_sink`.
 
     An export writes nothing for null and ``""`` for the empty string. The reader keeps the two
     apart only if it has a marker for null, and a fresh one cannot be the text of any field.
+    If no field holds ``line_breaks``, say so: only then can a large file be split over tasks.
     """
-    return {"multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
+    return {"multiLine": line_breaks, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
 
 
 def path_below(spark: SparkSession, file_uri: Column, root: str | None) -> Column:

@@ -108,8 +108,8 @@ def replace_partitions(
 
     ``key`` tells rows apart, and a row's partition must follow from it. A delivered row replaces
     the stored one with its key, so a delivery can be repeated. The files of other partitions are
-    neither read nor changed. Spark swaps the new partitions in one by one; use a
-    ``VersionedTable`` where they must change all at once.
+    neither read nor changed. The new partitions are swapped in one by one, and the old ones kept
+    beside the table as ``_replaced-*``; use a ``VersionedTable`` to change them all at once.
     """
     label, partitions = F.to_json(F.struct(*partition_by)), delivery.select(*partition_by)
     touched = dict(partitions.distinct().select(label, F.struct("*")).collect())
@@ -117,9 +117,12 @@ def replace_partitions(
     stored = read_back(delivery, path).where(label.isin(list(touched)))
     keys = delivery.select([key] if isinstance(key, str) else list(key))
     merged = delivery.unionByName(balanced_join(stored, keys, key, "anti"))
-    writer = partitioned_writer(merged, partition_by, compression)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return small_table(delivery.sparkSession, touched.values(), partitions.schema)
+    spark, beside = delivery.sparkSession, filesystem.parent_of(delivery.sparkSession, path)
+    with filesystem.temporary_folder(spark, beside, "_staging") as staging:
+        partitioned_writer(merged, partition_by, compression).parquet(draft := f"{staging}/draft")
+        for new in filesystem.matches(spark, literal_pattern(draft) + "/*=*" * len(partition_by)):
+            filesystem.swap_in(spark, new, path + new.removeprefix(draft), beside)
+    return small_table(spark, touched.values(), partitions.schema)
 
 
 def partitioned_writer(

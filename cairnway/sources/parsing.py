@@ -19,7 +19,6 @@ from cairnway.functions.values import column_named, null_if_empty
 from cairnway.session import shared_folder
 from cairnway.sources.csv_files import csv_scan, path_below
 from cairnway.sources.errors import fail_as_malformed, malformed_as_error
-from cairnway.sources.hidden import refuse_hidden_data
 from cairnway.sources.parquet import parquet_sink, read_back
 from cairnway.sources.records import FILE, PLACE, TEXT, read_records
 
@@ -107,7 +106,6 @@ def parse_with_options(
     root: str | None = None,
 ) -> DataFrame:
     """Parse with Spark's own reader, which knows other formats but not why a record is bad."""
-    refuse_hidden_data(spark, paths)
     keep_bad = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": TEXT}
     with_text = T.StructType([*schema, T.StructField(TEXT, T.StringType())])
     return csv_scan(spark, paths, with_text, **{**options, **keep_bad}).withColumns(

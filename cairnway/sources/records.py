@@ -5,8 +5,8 @@ copes by giving each whole file to one task. Here every file, whatever its size,
 in the blocks that Spark cuts it into, and each scan task assembles its own records.
 
 For that, a block must know whether it starts inside a quoted field. Files of several blocks are
-therefore surveyed first, which takes a few numbers from each block. Of the text, only the parts of
-records that cross the edge of a block are ever shuffled.
+therefore summarised first, which takes a few numbers from each block. Of the text, only the parts
+of records that cross the edge of a block are ever shuffled.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ TEXT = "_text"
 
 _RECORDS = f"{FILE} string, {PLACE} long, {TEXT} string"
 _PARTS = f"{_RECORDS}, offset long"
-_SURVEY = "block long, uri string, offset long, ends_inside array<boolean>, n_begun array<long>"
+_SUMMARY = "block long, uri string, offset long, ends_inside array<boolean>, n_begun array<long>"
 
 
 def read_records(
@@ -80,7 +80,8 @@ def read_records(
 
 def _across_blocks(lines: DataFrame, reader: _BlockReader) -> DataFrame:
     """The records of files that may have several blocks."""
-    starts = checkpointed(_starts(lines.where("NOT is_whole").mapInArrow(reader.survey, _SURVEY)))
+    blocks = lines.where("NOT is_whole").mapInArrow(reader.summarise, _SUMMARY)
+    starts = checkpointed(_starts(blocks))
     records = _with_starts(lines, starts, "left").mapInArrow(reader.whole_records, _RECORDS)
     at_edges = starts.where("starts_inside OR ends_inside")
     if at_edges.isEmpty():
@@ -107,7 +108,7 @@ def _lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _starts(survey: DataFrame) -> DataFrame:
+def _starts(blocks: DataFrame) -> DataFrame:
     """Whether each block starts and ends inside a field, and the place of its first own record.
 
     A block either settles the state whatever it was, or keeps it, or flips it.
@@ -122,7 +123,7 @@ def _starts(survey: DataFrame) -> DataFrame:
     never_closed = ends_inside & F.lead("offset").over(in_file).isNull()
     failure = fail_as_malformed(F.col("uri"), F.lit(NEVER_CLOSED))
     return (
-        survey.withColumn("n_flips", F.count_if(flips).over(earlier))
+        blocks.withColumn("n_flips", F.count_if(flips).over(earlier))
         .withColumn("state", state.cast("int"))
         .select(
             "block",
@@ -155,7 +156,7 @@ class _BlockReader:
     delimiter: str
     prefix: str
 
-    def survey(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How each block ends, and how many records it begins, for both ways that it can start."""
         for block, runs in groupby(runs_of_blocks(batches), itemgetter(0)):
             ends_inside, n_begun = [False, True], [0, 0]

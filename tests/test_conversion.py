@@ -95,6 +95,18 @@ def test_sorting_out_rejects_caches_nothing_and_reads_the_files_once(spark, tmp_
             assert "Scan text" not in plan and "InMemoryTable" not in plan
 
 
+@pytest.mark.usefixtures("either_reader")
+def test_paths_that_only_hadoop_can_open(spark, tmp_path):
+    mount = tmp_path.name.replace("_", "")
+    link = f"fs.viewfs.mounttable.{mount}.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    write_files(tmp_path / "raw", {"2024/a.csv": DIRTY})
+    raw, table, rejects = (f"viewfs://{mount}/data/{name}" for name in ("raw", "table", "rejects"))
+    job = Conversion(raw, table, SCHEMA, rejects, root=raw)
+    assert convert(spark, job) == (9, 5, 4)
+    assert_same_rows(job.read_rejects(spark), [("2024/a.csv", *record) for record in BROKEN])
+
+
 def test_an_existing_table_is_left_alone(spark, tmp_path):
     job = _job(tmp_path, CLEAN)
     convert(spark, job)

@@ -170,6 +170,16 @@ class TestSparksOwnReader:
         csv_sink(table, folder)
         assert_same_rows(csv_scan(spark, folder, table.schema, **export_read_options()), rows)
 
+    def test_an_export_without_line_breaks_is_read_in_many_tasks(self, spark, tmp_path):
+        rows = [[" ".join(cell.splitlines()) for cell in row] for row in _gibberish(500)]
+        rows += [[None, "", "\\N"], [None] * 3, ["\0", "\N{BOM}", "\uffff"], ["a", "b", "c"]]
+        table, folder = small_table(spark, rows, "a string, b string, c string"), f"{tmp_path}/out"
+        options = csv_sink(table.coalesce(1), folder)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+            found = csv_scan(spark, folder, table.schema, **options)
+            assert_same_rows(found, rows)
+            assert found.rdd.getNumPartitions() > 9
+
     def test_an_export_that_would_lose_a_row_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="empty line"):
             csv_sink(small_table(spark, [[None]], "a string"), f"{tmp_path}/out")
