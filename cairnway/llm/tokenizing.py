@@ -17,7 +17,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -130,9 +129,7 @@ class FragmentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(is_white_space(data[:-1]))
-        is_cut[blanks] = self._starts_word[data[blanks + 1]]
+        is_cut = self._safe_cuts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -145,23 +142,29 @@ class FragmentEncoder:
             self._known, self._ids, self._offsets = numbered.dictionary, ids, offsets
 
         fragments = numbered.indices.to_numpy()[n_known:]
-        lengths = np.diff(offsets)[fragments]
-        text_ids = ids[concatenated_ranges(offsets[fragments], lengths)]
+        lengths = np.diff(offsets).take(fragments)
+        text_ids = ids.take(concatenated_ranges(offsets.take(fragments), lengths))
         return text_ids, offsets_of(lengths)[cuts.searchsorted(text_offsets)]
 
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place in ``data``, its end included, whether no token can reach across it."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        blanks = np.flatnonzero(is_white_space(data[:-1]))
+        is_cut[blanks] = self._starts_word[data[blanks + 1]]
+        return is_cut
+
     def _encode_fragments(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many fragments per call, and tell them apart again by their lengths in bytes."""
-        strings, found = fragments.cast(pa.large_string()), [np.empty(0, TOKEN_ID)]
-        for start in range(0, len(strings), _FRAGMENTS_PER_CALL):
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [strings[start : start + _FRAGMENTS_PER_CALL].to_pylist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
+        """Encode fragments joined at safe cuts, and part them again by their lengths in bytes."""
+        data, offsets = flat_bytes(fragments)
+        stays_apart = ~self._safe_cuts(data)[offsets]
+        stays_apart[::_FRAGMENTS_PER_CALL] = True
+        stays_apart[:-1] |= np.diff(offsets) == 1
+        found = [np.empty(0, TOKEN_ID)]
+        for text in binaries(data, offsets[stays_apart]).cast(pa.large_string()).to_pylist():
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
             found.append(np.array(encoding.ids, TOKEN_ID))
         ids = np.concatenate(found)
-        fragment_ends = offsets_of(pc.binary_length(fragments).to_numpy())
-        return ids, offsets_of(self._token_bytes[ids]).searchsorted(fragment_ends)
+        return ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets)
 
 
 @lru_cache(maxsize=1)
