@@ -23,7 +23,7 @@ from cairnway.llm.tokenizing import TOKEN_ID, DocumentTokenizer
 from cairnway.llm.windows import OpenWindows, Piece, Window, merge_leftovers
 from cairnway.session import scratch_path
 
-TASKS_PER_MERGE = 64
+TASKS_PER_MERGE = 8
 
 # A sequence's id is the number of its task, then its own number within that task in these bits.
 _SEQUENCE_BITS = 32
@@ -71,7 +71,7 @@ def pack_documents(
     schema = from_arrow_schema(_SEQUENCES)
     packed = id_and_text(docs, id_column, text_column).mapInArrow(packer.pack_partition, schema)
     # Stored once, a lost task cannot come back with other windows than those already merged.
-    packed = stored(packed, scratch_path(docs.sparkSession, "packed"), "is_open")
+    packed = stored(packed, scratch_path(docs.sparkSession, "packed"))
     merged = (
         packed.where("is_open")
         .groupBy(F.floor(F.shiftright("sequence_id", _SEQUENCE_BITS) / TASKS_PER_MERGE))

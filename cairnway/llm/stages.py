@@ -23,7 +23,7 @@ _PARQUET_OPTIONS = {
 }
 
 
-def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and read it back, so that it outlives any executor.
 
     Nothing needs the shuffle files behind it after that, so Spark is told to free them at once.
@@ -32,7 +32,7 @@ def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, True)
     try:
-        df.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+        df.write.options(**_PARQUET_OPTIONS).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(literal_pattern(path))
