@@ -7,6 +7,7 @@ of J. Gan and Y. Tao, "DBSCAN Revisited: Mis-Claim, Un-Fixability, and Approxima
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,10 +67,11 @@ def density_clusters(
     """
     points = _in_cubes(points, point_id, at, radius_m)
     positions, grid = _positions(points, radius_m)
-    positions = _with_core_flag(positions, grid, min_points)
+    flagged = _with_core_flag(positions, grid, min_points)
+    positions, _, n_others = checkpointed_with_bound(flagged, ~F.col("is_core"))
     core = positions.where("is_core")
     core = grid.join(core, _clustered_cubes(core, grid), "cube").select(*LAT_LON, "cluster_id")
-    border = _border(positions.where("not is_core"), core, grid)
+    border = _border(positions.where("not is_core"), core, grid.of(n_others))
     roles = core.withColumn("point_role", F.lit("core")).unionByName(
         border.withColumn("point_role", F.lit("border"))
     )
@@ -87,17 +89,22 @@ def _in_cubes(points: DataFrame, point_id: str, at: Position, radius_m: float) -
 
 @dataclass(frozen=True)
 class _Grid:
-    """Joins with tables that have at most a row for each position, and so need no measuring."""
+    """Joins whose right sides are known to have at most ``n_rows``, and so need no measuring."""
 
     radius_m: float
-    n_positions: int
+    n_rows: int
 
-    def join(self, left: DataFrame, right: DataFrame, on: str | Position, how="inner") -> DataFrame:
-        return balanced_join(left, right, on, how, self.n_positions)
+    def of(self, n_rows: int) -> _Grid:
+        return _Grid(self.radius_m, n_rows)
+
+    def join(
+        self, left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        return balanced_join(left, right, on, how, self.n_rows)
 
     def neighbours(self, left: DataFrame, right: DataFrame, n_radii: int = 1) -> DataFrame:
         reach_m = n_radii * self.radius_m
-        return grid_join(left, right, LAT_LON, LAT_LON, reach_m, right_at_most=self.n_positions)
+        return grid_join(left, right, LAT_LON, LAT_LON, reach_m, right_at_most=self.n_rows)
 
 
 def _positions(points: DataFrame, radius_m: float) -> tuple[DataFrame, _Grid]:
@@ -124,7 +131,7 @@ def _with_core_flag(positions: DataFrame, grid: _Grid, min_points: int) -> DataF
         .where(too_few)
     )
     flagged = positions.join(not_core.hint("shuffle_hash"), list(LAT_LON), "left")
-    return checkpointed(flagged.withColumn("is_core", F.isnull("n_points")).drop("n_points"))
+    return flagged.withColumn("is_core", F.isnull("n_points")).drop("n_points")
 
 
 def _border(others: DataFrame, core: DataFrame, grid: _Grid) -> DataFrame:
@@ -143,20 +150,22 @@ def _clustered_cubes(positions: DataFrame, grid: _Grid) -> DataFrame:
     neighbours, which their boxes and outlines settle for nearly every pair.
     """
     cubes, n_cubes = checkpointed_with_bound(_outlined_cubes(positions))
-    is_costly = ~F.col("certain") & (F.col("comparisons") > CHEAP_COMPARISONS)
-    nearby = _nearby_cubes(cubes, _Grid(grid.radius_m, n_cubes))
-    pairs, n_costly = checkpointed_with_bound(nearby, is_costly)
+    is_cheap = ~F.col("certain") & (F.col("comparisons") <= CHEAP_COMPARISONS)
+    is_costly = ~F.col("certain") & ~is_cheap
+    nearby = _nearby_cubes(cubes, grid.of(n_cubes))
+    pairs, n_pairs, n_cheap, n_costly = checkpointed_with_bound(nearby, is_cheap, is_costly)
     links = pairs.where("certain").select("node", "other", "cube.*")
-    cheap = pairs.where(~F.col("certain") & ~is_costly)
-    links = links.union(_confirmed(cheap, positions, grid.radius_m))
-    components = connected_components(links)
+    if n_cheap:
+        links = links.union(_confirmed(pairs.where(is_cheap), positions, grid.of(2 * n_cheap)))
+    components = connected_components(links, n_pairs)
 
     # Two crowded cubes are nearly always connected through others, and then need no comparing.
     if n_costly:
         costly = _unconnected(pairs.where(is_costly), components)
-        bridges, n_bridges = checkpointed_with_bound(_confirmed(costly, positions, grid.radius_m))
+        bridges = _confirmed(costly, positions, grid.of(2 * n_costly))
+        bridges, n_bridges = checkpointed_with_bound(bridges)
         if n_bridges:
-            components = connected_components(links.union(bridges))
+            components = connected_components(links.union(bridges), n_pairs)
 
     cluster_id = F.coalesce("component", "node").alias("cluster_id")
     return checkpointed(cubes.join(components, "node", "left").select("cube", "weight", cluster_id))
@@ -204,7 +213,7 @@ def _nearby_cubes(cubes: DataFrame, grid: _Grid) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, positions: DataFrame, radius_m: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, positions: DataFrame, grid: _Grid) -> DataFrame:
     """The links among ``pairs``, found by comparing positions.
 
     Each pair becomes two sides: one cube's members, and the box of the other. Only the members
@@ -219,15 +228,16 @@ def _confirmed(pairs: DataFrame, positions: DataFrame, radius_m: float) -> DataF
     ]
     sides = pairs.select("node", "other", "cube", F.inline(F.array(*ends)))
     members = positions.select(F.col("cube").alias("member_of"), *LAT_LON)
-    vector = unit_vector(LAT_LON)
+    vector, radius_m = unit_vector(LAT_LON), grid.radius_m
     facing, n_facing = checkpointed_with_bound(
-        balanced_join(members, sides, "member_of")
+        grid.join(members, sides, "member_of")
         .where(squared_gap((vector, vector), _box()) <= outer_chord(radius_m) ** 2)
         .select("node", "other", *LAT_LON, "cube", F.expr("member_of = cube").alias("is_first"))
     )
     far_side = facing.where("not is_first").selectExpr("node", "other", "lat to_lat", "lon to_lon")
     return (
-        balanced_join(facing.where("is_first"), far_side, ["node", "other"], right_at_most=n_facing)
+        grid.of(n_facing)
+        .join(facing.where("is_first"), far_side, ["node", "other"])
         .where(great_circle_m(LAT_LON, ("to_lat", "to_lon")) <= radius_m)
         .select("node", "other", "cube.*")
         .distinct()

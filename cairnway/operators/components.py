@@ -8,6 +8,8 @@ around the globe takes no more passes than there are block sizes, about four.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,14 +26,14 @@ LINKS_PER_TASK = 1_000_000
 _WHOLE_GLOBE = 2**62
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_links: float = math.inf) -> DataFrame:
     """Each linked ``node`` with its ``component``: the smallest node that a chain leads to.
 
     ``links`` has the columns ``node`` and ``other``, and the cube of either of the two as the
-    whole numbers ``x``, ``y`` and ``z``.
+    whole numbers ``x``, ``y`` and ``z``. ``n_links`` bounds their number, if that is known.
     """
     ship_package(links.sparkSession)
-    return _components(links, BLOCK_WIDTH_IN_CUBES)
+    return _components(links, BLOCK_WIDTH_IN_CUBES if n_links > LINKS_PER_TASK else _WHOLE_GLOBE)
 
 
 def _components(links: DataFrame, width: int) -> DataFrame:
@@ -49,9 +51,8 @@ def _components(links: DataFrame, width: int) -> DataFrame:
     if n_seams == 0:
         return roots.withColumnRenamed("root", "component")
     merged = _components(seams, BLOCK_GROWTH if n_seams > LINKS_PER_TASK else _WHOLE_GLOBE)
-    return balanced_join(roots, merged.withColumnRenamed("node", "root"), "root", "left").select(
-        "node", F.coalesce("component", "root").alias("component")
-    )
+    joined = balanced_join(roots, merged.toDF("root", "component"), "root", "left", 2 * n_seams)
+    return joined.select("node", F.coalesce("component", "root").alias("component"))
 
 
 def _link_to_roots(links: pa.Table) -> pa.Table:

@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,15 +68,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpointed_with_bound(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """:func:`checkpointed`, and an upper bound on its rows, or those ``where``, without a job.
+def checkpointed_with_bound(df: DataFrame, *conditions: Column) -> tuple:
+    """:func:`checkpointed`, then upper bounds on its rows and on those that meet each condition.
 
-    The bound is their number, unless a task was run again and counted twice.
+    The bounds cost no job. They are exact, unless a task was run again and counted twice.
     """
-    rows = Observation()
-    stored = checkpointed(df.observe(rows, F.count_if(F.lit(True) if where is None else where)))
+    name = f"bounds_{uuid.uuid4().hex}"
+    observed = df.observe(name, F.count("*"), *map(F.count_if, conditions))
+    stored = checkpointed(observed)
     # Spark drops the observer from a plan that it finds to be empty.
-    return stored, sum(rows.get.values())
+    counts = observed._jdf.queryExecution().observedMetrics().get(name)
+    numbers = range(len(conditions) + 1)
+    return stored, *(counts.get().getLong(n) if counts.isDefined() else 0 for n in numbers)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
