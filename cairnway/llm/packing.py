@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cairnway.llm.stages import stored
+from cairnway.llm.stages import batches_of, stored
 from cairnway.llm.texts import id_and_text
-from cairnway.llm.tokenizing import TOKEN_ID, DocumentTokenizer
+from cairnway.llm.tokenizing import TEXT_AT_ONCE, TOKEN_ID, DocumentTokenizer
 from cairnway.llm.windows import OpenWindows, Piece, Window, merge_leftovers
 from cairnway.session import scratch_path
 
@@ -71,7 +71,8 @@ def pack_documents(
     schema = from_arrow_schema(_SEQUENCES)
     packed = id_and_text(docs, id_column, text_column).mapInArrow(packer.pack_partition, schema)
     # Stored once, a lost task cannot come back with other windows than those already merged.
-    packed = stored(packed, scratch_path(docs.sparkSession, "packed"))
+    with batches_of(docs.sparkSession, TEXT_AT_ONCE):
+        packed = stored(packed, scratch_path(docs.sparkSession, "packed"))
     merged = (
         packed.where("is_open")
         .groupBy(F.floor(F.shiftright("sequence_id", _SEQUENCE_BITS) / TASKS_PER_MERGE))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from cairnway.filesystem import literal_pattern, temporary_folder
 from cairnway.llm.batches import MEBIBYTE
 from cairnway.session import shared_folder
 
+_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows can be megabytes of binary data, so row groups are kept small and measured after each row.
@@ -29,12 +30,8 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     Nothing needs the shuffle files behind it after that, so Spark is told to free them at once.
     """
     spark = df.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, True)
-    try:
+    with _setting(spark, _FREE_SHUFFLE_FILES, True):
         df.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(literal_pattern(path))
 
 
@@ -52,3 +49,18 @@ def working_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
                 return stored(df, f"{current.enter_context(folder)}/table")
 
         yield store
+
+
+def batches_of(spark: SparkSession, n_bytes: int) -> AbstractContextManager:
+    """Have the jobs of a block send Python small batches; each is held several times off-heap."""
+    return _setting(spark, _BYTES_PER_BATCH, n_bytes)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

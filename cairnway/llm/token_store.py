@@ -27,8 +27,9 @@ from cairnway import filesystem
 from cairnway.functions.values import column_named
 from cairnway.llm.addressable import AddressableIds, encode_ids
 from cairnway.llm.batches import binaries, offsets_of
+from cairnway.llm.stages import batches_of
 from cairnway.llm.texts import id_and_text
-from cairnway.llm.tokenizing import DocumentTokenizer, Tokenized
+from cairnway.llm.tokenizing import TEXT_AT_ONCE, DocumentTokenizer, Tokenized
 from cairnway.operators.joins import balanced_join
 from cairnway.session import checkpointed, ship_package
 
@@ -147,7 +148,7 @@ def write_token_store(
         .select("doc_id", "text")
     )
     files = ordered.mapInArrow(partial(_segments, tokenizer, tokens_per_file), "content binary")
-    with filesystem.staged(spark, path) as draft:
+    with filesystem.staged(spark, path) as draft, batches_of(spark, TEXT_AT_ONCE):
         # The text writer copies bytes as they are, and commits only one attempt of each task.
         writer = files.select(F.col("content").cast("string")).write
         writer.option("maxRecordsPerFile", 1).text(f"{draft}/segments", "none", lineSep="\n")

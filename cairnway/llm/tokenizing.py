@@ -33,7 +33,8 @@ from cairnway.llm.texts import is_white_space
 from cairnway.session import ship_package
 
 TOKEN_ID = np.dtype("<u4")
-TEXT_AT_ONCE = 3 * MEBIBYTE
+# The batch size to ask Spark for. Batches over twice as large are cut.
+TEXT_AT_ONCE = 2 * MEBIBYTE
 REMEMBERED_FRAGMENTS = 400_000
 
 _FRAGMENTS_PER_CALL = 512
@@ -72,7 +73,7 @@ class DocumentTokenizer:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Tokenized]:
         """The documents of ``batches`` in order, a few megabytes of text at a time."""
         encoder = None
-        for batch in text_batches(batches, TEXT_AT_ONCE):
+        for batch in text_batches(batches, 2 * TEXT_AT_ONCE):
             encoder = encoder or text_encoder(self.definition.value)
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids, offsets[1:], self.end_id)
