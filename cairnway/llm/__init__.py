@@ -9,7 +9,7 @@ from cairnway.llm.chat_template import ChatTemplate
 from cairnway.llm.embedding_dedup import embedding_components
 from cairnway.llm.graph_search import GraphSettings
 from cairnway.llm.mixing import SourceMixer
-from cairnway.llm.neighbours import build_bit_code_index, nearest_neighbours
+from cairnway.llm.neighbours import build_bit_code_index, nearest_neighbours, neighbour_recall
 from cairnway.llm.packing import pack_documents, packed_pieces
 from cairnway.llm.perplexity import score_documents
 from cairnway.llm.pitman_yor import fit_pitman_yor
@@ -42,6 +42,7 @@ __all__ = [
     "keep_good_documents",
     "loss_texts",
     "nearest_neighbours",
+    "neighbour_recall",
     "pack_documents",
     "packed_pieces",
     "score_documents",

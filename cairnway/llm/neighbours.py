@@ -112,6 +112,22 @@ def nearest_neighbours(
     )
 
 
+def neighbour_recall(
+    index: BitCodeIndex, queries: DataFrame, confidence: float = 3.0, **search: object
+) -> float:
+    """The share of the true neighbours of ``queries`` that :func:`nearest_neighbours` finds.
+
+    The truth comes from scoring every vector exactly, so pass a sample. Without any it is 1.
+    """
+    found, truth = (
+        nearest_neighbours(index, queries, confidence=level, **search).select("query_id", "vec_id")
+        for level in (confidence, math.inf)
+    )
+    marked = truth.join(found.withColumn("is_found", F.lit(1)), truth.columns, "left")
+    n_found, n_true = marked.agg(F.count("is_found"), F.count("*")).first()
+    return n_found / n_true if n_true else 1.0
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str, group: str, n: int) -> DataFrame:
     """One ``vector`` for each ``id``, with its ``length`` and one of ``n`` groups."""
     vec_id, vector = column_named(id_column).cast("long"), column_named(vector_column)
@@ -154,6 +170,8 @@ class _ShardSearch:
 
     def _contenders(self, codes: BitCodes, values: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Which vectors' upper bounds reach a score that enough others are known to have."""
+        if self.confidence == math.inf:
+            return np.ones((len(units), len(values)), bool)
         n_needed = min(self.k + self.exclude_own_id, len(values))
         n_tried = min(2 * n_needed, len(values))
         rotation = random_rotation(values.shape[1], self.least_bits, self.seed)

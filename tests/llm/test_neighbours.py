@@ -9,7 +9,7 @@ import pytest
 
 from cairnway.llm import neighbours
 from cairnway.llm.bit_codes import BitCodes, random_rotation
-from cairnway.llm.neighbours import build_bit_code_index, nearest_neighbours
+from cairnway.llm.neighbours import build_bit_code_index, nearest_neighbours, neighbour_recall
 from cairnway.llm.vectors import unit_rows
 from cairnway.session import small_table
 from tests.llm.support import with_clashes
@@ -52,6 +52,7 @@ def test_recall_over_many_shards_and_blocks_follows_the_confidence(spark, monkey
         assert sorted(rows) == sorted(rows, key=lambda row: (row.query_id, -row.score))
         return len(best & {(row.query_id, row.vec_id) for row in rows}) / len(best)
 
+    assert neighbour_recall(index, table.where("vec_id < 200"), 0.0, k=10) == recall(0.0)
     assert recall(0.0) < 0.995 < recall(3.0)
 
 
