@@ -39,10 +39,10 @@ def stays(
 
     A fix starts a run if it is over ``radius_m`` from the run's first fix, or over ``max_gap_s``
     after the fix before. A run has its first fix's track, id and position, and ``started_at``,
-    ``ended_at`` and ``n_fixes``.
+    ``ended_at`` and ``n_fixes``. Fixes without a time are left out.
     """
     rows = fixes.where(is_valid(at)).select(track, time, fix_id, *at).toDF(*_ORDER, *LAT_LON)
-    ordered = _in_walkable_ranges(rows, radius_m, max_gap_s)
+    ordered = _in_walkable_ranges(rows.dropna(subset="time"), radius_m, max_gap_s)
     schema = ordered.select(*_ORDER, *LAT_LON, F.col("fix").alias("first")).schema
     is_first = F.col("fix") == F.col("first")
     return (

@@ -32,6 +32,8 @@ def compact_table(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_
     if rows_per_file < 1:
         raise ValueError("a file must be allowed at least one row")
     path = filesystem.qualified(spark, path)
+    if filesystem.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"the files of {path} are listed in a sink's log, and must stay")
     journal = f"{filesystem.parent_of(spark, path)}/_compacted-{path.rpartition('/')[2]}"
     rewritten = _swap_in(spark, path, journal)
     if stored_schema(spark, path) is None:
@@ -61,12 +63,16 @@ def _files_to_merge(rows: DataFrame, path: str, rows_per_file: int) -> DataFrame
     folder = F.regexp_replace(path_below(rows.sparkSession, F.col("file"), path), "/?[^/]*$", "")
     in_folder = Window.partitionBy("folder")
     n_files, n_rows, most = (of("count").over(in_folder) for of in (F.count, F.sum, F.max))
-    is_compact = (n_files == F.ceil(n_rows / rows_per_file)) & (most <= rows_per_file)
+    is_compact = (n_files == F.ceil(n_rows / rows_per_file)) & (most <= rows_per_file) | (most == 0)
     before = F.sum("count").over(in_folder.orderBy("file")) - F.col("count")
     swap = F.concat_ws("-", n_files, F.hex("folder"))
+    listing = rows.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
+    even_if_empty = listing.load(literal_pattern(path)).select("_metadata.file_path", F.lit(0))
     return (
-        rows.groupBy("file")
-        .count()
+        rows.select("file", F.lit(1).alias("count"))
+        .union(even_if_empty)
+        .groupBy("file")
+        .agg(F.sum("count").alias("count"))
         .withColumn("folder", folder)
         .withColumns({"is_compact": is_compact, "before": before, _SWAP: swap})
         .where("NOT is_compact")

@@ -68,6 +68,7 @@ def test_files_that_fail_the_check_replace_nothing(spark, table, monkeypatch):
 
 def test_tables_without_partitions_or_without_rows(spark, rows, tmp_path):
     rows.write.parquet(f"{tmp_path}/flat")
+    rows.limit(0).write.mode("append").parquet(f"{tmp_path}/flat")
     convert.main(["compact", f"{tmp_path}/flat"])
     assert _sizes(tmp_path / "flat") == {60: 1}
     rows.limit(0).write.partitionBy("part").parquet(f"{tmp_path}/empty")
