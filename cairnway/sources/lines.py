@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 from cairnway.sources.errors import malformed
 
+TOO_LONG = "a quoted field runs on for too long, so a quote is astray"
 NEVER_CLOSED = "a quote is never closed"
 CLOSED_MIDWAY = "a quoted field with line breaks is closed before its end, so a quote is astray"
 
@@ -66,13 +67,14 @@ class Assembler:
         head: The lines at the start that belong to a record begun in an earlier block.
         tail: The lines at the end that begin a record which goes on in a later block.
         next_place: The number in its file of the next record to be finished.
+        longest_joined: The most bytes, line ends included, seen of any record of several lines.
     """
 
     def __init__(self, file_path: str, delimiter: str, starts_inside: bool, first_place: int):
         self._file_path, self._delimiter, self._in_head = file_path, delimiter, starts_inside
         self.head: list[pa.Array] = []
         self.tail: list[pa.Array] = []
-        self.next_place = first_place
+        self.next_place, self.longest_joined = first_place, 0
 
     def records(self, lines: pa.Array) -> pa.Array:
         """The records that ``lines`` finish, without empty ones and without their line endings."""
@@ -90,6 +92,7 @@ class Assembler:
         found = self._joined(lines[:n_finished], ends) if n_finished else lines[:0]
         if n_finished < len(lines):
             self.tail.append(lines[n_finished:])
+            self._note_length(sum(_lengths(part).sum() for part in self.tail))
         self.next_place += len(found)
         return found
 
@@ -100,13 +103,18 @@ class Assembler:
             lines, self.tail = pc.binary_join(grouped, pa.scalar("\n", lines.type)), []
             # Arrow's matcher never backtracks, and so has no possessive repeats.
             pattern = joined_record_pattern(self._delimiter).replace("*+", "*").replace("++", "+")
-            if pc.match_substring_regex(lines.filter(np.diff(offsets) > 1), pattern).false_count:
+            several = lines.filter(np.diff(offsets) > 1)
+            self._note_length(_lengths(several).max())
+            if pc.match_substring_regex(several, pattern).false_count:
                 raise malformed(self._file_path, CLOSED_MIDWAY)
         lines = lines.filter(is_filled(lines))
         if (has_return := pc.ends_with(lines, "\r")).true_count:
             return pc.if_else(has_return, pc.utf8_slice_codeunits(lines, 0, -1), lines)
         return lines
 
+    def _note_length(self, n_bytes: int) -> None:
+        self.longest_joined = max(self.longest_joined, n_bytes)
+
 
 def runs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
     """The ``line`` column in runs from one ``block``, each with the other values of its rows."""
@@ -118,5 +126,9 @@ def runs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa
             start = stop
 
 
+def _lengths(lines: pa.Array) -> np.ndarray:
+    return pc.binary_length(lines).to_numpy() + 1
+
+
 def _escaped(delimiter: str) -> str:
     return rf"\x{{{ord(delimiter):x}}}"

@@ -31,6 +31,7 @@ from cairnway.sources.hidden import refuse_hidden_data
 from cairnway.sources.lines import (
     CLOSED_MIDWAY,
     NEVER_CLOSED,
+    TOO_LONG,
     Assembler,
     Outcomes,
     is_filled,
@@ -42,6 +43,9 @@ FILE = "_file"
 PLACE = "_place"
 TEXT = "_text"
 
+# Lines that are joined beyond this size are no record, and must not exhaust a task's memory.
+MAX_RECORD_BYTES = 2**28
+
 _RECORDS = f"{FILE} string, {PLACE} long, {TEXT} string"
 _PARTS = f"{_RECORDS}, offset long"
 _SUMMARY = "block long, uri string, offset long, ends_inside array<boolean>, n_begun array<long>"
@@ -61,14 +65,14 @@ def read_records(
     CRLF, or a CR at the end of the file. Empty lines and a file's byte order mark are dropped.
 
     What cannot be divided into records fails the job: another encoding, or a quote that opens a
-    field and is never closed, or is closed amid a field on a later line. So do data files that
-    Spark would skip as hidden, unless ``paths`` are ``listed`` by Spark already.
+    field and is never closed, or only amid a field on a later line, or after ``MAX_RECORD_BYTES``.
+    So do data files that Spark would skip as hidden, unless ``paths`` were ``listed`` by Spark.
     """
     if not listed:
         refuse_hidden_data(spark, paths)
     ship_package(spark)
     prefix = "" if root is None else filesystem.absolute_path(spark, root).rstrip("/") + "/"
-    reader = _BlockReader(delimiter, prefix)
+    reader = _BlockReader(delimiter, prefix, MAX_RECORD_BYTES)
     text = spark.read.option("recursiveFileLookup", True).text(path_list(paths), lineSep="\n")
 
     # Spark applies a filter on the file size to its listing, and sizes blocks by what is left.
@@ -147,6 +151,9 @@ def _rejoined(parts: DataFrame, delimiter: str) -> DataFrame:
     record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
     failure = fail_as_malformed(F.col(FILE), F.lit(CLOSED_MIDWAY))
     checked = F.when(F.col(TEXT).rlike(joined_record_pattern(delimiter)), F.col(TEXT))
+    size = F.sum(F.octet_length(TEXT) + 1).over(Window.partitionBy(FILE, PLACE))
+    too_long = F.when(size > MAX_RECORD_BYTES, fail_as_malformed(F.col(FILE), F.lit(TOO_LONG)))
+    parts = parts.withColumn(TEXT, too_long.otherwise(F.col(TEXT)))
     joined = parts.groupBy(FILE, PLACE).agg(record.alias(TEXT))
     return joined.withColumn(TEXT, checked.otherwise(failure))
 
@@ -155,6 +162,7 @@ def _rejoined(parts: DataFrame, delimiter: str) -> DataFrame:
 class _BlockReader:
     delimiter: str
     prefix: str
+    max_record_bytes: int
 
     def summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How each block ends, and how many records it begins, for both ways that it can start."""
@@ -174,6 +182,8 @@ class _BlockReader:
             path, assembler = self._open(block)
             for _, lines in runs:
                 texts = assembler.records(lines)
+                if assembler.longest_joined > self.max_record_bytes:
+                    raise malformed(path, TOO_LONG)
                 places = np.arange(assembler.next_place - len(texts), assembler.next_place)
                 paths = pa.repeat(path, len(texts))
                 yield pa.record_batch({FILE: paths, PLACE: places, TEXT: texts})

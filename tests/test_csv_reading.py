@@ -113,6 +113,14 @@ class TestRecords:
         with pytest.raises(MalformedCsvError, match=f"x.csv.*{problem}"), malformed_as_error():
             read_records(spark, folder).collect()
 
+    def test_two_stray_quotes_cannot_gather_without_limit(self, spark, tmp_path, monkeypatch):
+        folder = write_files(tmp_path, {"x.csv": 'a\n"\n' + "1\n" * 50 + '"\n'})
+        monkeypatch.setattr("cairnway.sources.records.MAX_RECORD_BYTES", 104)
+        assert len(read_records(spark, folder).collect()) == 2
+        monkeypatch.setattr("cairnway.sources.records.MAX_RECORD_BYTES", 103)
+        with pytest.raises(MalformedCsvError, match="too long"), malformed_as_error():
+            read_records(spark, folder).collect()
+
     def test_reads_compressed_files(self, spark, tmp_path):
         (tmp_path / "x.csv.gz").write_bytes(gzip.compress(b'a;b\n1;"x\ny"\n'))
         found = scan_as_text(spark, str(tmp_path), str(tmp_path), delimiter=";")
