@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 MEBIBYTE = 2**20
 
@@ -56,6 +57,12 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each non-null string or binary."""
+    objects = values.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, objects), "<u8", len(objects))
+
+
 def binaries(items: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The bytes of the items between each two offsets, as one binary value each."""
     buffers = (offsets.astype(np.int64) * items.itemsize, np.ascontiguousarray(items).view("u1"))

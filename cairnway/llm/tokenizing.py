@@ -9,7 +9,7 @@ tokenizer is given whole texts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -17,25 +17,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from cairnway.llm.batches import (
-    MEBIBYTE,
-    binaries,
-    concatenated_ranges,
-    flat_bytes,
-    offsets_of,
-    text_batches,
-)
+from cairnway.llm.batches import MEBIBYTE, binaries, flat_bytes, hashes_of, offsets_of, text_batches
 from cairnway.llm.texts import is_white_space
 from cairnway.session import ship_package
 
 TOKEN_ID = np.dtype("<u4")
 # The batch size to ask Spark for. Batches over twice as large are cut.
 TEXT_AT_ONCE = 2 * MEBIBYTE
-REMEMBERED_FRAGMENTS = 400_000
+REMEMBERED_BYTES = 36 * MEBIBYTE
 
 _FRAGMENTS_PER_CALL = 512
 # The first bytes of all white space beyond ASCII, in UTF-8.
@@ -77,6 +71,7 @@ class DocumentTokenizer:
             encoder = encoder or text_encoder(self.definition.value)
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids, offsets[1:], self.end_id)
+            pa.default_memory_pool().release_unused()
             yield Tokenized(batch["doc_id"], np.diff(offsets) + 1, ended)
 
 
@@ -94,7 +89,7 @@ class WholeTextEncoder:
 
 
 class FragmentEncoder:
-    """Encodes only the fragments that it does not remember. It keeps the first ones it meets."""
+    """Encodes only the fragments that it does not remember."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
@@ -106,8 +101,7 @@ class FragmentEncoder:
         self._starts_word = np.arange(256) > 0x20
         doubtful = [*_WIDE_SPACE_STARTS, *(token.content.encode()[0] for token in added.values())]
         self._starts_word[doubtful] = False
-        self._known = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
+        self._memory = _Memory()
 
     @staticmethod
     def suits(tokenizer: Tokenizer) -> bool:
@@ -134,18 +128,10 @@ class FragmentEncoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        n_known = len(self._known)
-        numbered = pa.concat_arrays([self._known, binaries(data, cuts)]).dictionary_encode()
-        new_ids, new_offsets = self._encode_fragments(numbered.dictionary[n_known:])
-        ids = np.concatenate([self._ids, new_ids])
-        offsets = np.concatenate([self._offsets, self._offsets[-1] + new_offsets[1:]])
-        if n_known < REMEMBERED_FRAGMENTS and self._known.nbytes < 16 * REMEMBERED_FRAGMENTS:
-            self._known, self._ids, self._offsets = numbered.dictionary, ids, offsets
-
-        fragments = numbered.indices.to_numpy()[n_known:]
-        lengths = np.diff(offsets).take(fragments)
-        text_ids = ids.take(concatenated_ranges(offsets.take(fragments), lengths))
-        return text_ids, offsets_of(lengths)[cuts.searchsorted(text_offsets)]
+        fragments = binaries(data, cuts).dictionary_encode()
+        ids = self._memory.recall(fragments.dictionary, self._encode_fragments)
+        ids = ids.take(fragments.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(text_offsets)]
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """For each place in ``data``, its end included, whether no token can reach across it."""
@@ -154,7 +140,7 @@ class FragmentEncoder:
         is_cut[blanks] = self._starts_word[data[blanks + 1]]
         return is_cut
 
-    def _encode_fragments(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_fragments(self, fragments: pa.Array) -> pa.LargeListArray:
         """Encode fragments joined at safe cuts, and part them again by their lengths in bytes."""
         data, offsets = flat_bytes(fragments)
         stays_apart = ~self._safe_cuts(data)[offsets]
@@ -165,7 +151,35 @@ class FragmentEncoder:
             [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
             found.append(np.array(encoding.ids, TOKEN_ID))
         ids = np.concatenate(found)
-        return ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        first_ids = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        return pa.LargeListArray.from_arrays(first_ids, ids)
+
+
+class _Memory:
+    """The ids of the first fragments met, found by a hash and confirmed by their bytes."""
+
+    def __init__(self) -> None:
+        self._fragments = pa.array([b""], pa.large_binary())
+        self._ids = pa.array([[]], pa.large_list(pa.uint32()))
+        self._sorted_keys, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def recall(self, distinct: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each fragment; ``encode`` is asked for those that are new."""
+        keys = hashes_of(distinct)
+        order = np.argsort(keys)
+        keys, distinct = keys[order], distinct.take(order)
+        slots = self._sorted_keys.searchsorted(keys)
+        places = self._places[slots]
+        is_new = np.array(pc.not_equal(self._fragments.take(places), distinct))
+        new_ids = encode(new := distinct.filter(is_new))
+        found = pa.concat_arrays([self._ids.take(places[~is_new]), new_ids])
+        if self._fragments.nbytes + self._ids.nbytes + new_ids.nbytes < REMEMBERED_BYTES:
+            added = np.arange(len(new)) + len(self._ids)
+            self._sorted_keys = np.insert(self._sorted_keys, slots[is_new], keys[is_new])
+            self._places = np.insert(self._places, slots[is_new], added)
+            self._fragments = pa.concat_arrays([self._fragments, new])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return found.take(np.argsort(np.r_[order[~is_new], order[is_new]]))
 
 
 @lru_cache(maxsize=1)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cairnway.llm import tokenizing
-from cairnway.llm.batches import text_batches
+from cairnway.llm.batches import hashes_of, text_batches
 from cairnway.llm.queries import VOCABULARY
 from cairnway.llm.tokenizing import FragmentEncoder, WholeTextEncoder, text_encoder
 from tests.llm.support import ODD_TEXTS, prose
@@ -34,8 +34,9 @@ def test_any_texts_get_the_librarys_ids(plain_ids, texts):
     assert _encoded(text_encoder(BYTE_LEVEL), texts) == list(map(plain_ids, texts))
 
 
-def test_a_full_memory_changes_no_id(plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_FRAGMENTS", 20)
+def test_neither_a_full_memory_nor_equal_hashes_change_an_id(plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "hashes_of", lambda values: hashes_of(values) % 50)
     encoder = FragmentEncoder(Tokenizer.from_str(BYTE_LEVEL))
     for seed in range(3):
         texts = [prose(seed, 200), *ODD_TEXTS[1:]]
