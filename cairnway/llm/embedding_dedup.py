@@ -139,16 +139,16 @@ class _Shard(NamedTuple):
 
 
 def _linked(left: _Shard, right: _Shard, threshold: float, settings: GraphSettings) -> np.ndarray:
-    """The pairs that either side found. Within one shard, each is marked once."""
+    """Which pairs of a left and a right vector were found by either of the two."""
     linked = np.zeros((len(left.nodes), len(right.nodes)), bool)
-    for query, vector in right.search(threshold, settings).links(left.units):
+    for queries, vectors, verified in right.search(threshold, settings).links(left.units):
+        linked[np.ix_(queries, vectors)] |= verified
         if left is right:
-            pairs = np.sort([query, vector], axis=0)
-            query, vector = pairs[:, query != vector]
-        linked[query, vector] = True
+            linked[np.ix_(vectors, queries)] |= verified.T
+            linked[queries, queries] = False
     if left is not right:
-        for query, vector in left.search(threshold, settings).links(right.units):
-            linked[vector, query] = True
+        for queries, vectors, verified in left.search(threshold, settings).links(right.units):
+            linked[np.ix_(vectors, queries)] |= verified.T
     return linked
 
 
@@ -156,11 +156,15 @@ def _summary(left: _Shard, right: _Shard, linked: np.ndarray) -> pa.Table:
     left_links, right_links = np.zeros_like(left.copies), np.zeros_like(right.copies)
     forest, busy = Forest(), np.flatnonzero(linked.any(axis=1))
     for start in range(0, len(busy), _ROWS_AT_ONCE):
-        place, column = np.nonzero(linked[busy[start : start + _ROWS_AT_ONCE]])
-        row = busy[start + place]
-        np.add.at(left_links, row, right.copies[column])
-        np.add.at(right_links, column, left.copies[row])
-        forest.add(left.nodes[row], right.nodes[column])
+        rows = busy[start : start + _ROWS_AT_ONCE]
+        columns = np.flatnonzero(linked[rows].any(axis=0))
+        block, names = linked[rows].take(columns, axis=1).astype(float), left.nodes[rows]
+        left_links[rows] = block @ right.copies[columns]
+        if left is not right:
+            right_links[columns] += np.int64(left.copies[rows] @ block)
+        # It is enough to join each column to one of its rows, and rows that share a column.
+        forest.add(names[block.argmax(axis=0)], right.nodes[columns])
+        forest.add(*(names[ends] for ends in np.nonzero(block @ block.T)))
     n_links = np.r_[left_links, right_links]
     nodes = np.r_[left.nodes, right.nodes][n_links > 0]
     return pa.table({"node": nodes, "n_links": n_links[n_links > 0], "other": forest.find(nodes)})

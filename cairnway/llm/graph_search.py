@@ -47,16 +47,15 @@ class AuditedSearch:
         self._threshold, self._settings = threshold, settings
         self._least_cosines = graph.least_cosines(threshold)
 
-    def links(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of queries and vectors whose cosine is verified in double precision."""
+    def links(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some queries, some vectors, and which of their pairs are verified in double precision."""
         beam = self.audited_beam(queries)
         for start in range(0, len(queries), QUERIES_AT_ONCE):
             some = queries[start : start + QUERIES_AT_ONCE]
             found = self._graph.candidates(some, self._least_cosines, beam)
             rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
             verified = some[rows] @ self._units[columns].T >= self._threshold
-            query, vector = np.nonzero(found[np.ix_(rows, columns)] & verified)
-            yield start + rows[query], columns[vector]
+            yield start + rows, columns, found[rows].take(columns, axis=1) & verified
 
     def audited_beam(self, queries: np.ndarray) -> int:
         """Double the beam until it finds enough of what brute force finds for a sample.

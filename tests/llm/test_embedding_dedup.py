@@ -75,7 +75,7 @@ def test_audits_widen_a_beam_that_misses_links():
 
     def beam_and_recall(least_recall):
         search = AuditedSearch(graph, units, 0.93, GraphSettings(beam=1, least_recall=least_recall))
-        n_found = sum(len(query) for query, _ in search.links(units))
+        n_found = sum(verified.sum() for _, _, verified in search.links(units))
         return search.audited_beam(units), n_found / len(units)
 
     (narrow, poor), (wide, good) = beam_and_recall(0.0), beam_and_recall(0.98)
