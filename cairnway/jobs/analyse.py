@@ -3,11 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import Namespace
 from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.jobs.launch import Program
 from cairnway.plans import (
@@ -27,7 +23,6 @@ from cairnway.plans import (
     uploads,
     vehicles,
 )
-from cairnway.sources.parquet import publish
 
 _MODULES = (
     routine,
@@ -55,18 +50,11 @@ ANALYSES: tuple[routine.Analysis, ...] = tuple(
 )
 
 
-def _run(analysis: routine.Analysis, spark: SparkSession, options: Namespace) -> DataFrame:
-    """An analysis that writes tables of its own on the way puts them in ``<target>/tables``."""
-    if "target" in inspect.signature(analysis).parameters:
-        analysis = partial(analysis, target=f"{options.target}/tables")
-    return publish(analysis(spark, options.data_dir), f"{options.target}/result")
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one analysis."""
     program = Program(__doc__)
     for analysis in ANALYSES:
-        program.add(partial(_run, analysis), "data_dir", "target", named_after=analysis)
+        program.add_analysis(analysis)
     program.run(arguments)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -9,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.session import build_session
+from cairnway.sources.parquet import publish
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -30,6 +32,19 @@ class Program:
             parser.add_argument(path, help="a path or URI on any file system that Spark can use")
         return parser
 
+    def add_analysis(self, analysis: Callable[..., DataFrame]) -> None:
+        """Offer a function of ``(spark, data_dir)``, whose rows go to ``<target>/result``.
+
+        One that writes tables of its own on the way puts them in ``<target>/tables``.
+        """
+        takes_target = "target" in inspect.signature(analysis).parameters
+
+        def command(spark: SparkSession, options: Namespace) -> DataFrame:
+            own = {"target": f"{options.target}/tables"} if takes_target else {}
+            return publish(analysis(spark, options.data_dir, **own), f"{options.target}/result")
+
+        self.add(command, "data_dir", "target", named_after=analysis)
+
     def run(self, arguments: Sequence[str] | None = None) -> None:
         """Run the command that ``arguments``, or else the process's own, ask for."""
         options = self._parser.parse_args(arguments)
