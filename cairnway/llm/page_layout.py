@@ -61,12 +61,15 @@ class Page:
     def prose(self) -> set[Element]:
         """The running text of the article and the elements around it, without boxes set into it."""
         regions = self._articles or [self._densest(self.elements, self._furniture)]
-        inside, half = set(regions), sum(region.n_chars for region in regions) / 2
-        for element in self.elements:
-            is_box = element.tag == "div" and element.attributes and element.n_chars < half
-            if element.parent in inside and not is_box:
-                inside.add(element)
-        return self._around(inside)
+        styles = {e: _style(e) for e in self.elements if e.tag == "div" and e.attributes}
+        regions = {*regions, *(e for e in styles if styles[e] == styles.get(regions[0]))}
+        # Elements of one style that hold most of the article are its paragraphs, not boxes.
+        n_chars = Counter()
+        for element in self.within(regions) & styles.keys():
+            n_chars[styles[element]] += element.n_chars
+        half = sum(region.n_chars for region in regions) / 2
+        boxes = {element for element, style in styles.items() if n_chars[style] < half}
+        return self._around(self.within(regions) - self.within(boxes - self._around(regions)))
 
     def main_text(self, deleted: Collection[Element] = frozenset()) -> str:
         """The text of the article, without furniture or the elements that are ``deleted``."""

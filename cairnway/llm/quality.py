@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.values import column_named
-from cairnway.llm.statistics import STATISTICS, document_statistics
+from cairnway.llm.text_statistics import STATISTICS, document_statistics
 from cairnway.llm.texts import id_and_text
 from cairnway.operators.joins import salted_join
 from cairnway.session import checkpointed, ship_package

@@ -1,8 +1,9 @@
 """The operators applied with production settings to the tables in a folder.
 
 Each function takes ``(spark, data_dir)``. The tables are ``documents`` (doc_id, text, lang, source,
-n_chars), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding, label) and ``pages``
-(page_id, url, html). Bulky outputs, such as token ids, are reported by their checksums.
+n_chars), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding, label), ``pages``
+(page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Token ids are reported by
+their checksums.
 """
 
 from __future__ import annotations
@@ -85,10 +86,10 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(load(spark, data_dir, "embeddings"), threshold=0.93)
 
 
-def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tokens(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all documents as token files, and report each as it is read back from them."""
     tokenizer = DocumentTokenizer.load(spark, VOCABULARY, end_id=2)
-    docs, path = load(spark, data_dir, "documents"), scratch_path(spark, "tokens")
+    docs, path = load(spark, data_dir, "documents"), target or scratch_path(spark, "tokens")
     stored = write_token_store(docs, tokenizer, path).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
@@ -100,6 +101,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", n_chars, "template_chars")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that the loss is taken on."""
+    return format_conversations(load(spark, data_dir, "conversations"))
+
+
 def packing_report(docs: DataFrame) -> DataFrame:
     """Pack ``docs`` into sequences of 2048 tokens, and list the pieces with ids and checksums."""
     tokenizer = DocumentTokenizer.load(docs.sparkSession, VOCABULARY, end_id=1)

@@ -14,7 +14,7 @@ from cairnway.llm.quality import (
     keep_good_documents,
     score_quality,
 )
-from cairnway.llm.statistics import STATISTICS, measure_texts
+from cairnway.llm.text_statistics import STATISTICS, measure_texts
 from cairnway.session import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, with_ids
 from tests.support import physical_plan

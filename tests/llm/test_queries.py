@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from cairnway.llm import queries
+from cairnway.llm import prepare, queries
 from cairnway.llm.simhash import simhash_components
 from cairnway.session import small_table
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
@@ -42,12 +42,14 @@ def test_nearly_all_true_neighbours_are_found(spark, sample_dir):
     assert len(expected & set(map(tuple, rows))) > 0.99 * len(expected)
 
 
-def test_stored_tokens_have_the_checksums_of_their_texts(spark, sample_dir, plain_ids):
+def test_stored_tokens_have_the_checksums_of_their_texts(spark, sample_dir, plain_ids, tmp_path):
     docs = _table(sample_dir, "documents").sort_values("doc_id")
     encoded = [np.array([*plain_ids(text), 2], "<u4") for text in docs.text]
     starts = accumulate(map(len, encoded), initial=0)
     expected = zip(docs.doc_id, starts, map(len, encoded), map(zlib.crc32, encoded))
-    assert_same_rows(queries.stored_tokens(spark, sample_dir), expected)
+    prepare.main(["stored_tokens", sample_dir, str(tmp_path)])
+    assert_same_rows(pq.read_table(tmp_path / "result"), expected)
+    assert (tmp_path / "tables" / "manifest").is_dir()
 
 
 def test_each_page_gives_the_text_of_its_article(spark, sample_dir):

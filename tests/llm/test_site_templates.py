@@ -86,6 +86,18 @@ def test_copies_and_quotations_stay_but_a_line_in_every_article_goes(spark):
     assert ") Exchange" not in physical_plan(found)
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_near_copies_keep_their_paragraphs_but_lose_a_recurring_box(spark, tag):
+    stories = [[_story(n // 4), _story(50 + n // 4), _story(100 + n)] for n in range(12)]
+    blocks = (
+        f"<div class=b>Offer {number % 3}</div>".join(f"<div class=p>{p}</div>" for p in story)
+        for number, story in enumerate(stories)
+    )
+    rows = [(number, "a.example", f"<{tag}>{body}</{tag}>") for number, body in enumerate(blocks)]
+    found = extract_main_text(_pages(spark, rows)).select("page_id", "text")
+    assert_same_rows(found, enumerate(map(" ".join, stories)))
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     pages = spark.sql("SELECT 1 AS page_id, 'a.example' AS url, string(X'61FF62') AS html")
     assert extract_main_text(pages).first().text == "a\ufffdb"
