@@ -7,12 +7,14 @@ keep the order of their requests, so they carry no keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from cairnway.llm.batches import binaries, flat_bytes, run_bounds
 
@@ -20,6 +22,22 @@ PARCEL_SCHEMA = "recipient long, sender long, fields array<binary>"
 PARCELS_TYPE = "array<struct<recipient: long, sender: long, fields: array<binary>>>"
 
 
+def on_parcels(sent: DataFrame, work: Callable, schema: str, n_shards: int) -> DataFrame:
+    """Run ``work`` on the parcels of each recipient."""
+    return _grouped(sent, "recipient", n_shards).applyInArrow(lambda got: work(got), schema)
+
+
+def with_parcels(
+    shards: DataFrame, sent: DataFrame, work: Callable, schema: str, n_shards: int | None = None
+) -> DataFrame:
+    """Run ``work`` on the rows ``shard, state`` of each recipient, and on its parcels."""
+    return (
+        _grouped(shards.select("shard", "state"), "shard", n_shards)
+        .cogroup(_grouped(sent, "recipient", n_shards))
+        .applyInArrow(lambda own, got: work(own, got), schema)
+    )
+
+
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each 64-bit hash. Shards are ranges, so sorted keys come shard by shard."""
     return ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
@@ -54,6 +72,15 @@ class Inbox:
         return _rows(self._senders, self._recipient, fields, self._bounds)
 
 
+def _grouped(rows: DataFrame, key: str, n_shards: int | None) -> GroupedData:
+    """Deal shards to tasks in turn. A hash would give some tasks several and others none."""
+    if n_shards is None:
+        return rows.groupBy(key)
+    numbered = rows.withColumn("number", F.col(key).cast("int"))
+    n_tasks = min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return numbered.repartitionById(n_tasks, "number").groupBy("number")
+
+
 def _rows(
     recipients: np.ndarray, sender: int, fields: Sequence[np.ndarray], bounds: np.ndarray
 ) -> pa.RecordBatch:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cairnway.llm.archive import from_archive, to_archive
 from cairnway.llm.batches import offsets_of, text_batches
-from cairnway.llm.parcels import PARCEL_SCHEMA, Inbox, parcels, shard_of
-from cairnway.llm.pitman_yor import PitmanYorModel, with_parcels
+from cairnway.llm.parcels import PARCEL_SCHEMA, Inbox, parcels, shard_of, with_parcels
+from cairnway.llm.pitman_yor import PitmanYorModel
 from cairnway.llm.restaurants import Franchise, ParentTotals
 from cairnway.llm.stages import stored, working_table
 from cairnway.llm.texts import id_and_text
@@ -66,11 +66,12 @@ def score_documents(
 
 
 def _answered(blocks: DataFrame, model: PitmanYorModel, scorer: _Scorer) -> DataFrame:
+    franchise = model.franchise
     words, pairs = (
-        with_parcels(shards, blocks.mapInArrow(ask, PARCEL_SCHEMA), answer, PARCEL_SCHEMA)
-        for shards, ask, answer in (
-            (model.words, scorer.ask_for_words, scorer.describe_words),
-            (model.pairs, scorer.ask_for_pairs, _weigh_pairs),
+        with_parcels(shards, blocks.mapInArrow(ask, PARCEL_SCHEMA), answer, PARCEL_SCHEMA, count)
+        for shards, count, ask, answer in (
+            (model.words, franchise.n_word_shards, scorer.ask_for_words, scorer.describe_words),
+            (model.pairs, franchise.n_pair_shards, scorer.ask_for_pairs, _weigh_pairs),
         )
     )
     answers = words.withColumn("of_pairs", F.lit(False))

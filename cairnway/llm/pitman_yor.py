@@ -24,7 +24,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.llm.parcels import PARCEL_SCHEMA, PARCELS_TYPE
+from cairnway.llm.parcels import PARCEL_SCHEMA, PARCELS_TYPE, on_parcels, with_parcels
 from cairnway.llm.restaurants import Franchise, ParentTotals, Prior
 from cairnway.llm.stages import stored, working_table
 from cairnway.llm.texts import whole_text
@@ -87,19 +87,19 @@ def fit_pitman_yor(
         working_table(spark) as store_words,
     ):
         seen = texts.mapInArrow(franchise.count_pairs, PARCEL_SCHEMA)
-        pairs = counted = store_counts(_each(seen, franchise.merge_pairs, _COUNTED_SCHEMA))
-        word_counts = counted.select(F.inline("counts"))
-        words = store_words(_each(word_counts, franchise.merge_words, _SHARD_SCHEMA))
-        n_words = _total(words, "n_tables")
+        counted = store_counts(on_parcels(seen, franchise.merge_pairs, _COUNTED_SCHEMA, n_shards))
+        seen = counted.select(F.inline("counts"))
+        words = store_words(on_parcels(seen, franchise.merge_words, _SHARD_SCHEMA, n_word_shards))
+        pairs, n_words = counted, _total(words, "n_tables")
         totals, n_singles = [ParentTotals(n_words, 0, n_words)], _total(counted, "n_singles")
 
         for sweep in range(burn_in + n_samples + 1):
             if sweep:
                 seat = partial(franchise.seat_pairs, sweep, sweep > burn_in)
-                pairs = store_pairs(_deliver(words, pairs, seat))
+                pairs = store_pairs(_deliver(words, pairs, seat, n_shards))
             parent = totals[-1]._replace(n_customers=n_singles + _total(pairs, "n_tables"))
             seat = partial(franchise.seat_parent, sweep, parent)
-            words = store_words(_deliver(pairs, words, seat))
+            words = store_words(_deliver(pairs, words, seat, n_word_shards))
             totals.append(parent._replace(n_tables=_total(words, "n_tables")))
 
         weights = pairs.select("shard", "state")
@@ -114,22 +114,9 @@ def fit_pitman_yor(
         )
 
 
-def with_parcels(shards: DataFrame, sent: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """Run ``work`` on each row of ``shard, state`` and the parcels that it is the recipient of."""
-    return (
-        shards.select("shard", "state")
-        .groupBy("shard")
-        .cogroup(sent.groupBy("recipient"))
-        .applyInArrow(lambda shard, received: work(shard, received), schema)
-    )
-
-
-def _deliver(senders: DataFrame, recipients: DataFrame, work: Callable) -> DataFrame:
-    return with_parcels(recipients, senders.select(F.inline("sent")), work, _SHARD_SCHEMA)
-
-
-def _each(sent: DataFrame, work: Callable, schema: str) -> DataFrame:
-    return sent.groupBy("recipient").applyInArrow(lambda received: work(received), schema)
+def _deliver(senders: DataFrame, recipients: DataFrame, work: Callable, n_shards: int) -> DataFrame:
+    sent = senders.select(F.inline("sent"))
+    return with_parcels(recipients, sent, work, _SHARD_SCHEMA, n_shards)
 
 
 def _total(shards: DataFrame, column: str) -> int:

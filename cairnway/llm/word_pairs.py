@@ -6,9 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from cairnway.llm.batches import MEBIBYTE
+from cairnway.llm.batches import MEBIBYTE, hashes_of
 from cairnway.llm.texts import split_words
 
 KEY = np.dtype("<u8")
@@ -35,7 +34,7 @@ class TokenBlock(NamedTuple):
     def of(cls, texts: pa.Array) -> TokenBlock:
         """The words of each non-null text, followed by an end token."""
         distinct, numbers, n_words = split_words(texts)
-        keys = np.fromiter(map(xxh3_64_intdigest, [*distinct.to_pylist(), _END]), KEY)
+        keys = hashes_of(pa.concat_arrays([distinct, pa.array([_END], distinct.type)]))
         lexicon, places = np.unique(keys, return_inverse=True)
         ended = np.insert(numbers, np.cumsum(n_words), len(distinct))
         return cls(lexicon, places.astype(np.int32)[ended], n_words + 1)
