@@ -21,7 +21,7 @@ from cairnway.functions.clock import seconds_between
 from cairnway.functions.coordinates import LAT_LON, Position, is_valid
 from cairnway.functions.sphere import AXES, chord, squared_distance, unit_vector, vector_columns
 from cairnway.operators.sequence import RANGE, in_even_ranges, n_ranges
-from cairnway.session import checkpointed
+from cairnway.session import checkpointed, ship_package
 
 _ORDER = ("track", "time", "fix")
 
@@ -41,6 +41,7 @@ def stays(
     after the fix before. A run has its first fix's track, id and position, and ``started_at``,
     ``ended_at`` and ``n_fixes``. Fixes without a time are left out.
     """
+    ship_package(fixes.sparkSession)
     rows = fixes.where(is_valid(at)).select(track, time, fix_id, *at).toDF(*_ORDER, *LAT_LON)
     ordered = _in_walkable_ranges(rows.dropna(subset="time"), radius_m, max_gap_s)
     schema = ordered.select(*_ORDER, *LAT_LON, F.col("fix").alias("first")).schema
