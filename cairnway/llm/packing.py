@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cairnway.llm.stages import batches_of, stored
-from cairnway.llm.texts import id_and_text
+from cairnway.llm.texts import decodable_text, id_and_text
 from cairnway.llm.tokenizing import TEXT_AT_ONCE, TOKEN_ID, DocumentTokenizer
 from cairnway.llm.windows import OpenWindows, Piece, Window, merge_leftovers
 from cairnway.session import scratch_path
@@ -69,7 +69,8 @@ def pack_documents(
         raise ValueError("open_windows must be positive, and max_padding from 0 to below capacity")
     packer = _Packer(tokenizer, capacity, open_windows, max_padding)
     schema = from_arrow_schema(_SEQUENCES)
-    packed = id_and_text(docs, id_column, text_column).mapInArrow(packer.pack_partition, schema)
+    rows = id_and_text(docs, id_column, text_column, decodable_text)
+    packed = rows.mapInArrow(packer.pack_partition, schema)
     # Stored once, a lost task cannot come back with other windows than those already merged.
     with batches_of(docs.sparkSession, TEXT_AT_ONCE):
         packed = stored(packed, scratch_path(docs.sparkSession, "packed"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cairnway.functions.values import column_named
 from cairnway.llm.batches import MEBIBYTE, text_batches
 from cairnway.llm.page_layout import Page
-from cairnway.llm.texts import whole_text
+from cairnway.llm.texts import decodable_text
 from cairnway.operators.joins import balanced_join
 from cairnway.session import checkpointed, ship_package
 
@@ -57,7 +57,7 @@ def find_site_templates(
     outgrow the blocks of its average page divided by the share, however many pages it has.
     """
     ship_package(pages.sparkSession)
-    rows = pages.select(_host(url_column), whole_text(html_column).alias("text")).dropna()
+    rows = pages.select(_host(url_column), decodable_text(html_column).alias("text")).dropna()
     counts = checkpointed(
         rows.mapInArrow(_digests, "host string, article long, digests array<long>")
         .select("host", "article", F.explode("digests").alias("digest"))
@@ -99,7 +99,7 @@ def extract_main_text(
     rows = pages.select(
         column_named(id_column).cast("long").alias("page_id"),
         column_named(url_column).cast("string").alias("url"),
-        whole_text(html_column).alias("text"),
+        decodable_text(html_column).alias("text"),
         _host(url_column),
     )
     return balanced_join(rows, templates, "host", "left").mapInArrow(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +18,21 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(name: str) -> Column:
-    """Column ``name``, with null read as empty and bytes that are not UTF-8 replaced."""
-    return F.make_valid_utf8(F.coalesce(column_named(name), F.lit("")))
+    """The text in column ``name``, with null read as empty."""
+    return F.coalesce(column_named(name), F.lit(""))
 
 
-def id_and_text(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
-    """Only ``doc_id``, ``text`` and ``more``, so that no other column can clash with anything."""
+def decodable_text(name: str) -> Column:
+    """:func:`whole_text` for tasks that need characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text(name))
+
+
+def id_and_text(
+    docs: DataFrame, id_column: str, text_column: str, read: Callable[[str], Column] = whole_text
+) -> DataFrame:
+    """Only ``doc_id`` and ``text``, so that no other column can clash with anything."""
     doc_id = column_named(id_column).cast("long").alias("doc_id")
-    return docs.select(doc_id, whole_text(text_column).alias("text"), *more)
+    return docs.select(doc_id, read(text_column).alias("text"))
 
 
 def is_white_space(data: np.ndarray) -> np.ndarray:

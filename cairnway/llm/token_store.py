@@ -28,7 +28,7 @@ from cairnway.functions.values import column_named
 from cairnway.llm.addressable import AddressableIds, encode_ids
 from cairnway.llm.batches import binaries, offsets_of
 from cairnway.llm.stages import batches_of
-from cairnway.llm.texts import id_and_text
+from cairnway.llm.texts import decodable_text, id_and_text
 from cairnway.llm.tokenizing import TEXT_AT_ONCE, DocumentTokenizer, Tokenized
 from cairnway.operators.joins import balanced_join
 from cairnway.session import checkpointed, ship_package
@@ -142,7 +142,7 @@ def write_token_store(
     # The scan partition breaks ties between exact copies, so that many of them can be split.
     order = ("doc_id", "text_hash", "origin")
     ordered = (
-        id_and_text(docs, id_column, text_column)
+        id_and_text(docs, id_column, text_column, decodable_text)
         .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .orderBy(*order)
         .select("doc_id", "text")

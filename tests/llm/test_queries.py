@@ -93,9 +93,10 @@ def test_the_pipeline_takes_odd_rows_and_empty_tables(spark, tmp_path):
     rows = [(number, text, [None, "a"][number % 2]) for number, text in enumerate(texts)]
     rows += [rows[-2], (None, "no id", None)]
     docs = small_table(spark, rows, "doc_id long, text string, source string")
-    docs = with_clashes(docs, "score row fingerprint mix_epoch start")
+    not_utf8 = spark.sql("SELECT 99, string(X'61FF2062'), 'a'")
+    docs = with_clashes(docs.union(not_utf8), "score row fingerprint mix_epoch start")
     labels = small_table(spark, [(9, 1), (None, 0), (10, None)], "doc_id long, quality int")
-    for folder, n_rows in ((tmp_path / "odd", len(rows)), (tmp_path / "empty", 0)):
+    for folder, n_rows in ((tmp_path / "odd", len(rows) + 1), (tmp_path / "empty", 0)):
         docs.limit(n_rows).write.parquet(f"{folder}/documents.parquet")
         labels.limit(n_rows).write.parquet(f"{folder}/labels.parquet")
         pieces = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
