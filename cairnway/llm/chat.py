@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairnway.llm.chat_parts import TURN_ORDER, in_parts
 from cairnway.llm.chat_template import ChatTemplate, Escaping
 from cairnway.llm.texts import whole_text
 
@@ -25,7 +26,7 @@ def format_conversations(
     the two are identical. Each assembled text is then parsed and compared again; a template that
     cannot express some turn fails the job. Returns:
 
-    - ``conv_id`` and ``part``: a part covers ``turns_per_part`` turn numbers, so that a runaway
+    - ``conv_id`` and ``part``: a part holds the next ``turns_per_part`` turns, so that a runaway
       conversation is spread over tasks. Ordinary ones have only part 0.
     - ``text``, ``n_turns``, and ``n_escaped``, the number of turns that needed escaping.
     - ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of the content of each
@@ -37,22 +38,19 @@ def format_conversations(
     """
     if turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
-    source = turns.select(
-        "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
-        "turn",
-        *(whole_text(name).alias(name) for name in ("role", "text")),
-    )
-    settled = F.struct("turn", "role", "text", _least_escaping(template).alias("level"))
-    parts = source.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(settled)).alias("turns")
+    source = turns.select("conv_id", "turn", *(whole_text(n).alias(n) for n in ("role", "text")))
+    settled = F.struct(*TURN_ORDER, _least_escaping(template).alias("level"), "copies")
+    runs = F.transform(
+        F.sort_array(F.collect_list(settled)), lambda turn: F.array_repeat(turn, turn.copies)
     )
+    parts = in_parts(source, turns_per_part).groupBy("conv_id", "part")
     rendered = F.transform("turns", lambda turn: _rendered(template, turn, loss_roles))
     pieces = F.transform("rendered", lambda turn: F.concat(turn.opener, turn.content, turn.closer))
     said = F.transform("turns", lambda turn: _turn(turn.role, turn.text))
     proven = F.when(template.parse(F.col("text")) == said, F.col("text")).otherwise(_failure())
     return (
-        parts.withColumn("rendered", rendered)
+        parts.agg(F.flatten(runs).alias("turns"))
+        .withColumn("rendered", rendered)
         .withColumn("text", F.concat(F.lit(template.begin), F.array_join(pieces, "")))
         .select(
             "conv_id",

@@ -86,7 +86,26 @@ def test_digests_of_odd_and_very_long_conversations(spark):
     expected = [(conv_id, *digests(turns)) for conv_id, turns in in_order.items()]
     assert_same_rows(conversation_report(turns).drop("formatted_chars"), expected)
     parts = format_conversations(turns).where("conv_id = 3").select("part", "n_turns")
-    assert rows_of(parts) == [(0, 1029), (1, 1024), (2, 452)]
+    assert rows_of(parts) == [(0, 1024), (1, 1024), (2, 457)]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_parts_hold_equally_many_turns_whatever_their_numbers(spark):
+    in_order = {
+        1: [(number * 10**9, "user", "far apart") for number in range(7)],
+        2: [(0, "user", f"one number {number:03}") for number in range(200)],
+        3: [(0, "system", "first"), *[(1, "user", "again")] * 300, (2, "assistant", "last")],
+        None: [(None, "user", f"no number {number // 3:02}") for number in range(50)],
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in turns]
+    random.Random(5).shuffle(rows)
+    formatted = format_conversations(_turns(spark, rows), turns_per_part=7)
+    parts = formatted.select("conv_id", "part", ChatTemplate().parse(F.col("text"))).collect()
+    assert {(conv_id, part): list(map(tuple, said)) for conv_id, part, said in parts} == {
+        (conv_id, start // 7): [turn[1:] for turn in turns[start : start + 7]]
+        for conv_id, turns in in_order.items()
+        for start in range(0, len(turns), 7)
+    }
 
 
 def test_an_empty_table_and_a_plan_with_one_shuffle_and_no_python(spark):
