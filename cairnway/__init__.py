@@ -16,6 +16,7 @@ from cairnway.operators.distance import (
     great_circle_distance,
     valid_coordinates,
 )
+from cairnway.operators.earliest import earliest_join
 from cairnway.operators.map_tiles import tile_counts
 from cairnway.operators.matching import greedy_matches
 from cairnway.operators.median import geometric_medians
@@ -65,6 +66,7 @@ __all__ = [
     "density_clusters",
     "distance_join",
     "distance_summary",
+    "earliest_join",
     "gather_by_header",
     "geodesic_distance",
     "geometric_medians",

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.coordinates import LAT_LON
-from cairnway.functions.sphere import cartesian, chord, outer_chord
+from cairnway.functions.sphere import chord, outer_chord
+from cairnway.operators.balls import are_few, halves, holds_or_cuts, in_balls, vectors_of
 from cairnway.operators.cells import CELL, in_own_cell, in_reached_cells
 from cairnway.operators.joins import LANE, spread_over_lanes
 from cairnway.session import enough_groups, ship_package
@@ -24,10 +25,6 @@ WEIGHTS_PER_LANE = 500_000
 
 _CELL_SIDE_IN_RADII = 16
 
-# Up to these sizes, measuring every distance is quicker than halving a box once more.
-_FEW_POINTS = 32
-_FEW_PAIRS = 20_000
-
 
 def weight_within(places: DataFrame, weighted: DataFrame, radius_m: float) -> DataFrame:
     """Each of ``places`` that has any of ``weighted`` within ``radius_m``, with their ``weight``.
@@ -51,7 +48,7 @@ def weight_within(places: DataFrame, weighted: DataFrame, radius_m: float) -> Da
         if not (len(centres) and len(points)):
             return points.select([*LAT_LON, "weight"])[:0]
         weights = points["weight"].to_numpy()
-        totals = _sum_in_balls(_vectors(centres), chord(radius_m), _vectors(points), weights)
+        totals = _sum_in_balls(vectors_of(centres), chord(radius_m), vectors_of(points), weights)
         return centres.select(LAT_LON).append_column("weight", pa.array(totals)).filter(totals != 0)
 
     return (
@@ -63,23 +60,15 @@ def weight_within(places: DataFrame, weighted: DataFrame, radius_m: float) -> Da
     )
 
 
-def _vectors(positions: pa.Table) -> np.ndarray:
-    return np.array(cartesian(np, *map(np.asarray, positions.select(LAT_LON))))
-
-
 def _sum_in_balls(
     centres: np.ndarray, radius: float, points: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     """The weight of the points around each centre; both have a row for each axis."""
-    low, high = points.min(axis=1, keepdims=True), points.max(axis=1, keepdims=True)
-    below, above = low - centres, centres - high
-    holds_box = (np.minimum(below, above) ** 2).sum(axis=0) <= radius**2
-    cuts_box = ~holds_box & ((np.maximum(below, above).clip(0) ** 2).sum(axis=0) <= radius**2)
+    holds_box, cuts_box = holds_or_cuts(centres, radius, points)
     totals, centres = holds_box * weights.sum(), centres.compress(cuts_box, axis=1)
-    if len(weights) <= _FEW_POINTS or len(weights) * centres.shape[1] <= _FEW_PAIRS:
-        squares = sum(np.subtract.outer(*along_axis) ** 2 for along_axis in zip(points, centres))
-        totals[cuts_box] = np.einsum("p,pc->c", weights, squares <= radius**2)
+    if are_few(centres, points):
+        totals[cuts_box] = np.einsum("p,pc->c", weights, in_balls(centres, radius, points))
         return totals
-    for half in np.array_split(points[(high - low).argmax()].argpartition(len(weights) // 2), 2):
+    for half in halves(points):
         totals[cuts_box] += _sum_in_balls(centres, radius, points.take(half, axis=1), weights[half])
     return totals

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairnway.functions.clock import time_slot
 from cairnway.functions.coordinates import LAT_LON, is_usable
-from cairnway.functions.grid import cube_of
-from cairnway.functions.sphere import chord, unit_vector
-from cairnway.operators.radius import TimeWindow, radius_join
+from cairnway.operators.earliest import earliest_join
+from cairnway.operators.radius import TimeWindow
 from cairnway.operators.ranking import top_per_group
 from cairnway.session import checkpointed
 from cairnway.streaming.history import DAY, Folders, History, day_number
@@ -22,11 +18,6 @@ from cairnway.streaming.job import TableJob
 ON_SCENE_M = 150
 ON_SCENE_WITHIN = timedelta(hours=1)
 
-# Where more fixes than this, new or stored, share a place and an hour, the hour is searched slot by
-# slot. An incident drops out once it is reached, instead of being paired with the whole crowd.
-CROWD = 1_000
-_SHORT_WAITS = (timedelta(seconds=1), timedelta(seconds=15), timedelta(minutes=4))
-
 _MATCHES = f"""
     incident_id bigint, fix_id bigint, vehicle_id bigint, fixed_at timestamp_ntz,
     distance_m double, {DAY} int"""
@@ -64,19 +55,10 @@ class FirstOnScene(TableJob):
         new_incidents, new_fixes = _incidents(arrived), _fixes(arrived)
         old_incidents = _incidents(stored(fix_days | {day - 1 for day in fix_days}))
         old_fixes = _fixes(stored(incident_days | {day + 1 for day in incident_days}))
-        all_fixes = old_fixes.union(new_fixes)
-
-        earliest_first, settled = [F.asc("fixed_at"), F.asc("fix_id")], []
-        waits = _SHORT_WAITS if _has_crowd(all_fixes) else ()
-        for least, most in pairwise([timedelta(0), *waits, ON_SCENE_WITHIN]):
-            before = TimeWindow("fixed_at", "occurred_at", -most, -least)
-            after = TimeWindow("occurred_at", "fixed_at", least, most)
-            pairs = _on_scene(all_fixes, new_incidents, before)
-            pairs = pairs.union(_on_scene(old_incidents, new_fixes, after))
-            settled.append(checkpointed(top_per_group(pairs, ["incident_id"], earliest_first)))
-            new_incidents = new_incidents.join(settled[-1], "incident_id", "anti")
-            old_incidents = old_incidents.join(settled[-1], "incident_id", "anti")
-        self.table.upsert(reduce(DataFrame.union, settled), "incident_id", earliest_first)
+
+        matches = _on_scene(new_incidents, old_fixes.union(new_fixes))
+        matches = checkpointed(matches.union(_on_scene(old_incidents, new_fixes)))
+        self.table.upsert(matches, "incident_id", [F.asc("fixed_at"), F.asc("fix_id")])
         self._sightings.append(arrived)
 
 
@@ -86,12 +68,6 @@ def _days(arrived: DataFrame) -> tuple[set[int], set[int]]:
     return {day for day, is_fix in days if not is_fix}, {day for day, is_fix in days if is_fix}
 
 
-def _has_crowd(fixes: DataFrame) -> bool:
-    place = cube_of(unit_vector(LAT_LON), chord(2 * ON_SCENE_M))
-    crowds = fixes.groupBy(time_slot(F.col("fixed_at"), ON_SCENE_WITHIN.seconds), place).count()
-    return not crowds.where(F.col("count") > CROWD).isEmpty()
-
-
 def _incidents(rows: DataFrame) -> DataFrame:
     occurred_at = F.col("seen_at").alias("occurred_at")
     return rows.where("fix_id is null").select("incident_id", occurred_at, DAY, *LAT_LON)
@@ -102,6 +78,8 @@ def _fixes(rows: DataFrame) -> DataFrame:
     return rows.where("fix_id is not null").select("fix_id", "vehicle_id", fixed_at, *LAT_LON)
 
 
-def _on_scene(many: DataFrame, few: DataFrame, during: TimeWindow) -> DataFrame:
-    pairs = radius_join(many, few, LAT_LON, LAT_LON, ON_SCENE_M, during=during)
-    return pairs.select("incident_id", "fix_id", "vehicle_id", "fixed_at", "distance_m", DAY)
+def _on_scene(incidents: DataFrame, fixes: DataFrame) -> DataFrame:
+    during = TimeWindow("occurred_at", "fixed_at", timedelta(0), ON_SCENE_WITHIN)
+    return earliest_join(
+        incidents, fixes, "incident_id", "fix_id", LAT_LON, LAT_LON, ON_SCENE_M, during
+    ).select("incident_id", "fix_id", "vehicle_id", "fixed_at", "distance_m", DAY)

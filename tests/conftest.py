@@ -9,6 +9,7 @@ import pytest
 from cairnway.operators import (
     clusters,
     components,
+    earliest,
     joins,
     nearest,
     radius,
@@ -17,7 +18,6 @@ from cairnway.operators import (
     tiles,
 )
 from cairnway.session import build_session
-from cairnway.streaming import first_on_scene
 from tests import awkward_tables
 from tests.support import settings
 
@@ -71,7 +71,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(clusters, "CHEAP_COMPARISONS", 4)
     monkeypatch.setattr(components, "BLOCK_WIDTH_IN_CUBES", 2)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 5)
-    monkeypatch.setattr(first_on_scene, "CROWD", 1)
+    monkeypatch.setattr(earliest, "LEFT_PER_LANE", 20)
+    monkeypatch.setattr(earliest, "RIGHT_PER_LANE", 50)
     with settings(spark, {joins.BROADCAST_LIMIT_SETTING: 0}):
         yield
 
