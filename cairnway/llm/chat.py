@@ -26,8 +26,8 @@ def format_conversations(
     the two are identical. Each assembled text is then parsed and compared again; a template that
     cannot express some turn fails the job. Returns:
 
-    - ``conv_id`` and ``part``: a part holds the next ``turns_per_part`` turns, so that a runaway
-      conversation is spread over tasks. Ordinary ones have only part 0.
+    - ``conv_id``, ``part`` and ``n_parts``: a part holds the next ``turns_per_part`` turns, so that
+      a runaway conversation is spread over tasks. Ordinary ones have only part 0.
     - ``text``, ``n_turns``, and ``n_escaped``, the number of turns that needed escaping.
     - ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of the content of each
       turn by one of ``loss_roles``.
@@ -43,7 +43,7 @@ def format_conversations(
     runs = F.transform(
         F.sort_array(F.collect_list(settled)), lambda turn: F.array_repeat(turn, turn.copies)
     )
-    parts = in_parts(source, turns_per_part).groupBy("conv_id", "part")
+    parts = in_parts(source, turns_per_part).groupBy("conv_id", "part", "n_parts")
     rendered = F.transform("turns", lambda turn: _rendered(template, turn, loss_roles))
     pieces = F.transform("rendered", lambda turn: F.concat(turn.opener, turn.content, turn.closer))
     said = F.transform("turns", lambda turn: _turn(turn.role, turn.text))
@@ -55,6 +55,7 @@ def format_conversations(
         .select(
             "conv_id",
             "part",
+            "n_parts",
             proven.alias("text"),
             F.size("turns").alias("n_turns"),
             F.size(F.array_remove("turns.level", Escaping.NOTHING.value)).alias("n_escaped"),

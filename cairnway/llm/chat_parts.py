@@ -17,22 +17,22 @@ TURN_ORDER = ("turn", "role", "text")
 
 
 def in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Give rows of ``conv_id`` and ``TURN_ORDER`` their ``part``, and their ``copies`` in there."""
+    """Give each turn its ``part`` of its conversation's ``n_parts``, and its ``copies`` there."""
     # Inside a struct, null is a join key like any other.
     rows = turns.select(F.struct("conv_id").alias("conversation"), *TURN_ORDER)
-    sizes = rows.groupBy("conversation").count()
-    long, n_long = checkpointed_with_bound(sizes.where(F.col("count") > turns_per_part))
-    parts = rows.withColumns({"part": F.lit(0).cast("long"), "copies": F.lit(1)})
+    sizes = rows.groupBy("conversation").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long, n_long = checkpointed_with_bound(sizes.where("n_parts > 1"))
+    parts = rows.selectExpr("*", "0L AS part", "1L AS n_parts", "1 AS copies")
     if n_long:
-        of_short = balanced_join(parts, long, "conversation", "anti", n_long)
-        of_long = balanced_join(rows, long, "conversation", "semi", n_long)
+        of_short = balanced_join(parts, long.drop("n_parts"), "conversation", "anti", n_long)
+        of_long = balanced_join(rows, long, "conversation", "inner", n_long)
         parts = of_short.unionByName(_cut(_placed(of_long), turns_per_part))
-    return parts.select("conversation.conv_id", "part", *TURN_ORDER, "copies")
+    return parts.select("conversation.conv_id", "part", "n_parts", *TURN_ORDER, "copies")
 
 
 def _placed(rows: DataFrame) -> DataFrame:
     """Each distinct row with its ``copies``, and the ``end`` of their run in its conversation."""
-    distinct = rows.groupBy("conversation", *TURN_ORDER).agg(F.count("*").alias("copies"))
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     in_range = Window.partitionBy(RANGE, "conversation").orderBy(*TURN_ORDER)
     ranges = in_even_ranges(distinct, "conversation", *TURN_ORDER)
     ranges = checkpointed(ranges.withColumn("end", F.sum("copies").over(in_range)))
@@ -53,5 +53,5 @@ def _cut(runs: DataFrame, turns_per_part: int) -> DataFrame:
     part_start = F.col("part") * turns_per_part
     copies = F.least(end, part_start + turns_per_part) - F.greatest(start, part_start)
     return runs.withColumn("part", F.explode(reached)).select(
-        "conversation", *TURN_ORDER, "part", copies.cast("int").alias("copies")
+        "conversation", *TURN_ORDER, "part", "n_parts", copies.cast("int").alias("copies")
     )

@@ -123,28 +123,32 @@ def conversation_report(turns: DataFrame) -> DataFrame:
     parsed = ChatTemplate().parse(F.col("text"))
     lines = F.transform("parsed", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     under_loss = F.array_join(loss_texts(F.col("text"), F.col("loss_spans")), "")
-    part = F.struct("part", F.array_join(lines, "").alias("turns"), under_loss.alias("loss"))
-    whole = {name: F.array_join(f"parts.{name}", "") for name in ("turns", "loss")}
-    return (
-        format_conversations(turns)
-        .withColumn("parsed", parsed)
-        .select("conv_id", part.alias("part"), F.size("parsed"), F.length("text"))
-        .toDF("conv_id", "part", "n_turns", "n_chars")
+    parts = format_conversations(turns).withColumn("parsed", parsed).withColumns(
+        {
+            "turns": F.array_join(lines, ""),
+            "loss": under_loss,
+            "n_turns": F.size("parsed").cast("long"),
+            "formatted_chars": F.length("text").cast("long"),
+        }
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "turns", "loss")))
+    rejoined = (
+        parts.where("n_parts > 1")
         .groupBy("conv_id")
         .agg(
-            F.sort_array(F.collect_list("part")).alias("parts"),
-            F.sum("n_turns").alias("n_turns"),
-            F.sum("n_chars").alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(whole["turns"], 256).alias("turns_sha256"),
-            F.length(whole["loss"]).cast("long").alias("loss_chars"),
-            F.sha2(whole["loss"], 256).alias("loss_sha256"),
-            "formatted_chars",
+            *(F.array_join(in_order[name], "").alias(name) for name in ("turns", "loss")),
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
         )
     )
+    whole = parts.where("n_parts = 1").select(rejoined.columns).union(rejoined)
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
 
 
 def _fold(n_folds: int) -> Column:

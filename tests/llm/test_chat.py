@@ -108,9 +108,10 @@ def test_parts_hold_equally_many_turns_whatever_their_numbers(spark):
     }
 
 
-def test_an_empty_table_and_a_plan_with_one_shuffle_and_no_python(spark):
-    assert conversation_report(_turns(spark, [])).isEmpty()
-    plan = physical_plan(format_conversations(_turns(spark, [(1, 0, "user", "a")] * 9)))
+@pytest.mark.parametrize("apply", [format_conversations, conversation_report])
+def test_an_empty_table_and_a_plan_with_one_shuffle_and_no_python(spark, apply):
+    assert apply(_turns(spark, [])).isEmpty()
+    plan = physical_plan(apply(_turns(spark, [(1, 0, "user", "a")] * 9)))
     assert plan.count(") Exchange") == 1
     assert not re.search("Python|Arrow|Pandas", plan)
 
