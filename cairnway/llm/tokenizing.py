@@ -50,25 +50,35 @@ class DocumentTokenizer:
 
     definition: Broadcast
     end_id: int
+    specials_as_text: bool
 
     @classmethod
     def load(
-        cls, spark: SparkSession, name: str, end_id: int, folder: str | None = None
+        cls,
+        spark: SparkSession,
+        name: str,
+        end_id: int,
+        folder: str | None = None,
+        specials_as_text: bool = False,
     ) -> DocumentTokenizer:
-        """Read the file ``name`` in ``folder`` or ``$TOKENIZER_DIR``; executors need no copy."""
+        """Read the file ``name`` in ``folder`` or ``$TOKENIZER_DIR``; executors need no copy.
+
+        A text that spells a special token, such as ``<|endoftext|>``, gets its id. With
+        ``specials_as_text`` it gets those of ordinary text, so that no document can fake an end.
+        """
         if not 0 <= end_id < 2**32:
             raise ValueError("end_id must fit an unsigned 32-bit integer")
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         tokenizer.no_truncation()
         tokenizer.no_padding()
         ship_package(spark)
-        return cls(spark.sparkContext.broadcast(tokenizer.to_str()), end_id)
+        return cls(spark.sparkContext.broadcast(tokenizer.to_str()), end_id, specials_as_text)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Tokenized]:
         """The documents of ``batches`` in order, a few megabytes of text at a time."""
         encoder = None
         for batch in text_batches(batches, 2 * TEXT_AT_ONCE):
-            encoder = encoder or text_encoder(self.definition.value)
+            encoder = encoder or text_encoder(self.definition.value, self.specials_as_text)
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids, offsets[1:], self.end_id)
             pa.default_memory_pool().release_unused()
@@ -183,8 +193,11 @@ class _Memory:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> FragmentEncoder | WholeTextEncoder:
+def text_encoder(
+    definition: str, specials_as_text: bool = False
+) -> FragmentEncoder | WholeTextEncoder:
     """The fastest exact encoder for a tokenizer's JSON. A worker keeps it from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = specials_as_text
     return (FragmentEncoder if FragmentEncoder.suits(tokenizer) else WholeTextEncoder)(tokenizer)

@@ -43,6 +43,14 @@ def test_neither_a_full_memory_nor_equal_hashes_change_an_id(plain_ids, monkeypa
         assert _encoded(encoder, texts) == list(map(plain_ids, texts))
 
 
+def test_special_tokens_can_be_read_as_ordinary_text(plain_ids):
+    library, texts = Tokenizer.from_str(BYTE_LEVEL), ["a <|endoftext|> b<|endoftext|>", "c"]
+    library.encode_special_tokens = True
+    found = _encoded(text_encoder(BYTE_LEVEL, specials_as_text=True), texts)
+    assert found == [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+    assert library.token_to_id("<|endoftext|>") in set(plain_ids(texts[0])) - set(found[0])
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
     encoder, texts = text_encoder(definition), [prose(1, 50), "", "Two  WORDS"]
