@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.operators.joins import salted_join
+from cairnway.operators.joins import balanced_join, salted_join
 from cairnway.session import checkpointed, ship_package
 
 LINKS_SCHEMA = "node long, other long"
@@ -30,6 +30,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return _components(links.select("node", "other"), 0).toDF("node", "component")
 
 
+def least_in_components(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
+    """``nodes``, with the ``value`` of each unique ``node`` lowered to its component's least."""
+    components = connected_components(links)
+    roots = components.selectExpr("component AS node", "component").distinct()
+    members = checkpointed(nodes.join(components.union(roots), "node", "left"))
+    linked = members.dropna(subset="component").groupBy("component")
+    least = checkpointed(linked.agg(F.min(value).alias("least")))
+    # Nodes without links would otherwise all share the key null.
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    joined = balanced_join(members, least, "component", "left")
+    return joined.withColumn(value, F.coalesce("least", value)).select(nodes.columns)
+
+
 def star_links(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest links with the same components: from each node to the smallest it reaches."""
     names, numbers = np.unique(np.concatenate([nodes, others]), return_inverse=True)

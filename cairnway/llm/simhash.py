@@ -14,11 +14,12 @@ from xxhash import xxh64_intdigest
 
 from cairnway.functions.values import column_named
 from cairnway.llm.batches import MEBIBYTE, text_batches
-from cairnway.llm.components import connected_components
+from cairnway.llm.components import least_in_components
 from cairnway.llm.pivots import hamming_links
-from cairnway.llm.texts import id_and_text
+from cairnway.llm.texts import id_and_text, whole_text
 from cairnway.operators.joins import balanced_join, salted_join
-from cairnway.session import checkpointed, ship_package
+from cairnway.operators.ranking import top_per_group
+from cairnway.session import checkpointed, checkpointed_with_bound, ship_package
 
 HASH_SEED = 42
 
@@ -34,12 +35,7 @@ def simhash_fingerprints(
     ``shingle_words`` words, with A-Z in lower case, repeats included. A shorter text is one
     shingle. A text without words, or null, has the fingerprint zero.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle needs at least one word")
-    ship_package(docs.sparkSession)
-    return id_and_text(docs, id_column, text_column).mapInArrow(
-        partial(_fingerprints, shingle_words), "doc_id long, fingerprint long"
-    )
+    return _fingerprinted(id_and_text(docs, id_column, text_column), shingle_words)
 
 
 def simhash_components(
@@ -52,20 +48,13 @@ def simhash_components(
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Returns one row per input row, repeated ones included: ``doc_id``, ``fingerprint`` and
-    ``component_id``, the smallest id in its group. Texts without words share a group. A row with
-    a null id links nothing: it takes the group of its fingerprint, or null if there is none.
-    Other columns are ignored, and an empty table gives no rows.
+    ``component_id``, the smallest id in its group. Texts without words share a group. Only texts
+    link rows, so rows that repeat an id can be in different groups, and a group with no id but null
+    has a null ``component_id``. Other columns are ignored, and an empty table gives no rows.
     """
-    prints = checkpointed(simhash_fingerprints(docs, shingle_words, id_column, text_column))
-    # Copies share a fingerprint, so however many there are, the search sees one of them.
-    nodes = checkpointed(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(hamming_links(nodes, max_distance))
-    labels = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return salted_join(prints, labels, "fingerprint", "left").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    prints = simhash_fingerprints(docs, shingle_words, id_column, text_column)
+    groups = _with_first_of_group(prints, "doc_id", max_distance)
+    return groups.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -75,15 +64,47 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id of each SimHash group.
+    """Keep, with all its columns, exactly one row of each SimHash group: that of the smallest id.
 
-    A document is known by its id: rows that repeat an id stay or go together, and go if any of
-    them is a near copy of a smaller id. Rows with a null id stay.
+    Null ids come last. Ties between rows that repeat an id go by a hash of the text and then of the
+    whole row, so one of several identical rows stays. An empty table gives no rows.
     """
-    groups = simhash_components(docs, shingle_words, max_distance, id_column, text_column)
-    copies = checkpointed(groups.where("doc_id != component_id").select("doc_id"))
-    rows = docs.select(column_named(id_column).alias("doc_id"), F.struct("*").alias("row"))
-    return balanced_join(rows, copies, "doc_id", "anti").select("row.*")
+    doc_id, text = column_named(id_column), whole_text(text_column).alias("text")
+    key = F.struct(doc_id.isNull(), doc_id.alias("id"), F.xxhash64(text)).alias("key")
+    prints = _fingerprinted(docs.select(key, text), shingle_words)
+    surplus, n_surplus, n_repeated = checkpointed_with_bound(
+        _with_first_of_group(prints, "key", max_distance)
+        .groupBy("key", F.expr("key = first").alias("is_first"))
+        .count()
+        .where("count > 1 OR NOT is_first"),
+        F.col("is_first"),
+    )
+    rows = docs.select(key, F.struct("*").alias("row"))
+    kept = balanced_join(rows, surplus.select("key"), "key", "anti", n_surplus)
+    if n_repeated:
+        keys = surplus.where("is_first").select("key")
+        repeated = balanced_join(rows, keys, "key", "semi", n_repeated)
+        kept = kept.union(top_per_group(repeated, ["key"], [F.xxhash64(F.to_json("row"))]))
+    return kept.select("row.*")
+
+
+def _with_first_of_group(prints: DataFrame, name: str, max_distance: int) -> DataFrame:
+    """Add to each row the ``first`` value of the column ``name`` in its group."""
+    prints = checkpointed(prints)
+    # Copies share a fingerprint, so however many there are, the search sees one of them.
+    nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min(name)).toDF("node", "first"))
+    links = hamming_links(nodes.selectExpr("node", "node AS fingerprint"), max_distance)
+    firsts = least_in_components(nodes, links, "first").toDF("fingerprint", "first")
+    return salted_join(prints, firsts, "fingerprint", "left")
+
+
+def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """``rows`` with a ``fingerprint`` in place of their non-null ``text``."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+    ship_package(rows.sparkSession)
+    schema = rows.drop("text").schema.add("fingerprint", "long")
+    return rows.mapInArrow(partial(_fingerprints, shingle_words), schema)
 
 
 def _fingerprints(
@@ -93,7 +114,7 @@ def _fingerprints(
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
         bits = np.array([_majority_bits(text.lower().split(), shingle_words) for text in texts])
         prints = np.packbits(bits, bitorder="little").view("<i8")
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints))
 
 
 def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:

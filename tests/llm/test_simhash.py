@@ -71,7 +71,17 @@ def test_null_and_repeated_ids(spark):
     docs = with_clashes(with_ids(spark, rows), "row")
     expected = [(4, 4), (4, 4), (None, 4), (None, None), (7, 4), (7, 7)]
     assert_same_rows(simhash_components(docs).drop("fingerprint"), expected)
-    assert_same_rows(drop_near_duplicates(docs), docs.where("NOT doc_id <=> 7"))
+    kept = with_clashes(with_ids(spark, [(4, "a b c"), (None, "alone"), (7, "x")]), "row")
+    assert_same_rows(drop_near_duplicates(docs), kept)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_repeated_id_neither_joins_two_groups_nor_loses_one(spark):
+    text = prose(0, 700)
+    edits = (f"{text} {prose(seed, 3)}" for seed in range(100))
+    near = next(e for e in edits if (_fingerprint(e, 3) ^ _fingerprint(text, 3)).bit_count() == 1)
+    docs = with_ids(spark, [(7, near), (7, "x"), (9, "x"), *[(4, text)] * 100])
+    assert_same_rows(drop_near_duplicates(docs), [(4, text), (7, "x")])
 
 
 def test_an_empty_table(spark):
