@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.values import column_named
 from cairnway.llm.archive import from_archive, to_archive
-from cairnway.llm.components import Forest, connected_components
+from cairnway.llm.components import Forest, least_in_components
 from cairnway.llm.graph_search import AuditedSearch, GraphSettings
 from cairnway.llm.hnsw import SmallWorld
 from cairnway.llm.vectors import as_matrix, each_below, is_usable, unit_rows
@@ -43,8 +43,8 @@ def embedding_components(
 
     A row links with nothing if its id or label is null, or its vector is null, zero or holds a
     null or non-finite component. Vectors of different lengths do not link. Repeated rows link to
-    each other like any copies; apart from them, ids must be unique. Other columns are ignored, and
-    an empty table gives no rows.
+    each other like any copies, but an id that two rows share does not link them. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -53,20 +53,17 @@ def embedding_components(
     distinct = checkpointed(
         rows.dropna(subset="key")
         .groupBy("key", "label", "vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     found = checkpointed(_search_all(_graphs(distinct, threshold, settings), threshold, settings))
-    outcomes = (
+    linked = (
         distinct.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(connected_components(found.where("node != other")), "node", "left")
-        .selectExpr(
-            "key",
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
-            "coalesce(component, node) AS component",
-        )
+        .selectExpr("node", "key", "first", "coalesce(n_links, 0) + copies - 1 AS n_links")
+        .where("n_links > 0")
     )
-    outcomes = checkpointed(outcomes.where("n_links > 0"))
-    component_id = F.coalesce("component", "vec_id")
+    outcomes = least_in_components(linked, found.where("node != other"), "first")
+    component_id = F.coalesce("first", "vec_id")
     return salted_join(rows.select("vec_id", "key"), outcomes, "key", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -56,6 +56,12 @@ def test_odd_rows_link_with_nothing(spark):
     assert_same_rows(embedding_components(table), expected)
 
 
+def test_rows_that_share_an_id_have_their_own_links_and_groups(spark):
+    rows = [(1, [1.0, 0.0], 1), (5, [1.0, 0.1], 1), (5, [0.0, 1.0], 1), (8, [0.1, 1.0], 1)]
+    expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (8, 1, 5, False)]
+    assert_same_rows(embedding_components(_vectors(spark, rows)), expected)
+
+
 def test_an_empty_table(spark):
     assert embedding_components(_vectors(spark, [])).isEmpty()
 
